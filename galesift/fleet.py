@@ -3,18 +3,17 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from dataclasses import replace
 from functools import cached_property, wraps
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from galesift.operators.layout import MIN_TASK_ROWS, Layout, union_all
+from galesift.operators.layout import Layout, union_all
 from galesift.operators.series import first_per_time
 from galesift.session import materialize
 from galesift.settings import Settings
 
-TASKS_PER_CORE = 4
-
 
 class Fleet:
     """Feeds, metadata and settings of a set of parks. ``park_id`` may be a number or a string.
@@ -70,20 +69,21 @@ class Fleet:
         return joined.fillna({"capacity_mw": self.settings.default_capacity_mw})
 
     def only(self, parks: DataFrame) -> Fleet:
-        """The fleet of those parks that have a row in ``parks``."""
+        """The fleet of those parks that have any row in ``parks``."""
         chosen = materialize(parks.select("park_id").distinct())
         return self._filtered(chosen, Layout(n_parks=chosen.count()), "left_semi", self._given_layout)
 
+    def among(self, per_park: DataFrame) -> Fleet:
+        """`only`, without counting anything, for a table that has at most one row for each of this fleet's parks."""
+        return self._filtered(per_park.select("park_id"), self.layout, "left_semi", self.layout)
+
     @cached_property
     def layout(self) -> Layout:
         """A layout that is safe for all of these parks. Costs one scan of the ``park_id`` columns."""
         if self._given_layout:
             return self._given_layout
-        n_parks, n_lines, longest = self._sizes().agg(F.count("*"), F.sum("n_lines"), F.max("n_lines")).first()
-        cores = self.production.sparkSession.sparkContext.defaultParallelism
-        fair_share = (n_lines or 0) // (cores * TASKS_PER_CORE)
-        task_rows = min(self.settings.max_task_rows, max(MIN_TASK_ROWS, fair_share))
-        return Layout(split=(longest or 0) > task_rows, task_rows=task_rows, n_parks=n_parks)
+        n_parks, n_lines, longest = self._sizes().selectExpr("count(*)", "sum(n_lines)", "max(n_lines)").collect()[0]
+        return Layout.sized(self.production.sparkSession, n_parks, n_lines or 0, longest or 0, self.settings.max_task_rows)
 
     @cached_property
     def parts(self) -> tuple[Fleet, ...]:
@@ -92,15 +92,13 @@ class Fleet:
         Keeping them apart means that only the long parks pay for the extra passes of splitting.
         """
         whole = self.layout
-        if self._given_layout:
+        if self._given_layout or not whole.split:
             return (self,)
-        if not whole.split:
-            return (Fleet(self.production, self.parks, self.weather, self.settings, whole),)
         long_parks = materialize(self._sizes().where(F.col("n_lines") > whole.task_rows).select("park_id"))
-        lookup = Layout(n_parks=long_parks.count())
+        split = replace(whole, n_parks=long_parks.count())
         return (
-            self._filtered(long_parks, lookup, "left_anti", Layout(False, whole.task_rows, whole.n_parks)),
-            self._filtered(long_parks, lookup, "left_semi", Layout(True, whole.task_rows, lookup.n_parks)),
+            self._filtered(long_parks, split, "left_anti", replace(whole, split=False)),
+            self._filtered(long_parks, split, "left_semi", split),
         )
 
     def _sizes(self) -> DataFrame:

@@ -97,7 +97,7 @@ def clean_hybrid(fleet: Fleet) -> Cleaned:
                 F.when(enough, "OK").otherwise("ERROR_NO_DATA").alias("status"),
             )
         )
-        marked = _hybrid_macro(hours, part.only(status.where("status = 'OK'")))
+        marked = _hybrid_macro(hours, part.among(status.where("status = 'OK'")))
         checked = micro_checks(marked, part.settings.hybrid_sigma, part.settings, part.layout)
         return Cleaned(_published(checked.withColumn("mode", F.lit("HYBRID")), part, "forest_flag"), status)
 
@@ -119,8 +119,8 @@ def clean_fleet(fleet: Fleet) -> Cleaned:
         routes = materialize(route_hours(hours, part))
         hybrid_parks = routes.where("route = 'HYBRID' AND status = 'OK'").select("park_id")
         judged = _judge_hours(check_hours(part.layout.attach(hours, hybrid_parks, "left_semi"), part), part)
-        hybrid = _hybrid_macro(judged, part.only(hybrid_parks))
-        isolated = isolated_macro(part.only(routes.where("route = 'ISOLATED'")))
+        hybrid = _hybrid_macro(judged, part.among(hybrid_parks))
+        isolated = isolated_macro(part.among(routes.where("route = 'ISOLATED'")))
         marked = union_all([hybrid.withColumn("is_hybrid", F.lit(True)), isolated])
         checked = micro_checks(marked, sigma, settings, part.layout)
         return Cleaned(_published(checked.withColumn("mode", mode), part, "forest_flag"), routes)

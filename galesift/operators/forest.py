@@ -14,7 +14,7 @@ import math
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -48,7 +48,7 @@ def fit_and_flag(rows: DataFrame, spec: ForestSpec, contamination: float, layout
         threshold = None if trees is None else _quantile(scored["score"].drop_null().to_numpy(), 1 - contamination)
         return scored.append_column("threshold", pa.repeat(pa.scalar(threshold, pa.float64()), len(park)))
 
-    parks = rows.withColumn("_draw", _draw(spec)).groupBy("park_id")
+    parks = layout.spread(rows, "park_id").withColumn("_draw", _draw(spec)).groupBy("park_id")
     return with_flag(parks.applyInArrow(run, _extended(rows, "score DOUBLE, threshold DOUBLE")))
 
 
@@ -66,24 +66,32 @@ def fit(rows: DataFrame, spec: ForestSpec, layout: Layout) -> DataFrame:
         trees = _fit_park(park, spec)
         return pa.table({}) if trees is None else _tree_rows(park["park_id"][0], trees, spec)
 
-    return pool.groupBy("park_id").applyInArrow(run, _extended(rows.select("park_id"), TREE_COLUMNS))
+    parks = layout.spread(pool, "park_id").groupBy("park_id")
+    return parks.applyInArrow(run, _extended(rows.select("park_id"), TREE_COLUMNS))
 
 
 def score(rows: DataFrame, trees: DataFrame, spec: ForestSpec, layout: Layout) -> DataFrame:
-    """Add each row's ``score`` under its park's ``trees``; null without trees or with a feature missing."""
+    """Add each row's ``score`` under its park's ``trees``; null without trees or with a feature missing.
+
+    A park's rows are dealt to slices that fit a task, and each slice gets a copy of the trees. ``rows``
+    is read twice and should be stored or materialized.
+    """
+    kept = rows.columns
     sizes = rows.groupBy("park_id").agg(F.ceil(F.count("*") / layout.task_rows).alias("_slices"))
-    copies = layout.attach(trees, sizes, "inner").withColumn("_slice", F.explode(F.sequence(F.lit(1), "_slices")))
+    copies = layout.attach(trees, sizes, "inner").selectExpr(*trees.columns, "explode(sequence(0, _slices - 1)) AS _slice")
     if layout.split:
-        sliced = layout.attach(rows, sizes).withColumn("_slice", F.pmod(_draw(spec), "_slices") + 1)
+        sliced = layout.attach(rows, sizes).select(*kept, F.pmod(_draw(spec), "_slices").alias("_slice"))
     else:
-        sliced = rows.withColumn("_slice", F.lit(1).cast("long"))
-    kept = rows.columns
+        sliced = rows.withColumn("_slice", F.lit(0).cast("long"))
+
+    def grouped(side: DataFrame) -> GroupedData:
+        # The two sides share lineage, which a cogroup accepts only if their columns are new ones.
+        return layout.spread(side, "park_id", "_slice").toDF(*side.columns).groupBy("park_id", "_slice")
 
     def run(part: pa.Table, stored: pa.Table) -> pa.Table:
         return _scored(part.select(kept), _trees_from_rows(stored, spec) if len(stored) else None, spec)
 
-    together = sliced.groupBy("park_id", "_slice").cogroup(copies.groupBy("park_id", "_slice"))
-    return together.applyInArrow(run, _extended(rows, "score DOUBLE"))
+    return grouped(sliced).cogroup(grouped(copies)).applyInArrow(run, _extended(rows, "score DOUBLE"))
 
 
 def thresholds(scored: DataFrame, contamination: float, layout: Layout) -> DataFrame:
@@ -101,7 +109,7 @@ def _draw(spec: ForestSpec) -> Column:
 
 
 def _extended(rows: DataFrame, columns: str) -> StructType:
-    return StructType(rows.schema.fields + StructType.fromDDL(columns).fields).toNullable()
+    return StructType(rows.schema.fields + StructType.fromDDL(columns).fields)
 
 
 def _points(rows: pa.Table, spec: ForestSpec) -> tuple[np.ndarray, np.ndarray]:

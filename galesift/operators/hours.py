@@ -21,19 +21,24 @@ def park_hours(fleet: Fleet) -> DataFrame:
 
     ``mw`` is the mean of the hour's ``n_finite`` finite readings, ``ws`` and ``wd`` are the finite wind
     values exactly at its start, and ``n_common`` counts the readings whose time is also a weather time.
-    Stacking the two series instead of joining them lets both groupings reuse the partitioning by park.
+    The two feeds are stacked, not joined, so one shuffle serves to drop their repeats, match and resample them.
     """
-    power = fleet.readings.select("park_id", "ts", finite("mw").alias("mw"), F.lit(True).alias("metered"))
-    wind = fleet.weather_series.select("park_id", "ts", finite("ws").alias("ws"), finite("wd").alias("wd"))
-    times = (
-        union_all([power, wind])
-        .groupBy("park_id", "ts")
-        .agg(F.count("*").alias("sides"), *[F.max(name).alias(name) for name in ("metered", "mw", "ws", "wd")])
-        .withColumn("hour_ts", hour_start(F.col("ts")))
+
+    def side(lines: DataFrame, name: str, *values: str) -> DataFrame:
+        order = F.col("line_no") if "line_no" in lines.columns else F.lit(0)
+        return lines.where("ts IS NOT NULL").select("park_id", "ts", order.alias(name), *[finite(v).alias(v) for v in values])
+
+    stacked = union_all([side(fleet.production, "power_line", "mw"), side(fleet.weather, "weather_line", "ws", "wd")])
+    times = fleet.layout.gather(stacked).groupBy("park_id", "ts").agg(
+        F.expr("count(power_line) > 0 AS is_reading"),
+        F.expr("count(weather_line) > 0 AS has_weather"),
+        F.expr("min_by(mw, power_line) AS mw"),
+        F.expr("min_by(ws, weather_line) AS ws"),
+        F.expr("min_by(wd, weather_line) AS wd"),
     )
-    hours = times.groupBy("park_id", "hour_ts").agg(
-        F.count("metered").alias("n_readings"),
-        F.expr("count_if(sides = 2) AS n_common"),
+    hours = times.withColumn("hour_ts", hour_start(F.col("ts"))).groupBy("park_id", "hour_ts").agg(
+        F.expr("count_if(is_reading) AS n_readings"),
+        F.expr("count_if(is_reading AND has_weather) AS n_common"),
         F.count("mw").alias("n_finite"),
         settled(F.avg("mw")).alias("mw"),
         F.expr("max(IF(ts = hour_ts, ws, NULL)) AS ws"),

@@ -13,7 +13,7 @@ from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from galesift.functions.numeric import or_zero
@@ -22,6 +22,7 @@ from galesift.session import materialize
 
 BROADCAST_ROWS = 200_000
 MIN_TASK_ROWS = 125_000
+TASKS_PER_CORE = 4
 SALTS = 64
 
 Coarsen = Callable[[Column], Column]
@@ -33,8 +34,17 @@ BY_LINE: Sequence[Coarsen] = (lambda number: F.shiftright(number, 17),) * 3
 
 
 def union_all(tables: Iterable[DataFrame]) -> DataFrame:
-    """Stack tables by column name; a column that one of them lacks is null there."""
-    return reduce(lambda top, bottom: top.unionByName(bottom, allowMissingColumns=True), tables)
+    """Stack tables by column name; a column that one of them lacks is null there.
+
+    Always use this instead of a bare union. Spark 4.1 omits the shuffle after a union of equally
+    partitioned tables, but can still concatenate them when an exchange is reused, which silently splits
+    groups. A ``coalesce`` that merges nothing hides the partitioning, whatever the session's settings.
+    """
+    first, *rest = tables
+    if not rest:
+        return first
+    hidden = (table.coalesce(1 << 30) for table in (first, *rest))
+    return reduce(lambda top, bottom: top.unionByName(bottom, allowMissingColumns=True), hidden)
 
 
 @dataclass(frozen=True)
@@ -45,15 +55,30 @@ class Layout:
         split: whether a park may have more than ``task_rows`` rows.
         task_rows: how many rows of one park a task is given.
         n_parks: an upper bound on the number of parks, if they were counted.
+        n_tasks: how many tasks share the parks. Without it, Spark decides by bytes, and so runs the
+            fitting of many forests, which reads little, in few tasks.
     """
 
     split: bool = True
     task_rows: int = MIN_TASK_ROWS
     n_parks: int | None = None
+    n_tasks: int | None = None
+
+    @classmethod
+    def sized(cls, spark: SparkSession, n_parks: int, n_rows: int, longest: int, max_task_rows: int) -> Layout:
+        """The layout for counted parks. One is too long if it exceeds ``max_task_rows`` or a fair share of all rows."""
+        cores = spark.sparkContext.defaultParallelism
+        task_rows = min(max_task_rows, max(MIN_TASK_ROWS, n_rows // (TASKS_PER_CORE * cores)))
+        most_tasks = max(TASKS_PER_CORE * cores, int(spark.conf.get("spark.sql.shuffle.partitions")))
+        return cls(longest > task_rows, task_rows, n_parks, max(cores, min(n_rows // MIN_TASK_ROWS, most_tasks)))
+
+    def spread(self, rows: DataFrame, *keys: str) -> DataFrame:
+        """Partition by the keys. Spark skips the shuffle if the rows are partitioned that way already."""
+        return rows.repartition(self.n_tasks, *keys) if self.n_tasks else rows.repartition(*keys)
 
     def gather(self, rows: DataFrame) -> DataFrame:
         """Bring each park's rows together, if parks are known to fit a task."""
-        return rows if self.split else rows.repartition("park_id")
+        return rows if self.split else self.spread(rows, "park_id")
 
     def attach(self, rows: DataFrame, per_park: DataFrame, how: str = "left") -> DataFrame:
         """Join a table with at most one row for each park of this layout.
@@ -77,7 +102,7 @@ class Layout:
         ``counted``, however far away in time those are.
         """
         if not self.split:
-            return rows.withColumns({"block": F.lit(0), "owned": F.lit(True)})
+            return self.gather(rows).withColumns({"block": F.lit(0), "owned": F.lit(True)})
         counted = F.lit(True) if counted is None else counted
         rows = materialize(rows).withColumn("_hour", hour_start(F.col("ts")))
         hours = rows.groupBy("park_id", "_hour").agg(F.count("*").alias("size"), F.count_if(counted).alias("n"))
@@ -85,12 +110,13 @@ class Layout:
         if plan.count() <= BROADCAST_ROWS:
             plan = F.broadcast(plan)
         wanted_by = F.when(counted, F.sequence("_first", "_last")).otherwise(F.array("_home"))
-        return (
+        assigned = (
             rows.join(plan, ["park_id", "_hour"])
             .withColumn("block", F.explode(wanted_by))
             .withColumn("owned", F.col("block") == F.col("_home"))
             .drop("_hour", "_home", "_first", "_last")
         )
+        return self.spread(assigned, "park_id", "block")
 
     def _plan_blocks(self, hours: DataFrame, before: int, after: int) -> DataFrame:
         """For each hour: the block that owns it, and the first and last block whose frames reach into it."""

@@ -16,7 +16,12 @@ LEAF = -1
 
 # Path lengths are summed as multiples of this, so that a score does not depend on the order of the sum.
 _PATH_UNIT = 2.0**-36
-_DESCENT_CELLS = 1 << 15
+
+# Scoring works on so many points, grid cells and trees at a time.
+_GRID_POINTS = 1 << 17
+_CELLS_PER_POINT = 32
+_BATCH_POINTS = 1024
+_BATCH_TREES = 16
 
 
 class Trees(NamedTuple):
@@ -29,7 +34,7 @@ class Trees(NamedTuple):
     @classmethod
     def blank(cls, count: int, n_sample: int) -> Trees:
         shape = (count, 2 << math.ceil(math.log2(n_sample)))
-        return cls(np.full(shape, LEAF), np.full(shape, np.inf), np.zeros(shape, np.int64))
+        return cls(np.full(shape, LEAF, np.int8), np.full(shape, np.inf), np.zeros(shape, np.int32))
 
     @property
     def n_sample(self) -> int:
@@ -49,72 +54,92 @@ def average_path(n_rows: np.ndarray | int) -> np.ndarray:
 def grow(points: np.ndarray, count: int, sample_rows: int, seed: int) -> Trees:
     """Grow ``count`` trees, each on its own sample of ``points``, which has one row per feature."""
     random = np.random.default_rng(seed)
-    n_features, n_points = points.shape
-    n_sample = min(sample_rows, n_points)
-    drawn = [random.choice(n_points, n_sample, replace=False, shuffle=False) for _ in range(count)]
-    sample = points.take(np.concatenate(drawn), axis=1)
+    points = np.ascontiguousarray(points)
+    n_sample = min(sample_rows, points.shape[1])
+    rows = np.concatenate([random.choice(points.shape[1], n_sample, replace=False, shuffle=False) for _ in range(count)])
     trees = Trees.blank(count, n_sample)
 
     # Each sampled row's place among the current level's nodes of all trees.
     place = np.repeat(np.arange(count), n_sample)
+    exists = np.ones(count, bool)
     for level in range(trees.depth + 1):
-        width = 1 << level
-        sizes = np.bincount(place, minlength=count * width)
-        trees.n_rows[:, width : 2 * width] = sizes.reshape(count, width)
-        if level == trees.depth:
-            break
-        low, high = np.full((n_features, len(sizes)), np.inf), np.full((n_features, len(sizes)), -np.inf)
-        for values, least, greatest in zip(sample, low, high):
-            np.minimum.at(least, place, values)
-            np.maximum.at(greatest, place, values)
-        varies = low < high
-        inner = np.flatnonzero(varies.any(axis=0))
-        chosen = np.argmax((1 + random.random((n_features, len(inner)))) * varies[:, inner], axis=0)
-        low, high, share = low[chosen, inner], high[chosen, inner], random.random(len(inner))
-
-        feature, split = np.full(len(sizes), LEAF), np.full(len(sizes), np.inf)
-        feature[inner] = chosen
-        split[inner] = np.clip(low * (1 - share) + high * share, low, np.nextafter(high, low))
-        trees.feature[:, width : 2 * width] = feature.reshape(count, width)
-        trees.split[:, width : 2 * width] = split.reshape(count, width)
-
-        going_on = np.flatnonzero(feature[place] != LEAF)
-        sample, place = sample.take(going_on, axis=1), place[going_on]
-        place = 2 * place + (sample.take(feature[place] * len(place) + np.arange(len(place))) > split[place])
+        sizes = np.bincount(place, minlength=count << level) * exists
+        trees.n_rows[_at(level)] = sizes.reshape(count, -1)
+        if level < trees.depth:
+            feature, split, values = _choose_splits(points, rows, place, sizes > 1, random)
+            trees.feature[_at(level)], trees.split[_at(level)] = feature.reshape(count, -1), split.reshape(count, -1)
+            place += place + (values > split.take(place))
+            exists = np.repeat(feature != LEAF, 2)
     return trees
 
 
 def scores(trees: Trees, points: np.ndarray) -> np.ndarray:
     """Each point's anomaly score, between 0 and 1. Points that are isolated early score high."""
-    count, nodes = trees.feature.shape
-    depths = np.log2(np.maximum(np.arange(nodes), 1)).astype(int)
-    paths = depths + average_path(np.arange(trees.n_sample + 1))[trees.n_rows]
-    leaf_paths = np.rint(paths / _PATH_UNIT).astype(np.int64) * ((trees.feature == LEAF) & (trees.n_rows > 0))
+    tree, node = np.nonzero((trees.feature == LEAF) & (trees.n_rows > 0))
+    leaf_paths = np.zeros(trees.feature.shape, np.int64)
+    leaf_paths[tree, node] = np.rint((np.floor(np.log2(node)) + average_path(trees.n_rows[tree, node])) / _PATH_UNIT)
+
+    totals = np.zeros(points.shape[1], np.int64)
+    for first in range(0, len(totals), _GRID_POINTS):
+        some = points[:, first : first + _GRID_POINTS]
+        axes = [np.unique(values, return_inverse=True) for values in some]
+        small_grid = math.prod(len(distinct) for distinct, _ in axes) <= _CELLS_PER_POINT * some.shape[1]
+        totals[first : first + _GRID_POINTS] = _paint(trees, leaf_paths, axes) if small_grid else _descend(trees, leaf_paths, some)
+    return np.exp2(-totals * _PATH_UNIT / len(leaf_paths) / average_path(trees.n_sample))
+
+
+def _at(level: int) -> tuple[slice, slice]:
+    """The nodes of one level, in all trees."""
+    return np.s_[:, 1 << level : 2 << level]
 
-    axes = [np.unique(values, return_inverse=True) for values in points]
-    if math.prod(len(distinct) for distinct, _ in axes) <= 32 * points.shape[1]:
-        totals = _paint(trees, leaf_paths, axes)
-    else:
-        totals = _descend(trees, leaf_paths, points)
-    return np.exp2(-totals * _PATH_UNIT / count / average_path(trees.n_sample))
+
+def _choose_splits(
+    points: np.ndarray, rows: np.ndarray, place: np.ndarray, divisible: np.ndarray, random: np.random.Generator
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Each node's feature and split, and each sampled row's value of its node's feature.
+
+    A node tries the features in random order and takes the first that varies among its rows.
+    """
+    n_features, n_points = points.shape
+    feature, split = np.full(len(divisible), LEAF), np.full(len(divisible), np.inf)
+    values, members, nodes = np.empty(len(rows)), slice(None), np.flatnonzero(divisible)
+    orders = random.random((len(nodes), n_features)).argsort(axis=1)
+    for attempt in range(n_features):
+        offset, low, high = np.zeros(len(split), int), np.full(len(split), np.inf), np.full(len(split), -np.inf)
+        offset[nodes] = orders[:, attempt] * n_points
+        values[members] = points.take(offset.take(place[members]) + rows[members])
+        np.minimum.at(low, place[members], values[members])
+        np.maximum.at(high, place[members], values[members])
+
+        varies = low[nodes] < high[nodes]
+        done, share = nodes[varies], random.random(varies.sum())
+        low, high = low[done], high[done]
+        feature[done] = orders[varies, attempt]
+        split[done] = np.clip(low * (1 - share) + high * share, low, np.nextafter(high, low))
+        nodes, orders = nodes[~varies], orders[~varies]
+        if not len(nodes):
+            break
+        members = np.flatnonzero((divisible & (feature == LEAF)).take(place))
+    return feature, split, values
 
 
 def _descend(trees: Trees, leaf_paths: np.ndarray, points: np.ndarray) -> np.ndarray:
-    """Sum the path lengths by sending every point down every tree."""
-    count, nodes = trees.feature.shape
-    # A leaf's split is infinite, so its points run on down its left edge and find its path length there.
-    paths = leaf_paths.copy()
-    for width in (1 << level for level in range(trees.depth)):
-        paths[:, 2 * width : 4 * width : 2] += paths[:, width : 2 * width]
-
-    feature, starts = np.maximum(trees.feature, 0), np.arange(count)[:, None] * nodes
-    totals, step = np.zeros(points.shape[1], np.int64), max(_DESCENT_CELLS // count, 1)
-    for first in range(0, len(totals), step):
-        batch = np.ascontiguousarray(points[:, first : first + step].T)
-        rows, at = np.arange(len(batch)) * len(points), starts + 1
-        for _ in range(trees.depth):
-            at = 2 * at - starts + (batch.take(feature.take(at) + rows) > trees.split.take(at))
-        totals[first : first + step] = paths.take(at).sum(axis=0)
+    """Sum the path lengths by sending every point down every tree, a cache-sized batch at a time."""
+    count = len(leaf_paths)
+    levels = [(np.maximum(trees.feature[_at(level)], 0), trees.split[_at(level)].copy()) for level in range(trees.depth)]
+    # A leaf's split is infinite, so its points run on to the last level and find its path length there.
+    paths = leaf_paths[_at(0)]
+    for level in range(1, trees.depth + 1):
+        paths = np.repeat(paths, 2, axis=1) + leaf_paths[_at(level)]
+
+    totals = np.zeros(points.shape[1], np.int64)
+    for first, first_tree in itertools.product(range(0, len(totals), _BATCH_POINTS), range(0, count, _BATCH_TREES)):
+        batch = np.ascontiguousarray(points[:, first : first + _BATCH_POINTS].T)
+        rows = np.arange(len(batch)) * len(points)
+        place = np.arange(first_tree, min(first_tree + _BATCH_TREES, count))[:, None]
+        for feature, split in levels:
+            place = 2 * place + (batch.take(feature.take(place) + rows) > split.take(place))
+        totals[first : first + _BATCH_POINTS] += paths.take(place).sum(axis=0)
     return totals
 
 
@@ -123,22 +148,20 @@ def _paint(trees: Trees, leaf_paths: np.ndarray, axes: list[tuple[np.ndarray, np
 
     With power and the hour of day the grid is small, and this is many times faster than descending.
     """
-    leaves, edges = leaf_paths > 0, []
-    for axis, (distinct, _) in enumerate(axes):
-        cuts_here = trees.feature == axis
-        cut, low, high = (np.zeros(leaves.shape, int) for _ in range(3))
-        cut[cuts_here] = np.searchsorted(distinct, trees.split[cuts_here], side="right")
-        high[:, 1] = len(distinct)
-        for width in (1 << level for level in range(trees.depth)):
-            parent = np.s_[:, width : 2 * width]
-            left, right = np.s_[:, 2 * width : 4 * width : 2], np.s_[:, 2 * width + 1 : 4 * width : 2]
-            low[left], high[left] = low[parent], np.where(cuts_here[parent], cut[parent], high[parent])
-            low[right], high[right] = np.where(cuts_here[parent], cut[parent], low[parent]), high[parent]
-        edges.append((low[leaves], high[leaves]))
-
     grid = np.zeros([len(distinct) + 1 for distinct, _ in axes], np.int64)
-    for corner in itertools.product((0, 1), repeat=len(axes)):
-        np.add.at(grid, tuple(edge[side] for edge, side in zip(edges, corner)), (-1) ** sum(corner) * leaf_paths[leaves])
+    tree, node = np.arange(len(leaf_paths)), np.ones(len(leaf_paths), int)
+    boxes = np.tile([[0, len(distinct)] for distinct, _ in axes], (len(tree), 1, 1))
+    while len(tree):
+        # A box is entered at its corners with alternating signs; the sums along the axes then fill it.
+        for corner in itertools.product((0, 1), repeat=len(axes)):
+            cells = np.ravel_multi_index(boxes[:, range(len(axes)), corner].T, grid.shape)
+            np.add.at(grid.reshape(-1), cells, (-1) ** sum(corner) * leaf_paths[tree, node])
+        inner = trees.feature[tree, node] != LEAF
+        tree, node, left, right = tree[inner], node[inner], boxes[inner], boxes[inner]
+        for axis, (distinct, _) in enumerate(axes):
+            cut = trees.feature[tree, node] == axis
+            left[cut, axis, 1] = right[cut, axis, 0] = distinct.searchsorted(trees.split[tree, node][cut], "right")
+        tree, node, boxes = np.tile(tree, 2), np.concatenate([2 * node, 2 * node + 1]), np.concatenate([left, right])
     for axis in range(len(axes)):
         np.cumsum(grid, axis=axis, out=grid)
     return grid[tuple(positions for _, positions in axes)]

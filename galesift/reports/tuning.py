@@ -89,7 +89,7 @@ def seed_stability(fleet: Fleet, runs: int = 5) -> DataFrame:
 def agreement(fleet: Fleet) -> DataFrame:
     """Count the readings that each detector, each pair and all three flag, in parks where all can run."""
     hybrid = detectors.clean_hybrid(fleet)
-    shared = fleet.only(hybrid.status.where("status = 'OK'"))
+    shared = fleet.among(hybrid.status.where("status = 'OK'"))
     results = {
         "hybrid": hybrid.flagged,
         "forest": detectors.clean_forest(shared),
@@ -111,7 +111,7 @@ def agreement(fleet: Fleet) -> DataFrame:
 def blind_spots(fleet: Fleet) -> DataFrame:
     """Count the impossible readings of hybrid parks, and how many of them the hourly rules let through."""
     hours = materialize(park_hours(fleet))
-    hybrid = fleet.only(route_hours(hours, fleet).where("route = 'HYBRID' AND status = 'OK'"))
+    hybrid = fleet.among(route_hours(hours, fleet).where("route = 'HYBRID' AND status = 'OK'"))
     verdicts = check_hours(hours, fleet).selectExpr("park_id", "hour_ts", "true AS checked", "rule_flag")
     tests = {
         "n_readings": "true",

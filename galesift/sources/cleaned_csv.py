@@ -41,7 +41,7 @@ def write_cleaned(flagged: DataFrame, catalog: DataFrame, root: str, layout: Lay
     header = F.when(F.col("block") == 0, F.col("header_line"))
     text = F.concat_ws("\n", header, "body", F.lit(""))
     pieces = layout.attach(bodies, targets, "inner")
-    write_files(pieces.select(F.col("park_id").alias("folder"), "file_name", F.col("block").alias("offset"), text.alias("text")), root)
+    write_files(pieces.select(F.col("park_id").alias("folder"), "file_name", F.col("block").alias("piece_no"), text.alias("text")), root)
 
 
 def read_cleaned(tree: FolderTree) -> DataFrame:

@@ -18,7 +18,7 @@ from typing import Protocol
 
 import pyarrow as pa
 from pyarrow import fs
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from galesift.session import materialize
@@ -34,9 +34,9 @@ class ParkFiles(Protocol):
         """``folder, file_name, size, first_line``; an empty folder has one row without a file name."""
 
     def pieces(self, chosen: DataFrame, whole: bool = False) -> DataFrame:
-        """Add ``offset`` and ``text`` to rows of `listing`: a row for each piece of the file.
+        """Add ``text`` and ``lines_before`` to rows of `listing`: a row for each piece of the file.
 
-        Pieces hold whole lines and follow each other by ``offset``. With ``whole`` a file is one piece.
+        A piece holds whole lines. With ``whole``, a file is one piece however large it is.
         """
 
 
@@ -52,16 +52,14 @@ class FileTable:
         return materialize(self.files.select("folder", "file_name", F.octet_length("file_text").alias("size"), first_line))
 
     def pieces(self, chosen: DataFrame, whole: bool = False) -> DataFrame:
-        return _spread(chosen.join(self._as_pieces(), ["folder", "file_name"]), "folder")
+        texts = self.files.selectExpr("folder", "file_name", "0L AS lines_before", "file_text AS text")
+        return _spread(chosen.join(texts, ["folder", "file_name"]), "folder")
 
     def unpack(self, root: str) -> FolderTree:
         """Write the files out as a folder tree."""
-        write_files(self._as_pieces(), root)
+        write_files(self.files.selectExpr("folder", "file_name", "0 AS piece_no", "file_text AS text"), root)
         return FolderTree(self.files.sparkSession, root)
 
-    def _as_pieces(self) -> DataFrame:
-        return self.files.selectExpr("folder", "file_name", "0L AS offset", "file_text AS text")
-
 
 class FolderTree:
     """UTF-8 files in ``<root>/<folder>/``. The root is a mounted path or a URI that pyarrow can open."""
@@ -90,23 +88,39 @@ class FolderTree:
         return materialize(folders.mapInArrow(list_folders, "folder STRING, file_name STRING, size BIGINT, first_line STRING"))
 
     def pieces(self, chosen: DataFrame, whole: bool = False) -> DataFrame:
-        root, length = self.root, 1 << 60 if whole else self.piece_bytes
+        if whole or self._largest_file <= self.piece_bytes:
+            return self._read(chosen.selectExpr("*", "0L AS start", "size AS end", "0L AS lines_before"))
+        starts = F.expr(f"explode(sequence(0L, greatest(size - 1, 0), {self.piece_bytes}))")
+        ranges = chosen.withColumn("start", starts).withColumn("end", F.least(F.col("start") + self.piece_bytes, "size"))
+
+        # Lines are numbered from a first pass over the pieces that have a successor, so no text is shuffled.
+        key = ["folder", "file_name"]
+        line_ends = F.octet_length("text") - F.octet_length(F.replace("text", F.lit("\n")))
+        counts = self._read(ranges.where("end < size").select(*key, "start", "end")).select(*key, "end", line_ends.alias("n"))
+        so_far = F.sum("n").over(Window.partitionBy(*key).orderBy("end"))
+        offsets = counts.select(*key, F.col("end").alias("start"), so_far.alias("lines_before"))
+        return self._read(ranges.join(offsets, [*key, "start"], "left").fillna({"lines_before": 0}))
+
+    @cached_property
+    def _largest_file(self) -> int:
+        return self.listing.agg(F.max("size")).collect()[0][0] or 0
+
+    def _read(self, ranges: DataFrame) -> DataFrame:
+        """Add the ``text`` of the lines that begin between the bytes ``start`` and ``end``."""
+        root = self.root
 
         def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             filesystem, base = _locate(root)
             for batch in batches:
-                for index, piece in enumerate(batch.select(["folder", "file_name", "offset", "size"]).to_pylist()):
-                    path, end = f"{base}/{piece['folder']}/{piece['file_name']}", piece["offset"] + length
-                    text = _read_lines(filesystem, path, piece["offset"], min(end, piece["size"]))
+                for index, piece in enumerate(batch.select(["folder", "file_name", "start", "end"]).to_pylist()):
+                    text = _read_lines(filesystem, f"{base}/{piece['folder']}/{piece['file_name']}", piece["start"], piece["end"])
                     yield batch.slice(index, 1).append_column("text", pa.array([text], pa.string()))
 
-        offsets = F.expr(f"explode(sequence(0L, greatest(size - 1, 0), {length}L))")
-        ranges = _spread(chosen.withColumn("offset", offsets), "folder", "offset")
-        return ranges.mapInArrow(read, ranges.withColumn("text", F.lit("")).schema.toNullable())
+        return _spread(ranges, "folder", "start").mapInArrow(read, ranges.withColumn("text", F.lit("")).schema)
 
 
 def write_files(pieces: DataFrame, root: str) -> None:
-    """Write rows of ``folder, file_name, offset, text`` as files under ``root``, pieces in order of offset.
+    """Write rows of ``folder, file_name, piece_no, text`` as files under ``root``.
 
     A task holds a batch of pieces at a time. It writes to a hidden name of its own and renames the
     finished file, so a lost or repeated task never leaves half a file under the real name.
@@ -130,7 +144,7 @@ def write_files(pieces: DataFrame, root: str) -> None:
 
     filesystem, base = _locate(root)
     filesystem.create_dir(base)
-    ordered = _spread(pieces, "folder", "file_name").sortWithinPartitions("folder", "file_name", "offset")
+    ordered = _spread(pieces, "folder", "file_name").sortWithinPartitions("folder", "file_name", "piece_no")
     ordered.mapInArrow(write, "written INT").write.format("noop").mode("append").save()
 
 

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from galesift.functions.csv_text import field_at, parse_number, parse_time, split_fields, without_bom, without_cr
 from galesift.functions.numeric import holds
+from galesift.operators.layout import union_all
 from galesift.operators.parks import resolve_parks
 from galesift.operators.series import first_per_time
 from galesift.session import materialize
@@ -119,7 +120,7 @@ def rejected_lines(lines: DataFrame) -> DataFrame:
     times = timed.groupBy("park_id", "ts").agg(F.min("line_no").alias("first_line_no"), F.count("*").alias("n"))
     reason = F.when(F.col("line_no") > F.col("first_line_no"), "REPEATED_TIME").when(F.col("bad_power"), "BAD_POWER")
     others = _rejected(timed.join(times.where("n > 1"), ["park_id", "ts"], "left"), reason)
-    return timeless_lines(lines).unionByName(others.where("reason IS NOT NULL"))
+    return union_all([timeless_lines(lines), others.where("reason IS NOT NULL")])
 
 
 def stored_weather(files: ParkFiles) -> DataFrame:
@@ -173,13 +174,8 @@ def _with_header(listing: DataFrame) -> DataFrame:
 
 def _lines(files: ParkFiles, chosen: DataFrame) -> DataFrame:
     """The non-blank lines after the header, as ``raw_line`` and ``fields``, with their physical ``line_no``."""
-    pieces = materialize(files.pieces(chosen))
-    line_ends = F.octet_length("text") - F.octet_length(F.replace("text", F.lit("\n")))
-    so_far = F.sum("n").over(Window.partitionBy("folder").orderBy("offset"))
-    counts = pieces.select("folder", "offset", line_ends.alias("n"))
-    starts = counts.select("folder", "offset", (so_far - F.col("n")).alias("lines_before"))
     return (
-        pieces.join(starts, ["folder", "offset"])
+        files.pieces(chosen)
         .select("*", F.posexplode(F.split("text", "\n")).alias("at", "line"))
         .drop("text")
         .withColumns({"line_no": F.expr("lines_before + at + 1"), "raw_line": without_cr(F.col("line"))})

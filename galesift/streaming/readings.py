@@ -85,7 +85,7 @@ class FrozenAlerts(StreamJob):
         parks = self.parks.join(memory.drop("recent"), "park_id", "full")
         current = _current_readings(Fleet(production, parks, settings=self.settings))
         remembered = memory.selectExpr("park_id", "inline(recent)", "false AS is_macro_outlier", "false AS is_new")
-        rows = materialize(current.unionByName(remembered))
+        rows = materialize(union_all([current, remembered]))
         watched = rows.where("NOT is_macro_outlier")
 
         onsets = _onsets(Fleet(watched, settings=self.settings))
