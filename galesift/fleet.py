@@ -50,12 +50,12 @@ class Fleet:
     @cached_property
     def readings(self) -> DataFrame:
         """The first line received for each park and time."""
-        return first_per_time(self.layout.gather(self.production))
+        return first_per_time(self.production, self.layout)
 
     @cached_property
     def weather_series(self) -> DataFrame:
         """The first weather line of each park and time."""
-        return first_per_time(self.layout.gather(self.weather))
+        return first_per_time(self.weather, self.layout)
 
     @cached_property
     def registry(self) -> DataFrame:

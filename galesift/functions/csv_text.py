@@ -38,14 +38,10 @@ def split_fields(line: Column) -> Column:
     return F.when(line.contains('"'), quoted).otherwise(F.split(line, ","))
 
 
-def join_fields(fields: Column) -> Column:
-    """The inverse of `split_fields`."""
-
-    def quote(field: Column) -> Column:
-        quoted = F.concat(F.lit('"'), F.replace(field, F.lit('"'), F.lit('""')), F.lit('"'))
-        return F.when(field.rlike(r'[",\r]'), quoted).otherwise(field)
-
-    return F.array_join(F.transform(fields, quote), ",", "")
+def quote_field(field: Column) -> Column:
+    """The field as it must be written for `split_fields` to give it back."""
+    quoted = F.concat(F.lit('"'), F.replace(field, F.lit('"'), F.lit('""')), F.lit('"'))
+    return F.when(field.contains('"') | field.contains(",") | field.contains("\r"), quoted).otherwise(field)
 
 
 def field_at(fields: Column, position: Column) -> Column:

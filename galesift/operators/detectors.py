@@ -43,6 +43,11 @@ def with_reading_rules(readings: DataFrame, fleet: Fleet) -> DataFrame:
     )
 
 
+def plausible_readings(fleet: Fleet) -> DataFrame:
+    """The ``park_id, ts, mw`` of the readings that break neither rule, those without power included."""
+    return reading_rules(fleet).where("NOT is_macro_outlier").select("park_id", "ts", "mw")
+
+
 @parkwise
 def power_scores(fleet: Fleet) -> DataFrame:
     """Each reading with its score under the park's forest on power and hour of day."""

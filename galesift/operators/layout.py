@@ -38,12 +38,15 @@ def union_all(tables: Iterable[DataFrame]) -> DataFrame:
 
     Always use this instead of a bare union. Spark 4.1 omits the shuffle after a union of equally
     partitioned tables, but can still concatenate them when an exchange is reused, which silently splits
-    groups. A ``coalesce`` that merges nothing hides the partitioning, whatever the session's settings.
+    groups. Unpivoting one constant leaves the rows as they are and makes Spark forget their partitioning,
+    whatever the session's settings.
     """
     first, *rest = tables
     if not rest:
         return first
-    hidden = (table.coalesce(1 << 30) for table in (first, *rest))
+    hidden = (
+        table.unpivot(table.columns, F.lit(0), "_name", "_value").drop("_name", "_value") for table in (first, *rest)
+    )
     return reduce(lambda top, bottom: top.unionByName(bottom, allowMissingColumns=True), hidden)
 
 
@@ -72,6 +75,11 @@ class Layout:
         most_tasks = max(TASKS_PER_CORE * cores, int(spark.conf.get("spark.sql.shuffle.partitions")))
         return cls(longest > task_rows, task_rows, n_parks, max(cores, min(n_rows // MIN_TASK_ROWS, most_tasks)))
 
+    @property
+    def block_key(self) -> tuple[str, ...]:
+        """The columns by which to group the rows of `blocks`."""
+        return ("park_id", "block") if self.split else ("park_id",)
+
     def spread(self, rows: DataFrame, *keys: str) -> DataFrame:
         """Partition by the keys. Spark skips the shuffle if the rows are partitioned that way already."""
         return rows.repartition(self.n_tasks, *keys) if self.n_tasks else rows.repartition(*keys)
@@ -116,7 +124,7 @@ class Layout:
             .withColumn("owned", F.col("block") == F.col("_home"))
             .drop("_hour", "_home", "_first", "_last")
         )
-        return self.spread(assigned, "park_id", "block")
+        return self.spread(assigned, *self.block_key)
 
     def _plan_blocks(self, hours: DataFrame, before: int, after: int) -> DataFrame:
         """For each hour: the block that owns it, and the first and last block whose frames reach into it."""

@@ -33,7 +33,7 @@ def park_weather(records: DataFrame, parks: DataFrame) -> DataFrame:
     key = ["mesh_id", "lane"]
     records = records.withColumn("lane", F.pmod(F.hash("ts"), F.lit(4 * lanes)))
     picks = picks.join(records.select(*key).distinct(), "mesh_id")
-    picked = records.repartition(lanes, *key).join(picks.hint("shuffle_hash"), key).select("*", F.inline("picks"))
+    picked = records.repartition(lanes, *key).join(picks.hint("merge"), key).select("*", F.inline("picks"))
     values = [value.alias(name) for name, value in cell_values(F.col("cell_pos")).items()]
     return picked.select("park_id", "ts", "source_file", *values)
 

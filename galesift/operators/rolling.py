@@ -95,7 +95,7 @@ def map_series(
 
     schema = StructType(rows.schema.fields + [StructField(name, kind) for name, kind in added.items()])
     blocks = layout.blocks(rows, reach.before, reach.after, counted).withColumn("_counted", counted)
-    return blocks.groupBy("park_id", "block").applyInArrow(run, schema)
+    return blocks.groupBy(*layout.block_key).applyInArrow(run, schema)
 
 
 def rolling(

@@ -10,21 +10,28 @@ from galesift.functions.times import hour_start
 from galesift.operators.layout import BY_LINE, Layout
 
 
-def first_per_time(lines: DataFrame) -> DataFrame:
+def first_per_time(lines: DataFrame, layout: Layout = Layout()) -> DataFrame:
     """Keep the line with the lowest ``line_no`` of each park and time, even if its values are missing.
 
-    Lines without a time are dropped and NaN becomes null. Being an aggregate, this collapses repeats
-    before any shuffle, and columns that nobody uses are pruned from the scan. A table without
-    ``line_no`` is taken to be a series already.
+    Lines without a time are dropped and NaN becomes null. A table without ``line_no`` is taken to be a
+    series already.
+
+    Parks that fit a task are sorted there, and later windows reuse that order. Otherwise this is an
+    aggregate, which collapses repeats before the shuffle, however many a time has.
     """
     if "line_no" not in lines.columns:
-        return lines
-    firsts = [
-        F.min_by(nan_to_null(name) if kind == "double" else name, "line_no").alias(name)
-        for name, kind in lines.dtypes
-        if name not in ("park_id", "ts")
-    ]
-    return lines.where("ts IS NOT NULL").groupBy("park_id", "ts").agg(*firsts)
+        return layout.gather(lines)
+    timed = layout.gather(lines.where("ts IS NOT NULL"))
+    values = {
+        name: nan_to_null(name) if kind == "double" else F.col(name)
+        for name, kind in lines.drop("park_id", "ts").dtypes
+    }
+    if layout.split:
+        firsts = [F.min_by(value, "line_no").alias(name) for name, value in values.items()]
+        return timed.groupBy("park_id", "ts").agg(*firsts)
+    repeat = F.expr("ts <=> lag(ts) OVER (PARTITION BY park_id ORDER BY ts, line_no)")
+    firsts = timed.withColumn("_repeat", repeat).where("NOT _repeat")
+    return firsts.select("park_id", "ts", *[value.alias(name) for name, value in values.items()])
 
 
 def with_time_features(readings: DataFrame) -> DataFrame:

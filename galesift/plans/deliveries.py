@@ -57,7 +57,7 @@ class CleanedStore:
         interrupted call left half done are cleaned by the next one.
         """
         batch = self.store.merge(delivery)
-        changed = materialize(self.store.gains(self.summary.changes.next_batch(), batch))
+        changed = materialize(self.store.gains(self.summary.next_batch(), batch))
         if not changed.isEmpty():
             readings = self.store.readings.read().drop("day", "batch")
             flagged = materialize(clean_statistical(Fleet(readings, self.parks, settings=self.settings).only(changed)))
@@ -66,7 +66,7 @@ class CleanedStore:
             pct = outlier_pct(F.col("n_macro") + F.col("n_micro"), F.col("n_readings"))
             self.summary.upsert(counts.withColumn("outlier_pct", pct), batch)
 
-        summary = self.summary.read()
+        summary = self.summary.current()
         return summary.join(self.store.gains(batch, batch), "park_id", "left").selectExpr(
             "park_id",
             "CASE WHEN n_new IS NULL THEN 'UNCHANGED' WHEN n_new = n_readings THEN 'INSERTED' ELSE 'UPDATED' END AS action",

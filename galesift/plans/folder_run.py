@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from galesift.fleet import Fleet
-from galesift.functions.numeric import holds, or_zero
+from galesift.functions.numeric import holds
 from galesift.operators.detectors import clean_fleet, clean_statistical
 from galesift.operators.layout import union_all
 from galesift.plans.weather_store import WeatherStore
@@ -31,61 +31,8 @@ class Loaded(NamedTuple):
     weather: DataFrame
 
 
-def load_status() -> Column:
-    """The catalog's ``status``, but EMPTY where a usable file gave no ``n_readings``."""
-    return F.expr("IF(status = 'OK' AND n_readings IS NULL, 'EMPTY', status) AS status")
-
-
-def load_folders(files: ParkFiles, archive: Archive, root: str, settings: Settings = Settings()) -> Loaded:
-    """Write the tables ``parks``, ``readings``, ``weather`` and ``quarantine`` under ``root``.
-
-    A folder with a weather file uses it, even if it has no rows. Any other folder with a position gets a
-    series from the archive, which stays in ``weather_store`` for later runs.
-    """
-    catalog = materialize(folders.production_catalog(files))
-    lines = folders.production_lines(files, catalog)
-    readings = save(folders.production_readings(lines), root, "readings")
-    quarantine = save(folders.timeless_lines(lines), root, "quarantine")
-
-    weather_files = files.listing.where(F.col("file_name") == folders.WEATHER_FILE).selectExpr("folder", "true AS has_file")
-    found = catalog.join(weather_files, "folder", "left").select(F.col("folder").alias("park_id"), "status", holds("has_file").alias("has_file"))
-    parks = materialize(folders.park_metadata(files, settings).join(found, "park_id"))
-    with_file, without_file = (parks.where(f"status = 'OK' AND has_file = {has_file}") for has_file in (True, False))
-    store = WeatherStore(archive.spark, root, park_type="STRING")
-    store.fill(without_file, archive)
-    series = [
-        folders.stored_weather(files).join(with_file, "park_id", "left_semi"),
-        store.lines().drop("line_no", "origin").join(without_file, "park_id", "left_semi"),
-    ]
-    weather = save(union_all(series), root, "weather")
-
-    rows = union_all(
-        [readings.select("park_id", "ts"), weather.selectExpr("park_id", "1 AS weather"), quarantine.selectExpr("park_id", "1 AS bad")]
-    )
-    counts = rows.groupBy("park_id").agg(
-        F.nullif(F.count("ts"), F.lit(0)).alias("n_readings"),
-        F.count("weather").alias("n_weather"),
-        F.count("bad").alias("n_bad_times"),
-        F.min("ts").alias("first_ts"),
-        F.max("ts").alias("last_ts"),
-    )
-    described = parks.join(counts, "park_id", "left").select(
-        "park_id",
-        load_status(),
-        "capacity_mw",
-        "capacity_source",
-        "lat",
-        "lon",
-        F.expr("CASE WHEN status = 'OK' AND has_file THEN 'STORED' WHEN n_weather > 0 THEN 'ARCHIVE' ELSE 'NONE' END AS weather_source"),
-        *[or_zero(name).alias(name) for name in ("n_readings", "n_weather", "n_bad_times")],
-        "first_ts",
-        "last_ts",
-    )
-    return Loaded(catalog, save(described, root, "parks"), readings, weather)
-
-
 def run_folders(
-    spark: SparkSession, input_root: str, archive_path: str, output_root: str, settings: Settings = Settings()
+    spark: SparkSession, input_root: str, archive_path: str | None, output_root: str, settings: Settings = Settings()
 ) -> DataFrame:
     """Load, route, flag and report every park folder, and return the summary, which has a row for each.
 
@@ -93,14 +40,15 @@ def run_folders(
     data of its worst-week chart in ``worst_weeks``, and ``summary``. A park that cannot be processed has a
     ``status`` that says why, and stops no other.
     """
-    loaded = load_folders(FolderTree(spark, input_root), Archive(spark, archive_path), output_root, settings)
+    archive = Archive(spark, archive_path) if archive_path else None
+    loaded = load_folders(FolderTree(spark, input_root), archive, output_root, settings)
     fleet = Fleet(loaded.readings, loaded.parks, loaded.weather, settings)
     flagged = materialize(clean_fleet(fleet).flagged)
-    write_cleaned(flagged, loaded.catalog, f"{output_root}/cleaned", fleet.layout)
+    write_cleaned(flagged, loaded.catalog, f"{output_root}/cleaned", settings)
     save(chart_data(flagged, fleet.layout), output_root, "worst_weeks")
 
-    names = loaded.catalog.select(F.col("folder").alias("park_id"), output_name(F.col("file_name")).alias("output_name"))
-    processed = park_summary(flagged).join(names, "park_id")
+    names = loaded.catalog.withColumns({"park_id": F.col("folder"), "output_name": output_name(F.col("file_name"))})
+    processed = park_summary(flagged).join(names.select("park_id", "output_name"), "park_id")
     status = F.expr("IF(status = 'OK' AND mode IS NULL, 'ERROR_NO_DATA', status)")
     summary = loaded.parks.select("park_id", "status", "n_bad_times").join(processed, "park_id", "left")
     return save(summary.withColumn("status", status), output_root, "summary")
@@ -109,11 +57,71 @@ def run_folders(
 def export_statistical(files: ParkFiles, output_root: str, settings: Settings = Settings()) -> None:
     """Clean every production file with the statistical detector, which needs no weather, straight to CSV."""
     catalog = materialize(folders.production_catalog(files))
-    fleet = power_fleet(files, catalog, settings)
-    write_cleaned(clean_statistical(fleet), catalog, output_root, fleet.layout)
+    flagged = materialize(clean_statistical(power_fleet(files, catalog, settings)))
+    write_cleaned(flagged, catalog, output_root, settings)
+
+
+def load_folders(files: ParkFiles, archive: Archive | None, root: str, settings: Settings = Settings()) -> Loaded:
+    """Write the tables ``parks``, ``readings``, ``weather`` and ``quarantine`` under ``root``.
+
+    A folder with a weather file uses it, even if it has no rows. Any other folder with a position gets a
+    series from the archive, which stays in ``weather_store`` for later runs.
+    """
+    catalog = materialize(folders.production_catalog(files))
+    lines = folders.production_lines(files, catalog)
+    readings = save(folders.production_readings(lines), root, "readings")
+    quarantine = save(folders.timeless_lines(lines), root, "quarantine")
+
+    found = catalog.selectExpr("folder AS park_id", "status", "has_weather_file")
+    parks = materialize(folders.park_metadata(files, settings).join(found, "park_id"))
+    weather = save(_weather(files, parks.where("status = 'OK'"), archive, root), root, "weather")
+    return Loaded(catalog, save(_described(parks, readings, weather, quarantine), root, "parks"), readings, weather)
 
 
 def power_fleet(files: ParkFiles, catalog: DataFrame, settings: Settings) -> Fleet:
     """The folders' readings and metadata, without weather."""
     readings = materialize(folders.production_readings(folders.production_lines(files, catalog)))
     return Fleet(readings, materialize(folders.park_metadata(files, settings)), settings=settings)
+
+
+def load_status() -> Column:
+    """The catalog's ``status``, but EMPTY where a usable file gave no ``n_readings``."""
+    empty = (F.col("status") == "OK") & ~holds(F.col("n_readings") > 0)
+    return F.when(empty, "EMPTY").otherwise(F.col("status")).alias("status")
+
+
+def _weather(files: ParkFiles, parks: DataFrame, archive: Archive | None, root: str) -> DataFrame:
+    with_file, without_file = parks.where("has_weather_file"), parks.where("NOT has_weather_file")
+    store = WeatherStore(parks.sparkSession, root, park_type="STRING")
+    if archive:
+        store.fill(without_file, archive)
+    from_files = folders.stored_weather(files).join(with_file, "park_id", "left_semi")
+    return union_all([from_files, store.lines().drop("line_no", "origin").join(without_file, "park_id", "left_semi")])
+
+
+def _described(parks: DataFrame, readings: DataFrame, weather: DataFrame, quarantine: DataFrame) -> DataFrame:
+    """Each folder's metadata, with what its files gave."""
+    rows = [
+        readings.select("park_id", "ts"),
+        weather.selectExpr("park_id", "1 AS weather_row"),
+        quarantine.selectExpr("park_id", "1 AS bad_line"),
+    ]
+    counts = union_all(rows).groupBy("park_id").agg(
+        F.count("ts").alias("n_readings"),
+        F.count("weather_row").alias("n_weather"),
+        F.count("bad_line").alias("n_bad_times"),
+        F.min("ts").alias("first_ts"),
+        F.max("ts").alias("last_ts"),
+    )
+    source = F.when(F.expr("status = 'OK' AND has_weather_file"), "STORED").when(F.col("n_weather") > 0, "ARCHIVE")
+    counted = parks.join(counts, "park_id", "left").fillna(0, ["n_readings", "n_weather", "n_bad_times"])
+    return counted.select(
+        "park_id",
+        load_status(),
+        "capacity_mw",
+        "capacity_source",
+        "lat",
+        "lon",
+        source.otherwise("NONE").alias("weather_source"),
+        *counts.columns[1:],
+    )

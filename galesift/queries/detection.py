@@ -36,6 +36,11 @@ def park_routes(spark: SparkSession, data_dir: str) -> DataFrame:
     return routing.park_routes(Tables(spark, data_dir).fleet(weather=True))
 
 
+def reading_rule_flags(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each reading against the two physical rules of the power-only detectors, and the capacity it was held to."""
+    return detectors.reading_rules(Tables(spark, data_dir).fleet()).drop("line_no")
+
+
 def hourly_weather_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hourly mean power next to the wind, with the physical rules of the weather-aware detector."""
     return hours.checked_hours(Tables(spark, data_dir).fleet(weather=True)).drop("rule_flag")

@@ -114,6 +114,12 @@ WITH means AS (
 SELECT park_id, hour_ts, coalesce(n, 0) AS n_readings, mw, turbines_on FROM clock LEFT JOIN means USING (park_id, hour_ts)
 """
 
+READING_RULES = f"""
+SELECT park_id, ts, mw, capacity_mw, coalesce(mw < -0.1e0, false) AS negative_power,
+       coalesce(mw > capacity_mw * 1.1e0, false) AS over_capacity, negative_power OR over_capacity AS is_macro_outlier
+FROM ({READINGS}) JOIN ({PARK_REGISTRY}) USING (park_id)
+"""
+
 HOURLY_WEATHER_RULES = f"""
 SELECT h.*, mw < -0.1e0 AS negative_power, ws < 3.5e0 AND mw > 0.5e0 AS power_without_wind,
        mw > capacity_mw * 0.3e0 AS high_production

@@ -22,6 +22,12 @@ def forest_power_weather_scores(spark: SparkSession, data_dir: str) -> DataFrame
     return scored.where("score IS NOT NULL").select(*HOUR_FEATURES, *SCORES)
 
 
+def hybrid_hour_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Why the weather-aware detector flags or spares each hour: its rules, its forest and the high-production guard."""
+    scored = detectors.weather_scores(Tables(spark, data_dir).fleet(weather=True))
+    return scored.where("score IS NOT NULL").drop("rule_flag", "score", "threshold")
+
+
 def forest_power_hour_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """How unusual each reading is for its park at that hour of day."""
     scored = detectors.power_scores(Tables(spark, data_dir).feed())

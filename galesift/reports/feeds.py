@@ -21,8 +21,7 @@ PERCENTILES = (1, 5, 25, 50, 75, 95, 99)
 @parkwise
 def numbered_series(fleet: Fleet) -> DataFrame:
     """The readings with their position in the park's series and the time features of the detectors."""
-    readings = fleet.readings.select("park_id", "ts", *fleet.production.drop("park_id", "ts").columns)
-    return with_time_features(numbered(readings, fleet.layout))
+    return with_time_features(numbered(fleet.readings, fleet.layout))
 
 
 @parkwise
@@ -56,7 +55,7 @@ def gaps(fleet: Fleet) -> DataFrame:
     """The holes that row-based checks silently bridge: steps longer than the park's most frequent one."""
     layout = fleet.layout
     blocks = layout.blocks(fleet.readings.select("park_id", "ts"), before=1)
-    pairs = blocks.withColumn("gap_start", F.lag("ts").over(Window.partitionBy("park_id", "block").orderBy("ts")))
+    pairs = blocks.withColumn("gap_start", F.lag("ts").over(Window.partitionBy(*layout.block_key).orderBy("ts")))
     pairs = pairs.where("owned AND gap_start IS NOT NULL")
     steps = materialize(pairs.selectExpr("park_id", "gap_start", "ts - gap_start AS step"))
     frequencies = steps.groupBy("park_id", "step").count()

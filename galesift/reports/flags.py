@@ -10,9 +10,9 @@ from pyspark.sql import functions as F
 
 from galesift.fleet import Fleet, parkwise
 from galesift.functions import rules
-from galesift.functions.numeric import finite, is_finite, or_zero, settled
+from galesift.functions.numeric import finite, is_finite, settled
 from galesift.functions.times import day_of, hour_start, week_end
-from galesift.operators.detectors import reading_rules, statistical_evidence, with_reading_rules
+from galesift.operators.detectors import plausible_readings, statistical_evidence, with_reading_rules
 from galesift.operators.layout import Layout
 from galesift.operators.micro import frozen_readings
 from galesift.session import materialize
@@ -180,11 +180,10 @@ def reason_breakdown(fleet: Fleet) -> DataFrame:
 def frozen_streaks(fleet: Fleet) -> DataFrame:
     """The frozen readings, with ``streak``: how many in a row have been frozen, this one included."""
     layout = fleet.layout
-    checked = reading_rules(fleet).where("NOT is_macro_outlier").select("park_id", "ts", "mw")
-    frozen = layout.count_before(frozen_readings(checked, fleet.settings, layout), "position")
+    frozen = layout.count_before(frozen_readings(plausible_readings(fleet), fleet.settings, layout), "position")
     onset = F.when(F.col("is_onset"), F.col("position"))
-    streak = F.col("position") - F.coalesce(onset, or_zero("last_onset")) + 1
-    return layout.max_before(frozen, "last_onset", onset).select("park_id", "ts", "mw", "frame_start_ts", streak.alias("streak"))
+    streak = (F.col("position") - F.coalesce(onset, "last_onset") + 1).alias("streak")
+    return layout.max_before(frozen, "last_onset", onset).select("park_id", "ts", "mw", "frame_start_ts", streak)
 
 
 def _counted(flagged: DataFrame, *keys: Column) -> DataFrame:

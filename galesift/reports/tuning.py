@@ -128,5 +128,5 @@ def blind_spots(fleet: Fleet) -> DataFrame:
 @parkwise
 def hidden_spikes(fleet: Fleet, passes: int = 10) -> DataFrame:
     """The spikes and dips that the statistical detector's band finds when it is applied again and again."""
-    checked = detectors.reading_rules(fleet).where("NOT is_macro_outlier").select("park_id", "ts", "mw")
-    return peel_spikes(checked, fleet.settings.statistical_sigma, passes, fleet.settings, fleet.layout)
+    settings = fleet.settings
+    return peel_spikes(detectors.plausible_readings(fleet), settings.statistical_sigma, passes, settings, fleet.layout)

@@ -5,9 +5,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from galesift.functions.csv_text import join_fields
-from galesift.operators.layout import Layout
+from galesift.fleet import Fleet, parkwise
+from galesift.functions.csv_text import quote_field
 from galesift.operators.micro import FLAGS
+from galesift.settings import Settings
 from galesift.sources.files import FolderTree, write_files
 from galesift.sources.folders import production_lines, with_column_roles
 
@@ -21,27 +22,19 @@ def output_name(file_name: Column) -> Column:
     return F.regexp_replace(file_name, r"\.csv\z", CLEANED_SUFFIX)
 
 
-def write_cleaned(flagged: DataFrame, catalog: DataFrame, root: str, layout: Layout) -> None:
+def write_cleaned(flagged: DataFrame, catalog: DataFrame, root: str, settings: Settings = Settings()) -> None:
     """Write ``<root>/<park>/<production file>_CLEANED.csv`` in time order, replacing an earlier one.
 
     Blocks of a long series are sorted and formatted in parallel. Only appending their finished text to
-    the one file is sequential.
+    the one file is sequential. ``flagged`` is read twice and should be stored or materialized.
     """
-    values = [F.col(name).cast("string") for name in ("ts", "mw", *FLAGS)]
-    fields = F.concat(F.array(values[0]), F.array_insert("extras", "power_at", values[1]), F.array(*values[2:]))
     targets = catalog.where("status = 'OK'").select(
         F.col("folder").alias("park_id"),
         output_name(F.col("file_name")).alias("file_name"),
         F.expr("power_pos + IF(power_pos < time_pos, 1, 0) AS power_at"),
-        join_fields(_cleaned_header()).alias("header_line"),
+        F.concat_ws(",", F.transform(_cleaned_header(), quote_field)).alias("header_line"),
     )
-    lines = layout.blocks(layout.attach(flagged, targets.select("park_id", "power_at"), "inner"))
-    in_order = F.sort_array(F.collect_list(F.struct("ts", join_fields(fields).alias("line"))))
-    bodies = lines.groupBy("park_id", "block").agg(F.array_join(in_order["line"], "\n").alias("body"))
-    header = F.when(F.col("block") == 0, F.col("header_line"))
-    text = F.concat_ws("\n", header, "body", F.lit(""))
-    pieces = layout.attach(bodies, targets, "inner")
-    write_files(pieces.select(F.col("park_id").alias("folder"), "file_name", F.col("block").alias("piece_no"), text.alias("text")), root)
+    write_files(_text_pieces(Fleet(flagged, targets, settings=settings)), root)
 
 
 def read_cleaned(tree: FolderTree) -> DataFrame:
@@ -49,15 +42,33 @@ def read_cleaned(tree: FolderTree) -> DataFrame:
     catalog = with_column_roles(tree.listing.where(F.col("file_name").endswith(CLEANED_SUFFIX)))
     is_power = F.transform("header", lambda name, at: (at > 0) & (name == POWER_HEADER))
     catalog = catalog.withColumn("power_pos", (F.array_position(is_power, True) - 1).cast("int"))
-    flags = [F.try_element_at("extras", F.lit(at - len(FLAGS))).try_cast("boolean").alias(name) for at, name in enumerate(FLAGS)]
+    n_extras = F.size("extras") - len(FLAGS)
     return production_lines(tree, catalog).select(
         "park_id",
         "ts",
         F.col("file_name").alias("output_name"),
         (F.col("line_no") - 1).alias("row_no"),
         "mw",
-        F.slice("extras", 1, F.greatest(F.size("extras") - len(FLAGS), F.lit(0))).alias("extras"),
-        *flags,
+        F.slice("extras", 1, F.greatest(n_extras, F.lit(0))).alias("extras"),
+        *[F.get("extras", n_extras + at).try_cast("boolean").alias(name) for at, name in enumerate(FLAGS)],
+    )
+
+
+@parkwise
+def _text_pieces(fleet: Fleet) -> DataFrame:
+    """One piece of text per block of readings. The fleet's ``parks`` say how each file is laid out."""
+    layout = fleet.layout
+    ts, mw, *flags = (F.col(name).cast("string") for name in ("ts", "mw", *FLAGS))
+    others = F.array_insert(F.transform("extras", quote_field), "power_at", F.coalesce(mw, F.lit("")))
+    line = F.concat_ws(",", ts, others, *flags)
+    rows = layout.blocks(layout.attach(fleet.production, fleet.parks.select("park_id", "power_at"), "inner"))
+    in_order = F.sort_array(F.collect_list(F.struct("ts", line.alias("line"))))
+    bodies = rows.groupBy("park_id", "block").agg(F.array_join(in_order["line"], "\n").alias("body"))
+    return layout.attach(bodies, fleet.parks, "inner").selectExpr(
+        "park_id AS folder",
+        "file_name",
+        "block AS piece_no",
+        r"concat_ws('\n', IF(block = 0, header_line, NULL), body, '') AS text",
     )
 
 
@@ -71,7 +82,7 @@ def _cleaned_header() -> Column:
 
     def renamed(name: Column, at: Column) -> Column:
         suffixed = F.transform(header, lambda _, extra: F.concat(name, F.repeat(F.lit("_"), extra + 1), at + 1))
-        clashes = name.isin(POWER_HEADER, *FLAG_HEADERS)
+        clashes = name.isin(POWER_HEADER, *FLAG_HEADERS) | (name == F.col("time_column"))
         other = F.when(clashes, F.array_except(suffixed, header)[0]).otherwise(name)
         return F.when(at == F.col("power_pos"), POWER_HEADER).when(at != F.col("time_pos"), other)
 

@@ -18,12 +18,15 @@ from typing import Protocol
 
 import pyarrow as pa
 from pyarrow import fs
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
 from galesift.session import materialize
 
-PIECE_BYTES = 4 << 20
+PIECE_BYTES = 2 << 20
+TASK_BYTES = 128 << 20
+
+Batches = Iterator[pa.RecordBatch]
 
 
 class ParkFiles(Protocol):
@@ -48,12 +51,12 @@ class FileTable:
 
     @cached_property
     def listing(self) -> DataFrame:
-        first_line = F.substring_index("file_text", "\n", 1).alias("first_line")
-        return materialize(self.files.select("folder", "file_name", F.octet_length("file_text").alias("size"), first_line))
+        described = ["octet_length(file_text) AS size", r"substring_index(file_text, '\n', 1) AS first_line"]
+        return materialize(self.files.selectExpr("folder", "file_name", *described))
 
     def pieces(self, chosen: DataFrame, whole: bool = False) -> DataFrame:
         texts = self.files.selectExpr("folder", "file_name", "0L AS lines_before", "file_text AS text")
-        return _spread(chosen.join(texts, ["folder", "file_name"]), "folder")
+        return chosen.join(texts, ["folder", "file_name"]).repartition(_cores(texts), "folder")
 
     def unpack(self, root: str) -> FolderTree:
         """Write the files out as a folder tree."""
@@ -70,53 +73,56 @@ class FolderTree:
     @cached_property
     def listing(self) -> DataFrame:
         root = self.root
-        columns = pa.schema({"folder": pa.string(), "file_name": pa.string(), "size": pa.int64(), "first_line": pa.string()})
 
-        def list_root(_: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def list_root(_: Batches) -> Batches:
             filesystem, base = _locate(root)
             entries = filesystem.get_file_info(fs.FileSelector(base))
             names = [entry.base_name for entry in entries if entry.type == fs.FileType.Directory]
             yield pa.record_batch({"folder": pa.array(names, pa.string())})
 
-        def list_folders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def list_folders(batches: Batches) -> Batches:
             filesystem, base = _locate(root)
+            schema = pa.schema({"folder": "string", "file_name": "string", "size": "int64", "first_line": "string"})
             for batch in batches:
                 rows = [row for folder in batch["folder"].to_pylist() for row in _describe(filesystem, base, folder)]
-                yield pa.RecordBatch.from_pylist(rows, columns)
+                yield pa.RecordBatch.from_pylist(rows, schema)
 
-        folders = _spread(self.spark.range(1, numPartitions=1).mapInArrow(list_root, "folder STRING"), "folder")
-        return materialize(folders.mapInArrow(list_folders, "folder STRING, file_name STRING, size BIGINT, first_line STRING"))
+        folders = self.spark.range(1, numPartitions=1).mapInArrow(list_root, "folder STRING")
+        columns = "folder STRING, file_name STRING, size BIGINT, first_line STRING"
+        return materialize(folders.repartition(_cores(folders), "folder").mapInArrow(list_folders, columns))
 
     def pieces(self, chosen: DataFrame, whole: bool = False) -> DataFrame:
-        if whole or self._largest_file <= self.piece_bytes:
+        if whole or self._sizes.largest <= self.piece_bytes:
             return self._read(chosen.selectExpr("*", "0L AS start", "size AS end", "0L AS lines_before"))
-        starts = F.expr(f"explode(sequence(0L, greatest(size - 1, 0), {self.piece_bytes}))")
-        ranges = chosen.withColumn("start", starts).withColumn("end", F.least(F.col("start") + self.piece_bytes, "size"))
+        starts = chosen.selectExpr("*", f"explode(sequence(0L, greatest(size - 1, 0), {self.piece_bytes})) AS start")
+        ranges = starts.selectExpr("*", f"least(start + {self.piece_bytes}, size) AS end")
 
         # Lines are numbered from a first pass over the pieces that have a successor, so no text is shuffled.
         key = ["folder", "file_name"]
-        line_ends = F.octet_length("text") - F.octet_length(F.replace("text", F.lit("\n")))
-        counts = self._read(ranges.where("end < size").select(*key, "start", "end")).select(*key, "end", line_ends.alias("n"))
+        followed = self._read(ranges.where("end < size").select(*key, "start", "end"))
+        counts = followed.selectExpr(*key, "end", r"octet_length(text) - octet_length(replace(text, '\n')) AS n")
         so_far = F.sum("n").over(Window.partitionBy(*key).orderBy("end"))
         offsets = counts.select(*key, F.col("end").alias("start"), so_far.alias("lines_before"))
         return self._read(ranges.join(offsets, [*key, "start"], "left").fillna({"lines_before": 0}))
 
     @cached_property
-    def _largest_file(self) -> int:
-        return self.listing.agg(F.max("size")).collect()[0][0] or 0
+    def _sizes(self) -> Row:
+        return self.listing.selectExpr("nvl(max(size), 0) AS largest", "nvl(sum(size), 0) AS total").collect()[0]
 
     def _read(self, ranges: DataFrame) -> DataFrame:
         """Add the ``text`` of the lines that begin between the bytes ``start`` and ``end``."""
         root = self.root
 
-        def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def read(batches: Batches) -> Batches:
             filesystem, base = _locate(root)
             for batch in batches:
-                for index, piece in enumerate(batch.select(["folder", "file_name", "start", "end"]).to_pylist()):
-                    text = _read_lines(filesystem, f"{base}/{piece['folder']}/{piece['file_name']}", piece["start"], piece["end"])
+                wanted = batch.select(["folder", "file_name", "start", "end"]).to_pydict().values()
+                for index, (folder, file_name, start, end) in enumerate(zip(*wanted)):
+                    text = _read_lines(filesystem, f"{base}/{folder}/{file_name}", start, end)
                     yield batch.slice(index, 1).append_column("text", pa.array([text], pa.string()))
 
-        return _spread(ranges, "folder", "start").mapInArrow(read, ranges.withColumn("text", F.lit("")).schema)
+        tasks = max(_cores(ranges), self._sizes.total // TASK_BYTES)
+        return ranges.repartition(tasks).mapInArrow(read, ranges.withColumn("text", F.lit("")).schema)
 
 
 def write_files(pieces: DataFrame, root: str) -> None:
@@ -127,30 +133,30 @@ def write_files(pieces: DataFrame, root: str) -> None:
     """
     root = _absolute(root)
 
-    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def write(batches: Batches) -> Batches:
         filesystem, base = _locate(root)
         rows = (row for batch in batches for row in batch.to_pylist())
-        for names, file_pieces in itertools.groupby(rows, lambda row: (row["folder"], row["file_name"])):
-            if any(name in ("", ".", "..") or "/" in name for name in names):
-                raise ValueError(f"not a plain folder and file name: {names}")
-            folder = f"{base}/{names[0]}"
-            draft = f"{folder}/.{uuid.uuid4().hex}.part"
-            filesystem.create_dir(folder)
-            with filesystem.open_output_stream(draft, compression=None) as stream:
-                for piece in file_pieces:
-                    stream.write(piece["text"].encode())
-            filesystem.move(draft, f"{folder}/{names[1]}")
+        for (folder, file_name), parts in itertools.groupby(rows, lambda row: (row["folder"], row["file_name"])):
+            if any(name in ("", ".", "..") or "/" in name for name in (folder, file_name)):
+                raise ValueError(f"not a plain folder and file name: {folder!r}, {file_name!r}")
+            draft = f"{base}/{folder}/.{uuid.uuid4().hex}.part"
+            filesystem.create_dir(f"{base}/{folder}")
+            with filesystem.open_output_stream(draft) as stream:
+                for part in parts:
+                    stream.write(part["text"].encode())
+            filesystem.move(draft, f"{base}/{folder}/{file_name}")
         yield from ()
 
     filesystem, base = _locate(root)
     filesystem.create_dir(base)
-    ordered = _spread(pieces, "folder", "file_name").sortWithinPartitions("folder", "file_name", "piece_no")
+    tasks = max(_cores(pieces), int(pieces.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    ordered = pieces.repartition(tasks, "folder", "file_name").sortWithinPartitions("folder", "file_name", "piece_no")
     ordered.mapInArrow(write, "written INT").write.format("noop").mode("append").save()
 
 
-def _spread(rows: DataFrame, *keys: str) -> DataFrame:
-    """A few small rows stand for much work here, so keep Spark from merging them into one task."""
-    return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, *keys)
+def _cores(rows: DataFrame) -> int:
+    """A few small rows stand for much work here, so the number of tasks is not left to Spark."""
+    return rows.sparkSession.sparkContext.defaultParallelism
 
 
 def _absolute(root: str) -> str:
@@ -168,17 +174,12 @@ def _describe(filesystem: fs.FileSystem, base: str, folder: str) -> list[dict]:
         entries = filesystem.get_file_info(fs.FileSelector(f"{base}/{folder}", allow_not_found=True))
     except PermissionError:
         entries = []
-    files = [
-        {
-            "folder": folder,
-            "file_name": entry.base_name,
-            "size": entry.size,
-            "first_line": _read_lines(filesystem, entry.path, 0, 1).removesuffix("\n") if entry.extension == "csv" else None,
-        }
-        for entry in entries
-        if entry.is_file
-    ]
-    return files or [{"folder": folder}]
+
+    def row(file: fs.FileInfo) -> dict:
+        first_line = _read_lines(filesystem, file.path, 0, 1).removesuffix("\n") if file.extension == "csv" else None
+        return {"folder": folder, "file_name": file.base_name, "size": file.size, "first_line": first_line}
+
+    return [row(entry) for entry in entries if entry.is_file] or [{"folder": folder}]
 
 
 def _read_lines(filesystem: fs.FileSystem, path: str, start: int, end: int) -> str:

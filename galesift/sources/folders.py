@@ -48,9 +48,10 @@ def production_catalog(files: ParkFiles) -> DataFrame:
     candidate = name.endswith(".csv") & ~name.startswith(".") & ~name.rlike("|".join(NOT_PRODUCTION))
     chosen = files.listing.groupBy("folder").agg(
         F.count_if(candidate).alias("n_candidates"),
+        F.bool_or(holds(name == WEATHER_FILE)).alias("has_weather_file"),
         F.min(F.when(candidate, F.struct("file_name", "size", "first_line"))).alias("file"),
     )
-    return with_column_roles(chosen.select("folder", "n_candidates", "file.*"))
+    return with_column_roles(chosen.select("folder", "n_candidates", "has_weather_file", "file.*"))
 
 
 def with_column_roles(listing: DataFrame) -> DataFrame:
@@ -92,15 +93,14 @@ def production_lines(files: ParkFiles, catalog: DataFrame) -> DataFrame:
     )
     fields = F.col("fields")
     power = field_at(fields, F.col("power_pos"))
-    parsed = _lines(files, chosen).withColumns(
-        {
-            "ts": parse_time(field_at(fields, F.col("time_pos"))),
-            "mw": parse_number(power),
-            "extras": F.transform("extra_pos", lambda at: field_at(fields, at)),
-        }
+    parsed = _parse_once(
+        _lines(files, chosen),
+        ts=parse_time(field_at(fields, F.col("time_pos"))),
+        mw=parse_number(power),
+        extras=F.transform("extra_pos", lambda at: field_at(fields, at)),
     )
-    garbled = F.col("mw").isNull() & ~F.trim(power).isin("", "NaN")
-    return parsed.select("park_id", "line_no", "ts", "mw", "extras", "file_name", "raw_line", garbled.alias("bad_power"))
+    bad_power = (F.col("mw").isNull() & ~F.trim(power).isin("", "NaN")).alias("bad_power")
+    return parsed.select("park_id", "line_no", "ts", "mw", "extras", "file_name", "raw_line", bad_power)
 
 
 def production_readings(lines: DataFrame) -> DataFrame:
@@ -126,14 +126,17 @@ def rejected_lines(lines: DataFrame) -> DataFrame:
 def stored_weather(files: ParkFiles) -> DataFrame:
     """The earliest line of each time in every weather file. The first column is the time; nothing is derived."""
     later_names = F.slice("header", 2, F.size("header"))
-    positions = F.array(
-        *[F.nullif(F.array_position(later_names, header), F.lit(0)).cast("int") for header in WEATHER_HEADERS.values()]
-    )
+    positions = [
+        F.nullif(F.array_position(later_names, header), F.lit(0)).cast("int").alias(f"{name}_pos")
+        for name, header in WEATHER_HEADERS.items()
+    ]
     chosen = _with_header(files.listing.where(F.col("file_name") == WEATHER_FILE))
-    lines = _lines(files, chosen.select("folder", "file_name", "size", positions.alias("positions")))
-    values = [parse_number(F.get("fields", F.col("positions")[at])).alias(name) for at, name in enumerate(WEATHER_HEADERS)]
-    parsed = lines.select("park_id", "line_no", parse_time(F.get("fields", 0)).alias("ts"), *values)
-    return first_per_time(parsed).drop("line_no")
+    parsed = _parse_once(
+        _lines(files, chosen.select("folder", "file_name", "size", *positions)),
+        ts=parse_time(F.get("fields", 0)),
+        **{name: parse_number(F.get("fields", f"{name}_pos")) for name in WEATHER_HEADERS},
+    )
+    return first_per_time(parsed.select("park_id", "line_no", "ts", *WEATHER_HEADERS)).drop("line_no")
 
 
 def park_metadata(files: ParkFiles, settings: Settings = Settings()) -> DataFrame:
@@ -142,8 +145,10 @@ def park_metadata(files: ParkFiles, settings: Settings = Settings()) -> DataFram
     # The parser stops after the first object. A field behind it is reached only if nothing else follows.
     wrapped = F.concat(F.lit('{"record":'), without_bom(F.col("text")), F.lit(',"complete":true}'))
     options = {"columnNameOfCorruptRecord": "corrupt", "allowSingleQuotes": "false"}
-    parsed = files.pieces(chosen, whole=True).select("folder", F.from_json(wrapped, METADATA_SCHEMA, options).alias("json"))
-    records = parsed.selectExpr("folder", "true AS found", "IF(json.complete AND json.corrupt IS NULL, json.record, NULL) AS record")
+    parsed = files.pieces(chosen, whole=True).withColumn("json", F.from_json(wrapped, METADATA_SCHEMA, options))
+    records = parsed.selectExpr(
+        "folder", "true AS found", "IF(json.complete AND json.corrupt IS NULL, json.record, NULL) AS record"
+    )
 
     def number(variant: Column) -> Column:
         return F.when(F.schema_of_variant(variant).rlike("^(BIGINT|DECIMAL|DOUBLE)"), variant.try_cast("double"))
@@ -184,5 +189,10 @@ def _lines(files: ParkFiles, chosen: DataFrame) -> DataFrame:
     )
 
 
+def _parse_once(lines: DataFrame, **values: Column) -> DataFrame:
+    """Add columns through a generator. Spark would otherwise copy their expressions into every filter on them."""
+    return lines.select("*", F.inline(F.array(F.struct(*[value.alias(name) for name, value in values.items()]))))
+
+
 def _rejected(lines: DataFrame, reason: Column) -> DataFrame:
     return lines.select("park_id", "line_no", "file_name", reason.alias("reason"), "raw_line")

@@ -34,7 +34,8 @@ class _Table:
         return rows.selectExpr(*[f"CAST(`{field.name}` AS {field.dataType.simpleString()})" for field in self.schema])
 
     def _no_rows(self) -> DataFrame:
-        return self._conformed(self.spark.range(1).limit(0).selectExpr(*[f"NULL AS `{name}`" for name in self.schema.names]))
+        nulls = [f"NULL AS `{name}`" for name in self.schema.names]
+        return self._conformed(self.spark.range(1).limit(0).selectExpr(*nulls))
 
 
 class ParkTable(_Table):
@@ -70,77 +71,96 @@ class BatchLog(_Table):
 
     def batches(self, before: int | None = None) -> list[int]:
         """The numbers of all complete batches, or of those below ``before``."""
-        numbers = (int(marker.split("/")[-2].removeprefix("batch=")) for marker in self._matches("/batch=*/_SUCCESS"))
-        return sorted(number for number in numbers if before is None or number < before)
+        return self._complete("batch", before)
 
     def next_batch(self) -> int:
         return max(self.batches(), default=-1) + 1
 
     def append(self, rows: DataFrame, batch: int) -> DataFrame:
         """Store a batch unless it is there already, and return it as it is stored."""
-        folder = f"{self.path}/batch={batch}"
-        if not self._matches(f"/batch={batch}/_SUCCESS"):
-            writer = self._conformed(rows).write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-            writer.mode("overwrite").parquet(folder)
-        return self.spark.read.schema(self.schema).parquet(folder)
+        self._write_once(self._conformed(rows).withColumn("batch", F.lit(batch).cast("long")), f"batch-{batch}")
+        return self._scan([f"batch-{batch}"]).drop("batch")
 
     def read(self, before: int | None = None) -> DataFrame:
         """The rows of all complete batches, or of those below ``before``, with their ``batch`` number."""
-        folders = [f"{self.path}/batch={batch}" for batch in self.batches(before)]
+        covered = max(self._complete("through", before), default=-1)
+        later = [f"batch-{batch}" for batch in self.batches(before) if batch > covered]
+        return self._scan([f"through-{covered}", *later] if covered >= 0 else later)
+
+    def compact(self) -> None:
+        """Copy all batches so far into one folder, which readers then open instead of theirs.
+
+        Run it now and then on a table that a stream feeds. It is safe while the stream is running.
+        """
+        through = self.next_batch() - 1
+        if through >= 0:
+            self._write_once(self._compacted(self.read(before=through + 1)), f"through-{through}")
+
+    def _compacted(self, rows: DataFrame) -> DataFrame:
+        return rows.hint("rebalance")
+
+    def _complete(self, kind: str, before: int | None) -> list[int]:
+        markers = self._matches(f"/{kind}-*/_SUCCESS")
+        numbers = (int(marker.split("/")[-2].removeprefix(f"{kind}-")) for marker in markers)
+        return sorted(number for number in numbers if before is None or number < before)
+
+    def _write_once(self, rows: DataFrame, folder: str) -> None:
+        if not self._matches(f"/{folder}/_SUCCESS"):
+            # Sorted by day, so that a lookup skips the row groups of other days.
+            writer = (rows.sortWithinPartitions("day") if "day" in self.schema.names else rows).write.mode("overwrite")
+            writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").parquet(f"{self.path}/{folder}")
+
+    def _scan(self, folders: list[str]) -> DataFrame:
         if not folders:
             return self._no_rows().withColumn("batch", F.lit(0).cast("long"))
         schema = StructType(list(self.schema.fields)).add("batch", "long")
-        return self.spark.read.schema(schema).option("basePath", self.path).parquet(*folders)
+        return self.spark.read.schema(schema).parquet(*[f"{self.path}/{folder}" for folder in folders])
 
 
-class KeyedTable:
-    """A table with one row per key, stored as a `BatchLog` of changes in which the latest batch wins."""
+class KeyedTable(BatchLog):
+    """A table with one row per key, stored as a log of changes in which the latest batch wins."""
 
     def __init__(self, spark: SparkSession, root: str, name: str, schema: str, keys: Sequence[str]) -> None:
-        self.changes = BatchLog(spark, root, name, f"{schema}, withdrawn BOOLEAN")
+        super().__init__(spark, root, name, f"{schema}, withdrawn BOOLEAN")
         self.keys = list(keys)
 
     def upsert(self, rows: DataFrame, batch: int) -> DataFrame:
         """Insert or replace rows, and return them as stored. A true ``withdrawn`` takes the row's key out."""
         marked = rows if "withdrawn" in rows.columns else rows.withColumn("withdrawn", F.lit(False))
-        return self.changes.append(marked, batch).drop("withdrawn")
+        return self.append(marked, batch).drop("withdrawn")
 
-    def read(self, before: int | None = None, within: DataFrame | None = None) -> DataFrame:
-        """The current rows, or those before a batch.
+    def current(self, before: int | None = None, within: DataFrame | None = None) -> DataFrame:
+        """The rows as they are now, or as they were before a batch.
 
-        ``within`` holds values of some key columns. Only matching rows are read, and only their days are
-        scanned if ``day`` is one of the columns.
+        ``within`` holds values of some key columns. Only matching rows are looked up, and only their days
+        are scanned if ``day`` is one of the columns.
         """
-        changes = self.changes.read(before)
-        if within is not None and self.changes.batches(before):
+        changes = self.read(before)
+        if within is not None and self.batches(before):
             on_their_days = changes.where(on_days(within)) if "day" in within.columns else changes
             changes = on_their_days.join(within, within.columns, "left_semi")
-        latest = [F.max_by(name, "batch").alias(name) for name in self.changes.schema.names if name not in self.keys]
-        return changes.groupBy(*self.keys).agg(*latest).where("NOT withdrawn").drop("withdrawn")
+        return self._compacted(changes).drop("withdrawn", "batch")
 
+    def _compacted(self, rows: DataFrame) -> DataFrame:
+        latest = [F.expr(f"max_by({name}, batch) AS {name}") for name in self.schema.names if name not in self.keys]
+        return rows.groupBy(*self.keys).agg(*latest, F.max("batch").alias("batch")).where("NOT withdrawn")
 
-class SeriesLog(BatchLog):
-    """A `BatchLog` with one row per park and time, in which the first row received stays for good.
 
-    Rows carry their ``day`` and are sorted by it, so that a lookup skips the other days' row groups.
-    """
+class SeriesLog(BatchLog):
+    """A log with one row per park and time, in which the first row received stays for good."""
 
     def __init__(self, spark: SparkSession, root: str, name: str, schema: str) -> None:
         super().__init__(spark, root, name, f"{schema}, day DATE")
 
     def append(self, rows: DataFrame, batch: int) -> DataFrame:
-        return super().append(rows.withColumn("day", day_of(F.col("ts"))).sortWithinPartitions("day"), batch)
-
-    def unseen(self, lines: DataFrame, batch: int) -> DataFrame:
-        """The first line of each park and time that no earlier batch holds."""
-        return unseen_readings(lines, self, batch)
+        return super().append(rows.withColumn("day", day_of(F.col("ts"))), batch)
 
     def admit(self, lines: DataFrame, batch: int) -> DataFrame:
         """Store the `unseen` lines as a batch, and return them."""
-        return self.append(self.unseen(lines, batch), batch)
+        return self.append(unseen(lines, self, batch), batch)
 
 
-def unseen_readings(lines: DataFrame, log: BatchLog, batch: int) -> DataFrame:
+def unseen(lines: DataFrame, log: BatchLog, batch: int) -> DataFrame:
     """The first line of each park and time that a log with a ``day`` column did not hold before ``batch``."""
     readings = first_per_time(lines)
     if not log.batches(before=batch):

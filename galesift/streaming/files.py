@@ -43,14 +43,14 @@ class WeatherExtraction(StreamJob):
         self.quarantine.append(rejects, batch)
 
         place = F.struct(*RECORD_ORDER)
-        holders = self.winners.read(before=batch).select("ts", place.alias("holder"))
+        holders = self.winners.current(before=batch).select("ts", place.alias("holder"))
         contenders = first_records(checked).join(holders, "ts", "left")
         winners = materialize(contenders.where(~holds(F.col("holder") <= place)))
         self.series.upsert(park_weather(winners, self.parks), batch)
         self.winners.upsert(winners, batch)
 
     def result(self) -> DataFrame:
-        return self.series.read()
+        return self.series.current()
 
 
 class FolderIntake(StreamJob):

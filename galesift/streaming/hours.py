@@ -38,12 +38,12 @@ class HourlyPower(StreamJob):
             F.count("*").alias("n_readings"), F.count(finite("mw")).alias("n_values"), F.sum(finite("mw")).alias("sum_mw")
         )
         gains = materialize(gains)
-        both = union_all([gains, self.hours.read(before=batch, within=gains.select(*HOUR_KEY))])
+        both = union_all([gains, self.hours.current(before=batch, within=gains.select(*HOUR_KEY))])
         totals = both.groupBy(*HOUR_KEY).agg(*[F.sum(name).alias(name) for name in ("n_readings", "n_values", "sum_mw")])
         return self.hours.upsert(totals.withColumn("mw", settled(F.try_divide("sum_mw", "n_values"))), batch)
 
     def result(self) -> DataFrame:
-        return self.hours.read().drop("day", "sum_mw")
+        return self.hours.current().drop("day", "sum_mw")
 
 
 class HourlyWeatherRules(StreamJob):
@@ -65,12 +65,12 @@ class HourlyWeatherRules(StreamJob):
     def process(self, batch: int, production: DataFrame, weather: DataFrame) -> None:
         changes = [self.power.add(production, batch), self.weather.admit(weather, batch).withColumnRenamed("ts", "hour_ts")]
         touched = materialize(union_all(rows.select(*HOUR_KEY) for rows in changes).distinct())
-        power = self.power.hours.read(before=batch + 1, within=touched)
+        power = self.power.hours.current(before=batch + 1, within=touched)
         wind = self.weather.read(before=batch + 1).where(on_days(touched) & is_finite("ws") & is_finite("wd"))
         judged = with_weather_rules(power.join(wind.withColumnRenamed("ts", "hour_ts"), HOUR_KEY), self.settings)
-        listed = self.breaches.read(before=batch, within=touched).select(*HOUR_KEY, F.lit(True).alias("listed"))
+        listed = self.breaches.current(before=batch, within=touched).select(*HOUR_KEY, F.lit(True).alias("listed"))
         updates = judged.join(listed, HOUR_KEY, "left").where(F.col("rule_flag") | holds("listed"))
         self.breaches.upsert(updates.withColumn("withdrawn", ~F.col("rule_flag")), batch)
 
     def result(self) -> DataFrame:
-        return self.breaches.read().drop("day")
+        return self.breaches.current().drop("day")

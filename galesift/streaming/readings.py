@@ -15,7 +15,7 @@ from galesift.operators.series import with_latest_before, with_time_features
 from galesift.plans.model_store import ModelStore
 from galesift.session import materialize
 from galesift.settings import Settings
-from galesift.sources.stores import BatchLog, KeyedTable, SeriesLog
+from galesift.sources.stores import BatchLog, KeyedTable, SeriesLog, unseen
 from galesift.sources.tables import POWER_SERIES, PRODUCTION
 from galesift.streaming.job import StreamJob
 
@@ -35,8 +35,8 @@ class Ingest(StreamJob):
     def process(self, batch: int, production: DataFrame) -> None:
         timeless = production.where("ts IS NULL").dropDuplicates(["park_id", "line_no"])
         self.quarantine.append(timeless.join(self.quarantine.read(before=batch), ["park_id", "line_no"], "left_anti"), batch)
-        new = materialize(self.readings.unseen(production, batch))
-        progress = self.progress.read(before=batch)
+        new = materialize(unseen(production, self.readings, batch))
+        progress = self.progress.current(before=batch)
         stored = self.readings.append(_with_lateness(Fleet(new, progress, settings=self.settings)), batch)
         newest = stored.where("late_seconds = 0").groupBy("park_id").agg(F.max("ts").alias("latest_ts"))
         self.progress.upsert(newest, batch)
@@ -81,7 +81,7 @@ class FrozenAlerts(StreamJob):
         self.memory = KeyedTable(spark, root, "memory", memory, ["park_id"])
 
     def process(self, batch: int, production: DataFrame) -> None:
-        memory = materialize(self.memory.read(before=batch, within=production.select("park_id").distinct()))
+        memory = materialize(self.memory.current(before=batch, within=production.select("park_id").distinct()))
         parks = self.parks.join(memory.drop("recent"), "park_id", "full")
         current = _current_readings(Fleet(production, parks, settings=self.settings))
         remembered = memory.selectExpr("park_id", "inline(recent)", "false AS is_macro_outlier", "false AS is_new")
@@ -113,7 +113,7 @@ class ForestScoring(StreamJob):
         self.scored = SeriesLog(spark, root, "scored", schema)
 
     def process(self, batch: int, production: DataFrame) -> None:
-        new = Fleet(materialize(self.scored.unseen(production, batch).select("park_id", "ts", "mw")), settings=self.settings)
+        new = Fleet(materialize(unseen(production, self.scored, batch).select("park_id", "ts", "mw")), settings=self.settings)
         scored = union_all(self.models.flag(with_time_features(part.production), part.layout) for part in new.parts)
         is_scored = F.col("score").isNotNull()
         self.scored.append(scored.withColumns({"is_scored": is_scored, "threshold": F.when(is_scored, F.col("threshold"))}), batch)

@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+import contextlib
+import io
 import os
 from collections.abc import Iterable, Sequence
 from datetime import datetime, timedelta
+from pathlib import Path
 
 import duckdb
 import pandas as pd
@@ -79,3 +82,14 @@ def capacities(spark: SparkSession, by_park: dict[int, float]) -> DataFrame:
 
 def column(rows: DataFrame, name: str, *order: str) -> list:
     return [row[name] for row in rows.orderBy(*(order or ("park_id", "ts"))).collect()]
+
+
+def physical_plan(rows: DataFrame) -> str:
+    with contextlib.redirect_stdout(io.StringIO()) as printed:
+        rows.explain()
+    return printed.getvalue()
+
+
+def file_stamps(folder: Path) -> dict[Path, int]:
+    """Every file below a folder with the time of its last change."""
+    return {path: path.stat().st_mtime_ns for path in folder.rglob("*") if path.is_file()}
