@@ -57,33 +57,47 @@ class Fleet:
         """The first weather line of each park and time."""
         return first_per_time(self.weather, self.layout)
 
+    @cached_property
+    def park_ids(self) -> DataFrame:
+        """The parks that have power lines or metadata."""
+        return union_all(table.select("park_id") for table in (self.production, self.parks)).distinct()
+
     @cached_property
     def registry(self) -> DataFrame:
-        """Capacity and position of every park that has lines or metadata."""
+        """Capacity and position of each of the `park_ids`."""
         defaults = {"capacity_mw": self.settings.default_capacity_mw, "capacity_source": "DEFAULT"}
-        return self.production.select("park_id").distinct().join(self.parks, "park_id", "full").fillna(defaults)
+        return self.park_ids.join(self.parks, "park_id", "left").fillna(defaults)
 
     def with_capacity(self, rows: DataFrame) -> DataFrame:
         """Add each row's ``capacity_mw``; parks without metadata take the default."""
         joined = self.layout.attach(rows, self.parks.select("park_id", "capacity_mw"))
         return joined.fillna({"capacity_mw": self.settings.default_capacity_mw})
 
-    def only(self, parks: DataFrame) -> Fleet:
-        """The fleet of those parks that have any row in ``parks``."""
-        chosen = materialize(parks.select("park_id").distinct())
+    def only(self, rows: DataFrame) -> Fleet:
+        """The fleet of those parks that occur in ``rows``."""
+        chosen = materialize(rows.select("park_id").distinct())
         return self._filtered(chosen, Layout(n_parks=chosen.count()), "left_semi", self._given_layout)
 
     def among(self, per_park: DataFrame) -> Fleet:
         """`only`, without counting anything, for a table that has at most one row for each of this fleet's parks."""
         return self._filtered(per_park.select("park_id"), self.layout, "left_semi", self.layout)
 
+    def where(self, condition: str) -> Fleet:
+        """The same parks with only those power lines that meet a condition."""
+        return Fleet(self.production.where(condition), self.parks, self.weather, self.settings, self._given_layout)
+
+    def by_part(self, job: Callable[[Fleet], DataFrame]) -> DataFrame:
+        """Run a job in which parks do not interact on each of the `parts`, and stack the results."""
+        return union_all(job(part) for part in self.parts)
+
     @cached_property
     def layout(self) -> Layout:
         """A layout that is safe for all of these parks. Costs one scan of the ``park_id`` columns."""
         if self._given_layout:
             return self._given_layout
-        n_parks, n_lines, longest = self._sizes().selectExpr("count(*)", "sum(n_lines)", "max(n_lines)").collect()[0]
-        return Layout.sized(self.production.sparkSession, n_parks, n_lines or 0, longest or 0, self.settings.max_task_rows)
+        totals = self._sizes().selectExpr("count(*)", "nvl(sum(n_lines), 0)", "nvl(max(n_lines), 0)")
+        n_parks, n_lines, longest = totals.collect()[0]
+        return Layout.sized(self.production.sparkSession, n_parks, n_lines, longest, self.settings.max_task_rows)
 
     @cached_property
     def parts(self) -> tuple[Fleet, ...]:
@@ -92,8 +106,10 @@ class Fleet:
         Keeping them apart means that only the long parks pay for the extra passes of splitting.
         """
         whole = self.layout
-        if self._given_layout or not whole.split:
+        if self._given_layout:
             return (self,)
+        if not whole.split:
+            return (Fleet(self.production, self.parks, self.weather, self.settings, whole),)
         long_parks = materialize(self._sizes().where(F.col("n_lines") > whole.task_rows).select("park_id"))
         split = replace(whole, n_parks=long_parks.count())
         return (
@@ -103,7 +119,7 @@ class Fleet:
 
     def _sizes(self) -> DataFrame:
         weighted = [(self.production, 1), (self.weather, 1), (self.parks, 0)]
-        lines = union_all(table.select("park_id", F.lit(weight).alias("n_lines")) for table, weight in weighted)
+        lines = union_all(table.selectExpr("park_id", f"{weight} AS n_lines") for table, weight in weighted)
         return lines.groupBy("park_id").agg(F.sum("n_lines").alias("n_lines"))
 
     def _filtered(self, park_ids: DataFrame, lookup: Layout, how: str, layout: Layout | None) -> Fleet:
@@ -112,10 +128,10 @@ class Fleet:
 
 
 def parkwise(job: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
-    """Mark a job in which parks do not interact, so that it runs on each of `Fleet.parts` by itself."""
+    """Make a job whose first argument is a fleet run through `Fleet.by_part`."""
 
     @wraps(job)
     def run(fleet: Fleet, *args, **kwargs) -> DataFrame:
-        return union_all(job(part, *args, **kwargs) for part in fleet.parts)
+        return fleet.by_part(lambda part: job(part, *args, **kwargs))
 
     return run

@@ -6,16 +6,23 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def day_of(ts: Column) -> Column:
-    return ts.cast("date")
+def day_of(ts: Column | str) -> Column:
+    return F.to_date(ts)
 
 
-def hour_start(ts: Column) -> Column:
-    """The start of the clock hour. ``date_trunc`` would pass through the session's zone and its gaps."""
-    return F.timestamp_add("HOUR", F.hour(ts), day_of(ts).cast("timestamp_ntz"))
+def month_start(ts: Column | str) -> Column:
+    return F.trunc(day_of(ts), "month")
 
 
-def week_end(ts: Column) -> Column:
+def hour_start(ts: Column | str) -> Column:
+    """The start of the clock hour. As with any time window, rows without a time drop out.
+
+    ``date_trunc`` is many times slower, and would pass through the session's zone and its gaps.
+    """
+    return F.window(ts, "1 hour")["start"]
+
+
+def week_end(ts: Column | str) -> Column:
     """The Sunday that ends the Monday-to-Sunday week."""
     return F.next_day(F.date_sub(day_of(ts), 1), "SUN")
 

@@ -7,6 +7,7 @@ is removed or changed.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -15,12 +16,14 @@ from pyspark.sql import functions as F
 from galesift.fleet import Fleet, parkwise
 from galesift.functions import rules
 from galesift.operators import forest
-from galesift.operators.hours import check_hours, checked_hours, hand_down, park_hours
+from galesift.operators.hours import HOUR_KEY, check_hours, checked_hours, hand_down, park_hours
 from galesift.operators.layout import union_all
 from galesift.operators.micro import FLAGS, micro_checks
 from galesift.operators.routing import route_hours
 from galesift.session import materialize
 
+MACRO_FLAGS = ("forest_flag", "is_macro_outlier")
+
 
 class Cleaned(NamedTuple):
     """The flagged readings of the processed parks, and a ``status`` for every park."""
@@ -29,13 +32,73 @@ class Cleaned(NamedTuple):
     status: DataFrame
 
 
+def clean_fleet(fleet: Fleet) -> Cleaned:
+    """Flag each park with the detector that `park_routes` chooses; the routes are the status."""
+
+    def clean(part: Fleet) -> Cleaned:
+        hours = materialize(park_hours(part))
+        routes = materialize(route_hours(hours, part))
+        hybrid_parks = routes.where("route = 'HYBRID' AND status = 'OK'").select("park_id")
+        judged = _judge_hours(check_hours(part.layout.attach(hours, hybrid_parks, "left_semi"), part), part)
+        hybrid = _flag_by_hours(judged, part.among(hybrid_parks))
+        return Cleaned(union_all([hybrid, clean_isolated(part.among(routes.where("route = 'ISOLATED'")))]), routes)
+
+    return _in_parts(clean, fleet)
+
+
+def clean_hybrid(fleet: Fleet) -> Cleaned:
+    """Power and weather: whole hours are judged, and every reading takes the verdict of its hour.
+
+    A park with too few complete hours for a forest has status ERROR_NO_DATA and no flagged rows.
+    """
+
+    def clean(part: Fleet) -> Cleaned:
+        judged = materialize(weather_scores(part).select(*HOUR_KEY, *MACRO_FLAGS))
+        sizes = union_all([judged, part.park_ids]).groupBy("park_id").agg(F.count("hour_ts").alias("n_complete_hours"))
+        enough = F.col("n_complete_hours") >= part.settings.weather_forest.min_rows
+        status = materialize(sizes.withColumn("status", F.when(enough, "OK").otherwise("ERROR_NO_DATA")))
+        return Cleaned(_flag_by_hours(judged, part.among(status.where(enough))), status)
+
+    return _in_parts(clean, fleet)
+
+
+def clean_isolated(fleet: Fleet) -> DataFrame:
+    """The power-only detector that the settings name."""
+    if fleet.settings.isolated_method == "ISO_FOREST":
+        return clean_forest(fleet)
+    return clean_statistical(fleet).withColumn("forest_flag", F.lit(False))
+
+
+@parkwise
+def clean_forest(fleet: Fleet) -> DataFrame:
+    """Power only, with a forest that also flags readings that are unusual for their hour of day."""
+    either = F.expr("forest_flag OR is_macro_outlier AS is_macro_outlier")
+    marked = with_reading_rules(power_scores(fleet), fleet).select(*_own_columns(fleet), "forest_flag", either)
+    checked = micro_checks(marked, fleet.settings.forest_sigma, fleet.settings, fleet.layout)
+    return _published(checked, fleet, "ISOLATED_ISO_FOREST", "forest_flag")
+
+
+@parkwise
+def clean_statistical(fleet: Fleet) -> DataFrame:
+    """Power only, without a model: negative and over-capacity readings, then the strictest micro checks."""
+    return _published(statistical_evidence(fleet), fleet, "ISOLATED_STATISTICAL")
+
+
+@parkwise
+def statistical_evidence(fleet: Fleet) -> DataFrame:
+    """The readings with the flags of `clean_statistical` and the evidence of `micro_checks`."""
+    marked = reading_rules(fleet).select(*_own_columns(fleet), "is_macro_outlier")
+    return micro_checks(marked, fleet.settings.statistical_sigma, fleet.settings, fleet.layout)
+
+
 @parkwise
 def reading_rules(fleet: Fleet) -> DataFrame:
-    """Each reading with ``negative_power``, ``over_capacity`` and ``is_macro_outlier``, which is either."""
+    """The fleet's readings, `with_reading_rules`."""
     return with_reading_rules(fleet.readings, fleet)
 
 
 def with_reading_rules(readings: DataFrame, fleet: Fleet) -> DataFrame:
+    """Add ``capacity_mw``, ``negative_power``, ``over_capacity`` and ``is_macro_outlier``, which is either."""
     negative = rules.negative_power(F.col("mw"), fleet.settings)
     over = rules.over_capacity(F.col("mw"), F.col("capacity_mw"), fleet.settings)
     return fleet.with_capacity(readings).withColumns(
@@ -51,7 +114,7 @@ def plausible_readings(fleet: Fleet) -> DataFrame:
 @parkwise
 def power_scores(fleet: Fleet) -> DataFrame:
     """Each reading with its score under the park's forest on power and hour of day."""
-    features = fleet.readings.withColumn("hour_of_day", F.hour("ts"))
+    features = fleet.readings.drop("line_no").withColumn("hour_of_day", F.hour("ts"))
     return forest.fit_and_flag(features, fleet.settings.power_forest, fleet.settings.contamination, fleet.layout)
 
 
@@ -66,96 +129,26 @@ def with_hour_verdict(scored: DataFrame) -> DataFrame:
     return scored.withColumn("is_macro_outlier", F.expr("rule_flag OR (forest_flag AND NOT high_production)"))
 
 
-@parkwise
-def statistical_evidence(fleet: Fleet) -> DataFrame:
-    """The readings with the flags of `clean_statistical` and the evidence of `micro_checks`."""
-    marked = _rule_macro(fleet).drop("forest_flag")
-    return micro_checks(marked, fleet.settings.statistical_sigma, fleet.settings, fleet.layout)
-
-
-@parkwise
-def clean_statistical(fleet: Fleet) -> DataFrame:
-    """Power only, without a model: negative and over-capacity readings, then the strictest micro checks."""
-    return _published(statistical_evidence(fleet).withColumn("mode", F.lit("ISOLATED_STATISTICAL")), fleet)
-
-
-@parkwise
-def clean_forest(fleet: Fleet) -> DataFrame:
-    """Power only, with a forest that also flags readings that are unusual for their hour of day."""
-    checked = micro_checks(_forest_macro(fleet), fleet.settings.forest_sigma, fleet.settings, fleet.layout)
-    return _published(checked.withColumn("mode", F.lit("ISOLATED_ISO_FOREST")), fleet, "forest_flag")
-
-
-def clean_hybrid(fleet: Fleet) -> Cleaned:
-    """Power and weather: whole hours are judged, and every reading takes the verdict of its hour.
-
-    A park with too few complete hours for a forest has status ERROR_NO_DATA and no flagged rows.
-    """
-
-    def clean(part: Fleet) -> Cleaned:
-        hours = materialize(weather_scores(part).select("park_id", "hour_ts", "forest_flag", "is_macro_outlier"))
-        parks = union_all([hours, part.registry.select("park_id")]).groupBy("park_id")
-        enough = F.count("hour_ts") >= part.settings.weather_forest.min_rows
-        status = materialize(
-            parks.agg(
-                F.count("hour_ts").alias("n_complete_hours"),
-                F.when(enough, "OK").otherwise("ERROR_NO_DATA").alias("status"),
-            )
-        )
-        marked = _hybrid_macro(hours, part.among(status.where("status = 'OK'")))
-        checked = micro_checks(marked, part.settings.hybrid_sigma, part.settings, part.layout)
-        return Cleaned(_published(checked.withColumn("mode", F.lit("HYBRID")), part, "forest_flag"), status)
-
-    return Cleaned(*map(union_all, zip(*map(clean, fleet.parts))))
-
-
-def clean_fleet(fleet: Fleet) -> Cleaned:
-    """Flag each park with the detector that `park_routes` chooses; the routes are the status."""
+def _judge_hours(hours: DataFrame, fleet: Fleet) -> DataFrame:
     settings = fleet.settings
-    if settings.isolated_method == "ISO_FOREST":
-        isolated_macro, isolated_sigma = _forest_macro, settings.forest_sigma
-    else:
-        isolated_macro, isolated_sigma = _rule_macro, settings.statistical_sigma
-    sigma = F.when(F.col("is_hybrid"), settings.hybrid_sigma).otherwise(isolated_sigma)
-    mode = F.when(F.col("is_hybrid"), "HYBRID").otherwise(f"ISOLATED_{settings.isolated_method}")
+    return with_hour_verdict(forest.fit_and_flag(hours, settings.weather_forest, settings.contamination, fleet.layout))
 
-    def clean(part: Fleet) -> Cleaned:
-        hours = materialize(park_hours(part))
-        routes = materialize(route_hours(hours, part))
-        hybrid_parks = routes.where("route = 'HYBRID' AND status = 'OK'").select("park_id")
-        judged = _judge_hours(check_hours(part.layout.attach(hours, hybrid_parks, "left_semi"), part), part)
-        hybrid = _hybrid_macro(judged, part.among(hybrid_parks))
-        isolated = isolated_macro(part.among(routes.where("route = 'ISOLATED'")))
-        marked = union_all([hybrid.withColumn("is_hybrid", F.lit(True)), isolated])
-        checked = micro_checks(marked, sigma, settings, part.layout)
-        return Cleaned(_published(checked.withColumn("mode", mode), part, "forest_flag"), routes)
 
-    return Cleaned(*map(union_all, zip(*map(clean, fleet.parts))))
+def _flag_by_hours(judged: DataFrame, fleet: Fleet) -> DataFrame:
+    raised = judged.where("forest_flag OR is_macro_outlier").select(*HOUR_KEY, *MACRO_FLAGS)
+    marked = hand_down(raised, fleet).select(*_own_columns(fleet), *MACRO_FLAGS)
+    checked = micro_checks(marked, fleet.settings.hybrid_sigma, fleet.settings, fleet.layout)
+    return _published(checked, fleet, "HYBRID", "forest_flag")
 
 
 def _own_columns(fleet: Fleet) -> list[str]:
-    return [name for name in fleet.readings.columns if name != "line_no"]
+    return [name for name in fleet.production.columns if name != "line_no"]
 
 
-def _published(checked: DataFrame, fleet: Fleet, *extra: str) -> DataFrame:
-    return checked.select(*_own_columns(fleet), "mode", *extra, *FLAGS)
-
-
-def _rule_macro(fleet: Fleet) -> DataFrame:
-    return reading_rules(fleet).select(*_own_columns(fleet), F.lit(False).alias("forest_flag"), "is_macro_outlier")
-
-
-def _forest_macro(fleet: Fleet) -> DataFrame:
-    either = F.expr("forest_flag OR is_macro_outlier AS is_macro_outlier")
-    return with_reading_rules(power_scores(fleet), fleet).select(*_own_columns(fleet), "forest_flag", either)
-
-
-def _judge_hours(hours: DataFrame, fleet: Fleet) -> DataFrame:
-    settings = fleet.settings
-    return with_hour_verdict(forest.fit_and_flag(hours, settings.weather_forest, settings.contamination, fleet.layout))
+def _published(checked: DataFrame, fleet: Fleet, mode: str, *extra: str) -> DataFrame:
+    return checked.select(*_own_columns(fleet), F.lit(mode).alias("mode"), *extra, *FLAGS)
 
 
-def _hybrid_macro(judged: DataFrame, fleet: Fleet) -> DataFrame:
-    flags = ("forest_flag", "is_macro_outlier")
-    raised = judged.where("forest_flag OR is_macro_outlier").select("park_id", "hour_ts", *flags)
-    return hand_down(raised, fleet.readings).select(*_own_columns(fleet), *flags)
+def _in_parts(clean: Callable[[Fleet], Cleaned], fleet: Fleet) -> Cleaned:
+    results = [clean(part) for part in fleet.parts]
+    return Cleaned(union_all(result.flagged for result in results), union_all(result.status for result in results))

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from galesift.functions.numeric import holds, is_finite, nan_to_null
 from galesift.functions.times import forecast_time
 from galesift.functions.wind import wind_direction, wind_speed
+from galesift.operators.layout import computed_once
 
 FORECAST_FILE_PREFIX = "ecmwf_"
 VARIABLES = ("lat", "lon", "u", "v", "ws", "wd", "temperature")
@@ -21,7 +22,7 @@ def check_records(archive: DataFrame) -> DataFrame:
 
     The status is OK or the first fault found. A bad record never disqualifies the rest of its file.
     """
-    flat = archive.withColumns({name: F.flatten(F.array_compact(name)) for name in VARIABLES})
+    flat = computed_once(archive, **{name: F.flatten(F.array_compact(name)) for name in VARIABLES})
     sizes = [F.array_size(name) for name in VARIABLES]
     has_grids = F.expr(
         "lat IS NOT NULL AND lon IS NOT NULL AND (u IS NOT NULL AND v IS NOT NULL OR ws IS NOT NULL AND wd IS NOT NULL)"

@@ -3,13 +3,14 @@
 A park's trees are grown on a pool of at most ``trees * sample_rows`` rows: those whose times have the
 least hashes. The pool is thus a uniform sample that depends on nothing but the park's own rows and the
 seed, and it is all that a task must hold to fit a park of any length. A park that fits a task is
-fitted, scored and thresholded in one step; a longer one is scored in parallel slices, and its threshold
+fitted, scored and thresholded in one step. A longer one is scored in parallel slices, and its threshold
 comes from a distributed exact quantile. The results are the same.
 """
 
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
@@ -31,43 +32,36 @@ TREE_COLUMNS = (
 
 
 def fit_and_flag(rows: DataFrame, spec: ForestSpec, contamination: float, layout: Layout) -> DataFrame:
-    """Fit each park's forest on its rows and add their ``score``, ``threshold`` and ``forest_flag``.
+    """Fit each park's forest on its rows, and add their ``score``, ``threshold`` and ``forest_flag``.
 
     Rows that lack a feature, and parks with too few complete rows, keep null scores and are not flagged.
     """
-    if layout.split:
-        rows = materialize(rows)
-        longest = rows.groupBy("park_id").count().agg(F.max("count")).first()[0]
-        if (longest or 0) > layout.task_rows:
-            scored = materialize(score(rows, materialize(fit(rows, spec, layout)), spec, layout))
-            return with_flag(layout.attach(scored, thresholds(scored, contamination, layout)))
+    rows, too_long = _measured(rows, layout)
+    if too_long:
+        _, scored = _fit_long_parks(rows, spec, layout)
+        return with_flag(layout.attach(scored, thresholds(scored, contamination, layout)))
 
     def run(park: pa.Table) -> pa.Table:
-        trees = _fit_park(park, spec)
-        scored = _scored(park.drop_columns("_draw"), trees, spec)
-        threshold = None if trees is None else _quantile(scored["score"].drop_null().to_numpy(), 1 - contamination)
-        return scored.append_column("threshold", pa.repeat(pa.scalar(threshold, pa.float64()), len(park)))
+        scored = _scored(park.drop_columns("_draw"), _fit_park(park, spec), spec)
+        return _with_threshold(scored, scored, contamination)
 
-    parks = layout.spread(rows, "park_id").withColumn("_draw", _draw(spec)).groupBy("park_id")
-    return with_flag(parks.applyInArrow(run, _extended(rows, "score DOUBLE, threshold DOUBLE")))
+    return with_flag(_per_park(rows, run, _extended(rows, "score DOUBLE, threshold DOUBLE"), spec, layout))
 
 
-def fit(rows: DataFrame, spec: ForestSpec, layout: Layout) -> DataFrame:
-    """One row per park and tree, with the tree's nodes. Parks with too few complete rows have none."""
-    complete = rows.where(F.forall(F.array(*spec.features), is_finite))
-    pool = complete.select("park_id", *spec.features, _draw(spec).alias("_draw"))
-    if layout.split:
-        # Draws are uniform, so twice the expected share, and then some, holds the whole pool.
-        wanted = 2 * max(spec.trees * spec.sample_rows, spec.min_rows) + 1000
-        shares = complete.groupBy("park_id").agg((wanted / F.count("*")).alias("_share"))
-        pool = layout.attach(pool, shares).where(F.col("_draw") / 2.0**64 + 0.5 <= F.col("_share"))
+def fit(rows: DataFrame, spec: ForestSpec, contamination: float, layout: Layout) -> DataFrame:
+    """The forests of `fit_and_flag`: one row per park and tree, with its nodes and the park's ``threshold``."""
+    rows, too_long = _measured(rows.select("park_id", spec.time, *spec.features), layout)
+    if too_long:
+        trees, scored = _fit_long_parks(rows, spec, layout)
+        return layout.attach(trees, thresholds(scored, contamination, layout))
 
     def run(park: pa.Table) -> pa.Table:
         trees = _fit_park(park, spec)
-        return pa.table({}) if trees is None else _tree_rows(park["park_id"][0], trees, spec)
+        if trees is None:
+            return pa.table({})
+        return _with_threshold(_tree_rows(park["park_id"][0], trees, spec), _scored(park, trees, spec), contamination)
 
-    parks = layout.spread(pool, "park_id").groupBy("park_id")
-    return parks.applyInArrow(run, _extended(rows.select("park_id"), TREE_COLUMNS))
+    return _per_park(rows, run, _extended(rows.select("park_id"), f"{TREE_COLUMNS}, threshold DOUBLE"), spec, layout)
 
 
 def score(rows: DataFrame, trees: DataFrame, spec: ForestSpec, layout: Layout) -> DataFrame:
@@ -78,11 +72,9 @@ def score(rows: DataFrame, trees: DataFrame, spec: ForestSpec, layout: Layout) -
     """
     kept = rows.columns
     sizes = rows.groupBy("park_id").agg(F.ceil(F.count("*") / layout.task_rows).alias("_slices"))
-    copies = layout.attach(trees, sizes, "inner").selectExpr(*trees.columns, "explode(sequence(0, _slices - 1)) AS _slice")
-    if layout.split:
-        sliced = layout.attach(rows, sizes).select(*kept, F.pmod(_draw(spec), "_slices").alias("_slice"))
-    else:
-        sliced = rows.withColumn("_slice", F.lit(0).cast("long"))
+    sliced = layout.attach(rows, sizes).select(*kept, F.pmod(_draw(spec), "_slices").alias("_slice"))
+    every_slice = "explode(sequence(0, _slices - 1)) AS _slice"
+    copies = layout.attach(trees, sizes, "inner").selectExpr("park_id", "n_sample", "nodes", every_slice)
 
     def grouped(side: DataFrame) -> GroupedData:
         # The two sides share lineage, which a cogroup accepts only if their columns are new ones.
@@ -104,6 +96,38 @@ def with_flag(scored: DataFrame) -> DataFrame:
     return scored.withColumn("forest_flag", holds(F.col("score") > F.col("threshold")))
 
 
+def _measured(rows: DataFrame, layout: Layout) -> tuple[DataFrame, bool]:
+    """The rows, and whether a park has too many for a task. A park with many readings may have few hours."""
+    if not layout.split:
+        return rows, False
+    rows = materialize(rows)
+    return rows, not rows.groupBy("park_id").count().where(F.col("count") > layout.task_rows).isEmpty()
+
+
+def _fit_long_parks(rows: DataFrame, spec: ForestSpec, layout: Layout) -> tuple[DataFrame, DataFrame]:
+    """The trees and the scored rows."""
+    complete = rows.select("park_id", spec.time, *spec.features)
+    for name in spec.features:
+        complete = complete.where(is_finite(name))
+    # Draws are uniform, so twice the expected share of them, and then some, holds the whole pool.
+    wanted = 2 * max(spec.trees * spec.sample_rows, spec.min_rows) + 1000
+    shares = complete.groupBy("park_id").agg((wanted / F.count("*")).alias("_share"))
+    candidates = layout.attach(complete, shares).where(_draw(spec) / 2.0**64 + 0.5 <= F.col("_share"))
+
+    def run(park: pa.Table) -> pa.Table:
+        trees = _fit_park(park, spec)
+        return pa.table({}) if trees is None else _tree_rows(park["park_id"][0], trees, spec)
+
+    trees = materialize(_per_park(candidates, run, _extended(rows.select("park_id"), TREE_COLUMNS), spec, layout))
+    return trees, materialize(score(rows, trees, spec, layout))
+
+
+def _per_park(
+    rows: DataFrame, run: Callable[[pa.Table], pa.Table], schema: StructType, spec: ForestSpec, layout: Layout
+) -> DataFrame:
+    return layout.spread(rows, "park_id").withColumn("_draw", _draw(spec)).groupBy("park_id").applyInArrow(run, schema)
+
+
 def _draw(spec: ForestSpec) -> Column:
     return F.xxhash64(F.lit(spec.seed), spec.time)
 
@@ -112,6 +136,9 @@ def _extended(rows: DataFrame, columns: str) -> StructType:
     return StructType(rows.schema.fields + StructType.fromDDL(columns).fields)
 
 
+# The functions below run inside tasks.
+
+
 def _points(rows: pa.Table, spec: ForestSpec) -> tuple[np.ndarray, np.ndarray]:
     """The features of the complete rows, and which rows those are."""
     points = np.array([rows[name].to_numpy() for name in spec.features], dtype=np.float64)
@@ -135,11 +162,14 @@ def _scored(rows: pa.Table, trees: Trees | None, spec: ForestSpec) -> pa.Table:
     return rows.append_column("score", pa.array(values, from_pandas=True))
 
 
-def _quantile(values: np.ndarray, share: float) -> float:
-    """The same arithmetic as `interpolated_quantile`, to the last bit."""
-    position = (len(values) - 1) * share
-    low, high = np.sort(values)[[math.floor(position), math.ceil(position)]]
-    return low + (position - math.floor(position)) * (high - low)
+def _with_threshold(rows: pa.Table, scored: pa.Table, contamination: float) -> pa.Table:
+    """Add the threshold of a park's scores, with the same arithmetic as `thresholds`, to the last bit."""
+    values, threshold = np.sort(scored["score"].drop_null().to_numpy()), None
+    if len(values):
+        position = (len(values) - 1) * (1 - contamination)
+        low, high = values[math.floor(position)], values[math.ceil(position)]
+        threshold = low + (position - math.floor(position)) * (high - low)
+    return rows.append_column("threshold", pa.repeat(pa.scalar(threshold, pa.float64()), len(rows)))
 
 
 def _tree_rows(park_id: pa.Scalar, trees: Trees, spec: ForestSpec) -> pa.Table:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from galesift.fleet import Fleet, parkwise
@@ -10,8 +10,10 @@ from galesift.functions import rules
 from galesift.functions.numeric import finite, holds, settled
 from galesift.functions.times import hour_start
 from galesift.operators.layout import union_all
+from galesift.operators.series import first_per_time, line_order
 from galesift.settings import Settings
 
+HOUR_KEY = ("park_id", "hour_ts")
 IS_COMPLETE = "mw IS NOT NULL AND ws IS NOT NULL AND wd IS NOT NULL"
 
 
@@ -24,9 +26,9 @@ def park_hours(fleet: Fleet) -> DataFrame:
     The two feeds are stacked, not joined, so one shuffle serves to drop their repeats, match and resample them.
     """
 
-    def side(lines: DataFrame, name: str, *values: str) -> DataFrame:
-        order = F.col("line_no") if "line_no" in lines.columns else F.lit(0)
-        return lines.where("ts IS NOT NULL").select("park_id", "ts", order.alias(name), *[finite(v).alias(v) for v in values])
+    def side(lines: DataFrame, order: str, *names: str) -> DataFrame:
+        values = [finite(name).alias(name) for name in names]
+        return lines.where("ts IS NOT NULL").select("park_id", "ts", line_order(lines).alias(order), *values)
 
     stacked = union_all([side(fleet.production, "power_line", "mw"), side(fleet.weather, "weather_line", "ws", "wd")])
     times = fleet.layout.gather(stacked).groupBy("park_id", "ts").agg(
@@ -36,7 +38,7 @@ def park_hours(fleet: Fleet) -> DataFrame:
         F.expr("min_by(ws, weather_line) AS ws"),
         F.expr("min_by(wd, weather_line) AS wd"),
     )
-    hours = times.withColumn("hour_ts", hour_start(F.col("ts"))).groupBy("park_id", "hour_ts").agg(
+    hours = times.withColumn("hour_ts", hour_start("ts")).groupBy(*HOUR_KEY).agg(
         F.expr("count_if(is_reading) AS n_readings"),
         F.expr("count_if(is_reading AND has_weather) AS n_common"),
         F.count("mw").alias("n_finite"),
@@ -58,7 +60,7 @@ def with_weather_rules(hours: DataFrame, settings: Settings) -> DataFrame:
 
 def check_hours(hours: DataFrame, fleet: Fleet) -> DataFrame:
     """Keep the complete rows of `park_hours`, and add the weather rules and ``high_production``."""
-    complete = hours.where(IS_COMPLETE).select("park_id", "hour_ts", "mw", "ws", "wd")
+    complete = hours.where(IS_COMPLETE).select(*HOUR_KEY, "mw", "ws", "wd")
     high = rules.high_production(F.col("mw"), F.col("capacity_mw"), fleet.settings)
     checked = with_weather_rules(fleet.with_capacity(complete), fleet.settings)
     return checked.withColumn("high_production", high).drop("capacity_mw")
@@ -70,15 +72,23 @@ def checked_hours(fleet: Fleet) -> DataFrame:
     return check_hours(park_hours(fleet), fleet)
 
 
-def hand_down(verdicts: DataFrame, readings: DataFrame) -> DataFrame:
-    """Give each reading ``hour_ts`` and the flags of that hour; they are false in hours not listed."""
-    flags = [name for name in verdicts.columns if name not in ("park_id", "hour_ts")]
-    joined = readings.withColumn("hour_ts", hour_start(F.col("ts"))).join(verdicts, ["park_id", "hour_ts"], "left")
-    return joined.withColumns({name: holds(name) for name in flags})
+def hand_down(verdicts: DataFrame, fleet: Fleet) -> DataFrame:
+    """The fleet's readings with ``hour_ts`` and that hour's flags, which are false if ``verdicts`` lacks the hour.
+
+    Where parks fit a task, the verdicts travel with the lines in their one shuffle, which spares a join.
+    """
+    flags = verdicts.drop(*HOUR_KEY).columns
+    if fleet.layout.split:
+        joined = fleet.readings.withColumn("hour_ts", hour_start("ts")).join(verdicts, list(HOUR_KEY), "left")
+        return joined.fillna(False, flags)
+    stacked = fleet.layout.gather(union_all([fleet.production.withColumn("hour_ts", hour_start("ts")), verdicts]))
+    hour = Window.partitionBy(*HOUR_KEY)
+    lines = stacked.withColumns({name: holds(F.max(name).over(hour)) for name in flags}).where("ts IS NOT NULL")
+    return first_per_time(lines, fleet.layout)
 
 
 @parkwise
 def readings_with_hour_rules(fleet: Fleet) -> DataFrame:
     """Each reading with ``hour_checked`` (its hour is complete) and ``hour_flag`` (and breaks a rule)."""
-    verdicts = checked_hours(fleet).selectExpr("park_id", "hour_ts", "true AS hour_checked", "rule_flag AS hour_flag")
-    return hand_down(verdicts, fleet.readings)
+    verdicts = checked_hours(fleet).selectExpr(*HOUR_KEY, "true AS hour_checked", "rule_flag AS hour_flag")
+    return hand_down(verdicts, fleet)

@@ -50,6 +50,13 @@ def union_all(tables: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda top, bottom: top.unionByName(bottom, allowMissingColumns=True), hidden)
 
 
+def computed_once(rows: DataFrame, **values: Column) -> DataFrame:
+    """Add costly columns through a generator. Spark would otherwise copy them into every filter that uses them."""
+    fields = F.struct(*[value.alias(f"_{name}") for name, value in values.items()])
+    added = rows.select("*", F.inline(F.array(fields))).drop(*values)
+    return added.withColumnsRenamed({f"_{name}": name for name in values})
+
+
 @dataclass(frozen=True)
 class Layout:
     """What is known about the size of a set of parks. The default assumes nothing and suits any data.
@@ -72,8 +79,9 @@ class Layout:
         """The layout for counted parks. One is too long if it exceeds ``max_task_rows`` or a fair share of all rows."""
         cores = spark.sparkContext.defaultParallelism
         task_rows = min(max_task_rows, max(MIN_TASK_ROWS, n_rows // (TASKS_PER_CORE * cores)))
-        most_tasks = max(TASKS_PER_CORE * cores, int(spark.conf.get("spark.sql.shuffle.partitions")))
-        return cls(longest > task_rows, task_rows, n_parks, max(cores, min(n_rows // MIN_TASK_ROWS, most_tasks)))
+        most_waves = max(TASKS_PER_CORE, int(spark.conf.get("spark.sql.shuffle.partitions")) // cores)
+        waves = min(max(n_rows // (MIN_TASK_ROWS * cores), 1), most_waves)
+        return cls(longest > task_rows, task_rows, n_parks, waves * cores)
 
     @property
     def block_key(self) -> tuple[str, ...]:
@@ -112,7 +120,7 @@ class Layout:
         if not self.split:
             return self.gather(rows).withColumns({"block": F.lit(0), "owned": F.lit(True)})
         counted = F.lit(True) if counted is None else counted
-        rows = materialize(rows).withColumn("_hour", hour_start(F.col("ts")))
+        rows = materialize(rows).withColumn("_hour", hour_start("ts"))
         hours = rows.groupBy("park_id", "_hour").agg(F.count("*").alias("size"), F.count_if(counted).alias("n"))
         plan = materialize(self._plan_blocks(hours, before, after))
         if plan.count() <= BROADCAST_ROWS:

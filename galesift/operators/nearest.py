@@ -41,7 +41,9 @@ def park_weather(records: DataFrame, parks: DataFrame) -> DataFrame:
 def serving_cells(records: DataFrame, parks: DataFrame) -> DataFrame:
     """Which cells serve each park, how far away and when. Shows misplaced parks and changes of mesh."""
     records = materialize(_with_mesh_id(records.select("ts", "lat", "lon")))
-    usage = records.groupBy("mesh_id").agg(F.count("*").alias("n"), F.min("ts").alias("first"), F.max("ts").alias("last"))
+    usage = records.groupBy("mesh_id").agg(
+        F.count("*").alias("n"), F.min("ts").alias("first"), F.max("ts").alias("last")
+    )
     cells = _choose_cells(records, parks).join(usage, "mesh_id").groupBy("park_id", "cell_lat", "cell_lon")
     return cells.agg(
         F.min("distance_deg").alias("distance_deg"),
@@ -80,17 +82,18 @@ def _with_mesh_id(records: DataFrame) -> DataFrame:
 
 
 def _choose_cells(records: DataFrame, parks: DataFrame) -> DataFrame:
-    """The nearest cell of every distinct mesh, for every park that has both coordinates."""
+    """The nearest cell of every distinct mesh, for every park that has both coordinates.
+
+    Parks and meshes are dealt to shards of bounded size, and each pair of shards is one search.
+    """
     sites = parks.where("lat IS NOT NULL AND lon IS NOT NULL").select("park_id", "lat", "lon")
     meshes = materialize(records.select("mesh_id", "lat", "lon").dropDuplicates(["mesh_id"]))
     park_shards = sites.count() // PARKS_PER_SHARD + 1
     mesh_shards = meshes.count() // MESHES_PER_SHARD + 1
-    sites = sites.selectExpr(
-        "*", f"pmod(hash(park_id), {park_shards}) AS park_shard", f"explode(sequence(0, {mesh_shards - 1})) AS mesh_shard"
-    )
-    meshes = meshes.selectExpr(
-        "*", f"explode(sequence(0, {park_shards - 1})) AS park_shard", f"pmod(hash(mesh_id), {mesh_shards}) AS mesh_shard"
-    )
+    sites = sites.withColumn("park_shard", F.pmod(F.hash("park_id"), F.lit(park_shards)))
+    sites = sites.withColumn("mesh_shard", F.explode(F.sequence(F.lit(0), F.lit(mesh_shards - 1))))
+    meshes = meshes.withColumn("mesh_shard", F.pmod(F.hash("mesh_id"), F.lit(mesh_shards)))
+    meshes = meshes.withColumn("park_shard", F.explode(F.sequence(F.lit(0), F.lit(park_shards - 1))))
 
     def search(some_sites: pa.Table, some_meshes: pa.Table) -> pa.Table:
         if not len(some_sites) or not len(some_meshes):

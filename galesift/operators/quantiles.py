@@ -20,7 +20,9 @@ def interpolated_quantile(rows: DataFrame, keys: Sequence[str], value: str, shar
     return _values_at(rows, keys, value, share, ranks, layout).select(*keys, "n_values", quantile.alias("quantile"))
 
 
-def nearest_rank_percentile(rows: DataFrame, keys: Sequence[str], value: str, percent: int, layout: Layout) -> DataFrame:
+def nearest_rank_percentile(
+    rows: DataFrame, keys: Sequence[str], value: str, percent: int, layout: Layout
+) -> DataFrame:
     """Per group, ``n_values`` and ``quantile``: the least value that ``percent`` of the values do not exceed."""
     rank = F.expr(f"({percent} * n_values + 99) DIV 100")
     return _values_at(rows, keys, value, percent / 100, {"quantile": rank}, layout)
@@ -35,7 +37,9 @@ def _values_at(
         values = _clamped(values, keys, share)
     group = Window.partitionBy(*keys)
     counts = values.groupBy(*keys, "value").agg(F.count("*").alias("n"))
-    ranked = counts.withColumns({"reached": F.sum("n").over(group.orderBy("value")), "n_values": F.sum("n").over(group)})
+    ranked = counts.withColumns(
+        {"reached": F.sum("n").over(group.orderBy("value")), "n_values": F.sum("n").over(group)}
+    )
     picks = [F.min(F.when(F.col("reached") >= rank, F.col("value"))).alias(name) for name, rank in ranks.items()]
     return ranked.groupBy(*keys, "n_values").agg(*picks)
 

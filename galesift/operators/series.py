@@ -34,9 +34,14 @@ def first_per_time(lines: DataFrame, layout: Layout = Layout()) -> DataFrame:
     return firsts.select("park_id", "ts", *[value.alias(name) for name, value in values.items()])
 
 
+def line_order(lines: DataFrame) -> Column:
+    """What tells a time's first line from its later ones. A table without ``line_no`` has no later ones."""
+    return F.col("line_no") if "line_no" in lines.columns else F.lit(0)
+
+
 def with_time_features(readings: DataFrame) -> DataFrame:
     """Add ``hour_ts``, the key to the weather, and ``hour_of_day``, a feature of the power-only forest."""
-    return readings.withColumns({"hour_ts": hour_start(F.col("ts")), "hour_of_day": F.hour("ts")})
+    return readings.withColumns({"hour_ts": hour_start("ts"), "hour_of_day": F.hour("ts")})
 
 
 def numbered(readings: DataFrame, layout: Layout) -> DataFrame:
@@ -51,7 +56,7 @@ def with_latest_before(readings: DataFrame, layout: Layout) -> DataFrame:
 
 def hourly_means(readings: DataFrame, *columns: str) -> DataFrame:
     """Resample to an unbroken series of clock hours, with the mean of each column's finite values."""
-    hours = readings.groupBy("park_id", hour_start(F.col("ts")).alias("start")).agg(
+    hours = readings.groupBy("park_id", hour_start("ts").alias("start")).agg(
         F.count("*").alias("n_readings"), *[settled(F.avg(finite(name))).alias(name) for name in columns]
     )
     one_hour = F.expr("INTERVAL 1 HOUR")

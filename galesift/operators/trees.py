@@ -55,8 +55,9 @@ def grow(points: np.ndarray, count: int, sample_rows: int, seed: int) -> Trees:
     """Grow ``count`` trees, each on its own sample of ``points``, which has one row per feature."""
     random = np.random.default_rng(seed)
     points = np.ascontiguousarray(points)
-    n_sample = min(sample_rows, points.shape[1])
-    rows = np.concatenate([random.choice(points.shape[1], n_sample, replace=False, shuffle=False) for _ in range(count)])
+    n_points = points.shape[1]
+    n_sample = min(sample_rows, n_points)
+    rows = np.concatenate([random.choice(n_points, n_sample, replace=False, shuffle=False) for _ in range(count)])
     trees = Trees.blank(count, n_sample)
 
     # Each sampled row's place among the current level's nodes of all trees.
@@ -81,10 +82,10 @@ def scores(trees: Trees, points: np.ndarray) -> np.ndarray:
 
     totals = np.zeros(points.shape[1], np.int64)
     for first in range(0, len(totals), _GRID_POINTS):
-        some = points[:, first : first + _GRID_POINTS]
-        axes = [np.unique(values, return_inverse=True) for values in some]
-        small_grid = math.prod(len(distinct) for distinct, _ in axes) <= _CELLS_PER_POINT * some.shape[1]
-        totals[first : first + _GRID_POINTS] = _paint(trees, leaf_paths, axes) if small_grid else _descend(trees, leaf_paths, some)
+        some = slice(first, first + _GRID_POINTS)
+        axes = [np.unique(values, return_inverse=True) for values in points[:, some]]
+        small_grid = math.prod(len(distinct) for distinct, _ in axes) <= _CELLS_PER_POINT * len(totals[some])
+        totals[some] = _paint(trees, leaf_paths, axes) if small_grid else _descend(trees, leaf_paths, points[:, some])
     return np.exp2(-totals * _PATH_UNIT / len(leaf_paths) / average_path(trees.n_sample))
 
 
@@ -126,7 +127,7 @@ def _choose_splits(
 def _descend(trees: Trees, leaf_paths: np.ndarray, points: np.ndarray) -> np.ndarray:
     """Sum the path lengths by sending every point down every tree, a cache-sized batch at a time."""
     count = len(leaf_paths)
-    levels = [(np.maximum(trees.feature[_at(level)], 0), trees.split[_at(level)].copy()) for level in range(trees.depth)]
+    levels = [(trees.feature[_at(level)].clip(0), trees.split[_at(level)].copy()) for level in range(trees.depth)]
     # A leaf's split is infinite, so its points run on to the last level and find its path length there.
     paths = leaf_paths[_at(0)]
     for level in range(1, trees.depth + 1):

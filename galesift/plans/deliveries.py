@@ -5,12 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from galesift.fleet import Fleet, parkwise
+from galesift.fleet import Fleet
 from galesift.functions import rules
-from galesift.operators.detectors import clean_statistical, reading_rules
+from galesift.functions.numeric import nan_to_null
+from galesift.operators.detectors import clean_statistical
 from galesift.operators.layout import union_all
-from galesift.operators.micro import micro_checks
-from galesift.operators.series import first_per_time
+from galesift.operators.series import line_order
 from galesift.reports.flags import flag_counts, outlier_pct
 from galesift.session import materialize
 from galesift.settings import Settings
@@ -35,9 +35,9 @@ class ReadingStore:
         self.readings.admit(lines, batch)
         return batch
 
-    def gains(self, first_batch: int, last_batch: int) -> DataFrame:
-        """``n_new`` for the parks that got readings in a range of batches."""
-        added = self.readings.read().where(F.col("batch").between(first_batch, last_batch))
+    def gains(self, since_batch: int) -> DataFrame:
+        """``n_new`` for the parks that got readings in a batch or after it."""
+        added = self.readings.read().where(F.col("batch") >= since_batch)
         return added.groupBy("park_id").agg(F.count("*").alias("n_new"))
 
 
@@ -57,54 +57,55 @@ class CleanedStore:
         interrupted call left half done are cleaned by the next one.
         """
         batch = self.store.merge(delivery)
-        changed = materialize(self.store.gains(self.summary.next_batch(), batch))
+        changed = materialize(self.store.gains(since_batch=self.summary.next_batch()))
         if not changed.isEmpty():
-            readings = self.store.readings.read().drop("day", "batch")
-            flagged = materialize(clean_statistical(Fleet(readings, self.parks, settings=self.settings).only(changed)))
-            self.flagged.replace_parks(flagged)
-            counts = flagged.groupBy("park_id").agg(*flag_counts())
-            pct = outlier_pct(F.col("n_macro") + F.col("n_micro"), F.col("n_readings"))
-            self.summary.upsert(counts.withColumn("outlier_pct", pct), batch)
-
-        summary = self.summary.current()
-        return summary.join(self.store.gains(batch, batch), "park_id", "left").selectExpr(
-            "park_id",
-            "CASE WHEN n_new IS NULL THEN 'UNCHANGED' WHEN n_new = n_readings THEN 'INSERTED' ELSE 'UPDATED' END AS action",
-            "coalesce(n_new, 0) AS n_new",
-            *summary.columns[1:],
-        )
+            self._clean(changed, batch)
+
+        summary, n_new = self.summary.current(), F.col("n_new")
+        action = F.when(n_new == 0, "UNCHANGED").when(n_new == F.col("n_readings"), "INSERTED").otherwise("UPDATED")
+        report = summary.join(self.store.gains(since_batch=batch), "park_id", "left").fillna({"n_new": 0})
+        return report.select("park_id", action.alias("action"), "n_new", *summary.columns[1:])
+
+    def _clean(self, parks: DataFrame, batch: int) -> None:
+        fleet = Fleet(self.store.readings.series(), self.parks, settings=self.settings).only(parks)
+        flagged = materialize(clean_statistical(fleet))
+        self.flagged.replace_parks(flagged)
+        pct = outlier_pct(F.col("n_macro") + F.col("n_micro"), F.col("n_readings"))
+        self.summary.upsert(flagged.groupBy("park_id").agg(*flag_counts()).withColumn("outlier_pct", pct), batch)
 
 
 def with_delivery(fleet: Fleet, delivery: DataFrame) -> Fleet:
     """The parks that a delivery speaks of, with their merged power readings; ``is_new`` marks the added ones."""
     stored = fleet.only(delivery)
-    feeds = {False: stored.production, True: delivery}
-    both = union_all(
-        first_per_time(lines).select("park_id", "ts", "mw", F.lit(is_new).alias("is_new")) for is_new, lines in feeds.items()
+    lines = union_all(
+        feed.where("ts IS NOT NULL").select("park_id", "ts", "mw", line_order(feed).alias(order))
+        for feed, order in ((stored.production, "stored_line"), (delivery, "new_line"))
     )
-    merged = both.groupBy("park_id", "ts").agg(F.min_by("mw", "is_new").alias("mw"), F.min("is_new").alias("is_new"))
+    is_new = F.count("stored_line") == 0
+    mw = F.when(is_new, F.min_by("mw", "new_line")).otherwise(F.min_by("mw", "stored_line"))
+    merged = lines.groupBy("park_id", "ts").agg(nan_to_null(mw).alias("mw"), is_new.alias("is_new"))
     return Fleet(materialize(merged), stored.parks, stored.weather, fleet.settings)
 
 
 def revised_flags(fleet: Fleet, delivery: DataFrame) -> DataFrame:
     """The statistical detector's flags that a delivery ADDED, RAISED or CLEARED.
 
-    Stored readings change their label when added ones complete or alter their frames.
+    Stored readings change their label when added ones complete or alter their frames. Only readings
+    that are flagged before or after are compared.
     """
 
-    @parkwise
-    def label_twice(merged: Fleet) -> DataFrame:
-        def label(rows: DataFrame, name: str) -> DataFrame:
-            checked = micro_checks(rows, merged.settings.statistical_sigma, merged.settings, merged.layout)
-            return checked.where("final_outlier").select("park_id", "ts", "mw", "is_new", rules.flag_label("NONE").alias(name))
+    def flags(readings: Fleet, label: str) -> DataFrame:
+        flagged = clean_statistical(readings).where("final_outlier")
+        return flagged.select("park_id", "ts", "mw", "is_new", rules.flag_label("NONE").alias(label))
 
-        marked = reading_rules(merged).select("park_id", "ts", "mw", "is_new", "is_macro_outlier")
-        return union_all([label(marked.where("NOT is_new"), "old_label"), label(marked, "new_label")])
+    def before_and_after(merged: Fleet) -> DataFrame:
+        return union_all([flags(merged.where("NOT is_new"), "old_label"), flags(merged, "new_label")])
 
-    labels = label_twice(with_delivery(fleet, delivery)).groupBy("park_id", "ts").agg(
+    labels = with_delivery(fleet, delivery).by_part(before_and_after).groupBy("park_id", "ts").agg(
         F.max("mw").alias("mw"),
         F.expr("IF(max(is_new), NULL, coalesce(max(old_label), 'NONE')) AS old_label"),
         F.expr("coalesce(max(new_label), 'NONE') AS new_label"),
     )
-    revision = F.expr("CASE WHEN old_label IS NULL THEN 'ADDED' WHEN old_label = 'NONE' THEN 'RAISED' ELSE 'CLEARED' END")
+    old_label = F.col("old_label")
+    revision = F.when(old_label.isNull(), "ADDED").when(old_label == "NONE", "RAISED").otherwise("CLEARED")
     return labels.where("old_label IS DISTINCT FROM new_label").withColumn("revision", revision)

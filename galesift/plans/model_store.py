@@ -6,11 +6,12 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from galesift.fleet import Fleet, parkwise
+from galesift.fleet import Fleet
 from galesift.operators import forest
 from galesift.operators.detectors import with_hour_verdict
-from galesift.operators.hours import checked_hours
-from galesift.operators.layout import Layout, union_all
+from galesift.operators.hours import HOUR_KEY, checked_hours
+from galesift.operators.layout import Layout
+from galesift.operators.series import with_time_features
 from galesift.plans.deliveries import with_delivery
 from galesift.session import materialize
 from galesift.settings import ForestSpec
@@ -18,39 +19,42 @@ from galesift.sources.stores import save
 
 
 class ModelStore:
-    """The tables ``trees`` and ``thresholds`` of one kind of forest."""
+    """The stored ``trees`` and ``thresholds`` of one kind of forest."""
 
     def __init__(self, spark: SparkSession, root: str, spec: ForestSpec) -> None:
-        self.spark, self.root, self.spec = spark, root, spec
+        self.spec = spec
+        self.trees = spark.read.parquet(f"{root}/trees").drop("threshold")
+        self.thresholds = spark.read.parquet(f"{root}/thresholds")
+        self._lookup = Layout(n_parks=self.thresholds.count())
 
-    def train(self, fleet: Fleet, features: Callable[[Fleet], DataFrame]) -> None:
-        """Fit and store a forest per park. Thresholds come from scoring the same rows with the stored trees."""
-        spec, contamination = self.spec, fleet.settings.contamination
-        parts = [(materialize(features(part).select("park_id", spec.time, *spec.features)), part.layout) for part in fleet.parts]
-        trees = save(union_all(forest.fit(rows, spec, layout) for rows, layout in parts), self.root, "trees")
-        scored = [(materialize(forest.score(rows, trees, spec, layout)), layout) for rows, layout in parts]
-        save(union_all(forest.thresholds(rows, contamination, layout) for rows, layout in scored), self.root, "thresholds")
+    def flag(self, rows: DataFrame, layout: Layout) -> DataFrame:
+        """Add ``score``, the park's stored ``threshold`` and ``forest_flag``. No row affects another's score."""
+        scored = forest.score(rows, self.trees, self.spec, layout)
+        return forest.with_flag(self._lookup.attach(scored, self.thresholds))
 
-    def trees(self) -> DataFrame:
-        return self.spark.read.parquet(f"{self.root}/trees")
 
-    def thresholds(self) -> DataFrame:
-        return self.spark.read.parquet(f"{self.root}/thresholds")
+def store_weather_forests(fleet: Fleet, root: str) -> ModelStore:
+    """Fit and store each park's forest on hourly power and wind."""
+    return _store(fleet, checked_hours, fleet.settings.weather_forest, root)
 
-    def flag(self, rows: DataFrame, layout: Layout) -> DataFrame:
-        """Add ``score``, the park's stored ``threshold`` and ``forest_flag``. No row affects another's score."""
-        thresholds = self.thresholds()
-        scored = forest.score(rows, self.trees(), self.spec, layout)
-        return forest.with_flag(Layout(n_parks=thresholds.count()).attach(scored, thresholds))
+
+def store_power_forests(fleet: Fleet, root: str) -> ModelStore:
+    """Fit and store each park's forest on power and hour of day."""
+    return _store(fleet, lambda part: with_time_features(part.readings), fleet.settings.power_forest, root)
 
 
 def judge_new_hours(fleet: Fleet, delivery: DataFrame, models: ModelStore) -> DataFrame:
     """Judge the hours that a delivery completes, by the weather rules and the parks' stored forests."""
 
-    @parkwise
     def judge(merged: Fleet) -> DataFrame:
-        before = Fleet(merged.production.where("NOT is_new"), merged.parks, merged.weather, merged.settings, merged.layout)
-        new_hours = checked_hours(merged).join(checked_hours(before), ["park_id", "hour_ts"], "left_anti")
+        new_hours = checked_hours(merged).join(checked_hours(merged.where("NOT is_new")), list(HOUR_KEY), "left_anti")
         return with_hour_verdict(models.flag(materialize(new_hours), merged.layout).where("score IS NOT NULL"))
 
-    return judge(with_delivery(fleet, delivery))
+    return with_delivery(fleet, delivery).by_part(judge)
+
+
+def _store(fleet: Fleet, features: Callable[[Fleet], DataFrame], spec: ForestSpec, root: str) -> ModelStore:
+    fitted = fleet.by_part(lambda part: forest.fit(features(part), spec, part.settings.contamination, part.layout))
+    trees = save(fitted, root, "trees")
+    save(trees.where("tree_no = 0").select("park_id", "threshold"), root, "thresholds")
+    return ModelStore(trees.sparkSession, root, spec)

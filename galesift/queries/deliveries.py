@@ -23,11 +23,16 @@ def production_delta_merge(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def reclean_changed_parks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Clean the fleet, then only the parks to which the delivery adds readings, and report on every park."""
+    """Clean the fleet, then only the parks to which the delivery adds readings, and report on every park.
+
+    The delivery is then applied again, which finds nothing to clean.
+    """
     tables = Tables(spark, data_dir)
     store = CleanedStore(spark, new_workspace(spark), tables.parks)
     store.apply(tables.production)
-    return store.apply(tables.delivery)
+    report = store.apply(tables.delivery)
+    store.apply(tables.delivery)
+    return report
 
 
 def flag_revisions(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,6 +1,12 @@
 """The results of `galesift.queries.deliveries`, stated in DuckDB's SQL."""
 
-from galesift.queries.detection_sql import PARK_REGISTRY, READINGS, STATISTICAL_EVIDENCE, first_lines, statistical_evidence
+from galesift.queries.detection_sql import (
+    PARK_REGISTRY,
+    READINGS,
+    STATISTICAL_EVIDENCE,
+    first_lines,
+    statistical_evidence,
+)
 
 MERGED_READINGS = f"""
 SELECT park_id, ts, mw, turbines_on, remark, 'STORED' AS origin FROM ({READINGS})

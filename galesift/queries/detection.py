@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from galesift.functions.numeric import settled
 from galesift.operators import detectors, hours, routing
-from galesift.operators.layout import union_all
 from galesift.operators.series import hourly_means
 from galesift.plans.fleet_run import run_fleet
 from galesift.reports import feeds, flags
@@ -28,7 +27,7 @@ def production_series(spark: SparkSession, data_dir: str) -> DataFrame:
 def hourly_power(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each park's hourly means, empty hours included."""
     feed = Tables(spark, data_dir).feed(all_columns=True)
-    return union_all(hourly_means(part.readings, "mw", "turbines_on") for part in feed.parts)
+    return feed.by_part(lambda part: hourly_means(part.readings, "mw", "turbines_on"))
 
 
 def park_routes(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -39,8 +39,9 @@ def statistical_evidence(readings: str, parks: str) -> str:
                CASE WHEN count(x) OVER centred = 60 THEN stddev_samp(x) OVER centred END AS roll_std,
                CASE WHEN count(x) OVER behind = 60 THEN stddev_samp(x) OVER behind END AS trail_std
         FROM ruled
-        WINDOW centred AS (PARTITION BY park_id, is_macro_outlier ORDER BY ts ROWS BETWEEN 30 PRECEDING AND 29 FOLLOWING),
-               behind AS (PARTITION BY park_id, is_macro_outlier ORDER BY ts ROWS BETWEEN 59 PRECEDING AND CURRENT ROW)
+        WINDOW series AS (PARTITION BY park_id, is_macro_outlier ORDER BY ts),
+               centred AS (series ROWS BETWEEN 30 PRECEDING AND 29 FOLLOWING),
+               behind AS (series ROWS BETWEEN 59 PRECEDING AND CURRENT ROW)
     )
     SELECT *,
            roll_mean - 3.5e0 * (roll_std + 1.5e0) AS band_low, roll_mean + 3.5e0 * (roll_std + 1.5e0) AS band_high,
@@ -77,16 +78,19 @@ FROM park_info FULL JOIN (SELECT DISTINCT park_id FROM production) USING (park_i
 def routes(weather: str) -> str:
     return f"""
     WITH seen AS (
-        SELECT park_id, year(min(ts))::INT AS data_year, count(w.ts) AS n_common, count(*) FILTER (isfinite(mw)) AS n_finite
+        SELECT park_id, year(min(ts))::INT AS data_year, count(w.ts) AS n_common,
+               count(*) FILTER (isfinite(mw)) AS n_finite
         FROM ({READINGS}) LEFT JOIN ({weather}) w USING (park_id, ts) GROUP BY park_id
     ), counts AS (
         SELECT park_id, data_year, coalesce(n_common, 0) AS n_common, coalesce(n_finite, 0) AS n_finite,
                coalesce(n_hours, 0) AS n_complete_hours
         FROM ({PARK_REGISTRY}) LEFT JOIN seen USING (park_id)
-        LEFT JOIN (SELECT park_id, count(*) AS n_hours FROM ({complete_hours(READINGS, weather)}) GROUP BY ALL) USING (park_id)
+        LEFT JOIN (SELECT park_id, count(*) AS n_hours FROM ({complete_hours(READINGS, weather)}) GROUP BY ALL)
+            USING (park_id)
     )
     SELECT *,
-           CASE WHEN data_year = 2023 AND n_common > 24 THEN 'HYBRID' WHEN data_year IS NOT NULL THEN 'ISOLATED' END AS route,
+           CASE WHEN data_year = 2023 AND n_common > 24 THEN 'HYBRID'
+                WHEN data_year IS NOT NULL THEN 'ISOLATED' END AS route,
            CASE WHEN route IS NULL THEN 'EMPTY' WHEN route = 'HYBRID' AND n_complete_hours < 100 THEN 'ERROR_NO_DATA'
                 ELSE 'OK' END AS status,
            status = 'OK' AND (route = 'HYBRID' OR n_finite > 100) AS has_forest
@@ -111,7 +115,8 @@ WITH means AS (
     SELECT park_id, unnest(generate_series(min(hour_ts), max(hour_ts), INTERVAL 1 HOUR)) AS hour_ts
     FROM means GROUP BY park_id
 )
-SELECT park_id, hour_ts, coalesce(n, 0) AS n_readings, mw, turbines_on FROM clock LEFT JOIN means USING (park_id, hour_ts)
+SELECT park_id, hour_ts, coalesce(n, 0) AS n_readings, mw, turbines_on
+FROM clock LEFT JOIN means USING (park_id, hour_ts)
 """
 
 READING_RULES = f"""

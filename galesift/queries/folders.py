@@ -55,8 +55,10 @@ def cleaned_csv_export(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fleet_folder_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole run from folders to cleaned CSV files, with one summary row per folder."""
-    summary = run_folders(spark, _tree(spark, data_dir).root, Tables(spark, data_dir).archive.path, new_workspace(spark))
-    return _by_folder(summary, "status", "data_year", "mode", "output_name", "n_readings", "outlier_pct", "worst_week_end")
+    archive = Tables(spark, data_dir).archive
+    summary = run_folders(spark, _tree(spark, data_dir).root, archive.path, new_workspace(spark))
+    columns = ("status", "data_year", "mode", "output_name", "n_readings", "outlier_pct", "worst_week_end")
+    return _by_folder(summary, *columns)
 
 
 def _tree(spark: SparkSession, data_dir: str) -> FolderTree:

@@ -6,8 +6,8 @@ from galesift.sources.folders import NOT_PRODUCTION, WEATHER_HEADERS
 
 
 def _number(field: str) -> str:
-    pattern = r"[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?"
-    return f"CASE WHEN regexp_full_match(trim({field}, ' '), '{pattern}') THEN TRY_CAST(trim({field}, ' ') AS DOUBLE) END"
+    text, pattern = f"trim({field}, ' ')", r"[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?"
+    return f"CASE WHEN regexp_full_match({text}, '{pattern}') THEN TRY_CAST({text} AS DOUBLE) END"
 
 
 def _time(field: str) -> str:
@@ -18,7 +18,7 @@ def _time(field: str) -> str:
 
 
 def _json_number(path: str) -> str:
-    return f"CASE WHEN json_type(doc, '{path}') IN ('BIGINT', 'UBIGINT', 'DOUBLE') THEN json_extract(doc, '{path}')::DOUBLE END"
+    return f"CASE WHEN json_type(doc, '{path}') IN ('BIGINT', 'UBIGINT', 'DOUBLE') THEN (doc->'{path}')::DOUBLE END"
 
 
 FILE_LINES = r"""
@@ -71,7 +71,8 @@ FROM ({PRODUCTION_LINES}) WHERE reason IS NOT NULL
 """
 
 _WEATHER_VALUES = ", ".join(
-    _number(f"fields[list_position(header[2:], '{header}') + 1]") + f" AS {name}" for name, header in WEATHER_HEADERS.items()
+    _number(f"fields[list_position(header[2:], '{header}') + 1]") + f" AS {name}"
+    for name, header in WEATHER_HEADERS.items()
 )
 
 FOLDER_WEATHER = f"""
@@ -90,7 +91,8 @@ SELECT folder AS park_id,
        {_json_number("$.long")} AS lon, {_json_number('$.info[0]."CAPACITY [MW]"')} AS sheet_mw,
        {_json_number('$.info[0]."GPS Lat"')} AS sheet_lat, {_json_number('$.info[0]."GPS Lon"')} AS sheet_lon
 FROM (SELECT DISTINCT folder FROM park_files) LEFT JOIN (
-    SELECT *, CASE WHEN json_valid(file_text) THEN file_text END AS doc FROM park_files WHERE file_name = 'park_info.json'
+    SELECT *, CASE WHEN json_valid(file_text) THEN file_text END AS doc
+    FROM park_files WHERE file_name = 'park_info.json'
 ) USING (folder)
 """
 

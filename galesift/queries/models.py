@@ -4,10 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from galesift.fleet import Fleet
 from galesift.operators import detectors
-from galesift.operators.hours import checked_hours
-from galesift.plans.model_store import ModelStore, judge_new_hours
+from galesift.plans.model_store import judge_new_hours, store_weather_forests
 from galesift.reports import curves, tuning
 from galesift.session import new_workspace
 from galesift.sources.tables import Tables
@@ -36,14 +34,14 @@ def forest_power_hour_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def forest_model_store(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store every park's weather-aware forest, and read its trees back."""
-    return _stored_weather_forests(spark, Tables(spark, data_dir).feed(weather=True)).trees()
+    return store_weather_forests(Tables(spark, data_dir).feed(weather=True), new_workspace(spark)).trees
 
 
 def forest_score_new_hours(spark: SparkSession, data_dir: str) -> DataFrame:
     """Judge the hours that the new delivery completes, with forests stored before it came."""
     tables = Tables(spark, data_dir)
     fleet = tables.fleet(weather=True)
-    judged = judge_new_hours(fleet, tables.delivery, _stored_weather_forests(spark, fleet))
+    judged = judge_new_hours(fleet, tables.delivery, store_weather_forests(fleet, new_workspace(spark)))
     return judged.select(*HOUR_FEATURES, "rule_flag", "high_production", *SCORES, "is_macro_outlier")
 
 
@@ -65,9 +63,3 @@ def detector_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
 def expected_power_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each park's latest hours against the power that its earlier hours predict for their wind."""
     return curves.held_out_expectations(Tables(spark, data_dir).feed(weather=True))
-
-
-def _stored_weather_forests(spark: SparkSession, fleet: Fleet) -> ModelStore:
-    models = ModelStore(spark, new_workspace(spark), fleet.settings.weather_forest)
-    models.train(fleet, checked_hours)
-    return models

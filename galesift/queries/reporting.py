@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from galesift.operators.detectors import clean_fleet, clean_statistical
-from galesift.operators.layout import union_all
 from galesift.reports import curves, feeds, flags, tuning
 from galesift.session import materialize, new_workspace
 from galesift.sources.stores import save
@@ -43,8 +42,8 @@ def worst_week_slice(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def outlier_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Runs of consecutive bad readings, for an operator to follow up."""
-    parts = Tables(spark, data_dir).fleet().parts
-    return union_all(flags.episodes(clean_statistical(part).drop("mode"), part.layout) for part in parts)
+    fleet = Tables(spark, data_dir).fleet()
+    return fleet.by_part(lambda part: flags.episodes(clean_statistical(part).drop("mode"), part.layout))
 
 
 def flag_reason_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:

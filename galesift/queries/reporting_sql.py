@@ -125,7 +125,8 @@ FROM steps JOIN cadences USING (park_id) WHERE step > cadence
 """
 
 CAPACITY_AUDIT = f"""
-SELECT park_id, capacity_mw, capacity_source, count(mw) AS n_values, count(*) FILTER (mw > capacity_mw * 1.1e0) AS n_over,
+SELECT park_id, capacity_mw, capacity_source, count(mw) AS n_values,
+       count(*) FILTER (mw > capacity_mw * 1.1e0) AS n_over,
        list(mw ORDER BY mw)[(99 * count(mw) + 99) // 100] AS p99_mw, p99_mw / capacity_mw AS p99_ratio
 FROM ({PARK_REGISTRY}) LEFT JOIN (SELECT park_id, mw FROM ({READINGS}) WHERE isfinite(mw)) USING (park_id)
 GROUP BY park_id, capacity_mw, capacity_source

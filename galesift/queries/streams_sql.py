@@ -1,6 +1,12 @@
 """The final tables of `galesift.queries.streams` that involve no forest, stated as batch queries for DuckDB."""
 
-from galesift.queries.detection_sql import HOURLY_WEATHER_RULES, PARK_REGISTRY, READINGS, STATISTICAL_FLAGS, statistical_evidence
+from galesift.queries.detection_sql import (
+    HOURLY_WEATHER_RULES,
+    PARK_REGISTRY,
+    READINGS,
+    STATISTICAL_FLAGS,
+    statistical_evidence,
+)
 from galesift.queries.folders_sql import CLEANED_CSV_ROWS, PRODUCTION_CATALOG
 from galesift.queries.weather_sql import NEAREST_CELLS
 

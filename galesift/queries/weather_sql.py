@@ -56,7 +56,8 @@ FROM best JOIN cells ON cells.ts = best.ts AND cells.cell_pos = choice.cell_pos
 EXTRACTED_WEATHER = f"SELECT park_id, ts, {_VALUES} FROM ({NEAREST_CELLS})"
 
 SERVING_CELLS = f"""
-SELECT park_id, lat AS cell_lat, lon AS cell_lon, distance_deg, count(*) AS n_times, min(ts) AS first_ts, max(ts) AS last_ts
+SELECT park_id, lat AS cell_lat, lon AS cell_lon, distance_deg,
+       count(*) AS n_times, min(ts) AS first_ts, max(ts) AS last_ts
 FROM ({NEAREST_CELLS}) GROUP BY ALL
 """
 
@@ -85,7 +86,8 @@ WITH stored AS ({WEATHER}), paired AS (
     WHERE park_id IN (SELECT park_id FROM stored)
 )
 SELECT park_id, count(*) FILTER (archive_only) AS n_archive_only, count(*) FILTER (compared) AS n_compared,
-       round(avg(abs(new_ws - old_ws)) FILTER (compared), 9) AS ws_mean_abs_diff, round(avg(angle), 9) AS wd_mean_abs_diff,
+       round(avg(abs(new_ws - old_ws)) FILTER (compared), 9) AS ws_mean_abs_diff,
+       round(avg(angle), 9) AS wd_mean_abs_diff,
        count(*) FILTER (compared AND (new_ws < 3.5e0) <> (old_ws < 3.5e0)) AS n_cut_in_flips
 FROM paired GROUP BY park_id
 """

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from galesift.fleet import Fleet, parkwise
 from galesift.functions import rules
 from galesift.functions.numeric import is_finite, settled
-from galesift.functions.times import day_of, hour_start
+from galesift.functions.times import hour_start, month_start
 from galesift.operators.detectors import plausible_readings
 from galesift.operators.hours import checked_hours
 from galesift.operators.micro import frozen_readings
@@ -26,7 +26,7 @@ def clock_offsets(fleet: Fleet, max_hours: int = 3) -> DataFrame:
     with the wind of up to ``max_hours`` earlier and later; ``offset_hours`` is how far the meter's clock
     is ahead at the best match.
     """
-    hours = plausible_readings(fleet).groupBy("park_id", hour_start(F.col("ts")).alias("ts"))
+    hours = plausible_readings(fleet).groupBy("park_id", hour_start("ts").alias("ts"))
     power = hours.agg(settled(F.avg("mw")).alias("mw")).where(is_finite("mw"))
     wind = (
         fleet.weather_series.where(is_finite("ws"))
@@ -103,7 +103,7 @@ def standstill_losses(fleet: Fleet) -> DataFrame:
     running = F.col("mw") > settings.idle_mw
     usual = fleet.with_capacity(interpolated_quantile(hours.where(running), keys, "mw", 0.5, fleet.layout))
     good_wind = usual.where(rules.high_production(F.col("quantile"), F.col("capacity_mw"), settings))
-    month = F.trunc(day_of(F.col("hour_ts")), "month").alias("month_start")
+    month = month_start("hour_ts").alias("month_start")
     bins = hours.groupBy(*keys, month).agg(F.count("*").alias("n"), F.count_if(~running).alias("n_idle"))
     return bins.join(good_wind, keys).groupBy("park_id", "month_start").agg(
         F.sum("n").alias("n_windy_hours"),

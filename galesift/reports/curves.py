@@ -19,16 +19,15 @@ TOP_SPEED = 30.0
 
 
 def wind_bin(ws: Column, width: float) -> Column:
-    """The wind speed, rounded down to a multiple of ``width``."""
-    nearest = F.rint(ws / width)
-    return (F.when(nearest > ws / width, nearest - 1).otherwise(nearest) * width).alias("ws_bin")
+    """The wind speed, rounded down to a multiple of ``width``, which must be a power of two to give exact bins."""
+    return (ws - F.pmod(ws, F.lit(width))).alias("ws_bin")
 
 
 @parkwise
 def measured_curve(fleet: Fleet, bin_width: float = 0.5) -> DataFrame:
     """Mean and median hourly power per wind bin, from the readings that the statistical detector accepts."""
     accepted = clean_statistical(fleet).where(is_finite("mw") & ~F.col("final_outlier"))
-    power = accepted.groupBy("park_id", hour_start(F.col("ts")).alias("ts")).agg(F.avg("mw").alias("mw"))
+    power = accepted.groupBy("park_id", hour_start("ts").alias("ts")).agg(F.avg("mw").alias("mw"))
     wind = fleet.weather_series.where(is_finite("ws") & (F.col("ws") >= 0))
     hours = materialize(power.join(wind, ["park_id", "ts"]).select("park_id", wind_bin(F.col("ws"), bin_width), "mw"))
     keys = ["park_id", "ws_bin"]
@@ -45,7 +44,9 @@ def trimmed_curve(fleet: Fleet, sigma: float = 3.0, slack_mw: float = 0.001, pas
     the same groups and share one shuffle. Once a pass drops nothing, neither do the later ones.
     """
     group = Window.partitionBy("park_id", "ws_bin")
-    hours = checked_hours(fleet).select("park_id", wind_bin(F.col("ws"), 1.0), F.col("mw").alias("kept"), F.lit(0).alias("dropped_in"))
+    hours = checked_hours(fleet).select(
+        "park_id", wind_bin(F.col("ws"), 1.0), F.col("mw").alias("kept"), F.lit(0).alias("dropped_in")
+    )
     too_far = F.abs(F.col("kept") - F.avg("kept").over(group)) > sigma * F.stddev("kept").over(group) + slack_mw
     for number in range(1, passes + 1):
         hours = hours.withColumn("too_far", too_far).selectExpr(
@@ -63,10 +64,12 @@ def trimmed_curve(fleet: Fleet, sigma: float = 3.0, slack_mw: float = 0.001, pas
 def fit_curves(hours: DataFrame, layout: Layout) -> DataFrame:
     """One ``curve`` per park: for every whole m/s, the mean wind speed and the median power of its hours."""
     keys = ["park_id", "ws_bin"]
-    binned = hours.withColumn("ws_bin", wind_bin(F.least(F.greatest("ws", F.lit(0.0)), F.lit(TOP_SPEED)), 1.0))
-    speeds = binned.groupBy(*keys).agg(F.avg(F.least("ws", F.lit(TOP_SPEED)).try_cast("decimal(8,4)")).alias("ws"))
+    ws = F.least(F.greatest("ws", F.lit(0.0)), F.lit(TOP_SPEED))
+    binned = hours.withColumn("ws_bin", wind_bin(ws, 1.0))
+    # Summed as decimals, the mean does not depend on the order of the rows.
+    speeds = binned.groupBy(*keys).agg(F.avg(ws.cast("decimal(8,4)")).cast("double").alias("ws"))
     points = speeds.join(interpolated_quantile(binned, keys, "mw", 0.5, layout), keys)
-    point = F.struct(F.coalesce(F.col("ws").cast("double"), "ws_bin").alias("ws"), F.col("quantile").alias("mw"))
+    point = F.struct("ws", F.col("quantile").alias("mw"))
     return points.groupBy("park_id").agg(F.sort_array(F.collect_list(point)).alias("curve"))
 
 
@@ -96,5 +99,7 @@ def held_out_expectations(fleet: Fleet) -> DataFrame:
     plausible = checked_hours(fleet).where("NOT rule_flag").select("park_id", "hour_ts", "mw", "ws", "wd")
     hours = materialize(layout.count_before(plausible, "position", order="hour_ts"))
     sizes = hours.groupBy("park_id").count().where(F.col("count") >= fleet.settings.weather_forest.min_rows)
-    hours, trains = layout.attach(hours, sizes, "inner"), F.expr("position < 4 * count DIV 5")
-    return with_expected_power(hours.where(~trains).select(*plausible.columns), fit_curves(hours.where(trains), layout), layout)
+    hours = layout.attach(hours, sizes, "inner")
+    is_early = F.expr("position < 4 * count DIV 5")
+    curves = fit_curves(hours.where(is_early), layout)
+    return with_expected_power(hours.where(~is_early).select(*plausible.columns), curves, layout)

@@ -57,19 +57,17 @@ def gaps(fleet: Fleet) -> DataFrame:
     blocks = layout.blocks(fleet.readings.select("park_id", "ts"), before=1)
     pairs = blocks.withColumn("gap_start", F.lag("ts").over(Window.partitionBy(*layout.block_key).orderBy("ts")))
     pairs = pairs.where("owned AND gap_start IS NOT NULL")
-    steps = materialize(pairs.selectExpr("park_id", "gap_start", "ts - gap_start AS step"))
-    frequencies = steps.groupBy("park_id", "step").count()
-    cadences = frequencies.groupBy("park_id").agg(F.min_by("step", F.struct(-F.col("count"), "step")).alias("cadence"))
-    start = F.col("gap_start")
-    gap, cadence = (micros_between(start, start + F.col(name)) for name in ("step", "cadence"))
-    holes = layout.attach(steps, cadences, "inner").where("step > cadence")
-    return holes.withColumns({"gap_end": start + F.col("step"), "gap": gap, "cadence": cadence}).selectExpr(
+    step = micros_between(F.col("gap_start"), F.col("ts")).alias("step")
+    steps = materialize(pairs.select("park_id", "gap_start", "ts", step))
+    commonest = F.min_by("step", F.struct(-F.col("count"), "step")).alias("cadence")
+    cadences = steps.groupBy("park_id", "step").count().groupBy("park_id").agg(commonest)
+    return layout.attach(steps, cadences, "inner").where("step > cadence").selectExpr(
         "park_id",
         "gap_start",
-        "gap_end",
-        "gap / 1e6 AS gap_seconds",
+        "ts AS gap_end",
+        "step / 1e6 AS gap_seconds",
         "cadence / 1e6 AS cadence_seconds",
-        "(gap - 1) DIV cadence AS n_missing",
+        "(step - 1) DIV cadence AS n_missing",
     )
 
 
@@ -94,7 +92,8 @@ def capacity_check(fleet: Fleet) -> DataFrame:
 def power_percentiles(fleet: Fleet, percentiles: Sequence[int] = PERCENTILES, accuracy: int = 1000) -> DataFrame:
     """Percentiles of each park's power from a mergeable sketch, off by at most ``1 / accuracy`` in rank."""
     sketch = F.percentile_approx("mw", [percent / 100 for percent in percentiles], accuracy)
-    parks = fleet.readings.where(is_finite("mw")).groupBy("park_id").agg(F.count("*").alias("n_values"), sketch.alias("mw"))
+    values = fleet.readings.where(is_finite("mw"))
+    parks = values.groupBy("park_id").agg(F.count("*").alias("n_values"), sketch.alias("mw"))
     pairs = F.inline(F.arrays_zip(F.lit(list(percentiles)).alias("percentile"), "mw"))
     return parks.select("park_id", "n_values", pairs).select("park_id", "percentile", "n_values", "mw")
 
@@ -112,8 +111,9 @@ def coverage(production: DataFrame, precision: int = 14) -> DataFrame:
         "approx_readings": F.xxhash64("park_id", ts),
     }
     sketches = [F.theta_sketch_agg(key, precision).alias(name) for name, key in keys.items()]
-    days = production.where(ts.isNotNull()).groupBy(day_of(ts).alias("day")).agg(F.count("*").alias("n_rows"), *sketches)
-    periods = F.explode(F.create_map(F.lit("DAY"), "day", F.lit("WEEK"), week_end(F.col("day"))))
+    timed = production.where(ts.isNotNull())
+    days = timed.groupBy(day_of(ts).alias("day")).agg(F.count("*").alias("n_rows"), *sketches)
+    periods = F.explode(F.create_map(F.lit("DAY"), "day", F.lit("WEEK"), week_end("day")))
     estimates = [F.theta_sketch_estimate(F.theta_union_agg(name, precision)).alias(name) for name in keys]
     by_period = days.select("*", periods.alias("period_kind", "period_end")).groupBy("period_kind", "period_end")
     return by_period.agg(F.sum("n_rows").alias("n_rows"), *estimates)

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from galesift.fleet import Fleet, parkwise
 from galesift.functions import rules
 from galesift.functions.numeric import finite, is_finite, settled
-from galesift.functions.times import day_of, hour_start, week_end
+from galesift.functions.times import day_of, hour_start, month_start, week_end
 from galesift.operators.detectors import plausible_readings, statistical_evidence, with_reading_rules
 from galesift.operators.layout import Layout
 from galesift.operators.micro import frozen_readings
@@ -35,7 +35,7 @@ def flag_counts() -> list[Column]:
 
 def park_summary(flagged: DataFrame) -> DataFrame:
     """One row per park: the year it starts in, its detector, its flag counts and its worst week."""
-    weeks = flagged.groupBy("park_id", "mode", week_end(F.col("ts")).alias("week_end")).agg(
+    weeks = flagged.groupBy("park_id", "mode", week_end("ts").alias("week_end")).agg(
         F.min("ts").alias("first_ts"), *flag_counts()
     )
     flags = F.col("n_macro") + F.col("n_micro")
@@ -97,7 +97,8 @@ def chart_data(flagged: DataFrame, layout: Layout) -> DataFrame:
     worst = worst_weeks(flagged).selectExpr("park_id", "week_end", "outlier_count AS week_outlier_count")
     first, last = (F.date_sub("week_end", days).cast("timestamp_ntz") for days in (7, 0))
     shown = layout.attach(flagged, worst, "inner").where(F.col("ts").between(first, last))
-    return shown.select("park_id", "ts", "week_end", "week_outlier_count", "mw", rules.flag_label("RAW").alias("series"))
+    series = rules.flag_label("RAW").alias("series")
+    return shown.select("park_id", "ts", "week_end", "week_outlier_count", "mw", series)
 
 
 def episodes(flagged: DataFrame, layout: Layout) -> DataFrame:
@@ -115,7 +116,7 @@ def episodes(flagged: DataFrame, layout: Layout) -> DataFrame:
 
 def fleet_hours(flagged: DataFrame) -> DataFrame:
     """How many parks are flagged in each clock hour, to tell fleet-wide faults from local ones."""
-    park_hours = _counted(flagged, hour_start(F.col("ts")).alias("hour_ts"))
+    park_hours = _counted(flagged, hour_start("ts").alias("hour_ts"))
     hit = F.col("outlier_count") > 0
     severity = F.struct(-F.col("outlier_count") / F.col("n_readings"), "park_id")
     return park_hours.groupBy("hour_ts").agg(
@@ -129,7 +130,7 @@ def fleet_hours(flagged: DataFrame) -> DataFrame:
 
 def daily_energy(flagged: DataFrame, fleet: Fleet) -> DataFrame:
     """Energy per park and day with and without the flagged readings. An hour's energy is its mean power."""
-    hours = flagged.groupBy("park_id", day_of(F.col("ts")).alias("reading_date"), F.hour("ts")).agg(
+    hours = flagged.groupBy("park_id", day_of("ts").alias("reading_date"), F.hour("ts")).agg(
         F.avg(finite("mw")).alias("raw"),
         F.avg(F.when(is_finite("mw") & ~F.col("final_outlier"), F.col("mw"))).alias("clean"),
     )
@@ -171,7 +172,7 @@ def reason_breakdown(fleet: Fleet) -> DataFrame:
         "outlier_count": "final_outlier",
     }
     evidence = with_reading_rules(statistical_evidence(fleet), fleet)
-    return evidence.groupBy("park_id", F.trunc(day_of(F.col("ts")), "month").alias("month_start")).agg(
+    return evidence.groupBy("park_id", month_start("ts").alias("month_start")).agg(
         F.count("*").alias("n_readings"), *[F.expr(f"count_if({test}) AS {name}") for name, test in reasons.items()]
     )
 
@@ -193,4 +194,4 @@ def _counted(flagged: DataFrame, *keys: Column) -> DataFrame:
 
 
 def _weeks(flagged: DataFrame) -> DataFrame:
-    return _counted(flagged, week_end(F.col("ts")).alias("week_end"))
+    return _counted(flagged, week_end("ts").alias("week_end"))

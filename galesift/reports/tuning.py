@@ -43,7 +43,8 @@ def band_sweep(
             F.count_if(mw < low).alias("n_dips"),
         )
         outcomes.append(outcome)
-    return statistics.groupBy("park_id").agg(F.array(*outcomes).alias("outcomes")).select("park_id", F.inline("outcomes"))
+    parks = statistics.groupBy("park_id").agg(F.array(*outcomes).alias("outcomes"))
+    return parks.select("park_id", F.inline("outcomes"))
 
 
 @parkwise
@@ -76,9 +77,11 @@ def seed_stability(fleet: Fleet, runs: int = 5) -> DataFrame:
         flagged = forest.fit_and_flag(hours, replace(spec, seed=seed), fleet.settings.contamination, fleet.layout)
         return flagged.where("score IS NOT NULL").withColumn("seed", F.lit(seed))
 
+    # Summed as decimals, the mean does not depend on the order in which the runs arrive.
+    mean = F.avg(F.col("score").cast("decimal(20,19)")).cast("double")
     return union_all(map(scored, range(spec.seed, spec.seed + runs))).groupBy("park_id", spec.time).agg(
         F.min("score").alias("min_score"),
-        F.least(F.greatest(F.avg(F.col("score").cast("decimal(16,15)")).cast("double"), F.min("score")), F.max("score")).alias("mean_score"),
+        mean.alias("mean_score"),
         F.max("score").alias("max_score"),
         F.count_if("forest_flag").cast("int").alias("votes"),
         F.min_by("forest_flag", "seed").alias("base_flag"),
@@ -96,7 +99,8 @@ def agreement(fleet: Fleet) -> DataFrame:
         "statistical": detectors.clean_statistical(shared),
     }
     raised = union_all(
-        flagged.where("final_outlier").selectExpr("park_id", "ts", f"true AS {name}") for name, flagged in results.items()
+        flagged.where("final_outlier").selectExpr("park_id", "ts", f"true AS {name}")
+        for name, flagged in results.items()
     )
     votes = raised.groupBy("park_id", "ts").agg(*[F.max(name).alias(name) for name in results])
     groups = [group for size in (1, 2) for group in itertools.combinations(results, size)]
@@ -111,7 +115,7 @@ def agreement(fleet: Fleet) -> DataFrame:
 def blind_spots(fleet: Fleet) -> DataFrame:
     """Count the impossible readings of hybrid parks, and how many of them the hourly rules let through."""
     hours = materialize(park_hours(fleet))
-    hybrid = fleet.among(route_hours(hours, fleet).where("route = 'HYBRID' AND status = 'OK'"))
+    hybrid = fleet.among(materialize(route_hours(hours, fleet).where("route = 'HYBRID' AND status = 'OK'")))
     verdicts = check_hours(hours, fleet).selectExpr("park_id", "hour_ts", "true AS checked", "rule_flag")
     tests = {
         "n_readings": "true",
@@ -121,7 +125,7 @@ def blind_spots(fleet: Fleet) -> DataFrame:
         "n_missed_unchecked": "is_macro_outlier AND NOT checked",
         "n_missed_checked": "is_macro_outlier AND checked AND NOT rule_flag",
     }
-    parks = hand_down(verdicts, detectors.reading_rules(hybrid)).groupBy("park_id")
+    parks = detectors.with_reading_rules(hand_down(verdicts, hybrid), hybrid).groupBy("park_id")
     return parks.agg(*[F.expr(f"count_if({test}) AS {name}") for name, test in tests.items()])
 
 

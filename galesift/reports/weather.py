@@ -48,6 +48,6 @@ def route_changes(fleet: Fleet, filled: DataFrame) -> DataFrame:
     before = park_routes(fleet).selectExpr("park_id", "route AS route_before", "status AS status_before")
     renamed = [f"{name} AS {name}_after" for name in ("route", "status", "n_common", "n_complete_hours")]
     after = park_routes(Fleet(fleet.production, fleet.parks, filled, fleet.settings)).selectExpr("park_id", *renamed)
-    origins = filled.select("park_id", "origin").distinct()
-    joined = before.join(after, "park_id").join(origins, "park_id", "left")
-    return joined.selectExpr("park_id", "coalesce(origin, 'NONE') AS weather_origin", *before.columns[1:], *after.columns[1:])
+    origins = filled.selectExpr("park_id", "origin AS weather_origin").distinct()
+    joined = before.join(after, "park_id").join(origins, "park_id", "left").fillna({"weather_origin": "NONE"})
+    return joined.select("park_id", "weather_origin", *before.columns[1:], *after.columns[1:])

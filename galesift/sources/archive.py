@@ -43,7 +43,7 @@ class Archive:
 
     def rejects(self) -> DataFrame:
         """The bad records, and the files that gave no record at all."""
-        files = self.spark.read.format("binaryFile").load(self.path).select("_metadata.file_path", "_metadata.file_name")
+        files = self.spark.read.format("binaryFile").load(self.path).select("_metadata.*")
         unread = files.join(self._scan().select("_metadata.file_path").distinct(), "file_path", "left_anti")
         lost = unread.selectExpr("file_name AS source_file", "'UNREADABLE_FILE' AS reason")
         return union_all([rejected_records(self.records()), lost])

@@ -7,7 +7,10 @@ from pyspark.sql import functions as F
 
 from galesift.fleet import Fleet, parkwise
 from galesift.functions.csv_text import quote_field
+from galesift.functions.times import day_of
+from galesift.operators.layout import union_all
 from galesift.operators.micro import FLAGS
+from galesift.session import materialize
 from galesift.settings import Settings
 from galesift.sources.files import FolderTree, write_files
 from galesift.sources.folders import production_lines, with_column_roles
@@ -26,7 +29,7 @@ def write_cleaned(flagged: DataFrame, catalog: DataFrame, root: str, settings: S
     """Write ``<root>/<park>/<production file>_CLEANED.csv`` in time order, replacing an earlier one.
 
     Blocks of a long series are sorted and formatted in parallel. Only appending their finished text to
-    the one file is sequential. ``flagged`` is read twice and should be stored or materialized.
+    the one file is sequential. ``flagged`` is read more than once and should be stored or materialized.
     """
     targets = catalog.where("status = 'OK'").select(
         F.col("folder").alias("park_id"),
@@ -34,7 +37,9 @@ def write_cleaned(flagged: DataFrame, catalog: DataFrame, root: str, settings: S
         F.expr("power_pos + IF(power_pos < time_pos, 1, 0) AS power_at"),
         F.concat_ws(",", F.transform(_cleaned_header(), quote_field)).alias("header_line"),
     )
-    write_files(_text_pieces(Fleet(flagged, targets, settings=settings)), root)
+    targets = materialize(targets.join(flagged.select("park_id").distinct(), "park_id", "left_semi"))
+    headers = targets.selectExpr("park_id AS folder", "file_name", r"concat(header_line, '\n') AS text")
+    write_files(union_all([headers, _text_pieces(Fleet(flagged, targets, settings=settings))]), root)
 
 
 def read_cleaned(tree: FolderTree) -> DataFrame:
@@ -56,20 +61,17 @@ def read_cleaned(tree: FolderTree) -> DataFrame:
 
 @parkwise
 def _text_pieces(fleet: Fleet) -> DataFrame:
-    """One piece of text per block of readings. The fleet's ``parks`` say how each file is laid out."""
+    """The lines of each day of a block as one piece of text. The fleet's ``parks`` say how each file is laid out."""
     layout = fleet.layout
     ts, mw, *flags = (F.col(name).cast("string") for name in ("ts", "mw", *FLAGS))
     others = F.array_insert(F.transform("extras", quote_field), "power_at", F.coalesce(mw, F.lit("")))
     line = F.concat_ws(",", ts, others, *flags)
     rows = layout.blocks(layout.attach(fleet.production, fleet.parks.select("park_id", "power_at"), "inner"))
     in_order = F.sort_array(F.collect_list(F.struct("ts", line.alias("line"))))
-    bodies = rows.groupBy("park_id", "block").agg(F.array_join(in_order["line"], "\n").alias("body"))
-    return layout.attach(bodies, fleet.parks, "inner").selectExpr(
-        "park_id AS folder",
-        "file_name",
-        "block AS piece_no",
-        r"concat_ws('\n', IF(block = 0, header_line, NULL), body, '') AS text",
-    )
+    text = F.concat(F.array_join(in_order["line"], "\n"), F.lit("\n"))
+    pieces = rows.groupBy(*layout.block_key, day_of("ts")).agg(F.min("ts").alias("position"), text.alias("text"))
+    named = layout.attach(pieces.select("park_id", "position", "text"), fleet.parks.select("park_id", "file_name"))
+    return named.withColumnRenamed("park_id", "folder")
 
 
 def _cleaned_header() -> Column:

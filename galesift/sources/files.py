@@ -60,7 +60,7 @@ class FileTable:
 
     def unpack(self, root: str) -> FolderTree:
         """Write the files out as a folder tree."""
-        write_files(self.files.selectExpr("folder", "file_name", "0 AS piece_no", "file_text AS text"), root)
+        write_files(self.files.selectExpr("folder", "file_name", "0 AS position", "file_text AS text"), root)
         return FolderTree(self.files.sparkSession, root)
 
 
@@ -74,11 +74,10 @@ class FolderTree:
     def listing(self) -> DataFrame:
         root = self.root
 
-        def list_root(_: Batches) -> Batches:
-            filesystem, base = _locate(root)
+        def list_root(location: str) -> list[tuple[str]]:
+            filesystem, base = _locate(location)
             entries = filesystem.get_file_info(fs.FileSelector(base))
-            names = [entry.base_name for entry in entries if entry.type == fs.FileType.Directory]
-            yield pa.record_batch({"folder": pa.array(names, pa.string())})
+            return [(entry.base_name,) for entry in entries if entry.type == fs.FileType.Directory]
 
         def list_folders(batches: Batches) -> Batches:
             filesystem, base = _locate(root)
@@ -87,7 +86,10 @@ class FolderTree:
                 rows = [row for folder in batch["folder"].to_pylist() for row in _describe(filesystem, base, folder)]
                 yield pa.RecordBatch.from_pylist(rows, schema)
 
-        folders = self.spark.range(1, numPartitions=1).mapInArrow(list_root, "folder STRING")
+        # Spark assumes nothing about the size of an RDD. Starting from a one-row DataFrame, it would take
+        # the whole tree and all that is read from it to be small enough to broadcast.
+        names = self.spark.sparkContext.parallelize([root], 1).flatMap(list_root)
+        folders = self.spark.createDataFrame(names, "folder STRING")
         columns = "folder STRING, file_name STRING, size BIGINT, first_line STRING"
         return materialize(folders.repartition(_cores(folders), "folder").mapInArrow(list_folders, columns))
 
@@ -126,7 +128,7 @@ class FolderTree:
 
 
 def write_files(pieces: DataFrame, root: str) -> None:
-    """Write rows of ``folder, file_name, piece_no, text`` as files under ``root``.
+    """Write rows of ``folder, file_name, position, text`` as files under ``root``, null positions first.
 
     A task holds a batch of pieces at a time. It writes to a hidden name of its own and renames the
     finished file, so a lost or repeated task never leaves half a file under the real name.
@@ -150,7 +152,7 @@ def write_files(pieces: DataFrame, root: str) -> None:
     filesystem, base = _locate(root)
     filesystem.create_dir(base)
     tasks = max(_cores(pieces), int(pieces.sparkSession.conf.get("spark.sql.shuffle.partitions")))
-    ordered = pieces.repartition(tasks, "folder", "file_name").sortWithinPartitions("folder", "file_name", "piece_no")
+    ordered = pieces.repartition(tasks, "folder", "file_name").sortWithinPartitions("folder", "file_name", "position")
     ordered.mapInArrow(write, "written INT").write.format("noop").mode("append").save()
 
 

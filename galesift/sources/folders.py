@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from galesift.functions.csv_text import field_at, parse_number, parse_time, split_fields, without_bom, without_cr
 from galesift.functions.numeric import holds
-from galesift.operators.layout import union_all
+from galesift.operators.layout import computed_once, union_all
 from galesift.operators.parks import resolve_parks
 from galesift.operators.series import first_per_time
 from galesift.session import materialize
@@ -93,7 +93,7 @@ def production_lines(files: ParkFiles, catalog: DataFrame) -> DataFrame:
     )
     fields = F.col("fields")
     power = field_at(fields, F.col("power_pos"))
-    parsed = _parse_once(
+    parsed = computed_once(
         _lines(files, chosen),
         ts=parse_time(field_at(fields, F.col("time_pos"))),
         mw=parse_number(power),
@@ -131,7 +131,7 @@ def stored_weather(files: ParkFiles) -> DataFrame:
         for name, header in WEATHER_HEADERS.items()
     ]
     chosen = _with_header(files.listing.where(F.col("file_name") == WEATHER_FILE))
-    parsed = _parse_once(
+    parsed = computed_once(
         _lines(files, chosen.select("folder", "file_name", "size", *positions)),
         ts=parse_time(F.get("fields", 0)),
         **{name: parse_number(F.get("fields", f"{name}_pos")) for name in WEATHER_HEADERS},
@@ -189,10 +189,5 @@ def _lines(files: ParkFiles, chosen: DataFrame) -> DataFrame:
     )
 
 
-def _parse_once(lines: DataFrame, **values: Column) -> DataFrame:
-    """Add columns through a generator. Spark would otherwise copy their expressions into every filter on them."""
-    return lines.select("*", F.inline(F.array(F.struct(*[value.alias(name) for name, value in values.items()]))))
-
-
 def _rejected(lines: DataFrame, reason: Column) -> DataFrame:
     return lines.select("park_id", "line_no", "file_name", reason.alias("reason"), "raw_line")

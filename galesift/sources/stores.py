@@ -153,7 +153,12 @@ class SeriesLog(BatchLog):
         super().__init__(spark, root, name, f"{schema}, day DATE")
 
     def append(self, rows: DataFrame, batch: int) -> DataFrame:
-        return super().append(rows.withColumn("day", day_of(F.col("ts"))), batch)
+        return super().append(rows.withColumn("day", day_of("ts")), batch)
+
+    def series(self, before: int | None = None) -> DataFrame:
+        """The rows without the log's own columns."""
+        rows = self.read(before).drop("day", "batch")
+        return rows.select("park_id", "ts", *rows.drop("park_id", "ts").columns)
 
     def admit(self, lines: DataFrame, batch: int) -> DataFrame:
         """Store the `unseen` lines as a batch, and return them."""
@@ -165,7 +170,7 @@ def unseen(lines: DataFrame, log: BatchLog, batch: int) -> DataFrame:
     readings = first_per_time(lines)
     if not log.batches(before=batch):
         return readings
-    stored = log.read(before=batch).where(on_days(lines.select(day_of(F.col("ts")).alias("day"))))
+    stored = log.read(before=batch).where(on_days(lines.select(day_of("ts").alias("day"))))
     return readings.join(stored, ["park_id", "ts"], "left_anti")
 
 

@@ -18,6 +18,8 @@ PARK_INFO = (
 )
 PARK_FILES = "folder STRING, file_name STRING, file_text STRING"
 
+POWER_LINES = "park_id BIGINT, line_no BIGINT, ts TIMESTAMP_NTZ, mw DOUBLE"
+WIND_LINES = "park_id BIGINT, line_no BIGINT, ts TIMESTAMP_NTZ, ws DOUBLE, wd DOUBLE"
 READINGS = "park_id BIGINT, ts TIMESTAMP_NTZ, mw DOUBLE, turbines_on INT, remark STRING"
 POWER_SERIES = "park_id BIGINT, ts TIMESTAMP_NTZ, mw DOUBLE"
 WIND_SERIES = "park_id BIGINT, ts TIMESTAMP_NTZ, ws DOUBLE, wd DOUBLE"

@@ -34,7 +34,8 @@ class WeatherExtraction(StreamJob):
         self.parks = parks
         series = "park_id BIGINT, ts TIMESTAMP_NTZ, source_file STRING, ws DOUBLE, wd DOUBLE"
         self.series = KeyedTable(spark, root, "weather", series, ["park_id", "ts"])
-        self.winners = KeyedTable(spark, root, "winners", "ts TIMESTAMP_NTZ, source_file STRING, entry_pos BIGINT", ["ts"])
+        winners = "ts TIMESTAMP_NTZ, source_file STRING, entry_pos BIGINT"
+        self.winners = KeyedTable(spark, root, "winners", winners, ["ts"])
         self.quarantine = BatchLog(spark, root, "quarantine", REJECTED_RECORDS)
 
     def process(self, batch: int, archive: DataFrame) -> None:
@@ -63,8 +64,8 @@ class FolderIntake(StreamJob):
         self.settings = settings
         flagged = f"park_id STRING, ts TIMESTAMP_NTZ, mw DOUBLE, extras ARRAY<STRING>, mode STRING, {FLAG_COLUMNS}"
         self.flagged = BatchLog(spark, root, "flagged", flagged)
-        register = "folder STRING, status STRING, data_year INT, n_readings BIGINT, outlier_count BIGINT, outlier_pct DOUBLE"
-        self.register = BatchLog(spark, root, "register", register)
+        counts = "data_year INT, n_readings BIGINT, outlier_count BIGINT, outlier_pct DOUBLE"
+        self.register = BatchLog(spark, root, "register", f"folder STRING, status STRING, {counts}")
 
     def process(self, batch: int, park_files: DataFrame) -> None:
         files = FileTable(materialize(park_files.join(self.register.read(before=batch), "folder", "left_anti")))

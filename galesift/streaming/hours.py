@@ -5,42 +5,43 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from galesift.functions.numeric import finite, holds, is_finite, settled
+from galesift.functions.numeric import finite, is_finite, settled
 from galesift.functions.times import hour_start
 from galesift.operators.hours import with_weather_rules
 from galesift.operators.layout import union_all
 from galesift.session import materialize
 from galesift.settings import Settings
 from galesift.sources.stores import KeyedTable, SeriesLog, on_days
-from galesift.sources.tables import POWER_SERIES, PRODUCTION, WEATHER, WIND_SERIES
+from galesift.sources.tables import POWER_LINES, POWER_SERIES, WIND_LINES, WIND_SERIES
 from galesift.streaming.job import StreamJob
 
-HOUR = "park_id BIGINT, day DATE, hour_ts TIMESTAMP_NTZ"
-HOUR_KEY = ["park_id", "day", "hour_ts"]
+KEY = ["park_id", "day", "hour_ts"]
+KEY_COLUMNS = "park_id BIGINT, day DATE, hour_ts TIMESTAMP_NTZ"
+MEANS = f"{KEY_COLUMNS}, n_readings BIGINT, n_values BIGINT, sum_mw DOUBLE, mw DOUBLE"
+BREACHES = f"{KEY_COLUMNS}, mw DOUBLE, ws DOUBLE, wd DOUBLE, negative_power BOOLEAN, power_without_wind BOOLEAN"
 
 
 class HourlyPower(StreamJob):
     """Keeps each park's hourly mean power, by adding new readings to the stored counts and sums of their hours."""
 
-    inputs = {"production": PRODUCTION}
+    inputs = {"production": POWER_LINES}
 
     def __init__(self, spark: SparkSession, root: str) -> None:
         super().__init__(spark, root)
         self.readings = SeriesLog(spark, root, "readings", POWER_SERIES)
-        self.hours = KeyedTable(spark, root, "hours", f"{HOUR}, n_readings BIGINT, n_values BIGINT, sum_mw DOUBLE, mw DOUBLE", HOUR_KEY)
+        self.hours = KeyedTable(spark, root, "hours", MEANS, KEY)
 
     def process(self, batch: int, production: DataFrame) -> None:
         self.add(production, batch)
 
     def add(self, lines: DataFrame, batch: int) -> DataFrame:
         """Take in a batch of lines, and return the hours that changed."""
-        gains = self.readings.admit(lines, batch).groupBy("park_id", "day", hour_start(F.col("ts")).alias("hour_ts")).agg(
-            F.count("*").alias("n_readings"), F.count(finite("mw")).alias("n_values"), F.sum(finite("mw")).alias("sum_mw")
-        )
-        gains = materialize(gains)
-        both = union_all([gains, self.hours.current(before=batch, within=gains.select(*HOUR_KEY))])
-        totals = both.groupBy(*HOUR_KEY).agg(*[F.sum(name).alias(name) for name in ("n_readings", "n_values", "sum_mw")])
-        return self.hours.upsert(totals.withColumn("mw", settled(F.try_divide("sum_mw", "n_values"))), batch)
+        new = self.readings.admit(lines, batch).withColumn("hour_ts", hour_start("ts"))
+        totals = {"n_readings": F.count("*"), "n_values": F.count(finite("mw")), "sum_mw": F.sum(finite("mw"))}
+        gains = materialize(new.groupBy(*KEY).agg(*[total.alias(name) for name, total in totals.items()]))
+        both = union_all([gains, self.hours.current(before=batch, within=gains.select(*KEY))])
+        summed = both.groupBy(*KEY).agg(*[F.sum(name).alias(name) for name in totals])
+        return self.hours.upsert(summed.withColumn("mw", settled(F.try_divide("sum_mw", "n_values"))), batch)
 
     def result(self) -> DataFrame:
         return self.hours.current().drop("day", "sum_mw")
@@ -52,24 +53,25 @@ class HourlyWeatherRules(StreamJob):
     An hour is withdrawn if later readings clear it.
     """
 
-    inputs = {"production": PRODUCTION, "weather": WEATHER}
+    inputs = {"production": POWER_LINES, "weather": WIND_LINES}
 
     def __init__(self, spark: SparkSession, root: str, settings: Settings = Settings()) -> None:
         super().__init__(spark, root)
         self.settings = settings
         self.power = HourlyPower(spark, root)
         self.weather = SeriesLog(spark, root, "weather", WIND_SERIES)
-        schema = f"{HOUR}, mw DOUBLE, ws DOUBLE, wd DOUBLE, negative_power BOOLEAN, power_without_wind BOOLEAN"
-        self.breaches = KeyedTable(spark, root, "breaches", schema, HOUR_KEY)
+        self.breaches = KeyedTable(spark, root, "breaches", BREACHES, KEY)
 
     def process(self, batch: int, production: DataFrame, weather: DataFrame) -> None:
-        changes = [self.power.add(production, batch), self.weather.admit(weather, batch).withColumnRenamed("ts", "hour_ts")]
-        touched = materialize(union_all(rows.select(*HOUR_KEY) for rows in changes).distinct())
+        new_power = self.power.add(production, batch)
+        new_wind = self.weather.admit(weather, batch).withColumnRenamed("ts", "hour_ts")
+        touched = materialize(union_all([new_power.select(*KEY), new_wind.select(*KEY)]).distinct())
+
         power = self.power.hours.current(before=batch + 1, within=touched)
         wind = self.weather.read(before=batch + 1).where(on_days(touched) & is_finite("ws") & is_finite("wd"))
-        judged = with_weather_rules(power.join(wind.withColumnRenamed("ts", "hour_ts"), HOUR_KEY), self.settings)
-        listed = self.breaches.current(before=batch, within=touched).select(*HOUR_KEY, F.lit(True).alias("listed"))
-        updates = judged.join(listed, HOUR_KEY, "left").where(F.col("rule_flag") | holds("listed"))
+        judged = with_weather_rules(power.join(wind.withColumnRenamed("ts", "hour_ts"), KEY), self.settings)
+        listed = self.breaches.current(before=batch, within=touched).select(*KEY, F.lit(True).alias("listed"))
+        updates = judged.join(listed, KEY, "left").where("rule_flag OR listed")
         self.breaches.upsert(updates.withColumn("withdrawn", ~F.col("rule_flag")), batch)
 
     def result(self) -> DataFrame:

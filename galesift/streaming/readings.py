@@ -9,16 +9,18 @@ from galesift.fleet import Fleet, parkwise
 from galesift.functions.numeric import holds
 from galesift.functions.times import micros_between
 from galesift.operators.detectors import reading_rules, with_reading_rules
-from galesift.operators.layout import union_all
+from galesift.operators.layout import Layout, union_all
 from galesift.operators.micro import frozen_readings
 from galesift.operators.series import with_latest_before, with_time_features
 from galesift.plans.model_store import ModelStore
 from galesift.session import materialize
 from galesift.settings import Settings
 from galesift.sources.stores import BatchLog, KeyedTable, SeriesLog, unseen
-from galesift.sources.tables import POWER_SERIES, PRODUCTION
+from galesift.sources.tables import POWER_LINES, POWER_SERIES, PRODUCTION
 from galesift.streaming.job import StreamJob
 
+LINE_KEY = ["park_id", "line_no"]
+
 
 class Ingest(StreamJob):
     """Turns the raw feed into unique readings, with how far each lagged behind its park's newest time."""
@@ -33,33 +35,33 @@ class Ingest(StreamJob):
         self.progress = KeyedTable(spark, root, "progress", "park_id BIGINT, latest_ts TIMESTAMP_NTZ", ["park_id"])
 
     def process(self, batch: int, production: DataFrame) -> None:
-        timeless = production.where("ts IS NULL").dropDuplicates(["park_id", "line_no"])
-        self.quarantine.append(timeless.join(self.quarantine.read(before=batch), ["park_id", "line_no"], "left_anti"), batch)
+        timeless = production.where("ts IS NULL").dropDuplicates(LINE_KEY)
+        self.quarantine.append(timeless.join(self.quarantine.read(before=batch), LINE_KEY, "left_anti"), batch)
+
         new = materialize(unseen(production, self.readings, batch))
-        progress = self.progress.current(before=batch)
-        stored = self.readings.append(_with_lateness(Fleet(new, progress, settings=self.settings)), batch)
-        newest = stored.where("late_seconds = 0").groupBy("park_id").agg(F.max("ts").alias("latest_ts"))
-        self.progress.upsert(newest, batch)
+        arrived = Fleet(new, self.progress.current(before=batch), settings=self.settings)
+        in_time = self.readings.append(_with_lateness(arrived), batch).where("late_seconds = 0")
+        self.progress.upsert(in_time.groupBy("park_id").agg(F.max("ts").alias("latest_ts")), batch)
 
     def result(self) -> DataFrame:
-        return self.readings.read().select("park_id", "ts", "line_no", "mw", "turbines_on", "remark", "late_seconds")
+        return self.readings.series()
 
 
 class RuleAlerts(StreamJob):
     """Alerts on negative and over-capacity readings. Only the first line of a time can raise an alert."""
 
-    inputs = {"production": PRODUCTION}
+    inputs = {"production": POWER_LINES}
 
     def __init__(self, spark: SparkSession, root: str, parks: DataFrame, settings: Settings = Settings()) -> None:
         super().__init__(spark, root)
-        self.parks, self.settings = parks, settings
+        self.parks, self.settings, self.layout = parks, settings, Layout(n_parks=parks.count())
         self.readings = SeriesLog(spark, root, "readings", POWER_SERIES)
         self.alerts = BatchLog(spark, root, "alerts", f"{POWER_SERIES}, capacity_mw DOUBLE, reason STRING")
 
     def process(self, batch: int, production: DataFrame) -> None:
-        judged = reading_rules(Fleet(self.readings.admit(production, batch), self.parks, settings=self.settings))
-        reason = F.expr("IF(negative_power, 'NEGATIVE', 'OVER_CAPACITY')")
-        self.alerts.append(judged.where("is_macro_outlier").withColumn("reason", reason), batch)
+        arrived = Fleet(self.readings.admit(production, batch), self.parks, settings=self.settings, layout=self.layout)
+        reason = F.when(F.col("negative_power"), "NEGATIVE").otherwise("OVER_CAPACITY")
+        self.alerts.append(reading_rules(arrived).where("is_macro_outlier").withColumn("reason", reason), batch)
 
     def result(self) -> DataFrame:
         return self.alerts.read().drop("batch")
@@ -71,7 +73,7 @@ class FrozenAlerts(StreamJob):
     All it remembers of a park is its newest time and one frame of its latest readings.
     """
 
-    inputs = {"production": PRODUCTION}
+    inputs = {"production": POWER_LINES}
 
     def __init__(self, spark: SparkSession, root: str, parks: DataFrame, settings: Settings = Settings()) -> None:
         super().__init__(spark, root)
@@ -104,7 +106,7 @@ class FrozenAlerts(StreamJob):
 class ForestScoring(StreamJob):
     """Scores readings with the parks' stored power-only forests, which the stream never changes."""
 
-    inputs = {"production": PRODUCTION}
+    inputs = {"production": POWER_LINES}
 
     def __init__(self, spark: SparkSession, root: str, models: ModelStore, settings: Settings = Settings()) -> None:
         super().__init__(spark, root)
@@ -113,19 +115,21 @@ class ForestScoring(StreamJob):
         self.scored = SeriesLog(spark, root, "scored", schema)
 
     def process(self, batch: int, production: DataFrame) -> None:
-        new = Fleet(materialize(unseen(production, self.scored, batch).select("park_id", "ts", "mw")), settings=self.settings)
-        scored = union_all(self.models.flag(with_time_features(part.production), part.layout) for part in new.parts)
+        new = materialize(with_time_features(unseen(production, self.scored, batch)))
+        flagged = self.models.flag(new, Fleet(new, settings=self.settings).layout)
         is_scored = F.col("score").isNotNull()
-        self.scored.append(scored.withColumns({"is_scored": is_scored, "threshold": F.when(is_scored, F.col("threshold"))}), batch)
+        shown = {"is_scored": is_scored, "threshold": F.when(is_scored, F.col("threshold"))}
+        self.scored.append(flagged.withColumns(shown), batch)
 
     def result(self) -> DataFrame:
-        return self.scored.read().drop("day", "batch")
+        return self.scored.series()
 
 
 def _with_newest_time(fleet: Fleet) -> DataFrame:
     """The readings with ``newest``: the greatest time on earlier lines, in this batch or the parks' ``latest_ts``."""
-    readings = fleet.layout.attach(with_latest_before(fleet.readings, fleet.layout), fleet.parks.select("park_id", "latest_ts"))
-    return readings.withColumn("newest", F.greatest("latest_before", "latest_ts"))
+    readings = with_latest_before(fleet.readings, fleet.layout)
+    remembered = fleet.layout.attach(readings, fleet.parks.select("park_id", "latest_ts"))
+    return remembered.withColumn("newest", F.greatest("latest_before", "latest_ts"))
 
 
 @parkwise

@@ -17,7 +17,9 @@ from tests.support import times
 BEGIN = datetime(2023, 3, 9)
 OLD_BEGIN = datetime(2022, 12, 28)
 
-HYBRID, FEW_HOURS, OLD, FAST, TINY, TIMELESS, VALUELESS, IN_KW, SILENT, NEGATIVE_RATING, NEWCOMER, UNSERVED = range(1, 13)
+# The parks, named for what is odd about them.
+HYBRID, FEW_HOURS, OLD, FAST, TINY, TIMELESS = range(1, 7)
+VALUELESS, IN_KW, SILENT, NEGATIVE_RATING, NEWCOMER, UNSERVED = range(7, 13)
 
 _TS, _GRID = pa.timestamp("us"), pa.list_(pa.list_(pa.float64()))
 _VARIABLES = ("lat", "lon", "u", "v", "ws", "wd", "temperature")
@@ -48,8 +50,10 @@ def power_at(ts: datetime, random: np.random.Generator) -> float:
 
 def _faulty(clock: list[datetime], random: np.random.Generator) -> list[tuple]:
     values = [power_at(ts, random) for ts in clock]
-    faults = {40: 105.0, 45: 75.0, 50: 45.0, 200: 0.0, 420: -999.0, 430: 9999.0, 500: None, 505: nan, 510: inf, 515: -inf}
-    faults |= dict.fromkeys(range(300, 390), 12.5) | dict.fromkeys(range(600, 614), -2.0) | dict.fromkeys(range(648, 660), 9.0)
+    spikes = {40: 105.0, 45: 75.0, 50: 45.0, 200: 0.0}
+    garbage = {420: -999.0, 430: 9999.0, 500: None, 505: nan, 510: inf, 515: -inf}
+    stuck, negative, windless = (range(300, 390), 12.5), (range(600, 614), -2.0), (range(648, 660), 9.0)
+    faults = spikes | garbage | dict.fromkeys(*stuck) | dict.fromkeys(*negative) | dict.fromkeys(*windless)
     return [(ts, faults.get(at, mw)) for at, (ts, mw) in enumerate(zip(clock, values))]
 
 
@@ -90,7 +94,8 @@ def _production(random: np.random.Generator) -> tuple[list[tuple], list[tuple]]:
 
 
 def _weather(random: np.random.Generator) -> list[tuple]:
-    clocks = {HYBRID: times(190, 60, BEGIN), FEW_HOURS: times(120, 30, BEGIN), OLD: times(120, 60, OLD_BEGIN), 99: [BEGIN]}
+    clocks = {HYBRID: times(190, 60, BEGIN), FEW_HOURS: times(120, 30, BEGIN), OLD: times(120, 60, OLD_BEGIN)}
+    clocks[99] = [BEGIN]
     lines = [(TINY, 0, None, *[1.0] * 7)]
     for park_id, clock in clocks.items():
         for at, ts in enumerate(clock + clock[:10]):
@@ -116,7 +121,8 @@ def _archive(random: np.random.Generator) -> list[tuple]:
     def record(ts: datetime, side: int = 3, **changes) -> dict:
         lon, lat = np.meshgrid(np.linspace(0, 1, side), np.linspace(40, 41, side)[:: 1 if side == 3 else -1])
         noise = random.normal(size=(3, side, side)).round(2)
-        grids = {"lat": lat, "lon": lon, "u": noise[0] + round(wind_at(ts), 2), "v": noise[1], "temperature": noise[2] + 280}
+        u = noise[0] + round(wind_at(ts), 2)
+        grids = {"lat": lat, "lon": lon, "u": u, "v": noise[1], "temperature": noise[2] + 280}
         return {"hour_key": f"{ts:%d%m%y%H%M}"} | {name: grid.tolist() for name, grid in grids.items()} | changes
 
     clock, level = times(120, 60, BEGIN), [[3.5] * 3] * 3
@@ -175,6 +181,8 @@ def park_files() -> list[tuple]:
         ',-3.,2023-03-12 02:50,"cut, of',
     ]
     rated = json.dumps({"rated": 100, "lat": 40.1, "long": 0})
+    nested = '{\n "capacity": null, "Rated": 1,\n "info": [{"CAPACITY [MW]": 1e2, "GPS Lat": 0}, 7]}\n'
+    mistyped = '{"new_rated": "9", "rated": [1], "capacity": 100, "lat": true, "long": 2, "info": {"a": 1}}'
     folders = {
         "Stored Wind": {
             "b.csv": "TIME,MW\n",
@@ -184,14 +192,17 @@ def park_files() -> list[tuple]:
             "0_CLEANED.csv": "TIME,MW\n",
             "0_wind_ts.csv": "TIME,MW\n",
             "timeseries_weather.csv": wind(130) + "end of export",
-            "park_info.json": '{\n "capacity": null, "Rated": 1,\n "info": [{"CAPACITY [MW]": 1e2, "GPS Lat": 0}, 7]}\n',
+            "park_info.json": nested,
+        },
+        "_archive wind_ts": {
+            "_meter.csv": meter("when,Power", "{ts:%Y-%m-%dT%H:%M},{mw}", 230, 30),
+            "park_info.json": rated,
         },
-        "_archive wind_ts": {"_meter.csv": meter("when,Power", "{ts:%Y-%m-%dT%H:%M},{mw}", 230, 30), "park_info.json": rated},
         "few [hours]: 50%": {"m.csv": meter("TIME,MW", "{ts},{mw}", 120, 30), "timeseries_weather.csv": wind(40)},
         "Παλιό": {
             "m.csv": meter("MW,TIME", "{mw},{ts}", 450, 10, OLD_BEGIN),
             "timeseries_weather.csv": "",
-            "park_info.json": '{"new_rated": "9", "rated": [1], "capacity": 100, "lat": true, "long": 2, "info": {"a": 1}}',
+            "park_info.json": mistyped,
         },
         "messy": {"m.csv": "\n".join(messy), "park_info.json": rated[:-1]},
         "empty file": {"a.csv": "", "b.csv": "TIME,MW\n2023-01-01 00:00,1\n", "park_info.json": ""},
@@ -204,7 +215,8 @@ def park_files() -> list[tuple]:
 
 def write_table(folder: Path, name: str, rows: list[tuple]) -> None:
     schema = SCHEMAS[name]
-    pq.write_table(pa.Table.from_pylist([dict(zip(schema, row)) for row in rows], pa.schema(schema)), folder / f"{name}.parquet")
+    records = [dict(zip(schema, row)) for row in rows]
+    pq.write_table(pa.Table.from_pylist(records, pa.schema(schema)), folder / f"{name}.parquet")
 
 
 def write_tables(folder: Path) -> None:

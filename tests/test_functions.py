@@ -39,6 +39,14 @@ def test_wind_comes_from_the_bearing(spark):
     assert evaluate(spark, wind.angle_between, "a DOUBLE, b DOUBLE", [(350.0, 10.0), (0.0, 540.0)]) == [20.0, 180.0]
 
 
+def test_hours_start_on_the_clock_in_any_zone_and_year(spark):
+    def start(text):
+        return times.hour_start(text.cast("timestamp_ntz")).cast("string")
+
+    moments = ["2023-03-12 02:59:59.999999", "2023-11-05 01:00:00", "1969-12-31 23:30:00"]
+    assert evaluate(spark, start, "text STRING", moments) == [moment[:13] + ":00:00" for moment in moments]
+
+
 def test_weeks_end_on_sunday(spark):
     moments = ["2023-01-08 23:59:59", "2023-01-09 00:00:00", "2022-12-31 12:00:00"]
     sundays = evaluate(spark, lambda text: times.week_end(text.cast("timestamp_ntz")), "text STRING", moments)

@@ -62,7 +62,8 @@ def test_coverage_of_many_rows_is_close_and_ignores_repeats_and_order(spark):
 
 def test_sample_draws_from_every_stratum_without_bias(spark, odd_dir):
     flagged = frame(run_sql(detection_sql.STATISTICAL_FLAGS, odd_dir))
-    flagged["stratum"] = np.select([flagged.is_macro_outlier, flagged.is_micro_outlier], ["MACRO", "MICRO"], "UNFLAGGED")
+    kinds = [flagged.is_macro_outlier, flagged.is_micro_outlier]
+    flagged["stratum"] = np.select(kinds, ["MACRO", "MICRO"], "UNFLAGGED")
     strata = flagged.groupby(["park_id", "stratum"]).ts
     flagged = flagged.assign(n_stratum=strata.transform("size"), position=strata.rank() - 0.5)
 

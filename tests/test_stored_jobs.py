@@ -1,7 +1,5 @@
 """Jobs that keep tables must survive being stopped, repeated and resumed."""
 
-import pytest
-
 from galesift.operators.detectors import clean_statistical
 from galesift.plans.deliveries import CleanedStore, ReadingStore
 from galesift.plans.fleet_run import ResumableRun, run_fleet
@@ -69,7 +67,7 @@ def test_merging_twice_adds_nothing_and_quarantines_once(spark, odd_dir, tmp_pat
     store.merge(tables.delivery)
     before = file_stamps(tmp_path)
     again = store.merge(tables.delivery)
-    assert store.gains(again, again).isEmpty() and before.items() <= file_stamps(tmp_path).items()
+    assert store.gains(again).isEmpty() and before.items() <= file_stamps(tmp_path).items()
     assert_same_rows(store.quarantine.read().drop("batch"), tables.delivery.where("ts IS NULL").distinct())
 
 

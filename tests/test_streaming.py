@@ -78,7 +78,8 @@ def test_statistical_cleaning_revises_flags_and_rates(spark, odd_dir, tmp_path,
 def test_a_late_reading_rewrites_only_the_flags_it_changes(spark, tmp_path, tables):
     clock = times(600, minutes=8 * 60)
     plateau = [(1, at, ts, 5.0, None, None) for at, ts in enumerate(clock) if at != 300]
-    feed = [table(spark, lines, tables.production.schema) for lines in (plateau, [(1, 600, clock[300], 6.0, None, None)])]
+    late = [(1, 600, clock[300], 6.0, None, None)]
+    feed = [table(spark, lines, tables.production.schema) for lines in (plateau, late)]
     job = cleaning.StatisticalCleaning(spark, str(tmp_path), tables.parks)
     unflagged = replay(job, production=feed).where("NOT final_outlier")
     assert sorted(row.ts for row in unflagged.collect()) == clock[:59] + clock[300:360]
