@@ -50,6 +50,18 @@ def union_all(tables: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda top, bottom: top.unionByName(bottom, allowMissingColumns=True), hidden)
 
 
+def look_up(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str, size: int | None) -> DataFrame:
+    """Join a table that has one row per key, and at most ``size`` rows, to rows in which one key may dominate.
+
+    It is broadcast only if its size is known and small. Otherwise the join shuffles, with a salt.
+    """
+    if _is_small(size):
+        return rows.join(F.broadcast(table), list(keys), how)
+    salted = rows.withColumn("_salt", F.pmod(F.hash(*rows.columns), F.lit(SALTS)))
+    copies = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
+    return salted.join(copies.hint("merge"), [*keys, "_salt"], how).drop("_salt")
+
+
 def computed_once(rows: DataFrame, **values: Column) -> DataFrame:
     """Add costly columns through a generator. Spark would otherwise copy them into every filter that uses them."""
     fields = F.struct(*[value.alias(f"_{name}") for name, value in values.items()])
@@ -57,6 +69,10 @@ def computed_once(rows: DataFrame, **values: Column) -> DataFrame:
     return added.withColumnsRenamed({f"_{name}": name for name in values})
 
 
+def _is_small(n_rows: int | None) -> bool:
+    return n_rows is not None and n_rows <= BROADCAST_ROWS
+
+
 @dataclass(frozen=True)
 class Layout:
     """What is known about the size of a set of parks. The default assumes nothing and suits any data.
@@ -97,18 +113,10 @@ class Layout:
         return rows if self.split else self.spread(rows, "park_id")
 
     def attach(self, rows: DataFrame, per_park: DataFrame, how: str = "left") -> DataFrame:
-        """Join a table with at most one row for each park of this layout.
-
-        It is broadcast only if the parks were counted and are few. Otherwise the join shuffles, with a
-        salt where a long park would swamp one task.
-        """
-        if self.n_parks is not None and self.n_parks <= BROADCAST_ROWS:
-            return rows.join(F.broadcast(per_park), "park_id", how)
-        if not self.split:
-            return rows.join(per_park, "park_id", how)
-        salted = rows.withColumn("_salt", F.pmod(F.hash(*rows.columns), F.lit(SALTS)))
-        copies = per_park.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
-        return salted.join(copies, ["park_id", "_salt"], how).drop("_salt")
+        """Join a table with at most one row for each park of this layout."""
+        if not self.split and not _is_small(self.n_parks):
+            return self.gather(rows).join(per_park, "park_id", how)
+        return look_up(rows, per_park, ["park_id"], how, self.n_parks)
 
     def blocks(self, rows: DataFrame, before: int = 0, after: int = 0, counted: Column | None = None) -> DataFrame:
         """Cut each park's series into blocks that can be processed on their own.
@@ -123,7 +131,7 @@ class Layout:
         rows = materialize(rows).withColumn("_hour", hour_start("ts"))
         hours = rows.groupBy("park_id", "_hour").agg(F.count("*").alias("size"), F.count_if(counted).alias("n"))
         plan = materialize(self._plan_blocks(hours, before, after))
-        if plan.count() <= BROADCAST_ROWS:
+        if _is_small(plan.count()):
             plan = F.broadcast(plan)
         wanted_by = F.when(counted, F.sequence("_first", "_last")).otherwise(F.array("_home"))
         assigned = (

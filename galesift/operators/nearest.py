@@ -25,15 +25,16 @@ DIRECT_PAIRS = 1 << 16
 def park_weather(records: DataFrame, parks: DataFrame) -> DataFrame:
     """One row per record and park with coordinates: ``ts``, ``source_file`` and the nearest cell's values."""
     records = materialize(_with_mesh_id(records.select("ts", "source_file", *VARIABLES)))
-    choices = _choose_cells(records, parks).groupBy("mesh_id", "park_shard")
-    picks = choices.agg(F.collect_list(F.struct("park_id", "cell_pos")).alias("picks"))
-
-    # One mesh usually serves nearly all records, so the join is salted by time.
-    lanes = 2 * records.sparkSession.sparkContext.defaultParallelism
-    key = ["mesh_id", "lane"]
-    records = records.withColumn("lane", F.pmod(F.hash("ts"), F.lit(4 * lanes)))
-    picks = picks.join(records.select(*key).distinct(), "mesh_id")
-    picked = records.repartition(lanes, *key).join(picks.hint("merge"), key).select("*", F.inline("picks"))
+    shards = _choose_cells(records, parks).groupBy("mesh_id", "park_shard")
+    picks = shards.agg(F.collect_list(F.struct("park_id", "cell_pos")).alias("picks"))
+
+    # One mesh usually serves nearly all records, so the join is salted by time. Its result is far larger
+    # than its inputs, from which Spark would choose too few tasks.
+    tasks, key = 2 * records.sparkSession.sparkContext.defaultParallelism, ["mesh_id", "salt"]
+    records = records.withColumn("salt", F.pmod(F.hash("ts"), F.lit(4 * tasks)))
+    salts = records.groupBy("mesh_id").agg(F.collect_set("salt").alias("salts"))
+    copies = picks.join(salts, "mesh_id").repartition(tasks).selectExpr("mesh_id", "explode(salts) AS salt", "picks")
+    picked = records.repartition(tasks, *key).join(copies.hint("merge"), key).select("*", F.inline("picks"))
     values = [value.alias(name) for name, value in cell_values(F.col("cell_pos")).items()]
     return picked.select("park_id", "ts", "source_file", *values)
 

@@ -7,7 +7,8 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from galesift.operators.layout import Layout
+from galesift.operators.layout import Layout, look_up
+from galesift.session import materialize
 
 SKETCH_ACCURACY = 10_000
 
@@ -52,6 +53,7 @@ def _clamped(values: DataFrame, keys: Sequence[str], share: float) -> DataFrame:
     """
     margin = 3 / SKETCH_ACCURACY
     edges = F.percentile_approx("value", [max(share - margin, 0.0), min(share + margin, 1.0)], SKETCH_ACCURACY)
-    ranges = values.groupBy(*keys).agg(F.when(F.count("*") >= SKETCH_ACCURACY, edges).alias("edges"))
+    groups = values.groupBy(*keys).agg(F.count("*").alias("n"), edges.alias("edges"))
+    ranges = materialize(groups.where(F.col("n") >= SKETCH_ACCURACY))
     clamped = F.least(F.greatest("value", F.col("edges")[0]), F.col("edges")[1])
-    return values.join(ranges, list(keys)).select(*keys, clamped.alias("value"))
+    return look_up(values, ranges, keys, "left", ranges.count()).select(*keys, clamped.alias("value"))
