@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from galesift.plans.folder_run import run_folders
 from galesift.queries import auditing, deliveries, detection, folders, models, reporting, streams, weather
-from galesift.session import get_session
+from galesift.session import session_builder
 from galesift.settings import Settings
 
 SHOWN_ROWS = 50
@@ -49,17 +49,17 @@ def main(arguments: Sequence[str] | None = None) -> None:
 
     options = parser.parse_args(arguments)
     if options.command == "list":
-        for name, function in named_queries().items():
-            print(f"{name}: {inspect.getdoc(function).splitlines()[0]}")
+        print("\n".join(f"{name}: {inspect.getdoc(job).splitlines()[0]}" for name, job in named_queries().items()))
     elif options.command == "run":
         try:
             settings = Settings(**{field.name: getattr(options, field.name) for field in tunable})
         except ValueError as error:
             run.error(str(error))
-        summary = run_folders(get_session(), options.input, options.archive, options.output, settings)
+        spark = session_builder().getOrCreate()
+        summary = run_folders(spark, options.input, options.archive, options.output, settings)
         summary.orderBy("park_id").show(SHOWN_ROWS, truncate=False)
     else:
-        result = named_queries()[options.name](get_session(), options.tables)
+        result = named_queries()[options.name](session_builder().getOrCreate(), options.tables)
         if options.output:
             result.write.parquet(options.output)
         else:

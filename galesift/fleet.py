@@ -9,7 +9,8 @@ from functools import cached_property, wraps
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from galesift.operators.layout import Layout, union_all
+from galesift.operators.layout import Layout
+from galesift.operators.relational import union_all
 from galesift.operators.series import first_per_time
 from galesift.session import materialize
 from galesift.settings import Settings
@@ -20,7 +21,7 @@ class Fleet:
 
     Args:
         production: power lines with ``park_id, line_no, ts, mw``. Other columns pass through the detectors.
-        parks: one row per park that has metadata, as given by `resolve_parks`.
+        parks: what is known of the parks, at most one row each. Detectors need the columns of `resolve_parks`.
         weather: weather lines with ``park_id, line_no, ts, ws, wd``.
         settings: thresholds and model parameters.
         layout: how to spread the work. Left out, it is chosen from a count of each park's lines.

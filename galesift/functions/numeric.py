@@ -38,5 +38,5 @@ def or_zero(count: Column | str) -> Column:
 
 
 def settled(value: Column | str) -> Column:
-    """Round off the last bits of a sum or mean, which depend on the order of the rows."""
+    """A sum or mean to nine decimals. The bits beyond depend on the order of the rows."""
     return F.round(value, DECIMALS)

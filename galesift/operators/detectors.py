@@ -17,8 +17,8 @@ from galesift.fleet import Fleet, parkwise
 from galesift.functions import rules
 from galesift.operators import forest
 from galesift.operators.hours import HOUR_KEY, check_hours, checked_hours, hand_down, park_hours
-from galesift.operators.layout import union_all
 from galesift.operators.micro import FLAGS, micro_checks
+from galesift.operators.relational import union_all
 from galesift.operators.routing import route_hours
 from galesift.session import materialize
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from galesift.functions.numeric import holds, is_finite, nan_to_null
 from galesift.functions.times import forecast_time
 from galesift.functions.wind import wind_direction, wind_speed
-from galesift.operators.layout import computed_once
+from galesift.operators.relational import computed_once
 
 FORECAST_FILE_PREFIX = "ecmwf_"
 VARIABLES = ("lat", "lon", "u", "v", "ws", "wd", "temperature")

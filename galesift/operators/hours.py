@@ -9,7 +9,7 @@ from galesift.fleet import Fleet, parkwise
 from galesift.functions import rules
 from galesift.functions.numeric import finite, holds, settled
 from galesift.functions.times import hour_start
-from galesift.operators.layout import union_all
+from galesift.operators.relational import union_all
 from galesift.operators.series import first_per_time, line_order
 from galesift.settings import Settings
 

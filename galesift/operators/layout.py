@@ -9,21 +9,19 @@ give the same result.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from galesift.functions.numeric import or_zero
 from galesift.functions.times import hour_start
+from galesift.operators.relational import can_broadcast, look_up
 from galesift.session import materialize
 
-BROADCAST_ROWS = 200_000
 MIN_TASK_ROWS = 125_000
 TASKS_PER_CORE = 4
-SALTS = 64
 
 Coarsen = Callable[[Column], Column]
 
@@ -33,46 +31,6 @@ BY_HOUR: Sequence[Coarsen] = (hour_start,)
 BY_LINE: Sequence[Coarsen] = (lambda number: F.shiftright(number, 17),) * 3
 
 
-def union_all(tables: Iterable[DataFrame]) -> DataFrame:
-    """Stack tables by column name; a column that one of them lacks is null there.
-
-    Always use this instead of a bare union. Spark 4.1 omits the shuffle after a union of equally
-    partitioned tables, but can still concatenate them when an exchange is reused, which silently splits
-    groups. Unpivoting one constant leaves the rows as they are and makes Spark forget their partitioning,
-    whatever the session's settings.
-    """
-    first, *rest = tables
-    if not rest:
-        return first
-    hidden = (
-        table.unpivot(table.columns, F.lit(0), "_name", "_value").drop("_name", "_value") for table in (first, *rest)
-    )
-    return reduce(lambda top, bottom: top.unionByName(bottom, allowMissingColumns=True), hidden)
-
-
-def look_up(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str, size: int | None) -> DataFrame:
-    """Join a table that has one row per key, and at most ``size`` rows, to rows in which one key may dominate.
-
-    It is broadcast only if its size is known and small. Otherwise the join shuffles, with a salt.
-    """
-    if _is_small(size):
-        return rows.join(F.broadcast(table), list(keys), how)
-    salted = rows.withColumn("_salt", F.pmod(F.hash(*rows.columns), F.lit(SALTS)))
-    copies = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
-    return salted.join(copies.hint("merge"), [*keys, "_salt"], how).drop("_salt")
-
-
-def computed_once(rows: DataFrame, **values: Column) -> DataFrame:
-    """Add costly columns through a generator. Spark would otherwise copy them into every filter that uses them."""
-    fields = F.struct(*[value.alias(f"_{name}") for name, value in values.items()])
-    added = rows.select("*", F.inline(F.array(fields))).drop(*values)
-    return added.withColumnsRenamed({f"_{name}": name for name in values})
-
-
-def _is_small(n_rows: int | None) -> bool:
-    return n_rows is not None and n_rows <= BROADCAST_ROWS
-
-
 @dataclass(frozen=True)
 class Layout:
     """What is known about the size of a set of parks. The default assumes nothing and suits any data.
@@ -114,7 +72,7 @@ class Layout:
 
     def attach(self, rows: DataFrame, per_park: DataFrame, how: str = "left") -> DataFrame:
         """Join a table with at most one row for each park of this layout."""
-        if not self.split and not _is_small(self.n_parks):
+        if not self.split and not can_broadcast(self.n_parks):
             return self.gather(rows).join(per_park, "park_id", how)
         return look_up(rows, per_park, ["park_id"], how, self.n_parks)
 
@@ -131,7 +89,7 @@ class Layout:
         rows = materialize(rows).withColumn("_hour", hour_start("ts"))
         hours = rows.groupBy("park_id", "_hour").agg(F.count("*").alias("size"), F.count_if(counted).alias("n"))
         plan = materialize(self._plan_blocks(hours, before, after))
-        if _is_small(plan.count()):
+        if can_broadcast(plan.count()):
             plan = F.broadcast(plan)
         wanted_by = F.when(counted, F.sequence("_first", "_last")).otherwise(F.array("_home"))
         assigned = (
@@ -143,7 +101,11 @@ class Layout:
         return self.spread(assigned, *self.block_key)
 
     def _plan_blocks(self, hours: DataFrame, before: int, after: int) -> DataFrame:
-        """For each hour: the block that owns it, and the first and last block whose frames reach into it."""
+        """For each hour: the block that owns it, and the first and last block whose frames reach into it.
+
+        An hour holds the counted rows from ``start`` to before ``end``. The first block that needs them owns
+        the row ``after`` places before ``start``, and the last one owns the row ``before`` places past the end.
+        """
         park = Window.partitionBy("park_id")
         in_time = park.orderBy("_hour")
         filled = F.floor((F.sum("size").over(in_time) - F.col("size")) / self.task_rows)

@@ -7,7 +7,8 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from galesift.operators.layout import Layout, look_up
+from galesift.operators.layout import Layout
+from galesift.operators.relational import look_up
 from galesift.session import materialize
 
 SKETCH_ACCURACY = 10_000

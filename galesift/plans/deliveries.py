@@ -9,7 +9,7 @@ from galesift.fleet import Fleet
 from galesift.functions import rules
 from galesift.functions.numeric import nan_to_null
 from galesift.operators.detectors import clean_statistical
-from galesift.operators.layout import union_all
+from galesift.operators.relational import union_all
 from galesift.operators.series import line_order
 from galesift.reports.flags import flag_counts, outlier_pct
 from galesift.session import materialize

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from galesift.fleet import Fleet
 from galesift.functions.numeric import holds
 from galesift.operators.detectors import clean_fleet, clean_statistical
-from galesift.operators.layout import union_all
+from galesift.operators.relational import union_all
 from galesift.plans.weather_store import WeatherStore
 from galesift.reports.flags import chart_data, park_summary
 from galesift.session import materialize
@@ -62,12 +62,13 @@ def export_statistical(files: ParkFiles, output_root: str, settings: Settings =
 
 
 def load_folders(files: ParkFiles, archive: Archive | None, root: str, settings: Settings = Settings()) -> Loaded:
-    """Write the tables ``parks``, ``readings``, ``weather`` and ``quarantine`` under ``root``.
+    """Write the tables ``catalog``, ``parks``, ``readings``, ``weather`` and ``quarantine`` under ``root``.
 
+    The production files' other columns are kept in ``extras``; the catalog's ``header`` names them.
     A folder with a weather file uses it, even if it has no rows. Any other folder with a position gets a
     series from the archive, which stays in ``weather_store`` for later runs.
     """
-    catalog = materialize(folders.production_catalog(files))
+    catalog = save(folders.production_catalog(files), root, "catalog")
     lines = folders.production_lines(files, catalog)
     readings = save(folders.production_readings(lines), root, "readings")
     quarantine = save(folders.timeless_lines(lines), root, "quarantine")

@@ -13,8 +13,8 @@ from galesift.fleet import Fleet, parkwise
 from galesift.functions import rules
 from galesift.operators import detectors, forest
 from galesift.operators.hours import check_hours, checked_hours, hand_down, park_hours
-from galesift.operators.layout import union_all
 from galesift.operators.micro import peel_spikes
+from galesift.operators.relational import union_all
 from galesift.operators.rolling import Frame, rolling
 from galesift.operators.routing import route_hours
 from galesift.session import materialize

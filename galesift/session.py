@@ -11,14 +11,14 @@ from pyspark.sql import DataFrame, SparkSession
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 
 
-def get_session(app_name: str = "galesift") -> SparkSession:
-    """A session for the command line. Master, memory and partitions come from ``spark-submit``."""
+def session_builder() -> SparkSession.Builder:
+    """Settings that suit these jobs; no result depends on them. Master, memory and partitions are the caller's."""
     return (
-        SparkSession.builder.appName(app_name)
+        SparkSession.builder.appName("galesift")
         .config("spark.ui.enabled", "false")
-        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
         .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
-        .getOrCreate()
+        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
+        .config("spark.sql.codegen.cache.maxEntries", "2000")
     )
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from galesift.operators.forecasts import VARIABLES, check_records, first_records
-from galesift.operators.layout import union_all
+from galesift.operators.relational import union_all
 
 ARCHIVE = "source_file STRING, entry_pos BIGINT, hour_key STRING, " + ", ".join(
     f"{name} ARRAY<ARRAY<DOUBLE>>" for name in VARIABLES

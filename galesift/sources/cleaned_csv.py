@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from galesift.fleet import Fleet, parkwise
 from galesift.functions.csv_text import quote_field
 from galesift.functions.times import day_of
-from galesift.operators.layout import union_all
 from galesift.operators.micro import FLAGS
+from galesift.operators.relational import union_all
 from galesift.session import materialize
 from galesift.settings import Settings
 from galesift.sources.files import FolderTree, write_files

@@ -9,12 +9,12 @@ from __future__ import annotations
 
 import io
 import itertools
-import os
 import re
 import uuid
 from collections.abc import Iterator
 from functools import cached_property
 from typing import Protocol
+from urllib.parse import quote
 
 import pyarrow as pa
 from pyarrow import fs
@@ -22,8 +22,10 @@ from pyspark.sql import DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
 from galesift.session import materialize
+from galesift.sources import paths
 
 PIECE_BYTES = 2 << 20
+PIECE_LINES = 50_000
 TASK_BYTES = 128 << 20
 
 Batches = Iterator[pa.RecordBatch]
@@ -46,8 +48,8 @@ class ParkFiles(Protocol):
 class FileTable:
     """Files given as rows of ``folder, file_name, file_text``."""
 
-    def __init__(self, files: DataFrame) -> None:
-        self.files = files
+    def __init__(self, files: DataFrame, piece_lines: int = PIECE_LINES) -> None:
+        self.files, self.piece_lines = files, piece_lines
 
     @cached_property
     def listing(self) -> DataFrame:
@@ -55,8 +57,14 @@ class FileTable:
         return materialize(self.files.selectExpr("folder", "file_name", *described))
 
     def pieces(self, chosen: DataFrame, whole: bool = False) -> DataFrame:
-        texts = self.files.selectExpr("folder", "file_name", "0L AS lines_before", "file_text AS text")
-        return chosen.join(texts, ["folder", "file_name"]).repartition(_cores(texts), "folder")
+        files = chosen.join(self.files, ["folder", "file_name"])
+        if whole:
+            return files.selectExpr(*chosen.columns, "0L AS lines_before", "file_text AS text")
+        text = rf"array_join(slice(lines, n + 1, {self.piece_lines}), '\n')"
+        starts = f"sequence(0, size(lines) - 1, {self.piece_lines})"
+        cut = f"inline(transform({starts}, n -> named_struct('lines_before', bigint(n), 'text', {text})))"
+        lines = files.withColumn("lines", F.split("file_text", "\n"))
+        return lines.selectExpr(*chosen.columns, cut).repartition(_cores(files))
 
     def unpack(self, root: str) -> FolderTree:
         """Write the files out as a folder tree."""
@@ -65,14 +73,17 @@ class FileTable:
 
 
 class FolderTree:
-    """UTF-8 files in ``<root>/<folder>/``. The root is a mounted path or a URI that pyarrow can open."""
+    """UTF-8 files in ``<root>/<folder>/``. Both Spark and pyarrow must be able to open the root."""
 
     def __init__(self, spark: SparkSession, root: str, piece_bytes: int = PIECE_BYTES) -> None:
-        self.spark, self.root, self.piece_bytes = spark, _absolute(root), piece_bytes
+        if not paths.exists(spark, root):
+            raise FileNotFoundError(f"no folder tree at {root}")
+        self.spark, self.root, self.piece_bytes = spark, root, piece_bytes
+        self._uri = paths.qualified(spark, root)
 
     @cached_property
     def listing(self) -> DataFrame:
-        root = self.root
+        root = self._uri
 
         def list_root(location: str) -> list[tuple[str]]:
             filesystem, base = _locate(location)
@@ -113,7 +124,7 @@ class FolderTree:
 
     def _read(self, ranges: DataFrame) -> DataFrame:
         """Add the ``text`` of the lines that begin between the bytes ``start`` and ``end``."""
-        root = self.root
+        root = self._uri
 
         def read(batches: Batches) -> Batches:
             filesystem, base = _locate(root)
@@ -133,7 +144,7 @@ def write_files(pieces: DataFrame, root: str) -> None:
     A task holds a batch of pieces at a time. It writes to a hidden name of its own and renames the
     finished file, so a lost or repeated task never leaves half a file under the real name.
     """
-    root = _absolute(root)
+    root = paths.qualified(pieces.sparkSession, root)
 
     def write(batches: Batches) -> Batches:
         filesystem, base = _locate(root)
@@ -161,14 +172,11 @@ def _cores(rows: DataFrame) -> int:
     return rows.sparkSession.sparkContext.defaultParallelism
 
 
-def _absolute(root: str) -> str:
-    return root if re.match(r"\w+:/", root) else os.path.abspath(root)
-
-
 def _locate(root: str) -> tuple[fs.FileSystem, str]:
-    if root.startswith(("/", "file:")):
+    """The file system and path that a task uses for a root that has a scheme."""
+    if root.startswith("file:"):
         return fs.LocalFileSystem(), re.sub(r"^file:/+", "/", root)
-    return fs.FileSystem.from_uri(re.sub(r"^s3[an]:", "s3:", root))
+    return fs.FileSystem.from_uri(quote(re.sub(r"^s3[an]:", "s3:", root), safe=":/@"))
 
 
 def _describe(filesystem: fs.FileSystem, base: str, folder: str) -> list[dict]:

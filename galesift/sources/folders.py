@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from galesift.functions.csv_text import field_at, parse_number, parse_time, split_fields, without_bom, without_cr
 from galesift.functions.numeric import holds
-from galesift.operators.layout import computed_once, union_all
 from galesift.operators.parks import resolve_parks
+from galesift.operators.relational import computed_once, union_all
 from galesift.operators.series import first_per_time
 from galesift.session import materialize
 from galesift.settings import Settings

@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from galesift.functions.times import day_of
-from galesift.operators.layout import union_all
+from galesift.operators.relational import union_all
 from galesift.operators.series import first_per_time
+from galesift.sources import paths
 
 
 def save(rows: DataFrame, root: str, name: str) -> DataFrame:
@@ -25,11 +26,6 @@ class _Table:
         self.spark, self.path = spark, f"{root}/{name}"
         self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema.toNullable()
 
-    def _matches(self, pattern: str) -> list[str]:
-        path = self.spark._jvm.org.apache.hadoop.fs.Path(self.path + pattern)
-        found = path.getFileSystem(self.spark._jsc.hadoopConfiguration()).globStatus(path)
-        return [entry.getPath().toString() for entry in found or ()]
-
     def _conformed(self, rows: DataFrame) -> DataFrame:
         return rows.selectExpr(*[f"CAST(`{field.name}` AS {field.dataType.simpleString()})" for field in self.schema])
 
@@ -53,7 +49,7 @@ class ParkTable(_Table):
         self._write(rows if emptied is None else union_all([rows, emptied.select("park_id")]), "dynamic")
 
     def read(self) -> DataFrame:
-        if not self._matches(""):
+        if not paths.exists(self.spark, self.path):
             return self._no_rows()
         return self.spark.read.schema(self.schema).parquet(self.path).select(*self.schema.names).where("ts IS NOT NULL")
 
@@ -100,12 +96,12 @@ class BatchLog(_Table):
         return rows.hint("rebalance")
 
     def _complete(self, kind: str, before: int | None) -> list[int]:
-        markers = self._matches(f"/{kind}-*/_SUCCESS")
+        markers = paths.glob(self.spark, f"{self.path}/{kind}-*/_SUCCESS")
         numbers = (int(marker.split("/")[-2].removeprefix(f"{kind}-")) for marker in markers)
         return sorted(number for number in numbers if before is None or number < before)
 
     def _write_once(self, rows: DataFrame, folder: str) -> None:
-        if not self._matches(f"/{folder}/_SUCCESS"):
+        if not paths.exists(self.spark, f"{self.path}/{folder}/_SUCCESS"):
             # Sorted by day, so that a lookup skips the row groups of other days.
             writer = (rows.sortWithinPartitions("day") if "day" in self.schema.names else rows).write.mode("overwrite")
             writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").parquet(f"{self.path}/{folder}")

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from galesift.functions.numeric import finite, is_finite, settled
 from galesift.functions.times import hour_start
 from galesift.operators.hours import with_weather_rules
-from galesift.operators.layout import union_all
+from galesift.operators.relational import union_all
 from galesift.session import materialize
 from galesift.settings import Settings
 from galesift.sources.stores import KeyedTable, SeriesLog, on_days

@@ -9,8 +9,9 @@ from galesift.fleet import Fleet, parkwise
 from galesift.functions.numeric import holds
 from galesift.functions.times import micros_between
 from galesift.operators.detectors import reading_rules, with_reading_rules
-from galesift.operators.layout import Layout, union_all
+from galesift.operators.layout import Layout
 from galesift.operators.micro import frozen_readings
+from galesift.operators.relational import union_all
 from galesift.operators.series import with_latest_before, with_time_features
 from galesift.plans.model_store import ModelStore
 from galesift.session import materialize

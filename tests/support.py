@@ -14,6 +14,8 @@ import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
+from galesift.session import session_builder
+
 TABLES = ("production", "production_delta", "park_info", "park_weather", "nwp_archive", "park_files")
 START = datetime(2023, 1, 2)
 
@@ -21,9 +23,8 @@ START = datetime(2023, 1, 2)
 def local_session() -> SparkSession:
     """The zone has daylight saving time, so that any dependence on it shows."""
     return (
-        SparkSession.builder.master("local[*]")
-        .config("spark.ui.enabled", "false")
-        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
+        session_builder()
+        .master("local[*]")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.sql.session.timeZone", "America/New_York")

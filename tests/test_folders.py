@@ -50,11 +50,17 @@ def test_unpacking_stays_inside_its_root(spark, tmp_path):
         FileTable(table(spark, [("..", "a.csv", "")], PARK_FILES)).unpack(str(tmp_path / "root"))
 
 
-def test_reading_files_in_pieces_changes_nothing(spark, tree):
+def test_reading_files_in_pieces_changes_nothing(spark, odd_dir, tree):
     def lines(files):
         return folders.production_lines(files, folders.production_catalog(files))
 
     assert_same_rows(lines(FolderTree(spark, f"file://{tree.root}", piece_bytes=23)), lines(tree))
+    assert_same_rows(lines(FileTable(Tables(spark, odd_dir).park_files, piece_lines=3)), lines(tree))
+
+
+def test_a_missing_tree_is_refused(spark, tmp_path):
+    with pytest.raises(FileNotFoundError):
+        FolderTree(spark, str(tmp_path / "nowhere"))
 
 
 def test_each_folder_gets_its_status_and_detector(summary):

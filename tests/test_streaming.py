@@ -26,7 +26,7 @@ def deliveries(tables):
 
 
 def replay_with_a_failure(job, last_written: BatchLog, **feeds):
-    """Let the second batch fail just before its last write, then restart the job."""
+    """Let the second batch fail just before its last write, then compact the tables and restart the job."""
     append = last_written.append
 
     def fail_once(rows, batch):
@@ -38,6 +38,7 @@ def replay_with_a_failure(job, last_written: BatchLog, **feeds):
     last_written.append = fail_once
     with pytest.raises(StreamingQueryException, match="made-up failure"):
         replay(job, **feeds)
+    job.compact()
     job.catch_up(f"{job.root}/landing")
     return job.result()
 
