@@ -29,7 +29,7 @@ def clock_offsets(fleet: Fleet, max_hours: int = 3) -> DataFrame:
     hours = plausible_readings(fleet).groupBy("park_id", hour_start("ts").alias("ts"))
     power = hours.agg(settled(F.avg("mw")).alias("mw")).where(is_finite("mw"))
     wind = (
-        fleet.weather_series.where(is_finite("ws"))
+        fleet.weather_series.where(is_finite("ws") & (F.col("ts") == hour_start("ts")))
         .withColumn("offset_hours", F.explode(F.sequence(F.lit(-max_hours), F.lit(max_hours))))
         .withColumn("ts", F.timestamp_add("HOUR", "offset_hours", "ts"))
     )

@@ -4,12 +4,12 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from galesift.functions.times import day_of
-from galesift.operators.relational import union_all
+from galesift.operators.relational import can_broadcast, union_all
 from galesift.operators.series import first_per_time
 from galesift.sources import paths
 
@@ -133,8 +133,8 @@ class KeyedTable(BatchLog):
         """
         changes = self.read(before)
         if within is not None and self.batches(before):
-            on_their_days = changes.where(on_days(within)) if "day" in within.columns else changes
-            changes = on_their_days.join(within, within.columns, "left_semi")
+            nearby = around(changes, within) if "day" in within.columns else changes
+            changes = nearby.join(within, within.columns, "left_semi")
         return self._compacted(changes).drop("withdrawn", "batch")
 
     def _compacted(self, rows: DataFrame) -> DataFrame:
@@ -166,12 +166,20 @@ def unseen(lines: DataFrame, log: BatchLog, batch: int) -> DataFrame:
     readings = first_per_time(lines)
     if not log.batches(before=batch):
         return readings
-    stored = log.read(before=batch).where(on_days(lines.select(day_of("ts").alias("day"))))
+    stored = around(log.read(before=batch), lines.where("ts IS NOT NULL").withColumn("day", day_of("ts")))
     return readings.join(stored, ["park_id", "ts"], "left_anti")
 
 
-def on_days(rows: DataFrame) -> Column:
-    """A filter that reaches the scan: ``day`` is one of the days of ``rows``, whose number the calendar bounds."""
-    found = rows.select("day").dropna().distinct().selectExpr("string(day)").collect()
-    days = ", ".join(f"DATE'{day}'" for (day,) in found)
-    return F.expr(f"day IN ({days})") if days else F.lit(False)
+def around(stored: DataFrame, wanted: DataFrame) -> DataFrame:
+    """Thin out a large table, before it is joined, to about the ``park_id`` and ``day`` values of a small one.
+
+    The days, whose number the calendar bounds, become a filter that reaches the scan. The pairs of park
+    and day are applied too if they are few enough to broadcast.
+    """
+    pairs = wanted.select("park_id", "day").distinct()
+    per_day = dict(pairs.groupBy(F.col("day").cast("string")).count().collect())
+    days = ", ".join(f"DATE'{day}'" for day in per_day)
+    on_those_days = stored.where(f"day IN ({days})" if days else "false")
+    if can_broadcast(sum(per_day.values())):
+        return on_those_days.join(F.broadcast(pairs), ["park_id", "day"], "left_semi")
+    return on_those_days

@@ -1,28 +1,32 @@
-"""Jobs that keep hourly tables current. A late reading revises its hour however late it is."""
+"""Jobs that keep hourly tables current.
+
+New readings are added to the stored counts and sums of their hours, so a late reading revises its hour
+however late it is, without the hour's other readings being read again.
+"""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from galesift.functions.numeric import finite, is_finite, settled
-from galesift.functions.times import hour_start
-from galesift.operators.hours import with_weather_rules
+from galesift.functions.numeric import finite, settled
+from galesift.functions.times import day_of, hour_start
+from galesift.operators.hours import IS_COMPLETE, with_weather_rules
 from galesift.operators.relational import union_all
 from galesift.session import materialize
 from galesift.settings import Settings
-from galesift.sources.stores import KeyedTable, SeriesLog, on_days
-from galesift.sources.tables import POWER_LINES, POWER_SERIES, WIND_LINES, WIND_SERIES
+from galesift.sources.stores import KeyedTable, SeriesLog
+from galesift.sources.tables import POWER_LINES, POWER_SERIES, WIND_LINES
 from galesift.streaming.job import StreamJob
 
 KEY = ["park_id", "day", "hour_ts"]
 KEY_COLUMNS = "park_id BIGINT, day DATE, hour_ts TIMESTAMP_NTZ"
 MEANS = f"{KEY_COLUMNS}, n_readings BIGINT, n_values BIGINT, sum_mw DOUBLE, mw DOUBLE"
-BREACHES = f"{KEY_COLUMNS}, mw DOUBLE, ws DOUBLE, wd DOUBLE, negative_power BOOLEAN, power_without_wind BOOLEAN"
+WIND_AND_RULES = "ws DOUBLE, wd DOUBLE, negative_power BOOLEAN, power_without_wind BOOLEAN"
 
 
 class HourlyPower(StreamJob):
-    """Keeps each park's hourly mean power, by adding new readings to the stored counts and sums of their hours."""
+    """Keeps each park's hourly mean power."""
 
     inputs = {"production": POWER_LINES}
 
@@ -32,25 +36,19 @@ class HourlyPower(StreamJob):
         self.hours = KeyedTable(spark, root, "hours", MEANS, KEY)
 
     def process(self, batch: int, production: DataFrame) -> None:
-        self.add(production, batch)
-
-    def add(self, lines: DataFrame, batch: int) -> DataFrame:
-        """Take in a batch of lines, and return the hours that changed."""
-        new = self.readings.admit(lines, batch).withColumn("hour_ts", hour_start("ts"))
-        totals = {"n_readings": F.count("*"), "n_values": F.count(finite("mw")), "sum_mw": F.sum(finite("mw"))}
-        gains = materialize(new.groupBy(*KEY).agg(*[total.alias(name) for name, total in totals.items()]))
-        both = union_all([gains, self.hours.current(before=batch, within=gains.select(*KEY))])
-        summed = both.groupBy(*KEY).agg(*[F.sum(name).alias(name) for name in totals])
-        return self.hours.upsert(summed.withColumn("mw", settled(F.try_divide("sum_mw", "n_values"))), batch)
+        gains = materialize(_added_up(_as_totals(self.readings.admit(production, batch))))
+        stored = self.hours.current(before=batch, within=gains.select(*KEY))
+        self.hours.upsert(_added_up(union_all([gains, stored])), batch)
 
     def result(self) -> DataFrame:
         return self.hours.current().drop("day", "sum_mw")
 
 
 class HourlyWeatherRules(StreamJob):
-    """Keeps the list of hours that break a weather rule. Power or weather may come first.
+    """Keeps the list of hours that break a weather rule.
 
-    An hour is withdrawn if later readings clear it.
+    An hour's row gathers its power and its weather, whichever comes first. It is withdrawn from the list
+    if later readings clear it.
     """
 
     inputs = {"production": POWER_LINES, "weather": WIND_LINES}
@@ -58,21 +56,40 @@ class HourlyWeatherRules(StreamJob):
     def __init__(self, spark: SparkSession, root: str, settings: Settings = Settings()) -> None:
         super().__init__(spark, root)
         self.settings = settings
-        self.power = HourlyPower(spark, root)
-        self.weather = SeriesLog(spark, root, "weather", WIND_SERIES)
-        self.breaches = KeyedTable(spark, root, "breaches", BREACHES, KEY)
+        self.readings = SeriesLog(spark, root, "readings", POWER_SERIES)
+        hours = f"{MEANS}, {WIND_AND_RULES}, line_no BIGINT, listed BOOLEAN, was_listed BOOLEAN"
+        self.hours = KeyedTable(spark, root, "hours", hours, KEY)
+        self.breaches = KeyedTable(spark, root, "breaches", f"{KEY_COLUMNS}, mw DOUBLE, {WIND_AND_RULES}", KEY)
 
     def process(self, batch: int, production: DataFrame, weather: DataFrame) -> None:
-        new_power = self.power.add(production, batch)
-        new_wind = self.weather.admit(weather, batch).withColumnRenamed("ts", "hour_ts")
-        touched = materialize(union_all([new_power.select(*KEY), new_wind.select(*KEY)]).distinct())
-
-        power = self.power.hours.current(before=batch + 1, within=touched)
-        wind = self.weather.read(before=batch + 1).where(on_days(touched) & is_finite("ws") & is_finite("wd"))
-        judged = with_weather_rules(power.join(wind.withColumnRenamed("ts", "hour_ts"), KEY), self.settings)
-        listed = self.breaches.current(before=batch, within=touched).select(*KEY, F.lit(True).alias("listed"))
-        updates = judged.join(listed, KEY, "left").where("rule_flag OR listed")
-        self.breaches.upsert(updates.withColumn("withdrawn", ~F.col("rule_flag")), batch)
+        power = _as_totals(self.readings.admit(production, batch))
+        wind = weather.withColumns({"day": day_of("ts"), "hour_ts": hour_start("ts")}).where("ts = hour_ts")
+        first_wind = [F.min_by(finite(name), "line_no").alias(name) for name in ("ws", "wd")]
+        first_wind.append(F.min("line_no").alias("line_no"))
+
+        gains = materialize(_added_up(union_all([power, wind]), *first_wind))
+        stored = self.hours.current(before=batch, within=gains.select(*KEY))
+        merged = _added_up(union_all([gains, stored]), *first_wind, F.bool_or("listed").alias("was_listed"))
+        judged = with_weather_rules(merged, self.settings).withColumn("listed", F.expr(f"rule_flag AND {IS_COMPLETE}"))
+        changes = self.hours.upsert(judged, batch).where("listed OR was_listed")
+        self.breaches.upsert(changes.withColumn("withdrawn", ~F.col("listed")), batch)
 
     def result(self) -> DataFrame:
         return self.breaches.current().drop("day")
+
+
+def _as_totals(readings: DataFrame) -> DataFrame:
+    """Each reading as its share of its hour's totals."""
+    return readings.withColumns(
+        {
+            "hour_ts": hour_start("ts"),
+            "n_readings": F.lit(1),
+            "n_values": finite("mw").isNotNull().cast("int"),
+            "sum_mw": finite("mw"),
+        }
+    )
+
+
+def _added_up(shares: DataFrame, *more: Column) -> DataFrame:
+    sums = [F.sum(name).alias(name) for name in ("n_readings", "n_values", "sum_mw")]
+    return shares.groupBy(*KEY).agg(*sums, *more).withColumn("mw", settled(F.try_divide("sum_mw", "n_values")))

@@ -5,10 +5,10 @@ from galesift.plans.deliveries import CleanedStore, ReadingStore
 from galesift.plans.fleet_run import ResumableRun, run_fleet
 from galesift.queries import deliveries_sql, detection_sql
 from galesift.session import materialize, shared_folder
-from galesift.sources.stores import KeyedTable, ParkTable
+from galesift.sources.stores import KeyedTable, ParkTable, SeriesLog, around
 from galesift.sources.tables import POWER_SERIES, Tables
 from tests import made_up
-from tests.support import assert_same_rows, file_stamps, power_lines, run_sql, table
+from tests.support import assert_same_rows, file_stamps, physical_plan, power_lines, run_sql, table
 
 
 def test_intermediate_results_go_to_the_shared_folder(spark):
@@ -34,6 +34,14 @@ def test_keyed_table_upserts_withdraws_and_compacts(spark, tmp_path):
     assert {path.split("/")[-2] for path in stored.read().inputFiles()} == {"through-1", "batch-10"}
 
 
+def test_lookups_reach_the_scan(spark, tmp_path):
+    log = SeriesLog(spark, str(tmp_path), "readings", POWER_SERIES)
+    stored = log.admit(power_lines(spark, {1: range(72), 2: range(72)}, minutes=60), batch=0)
+    nearby = around(log.read(), stored.where("park_id = 2 AND mw = 30"))
+    assert sorted(nearby.select("park_id", "mw").collect()) == [(2, mw) for mw in range(24, 48)]
+    assert "EqualTo(day,2023-01-03)" in physical_plan(nearby)
+
+
 def test_park_table_replaces_and_empties_single_parks(spark, tmp_path):
     stored = ParkTable(spark, str(tmp_path), "flagged", POWER_SERIES)
     stored.overwrite(power_lines(spark, {1: [1, 1], 2: [2], 3: [3]}))
