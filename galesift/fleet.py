@@ -41,10 +41,13 @@ class Fleet:
             nulls = [f"CAST(NULL AS {kind}) AS {name}" for name, kind in types.items()]
             return production.limit(0).selectExpr("park_id", *nulls)
 
+        _require(production, "production", ts="timestamp_ntz", mw="double")
         if parks is None:
             parks = no_rows(capacity_mw="DOUBLE", capacity_source="STRING", lat="DOUBLE", lon="DOUBLE")
         if weather is None:
             weather = no_rows(ts="TIMESTAMP_NTZ", ws="DOUBLE", wd="DOUBLE")
+        else:
+            _require(weather, "weather", ts="timestamp_ntz", ws="double", wd="double")
         self.production, self.parks, self.weather, self.settings = production, parks, weather, settings
         self._given_layout = layout
 
@@ -136,3 +139,10 @@ def parkwise(job: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
         return fleet.by_part(lambda part: job(part, *args, **kwargs))
 
     return run
+
+
+def _require(table: DataFrame, role: str, **types: str) -> None:
+    found = dict(table.dtypes)
+    for name, kind in types.items():
+        if found.get(name) != kind:
+            raise ValueError(f"{role} needs a column {name} of type {kind}, but has {found.get(name, 'none')}")

@@ -24,6 +24,13 @@ from galesift.session import materialize
 
 MACRO_FLAGS = ("forest_flag", "is_macro_outlier")
 
+# The columns that detectors add on the way. An input column of the same name could not pass through.
+RESERVED_COLUMNS = frozenset(
+    """band_high band_low block capacity_mw final_outlier forest_flag frozen hour_of_day hour_ts is_macro_outlier
+    is_micro_outlier mode negative_power over_capacity owned roll_mean roll_std score threshold trail_mean trail_std
+    verdict""".split()
+)
+
 
 class Cleaned(NamedTuple):
     """The flagged readings of the processed parks, and a ``status`` for every park."""
@@ -142,7 +149,10 @@ def _flag_by_hours(judged: DataFrame, fleet: Fleet) -> DataFrame:
 
 
 def _own_columns(fleet: Fleet) -> list[str]:
-    return [name for name in fleet.production.columns if name != "line_no"]
+    names = [name for name in fleet.production.columns if name != "line_no"]
+    if clashing := [name for name in names if name.lower() in RESERVED_COLUMNS]:
+        raise ValueError(f"rename or drop the production columns {clashing}; the detectors use those names")
+    return names
 
 
 def _published(checked: DataFrame, fleet: Fleet, mode: str, *extra: str) -> DataFrame:

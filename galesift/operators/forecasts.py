@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -12,18 +10,26 @@ from galesift.functions.times import forecast_time
 from galesift.functions.wind import wind_direction, wind_speed
 from galesift.operators.relational import computed_once
 
+# Only files whose name starts like this hold forecasts.
 FORECAST_FILE_PREFIX = "ecmwf_"
+
 VARIABLES = ("lat", "lon", "u", "v", "ws", "wd", "temperature")
 RECORD_ORDER = ("source_file", "entry_pos")
 
 
+def grid_names(records: DataFrame) -> list[str]:
+    """The columns that hold grids. Any beyond `VARIABLES` are checked for size and passed through."""
+    return [name for name, kind in records.dtypes if kind.startswith("array<")]
+
+
 def check_records(archive: DataFrame) -> DataFrame:
     """Add each record's ``ts``, ``status`` and ``n_cells``, and lay every grid's rows end to end.
 
     The status is OK or the first fault found. A bad record never disqualifies the rest of its file.
     """
-    flat = computed_once(archive, **{name: F.flatten(F.array_compact(name)) for name in VARIABLES})
-    sizes = [F.array_size(name) for name in VARIABLES]
+    grids = grid_names(archive)
+    flat = computed_once(archive, **{name: F.flatten(F.array_compact(name)) for name in grids})
+    sizes = [F.array_size(name) for name in grids]
     has_grids = F.expr(
         "lat IS NOT NULL AND lon IS NOT NULL AND (u IS NOT NULL AND v IS NOT NULL OR ws IS NOT NULL AND wd IS NOT NULL)"
     )
@@ -56,22 +62,21 @@ def record_report(checked: DataFrame) -> DataFrame:
     return report.join(firsts, list(RECORD_ORDER), "left").withColumn("is_first", holds("is_first"))
 
 
-def cell_values(position: Column) -> Mapping[str, Column]:
-    """The variables of one cell of a checked record.
+def cell_values(checked: DataFrame) -> list[Column]:
+    """The variables of a checked record's cell at ``cell_pos``.
 
     Wind speed and direction are derived only if the record has no such grid. Gaps in a supplied grid
     stay gaps.
     """
-    values = {name: nan_to_null(F.get(name, position)) for name in VARIABLES}
+    values = {name: nan_to_null(F.get(name, "cell_pos")) for name in grid_names(checked)}
     for name, derive in (("ws", wind_speed), ("wd", wind_direction)):
         derived = nan_to_null(derive(values["u"], values["v"]))
         values[name] = F.when(F.col(name).isNull(), derived).otherwise(values[name])
-    return values
+    return [value.alias(name) for name, value in values.items()]
 
 
 def grid_cells(checked: DataFrame) -> DataFrame:
     """One row per cell of every good record."""
     positions = F.explode(F.sequence(F.lit(0), F.array_size("lat") - 1))
-    values = [value.alias(name) for name, value in cell_values(F.col("cell_pos")).items()]
     cells = checked.where("status = 'OK'").withColumn("cell_pos", positions)
-    return cells.select(*RECORD_ORDER, F.col("cell_pos").cast("long"), "ts", *values)
+    return cells.select(*RECORD_ORDER, F.col("cell_pos").cast("long"), "ts", *cell_values(checked))

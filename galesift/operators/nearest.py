@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from galesift.operators.forecasts import VARIABLES, cell_values
+from galesift.operators.forecasts import cell_values, grid_names
 from galesift.session import materialize
 
 # One search task handles this many parks and meshes, and compares this many pairs at a time.
@@ -24,7 +24,7 @@ DIRECT_PAIRS = 1 << 16
 
 def park_weather(records: DataFrame, parks: DataFrame) -> DataFrame:
     """One row per record and park with coordinates: ``ts``, ``source_file`` and the nearest cell's values."""
-    records = materialize(_with_mesh_id(records.select("ts", "source_file", *VARIABLES)))
+    records = materialize(_with_mesh_id(records.select("ts", "source_file", *grid_names(records))))
     shards = _choose_cells(records, parks).groupBy("mesh_id", "park_shard")
     picks = shards.agg(F.collect_list(F.struct("park_id", "cell_pos")).alias("picks"))
 
@@ -35,8 +35,7 @@ def park_weather(records: DataFrame, parks: DataFrame) -> DataFrame:
     salts = records.groupBy("mesh_id").agg(F.collect_set("salt").alias("salts"))
     copies = picks.join(salts, "mesh_id").repartition(tasks).selectExpr("mesh_id", "explode(salts) AS salt", "picks")
     picked = records.repartition(tasks, *key).join(copies.hint("merge"), key).select("*", F.inline("picks"))
-    values = [value.alias(name) for name, value in cell_values(F.col("cell_pos")).items()]
-    return picked.select("park_id", "ts", "source_file", *values)
+    return picked.select("park_id", "ts", "source_file", *cell_values(records))
 
 
 def serving_cells(records: DataFrame, parks: DataFrame) -> DataFrame:

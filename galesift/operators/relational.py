@@ -41,7 +41,8 @@ def look_up(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str, si
     """
     if can_broadcast(size):
         return rows.join(F.broadcast(table), list(keys), how)
-    salted = rows.withColumn("_salt", F.pmod(F.hash(*rows.columns), F.lit(SALTS)))
+    scalars = [name for name, kind in rows.dtypes if "<" not in kind]
+    salted = rows.withColumn("_salt", F.pmod(F.hash(*scalars), F.lit(SALTS)))
     copies = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
     return salted.join(copies.hint("merge"), [*keys, "_salt"], how).drop("_salt")
 

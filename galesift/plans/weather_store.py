@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from galesift.operators.forecasts import VARIABLES
 from galesift.operators.nearest import park_weather
 from galesift.operators.series import first_per_time
 from galesift.session import materialize
@@ -19,7 +18,7 @@ def extract_weather(archive: Archive, parks: DataFrame, root: str) -> DataFrame:
 
     All series have the same length, so partitioning by park is balanced.
     """
-    series = park_weather(archive.forecasts(), parks).select("park_id", "ts", *VARIABLES)
+    series = park_weather(archive.forecasts(), parks).drop("source_file")
     return save(series.repartition("park_id").sortWithinPartitions("park_id", "ts"), root, "weather")
 
 

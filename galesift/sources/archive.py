@@ -2,15 +2,16 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from galesift.operators.forecasts import VARIABLES, check_records, first_records
 from galesift.operators.relational import union_all
 
-ARCHIVE = "source_file STRING, entry_pos BIGINT, hour_key STRING, " + ", ".join(
-    f"{name} ARRAY<ARRAY<DOUBLE>>" for name in VARIABLES
-)
+GRID = "ARRAY<ARRAY<DOUBLE>>"
+ARCHIVE = "source_file STRING, entry_pos BIGINT, hour_key STRING" + "".join(f", {name} {GRID}" for name in VARIABLES)
 REJECTED_RECORDS = "source_file STRING, entry_pos BIGINT, hour_key STRING, reason STRING"
 
 
@@ -20,10 +21,14 @@ def rejected_records(checked: DataFrame) -> DataFrame:
 
 
 class Archive:
-    """A Parquet file, or a folder of them. A file that cannot be read is skipped and shows in `rejects`."""
+    """A Parquet file, or a folder of them. A file that cannot be read is skipped and shows in `rejects`.
+
+    ``more_variables`` names further grids to carry along, such as pressure.
+    """
 
-    def __init__(self, spark: SparkSession, path: str) -> None:
+    def __init__(self, spark: SparkSession, path: str, more_variables: Sequence[str] = ()) -> None:
         self.spark, self.path = spark, path
+        self.schema = ARCHIVE + "".join(f", {name} {GRID}" for name in more_variables)
 
     def raw(self) -> DataFrame:
         """Every record. Files without ``source_file`` and ``entry_pos`` supply their own name and row order."""
@@ -49,4 +54,4 @@ class Archive:
         return union_all([rejected_records(self.records()), lost])
 
     def _scan(self) -> DataFrame:
-        return self.spark.read.schema(ARCHIVE).option("ignoreCorruptFiles", True).parquet(self.path)
+        return self.spark.read.schema(self.schema).option("ignoreCorruptFiles", True).parquet(self.path)

@@ -6,12 +6,12 @@ import pandas as pd
 import pytest
 
 from galesift import Fleet, Settings
-from galesift.operators.detectors import clean_fleet, clean_hybrid
+from galesift.operators.detectors import clean_fleet, clean_hybrid, clean_statistical
 from galesift.operators.routing import park_routes
 from galesift.queries import detection, detection_sql, models, reporting
 from galesift.sources.tables import Tables
 from tests import brute_force, made_up
-from tests.support import START, frame, run_sql, table, times
+from tests.support import START, assert_same_rows, frame, power_lines, run_sql, table, times
 
 COLUMNS = ["park_id", "ts", "mw", "forest_flag", "is_macro_outlier", "is_micro_outlier", "final_outlier"]
 
@@ -118,3 +118,20 @@ def test_routing_boundaries(spark):
         150: ("ISOLATED", "OK"),
         151: ("ISOLATED", "OK"),
     }
+
+
+def test_columns_of_any_type_pass_through(spark, odd_dir):
+    tables = Tables(spark, odd_dir)
+    extras = ["map('at', ts) AS tags", "named_struct('id', park_id) AS meter", "-1 AS ws", "1.50BD AS price"]
+    production = tables.production.drop("turbines_on", "remark").selectExpr("*", *extras)
+    flagged = clean_fleet(Fleet(production, tables.parks, tables.weather, Settings(max_task_rows=900))).flagged
+    passed = flagged.select("park_id", "ts", "tags", "meter", "ws", "price")
+    assert_same_rows(passed, flagged.selectExpr("park_id", "ts", *extras))
+
+
+def test_unusable_columns_are_refused(spark):
+    lines = power_lines(spark, {1: [1.0]})
+    with pytest.raises(ValueError, match="timestamp_ntz"):
+        Fleet(lines.withColumn("ts", lines.ts.cast("timestamp")))
+    with pytest.raises(ValueError, match="Block"):
+        clean_statistical(Fleet(lines.withColumn("Block", lines.mw)))

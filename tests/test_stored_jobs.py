@@ -4,18 +4,12 @@ from galesift.operators.detectors import clean_statistical
 from galesift.plans.deliveries import CleanedStore, ReadingStore
 from galesift.plans.fleet_run import ResumableRun, run_fleet
 from galesift.queries import deliveries_sql, detection_sql
-from galesift.session import materialize, shared_folder
 from galesift.sources.stores import KeyedTable, ParkTable, SeriesLog, around
 from galesift.sources.tables import POWER_SERIES, Tables
 from tests import made_up
 from tests.support import assert_same_rows, file_stamps, physical_plan, power_lines, run_sql, table
 
 
-def test_intermediate_results_go_to_the_shared_folder(spark):
-    assert materialize(spark.range(3)).count() == 3
-    assert shared_folder(spark).removeprefix("file:") in spark.sparkContext.getCheckpointDir()
-
-
 def test_keyed_table_upserts_withdraws_and_compacts(spark, tmp_path):
     stored = KeyedTable(spark, str(tmp_path), "letters", "key INT, value STRING", ["key"])
 

@@ -10,7 +10,7 @@ from galesift.plans.weather_store import WeatherStore, extract_weather
 from galesift.queries import weather_sql
 from galesift.sources.archive import Archive
 from galesift.sources.tables import Tables
-from tests.support import assert_same_rows, file_stamps, run_sql
+from tests.support import assert_same_rows, file_stamps, run_sql, table
 
 
 @pytest.mark.filterwarnings("ignore:invalid value")
@@ -47,6 +47,14 @@ def test_archive_of_files_survives_an_unreadable_one(spark, tmp_path):
     ]
 
 
+def test_further_variables_reach_the_series(spark, tmp_path):
+    grids = dict.fromkeys(("lat", "lon", "u", "v"), [[[0.0, 1.0]]]) | {"pressure": [[[990.0, 1013.0]]]}
+    pq.write_table(pa.table({"hour_key": ["0401231300"], **grids}), tmp_path / "ecmwf_a.parquet")
+    parks = table(spark, [("north", 0.9, 0.9)], "park_id STRING, lat DOUBLE, lon DOUBLE")
+    series = nearest.park_weather(Archive(spark, str(tmp_path), ["pressure"]).forecasts(), parks)
+    assert series.select("park_id", "temperature", "pressure").collect() == [("north", None, 1013.0)]
+
+
 def test_fill_ignores_a_partial_write_and_touches_nothing_stored(spark, odd_dir, tmp_path):
     tables, store = Tables(spark, odd_dir), WeatherStore(spark, str(tmp_path))
     store.adopt(tables.weather)
