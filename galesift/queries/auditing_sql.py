@@ -20,7 +20,8 @@ WITH power AS (
     SELECT park_id, offset_hours, count(*) AS n_hours, round(corr(mw, ws), 9) AS correlation
     FROM power JOIN wind USING (park_id, ts) GROUP BY ALL
 )
-SELECT *, max(correlation) FILTER (offset_hours = 0) OVER (PARTITION BY park_id) AS unshifted_correlation
+SELECT *, max(correlation) FILTER (offset_hours = 0) OVER (PARTITION BY park_id) AS unshifted_correlation,
+       coalesce(1 - correlation ** 2 < 0.75e0 * (1 - unshifted_correlation ** 2), false) AS is_likely
 FROM fits WHERE n_hours > 24 AND isfinite(correlation)
 QUALIFY row_number() OVER (PARTITION BY park_id ORDER BY correlation DESC, abs(offset_hours), offset_hours) = 1
 """

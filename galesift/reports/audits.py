@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from galesift.fleet import Fleet, parkwise
 from galesift.functions import rules
-from galesift.functions.numeric import is_finite, settled
+from galesift.functions.numeric import holds, is_finite, settled
 from galesift.functions.times import hour_start, month_start
 from galesift.operators.detectors import plausible_readings
 from galesift.operators.hours import checked_hours
@@ -19,12 +19,13 @@ from galesift.session import materialize
 
 
 @parkwise
-def clock_offsets(fleet: Fleet, max_hours: int = 3) -> DataFrame:
+def clock_offsets(fleet: Fleet, max_hours: int = 3, min_gain: float = 0.25) -> DataFrame:
     """Find meters whose clock is whole hours off the forecast's, as when one of them keeps local time.
 
     Such a park shows power without wind although nothing is wrong with it. Hourly power is correlated
     with the wind of up to ``max_hours`` earlier and later; ``offset_hours`` is how far the meter's clock
-    is ahead at the best match.
+    is ahead at the best match. Wind changes slowly, so a neighbouring hour often wins by chance. An offset
+    ``is_likely`` only if it removes the share ``min_gain`` of the variance that the wind left unexplained.
     """
     hours = plausible_readings(fleet).groupBy("park_id", hour_start("ts").alias("ts"))
     power = hours.agg(settled(F.avg("mw")).alias("mw")).where(is_finite("mw"))
@@ -38,10 +39,12 @@ def clock_offsets(fleet: Fleet, max_hours: int = 3) -> DataFrame:
     fits = trials.agg(F.count("*").alias("n_hours"), settled(correlation).alias("correlation"))
     fits = fits.where(F.col("correlation").isNotNull() & (F.col("n_hours") >= fleet.settings.min_common_times))
     worse = F.struct(-F.col("correlation"), F.abs("offset_hours"), "offset_hours")
-    return fits.groupBy("park_id").agg(
+    best = fits.groupBy("park_id").agg(
         *[F.min_by(name, worse).alias(name) for name in ("offset_hours", "n_hours", "correlation")],
         F.expr("max(IF(offset_hours = 0, correlation, NULL)) AS unshifted_correlation"),
     )
+    left_over, left_before = (1 - F.pow(name, 2) for name in ("correlation", "unshifted_correlation"))
+    return best.withColumn("is_likely", holds(left_over < left_before * (1 - min_gain)))
 
 
 @parkwise

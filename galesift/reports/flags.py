@@ -5,6 +5,8 @@
 
 from __future__ import annotations
 
+import itertools
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -58,16 +60,15 @@ def with_names(report: DataFrame, parks: DataFrame) -> DataFrame:
 def rate_ranking(flagged: DataFrame) -> DataFrame:
     """Rank the parks by their share of flagged readings. Equal shares tie and leave gaps.
 
-    Distinct shares are ranked within a fixed number of ranges, and only the ranges' totals meet in one task.
+    Distinct shares are ranked within a fixed number of ranges, and only one count per range is collected.
     """
     rates = materialize(_counted(flagged).withColumn("share", F.expr("outlier_count / n_readings")))
-    shares = rates.groupBy("share").count().withColumn("bucket", F.floor(F.col("share") * RANK_BUCKETS))
-    buckets = shares.groupBy("bucket").agg(F.sum("count").alias("count"))
-    above_bucket = F.sum("count").over(Window.orderBy(F.desc("bucket"))) - F.col("count")
-    above_share = F.sum("count").over(Window.partitionBy("bucket").orderBy(F.desc("share"))) - F.col("count")
-    ranks = shares.join(buckets.select("bucket", above_bucket.alias("above")), "bucket").select(
-        "share", (F.col("above") + above_share + 1).alias("fleet_rank")
-    )
+    bucket = ((1 - F.col("share")) * RANK_BUCKETS).cast("int")
+    sizes = dict(rates.groupBy(bucket).count().collect())
+    in_earlier_buckets = itertools.accumulate((sizes.get(at, 0) for at in range(RANK_BUCKETS)), initial=0)
+    offsets = F.expr(f"array({', '.join(map(str, in_earlier_buckets))})")
+    above_in_bucket = F.sum("count").over(Window.partitionBy(bucket).orderBy(F.desc("share"))) - F.col("count")
+    ranks = rates.groupBy("share").count().select("share", (offsets[bucket] + above_in_bucket + 1).alias("fleet_rank"))
     pct = outlier_pct(F.col("outlier_count"), F.col("n_readings")).alias("outlier_pct")
     return rates.join(ranks, "share").select("park_id", "n_readings", "outlier_count", pct, "fleet_rank")
 

@@ -18,7 +18,8 @@ def test_a_meter_on_local_time_is_found(spark):
     speeds = np.random.default_rng(0).random(100) * 10
     power = power_lines(spark, {1: speeds, 2: np.roll(speeds, 2), 3: [1] * 100}, minutes=60)
     offsets = audits.clock_offsets(Fleet(power, weather=wind_series(spark, speeds, (1, 2, 3))))
-    assert sorted(offsets.select("park_id", "offset_hours", "correlation").collect()) == [(1, 0, 1.0), (2, 2, 1.0)]
+    found = offsets.select("park_id", "offset_hours", "correlation", "is_likely")
+    assert sorted(found.collect()) == [(1, 0, 1.0, False), (2, 2, 1.0, True)]
 
 
 def test_rated_power_is_told_from_a_stuck_meter(spark):

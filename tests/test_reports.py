@@ -1,4 +1,4 @@
-"""The reports whose results are estimates, samples or predictions."""
+"""Estimates, samples and predictions, and reports whose method shows only on many rows."""
 
 from datetime import date
 
@@ -100,3 +100,10 @@ def test_held_out_power_does_not_reach_the_model(spark, odd_dir):
     tampered = fleet.production.withColumn("mw", F.when(held_out, F.col("mw") * 3).otherwise(F.col("mw")))
     honest, altered = (frame(curves.held_out_expectations(f)) for f in (fleet, Fleet(tampered, weather=fleet.weather)))
     assert not honest.mw.equals(altered.mw) and honest.expected_mw.equals(altered.expected_mw)
+
+
+def test_many_parks_rank_as_in_one_sorted_list(spark):
+    flagged = spark.range(300_000).selectExpr("int(sqrt(id)) AS park_id", "hash(id) % 3 = 0 AS final_outlier")
+    ranking = frame(flags.rate_ranking(flagged))
+    shares = ranking.outlier_count / ranking.n_readings
+    assert list(ranking.fleet_rank) == list(shares.rank(method="min", ascending=False))
