@@ -115,7 +115,7 @@ class Fleet:
         if not whole.split:
             return (Fleet(self.production, self.parks, self.weather, self.settings, whole),)
         long_parks = materialize(self._sizes().where(F.col("n_lines") > whole.task_rows).select("park_id"))
-        split = replace(whole, n_parks=long_parks.count())
+        split = whole.for_long_parks(long_parks.count())
         return (
             self._filtered(long_parks, split, "left_anti", replace(whole, split=False)),
             self._filtered(long_parks, split, "left_semi", split),

@@ -22,6 +22,7 @@ from galesift.session import materialize
 
 MIN_TASK_ROWS = 125_000
 TASKS_PER_CORE = 4
+BLOCKS_PER_TASK = 4
 
 Coarsen = Callable[[Column], Column]
 
@@ -57,6 +58,11 @@ class Layout:
         waves = min(max(n_rows // (MIN_TASK_ROWS * cores), 1), most_waves)
         return cls(longest > task_rows, task_rows, n_parks, waves * cores)
 
+    def for_long_parks(self, n_parks: int) -> Layout:
+        """The layout for only the parks that are too long. Several small blocks per task balance better than one."""
+        block_rows = min(self.task_rows, max(MIN_TASK_ROWS, self.task_rows // BLOCKS_PER_TASK))
+        return Layout(True, block_rows, n_parks, self.n_tasks)
+
     @property
     def block_key(self) -> tuple[str, ...]:
         """The columns by which to group the rows of `blocks`."""
