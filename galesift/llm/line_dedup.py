@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from galesift.llm.columns import ROW, WHITESPACE, ascii_lower, carry, or_empty, release, row_key
 from galesift.llm.groups import Groups
-from galesift.operators.relational import can_broadcast
 from galesift.session import materialize
 
 # Two hashes with different seeds: among a trillion lines, 64 bits alone would collide.
@@ -22,7 +21,7 @@ def drop_repeated_lines(
     Texts are split at ``\\n``. Lines are compared with ASCII white space stripped from both ends and A-Z
     lower-cased. One of at least ``min_chars`` characters that occurs in at least ``min_documents`` documents is
     removed everywhere except in the document with the largest id. Lines are counted as hashes; the texts
-    themselves are shuffled at most once.
+    themselves are shuffled once, to meet the positions that they lose.
 
     A null or empty text is one empty line and comes back empty, as does a text that loses every line. Rows that
     share an id count as one document, and so do all rows without an id, which rank below every other. Texts of any
@@ -46,10 +45,9 @@ def drop_repeated_lines(
         .groupBy("key")
         .agg(F.collect_set("position").alias("dropped"))
     )
-    to_drop = F.broadcast(to_drop) if can_broadcast(shared.n_members) else to_drop.hint("shuffle_hash")
 
     text, lines = F.col(ROW)[text_col], F.col("lines")
-    rows = carry(docs, key=key).join(to_drop, "key", "left").withColumn("lines", _lines(text))
+    rows = carry(docs, key=key).join(to_drop.hint("shuffle_hash"), "key", "left").withColumn("lines", _lines(text))
     kept_positions = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), "dropped")
     reassembled = F.array_join(F.transform(kept_positions, lambda position: lines[position]), "\n")
     return release(
