@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from contextlib import closing
+
 from pyspark.sql import SparkSession
 
 
@@ -21,6 +23,13 @@ def glob(spark: SparkSession, pattern: str) -> list[str]:
     return [entry.getPath().toString() for entry in filesystem.globStatus(location) or ()]
 
 
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
+    """Create a small file, and the folders above it. An existing file is not replaced."""
+    filesystem, location = _open(spark, path)
+    with closing(filesystem.create(location, False)) as stream:
+        stream.write(content)
+
+
 def _open(spark: SparkSession, path: str) -> tuple:
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
