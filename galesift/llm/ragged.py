@@ -38,9 +38,11 @@ class Ragged:
         return cls.of_lengths(values, lists.value_lengths().fill_null(0).to_numpy())
 
     @classmethod
-    def stack(cls, parts: Sequence[Ragged]) -> Ragged:
-        values = np.concatenate([part.values for part in parts])
-        return cls.of_lengths(values, np.concatenate([part.lengths for part in parts]))
+    def assemble(cls, parts: Sequence[tuple[np.ndarray, Ragged]]) -> Ragged:
+        """Put rows back in order that were computed in parts, each given with its row numbers."""
+        numbers, values, lengths = zip(*((rows, part.values, part.lengths) for rows, part in parts))
+        stacked = cls.of_lengths(np.concatenate(values), np.concatenate(lengths))
+        return stacked.take(np.argsort(np.concatenate(numbers)))
 
     def __len__(self) -> int:
         return len(self.offsets) - 1
@@ -69,6 +71,11 @@ class Ragged:
         lengths = self.lengths[rows]
         return Ragged.of_lengths(self.values[span_indices(self.starts[rows], lengths)], lengths)
 
+    def joined(self, sequences: Ragged) -> Ragged:
+        """For each sequence of row numbers, those rows end to end."""
+        taken = Ragged.of_bytes(self.to_binary().take(sequences.values))
+        return Ragged(taken.values.view(self.values.dtype), taken.offsets[sequences.offsets] // self.values.itemsize)
+
     def with_first(self, value: int) -> Ragged:
         return Ragged.of_lengths(np.insert(self.values, self.starts, value), self.lengths + 1)
 
