@@ -27,6 +27,18 @@ def drop_repeated_lines(
     share an id count as one document, and so do all rows without an id, which rank below every other. Texts of any
     length are read whole. Other columns pass through unless they are named like a result. No rows give no rows.
     """
+    cleaned = _clean(docs, min_chars, min_documents, id_col, text_col)
+    return release(cleaned, {text_col: F.col("text"), "n_lines": F.col("n_lines"), "n_dropped": F.col("n_dropped")})
+
+
+def without_repeated_lines(
+    docs: DataFrame, min_chars: int = 40, min_documents: int = 5, id_col: str = "doc_id", text_col: str = "text"
+) -> DataFrame:
+    """`drop_repeated_lines` without the counts: the columns stay exactly as they are."""
+    return release(_clean(docs, min_chars, min_documents, id_col, text_col), {text_col: F.col("text")})
+
+
+def _clean(docs: DataFrame, min_chars: int, min_documents: int, id_col: str, text_col: str) -> DataFrame:
     if min_documents < 2:
         raise ValueError("a line must occur in at least two documents to be shared")
     key = row_key(id_col, text_col)
@@ -50,13 +62,11 @@ def drop_repeated_lines(
     rows = carry(docs, key=key).join(to_drop.hint("shuffle_hash"), "key", "left").withColumn("lines", _lines(text))
     kept_positions = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), "dropped")
     reassembled = F.array_join(F.transform(kept_positions, lambda position: lines[position]), "\n")
-    return release(
-        rows,
-        {
-            text_col: F.when(F.isnull("dropped"), or_empty(text)).otherwise(reassembled),
-            "n_lines": F.size(lines).cast("long"),
-            "n_dropped": F.coalesce(F.array_size("dropped"), F.lit(0)).cast("long"),
-        },
+    return rows.select(
+        ROW,
+        F.when(F.isnull("dropped"), or_empty(text)).otherwise(reassembled).alias("text"),
+        F.size(lines).cast("long").alias("n_lines"),
+        F.coalesce(F.array_size("dropped"), F.lit(0)).cast("long").alias("n_dropped"),
     )
 
 

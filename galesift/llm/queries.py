@@ -2,20 +2,30 @@
 
 from __future__ import annotations
 
+import os
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from galesift.llm.bpe import Encoder, compile_encoder, encode_and_decode
+from galesift.llm.bpe_vocabulary import Vocabulary
 from galesift.llm.columns import ascii_lower, or_empty, small_table, word_count
 from galesift.llm.exact_dedup import mark_exact_duplicates
+from galesift.llm.language_id import LanguageModel, fit_languages, identify_languages, read_pieces
 from galesift.llm.line_dedup import drop_repeated_lines
 from galesift.llm.mixing import Curriculum, Schedule, plan_mix
 from galesift.llm.sharding import assign_shards
+from galesift.llm.simhash import near_duplicate_groups
 from galesift.llm.top_k import quantize, top_k
+from galesift.llm.toxicity import fit_toxicity, score_toxicity
 from galesift.llm.url_filter import judge_urls
 from galesift.session import materialize
 
+# Public vocabulary files, looked for in the folder that the environment variable TOKENIZER_DIR names.
+LANGUAGE_PIECES = "byte_bpe_multi_50k.tiktoken"
+BPE_VOCABULARY = "byte_bpe_50k.json"
+
 # Host, path and verdict of the rules that `url_filter` applies.
 URL_RULES = (
     ("org", "/", "allow"),
@@ -36,18 +46,49 @@ def _schedules_in_turn(sources: Sequence[str | None]) -> list[Schedule]:
 CURRICULUM = Curriculum(_schedules_in_turn, budget=1.5, max_epochs=2)
 
 
+def language_id(spark: SparkSession, folder: str) -> DataFrame:
+    """The language of each document, by a model that has not seen the quarter marked ``held_out``."""
+    docs = read_table(spark, folder, "documents").withColumn("held_out", _in_fold(2, n_folds=4))
+    identified = identify_languages(docs, language_model(docs.where("NOT held_out")))
+    return identified.select("doc_id", "held_out", "lang_pred", "score")
+
+
 def exact_top_k(spark: SparkSession, folder: str) -> DataFrame:
     """The 20 nearest embeddings, by quantised inner product, of each one whose id is divisible by 20."""
     rows = quantize(read_table(spark, folder, "embeddings"), scale=64)
     return top_k(rows.where("id % 20 = 0"), rows, k=20).withColumnRenamed("id", "vec_id")
 
 
+def toxicity(spark: SparkSession, folder: str) -> DataFrame:
+    """How likely each document is toxic, by a model that has not seen the labels of the fifth marked ``held_out``."""
+    docs, held_out = _texts(spark, folder), _in_fold(0, n_folds=5)
+    model = fit_toxicity(docs, read_table(spark, folder, "labels").where(~held_out))
+    return score_toxicity(docs, model).select("doc_id", held_out.alias("held_out"), "score", "predicted")
+
+
 def line_dedup(spark: SparkSession, folder: str) -> DataFrame:
     """How many shared lines each document loses, and a digest of what remains."""
     cleaned = drop_repeated_lines(_texts(spark, folder), min_chars=40, min_documents=5)
     return cleaned.select("doc_id", "n_lines", "n_dropped", _sha256("text").alias("kept_sha256"))
 
 
+def simhash_near_dedup(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's SimHash over 3-word shingles, and its group when fingerprints link at up to 2 bits."""
+    groups = near_duplicate_groups(_texts(spark, folder), shingle_words=3, max_distance=2)
+    return groups.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
+
+
+def bpe_round_trip(spark: SparkSession, folder: str) -> DataFrame:
+    """The number of each document's BPE tokens, with digests of their ids and of the text that they decode to."""
+    docs = _texts(spark, folder)
+    return encode_and_decode(docs, bpe_encoder(docs)).select(
+        "doc_id",
+        F.size("token_ids").cast("long").alias("n_tokens"),
+        _sha256(F.concat_ws(",", F.col("token_ids").cast("array<string>"))).alias("ids_sha256"),
+        _sha256("decoded").alias("decoded_sha256"),
+    )
+
+
 def sharding(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's place in 16 shards of nearly equal bytes that keep equal texts together."""
     return assign_shards(_texts(spark, folder), n_shards=16).selectExpr(
@@ -83,6 +124,14 @@ def url_filter(spark: SparkSession, folder: str) -> DataFrame:
     return judged.select("page_id", "host", "path", "rule", "verdict")
 
 
+def language_model(docs: DataFrame, tokenizer_dir: str | None = None) -> LanguageModel:
+    return fit_languages(docs, read_pieces(_vocabulary_file(LANGUAGE_PIECES, tokenizer_dir)))
+
+
+def bpe_encoder(docs: DataFrame, tokenizer_dir: str | None = None) -> Encoder:
+    return compile_encoder(docs, Vocabulary.read(_vocabulary_file(BPE_VOCABULARY, tokenizer_dir)))
+
+
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
@@ -91,5 +140,14 @@ def _texts(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "documents").select("doc_id", "text")
 
 
+def _vocabulary_file(name: str, tokenizer_dir: str | None) -> str:
+    return os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], name)
+
+
+def _in_fold(fold: int, n_folds: int) -> Column:
+    """A document without an id is in no fold."""
+    return (F.crc32(F.col("doc_id").cast("string")) % n_folds).eqNullSafe(fold)
+
+
 def _sha256(text: Column | str) -> Column:
     return F.sha2(text, 256)
