@@ -46,10 +46,11 @@ class LanguageModel:
     log_probabilities: np.ndarray
 
     def log_likelihoods(self, words: Words) -> np.ndarray:
-        """The log probability of each text in each language."""
-        by_word = np.empty((len(self.languages), len(words.distinct)))
-        for rows, lattice in _lattices(words.distinct, self.pieces, len(self.languages)):
-            by_word[:, rows] = lattice.forward(self.log_probabilities)[lattice.last_nodes].T
+        """The log probability of each text in each language, and last in an unknown one that favours no piece."""
+        table = np.pad(self.log_probabilities, [(0, 0), (0, 1)], constant_values=-np.log(self.pieces.size))
+        by_word = np.empty((table.shape[1], len(words.distinct)))
+        for rows, lattice in _lattices(words.distinct, self.pieces, table.shape[1]):
+            by_word[:, rows] = lattice.forward(table)[lattice.last_nodes].T
         texts = words.uses.owners
         return np.stack([np.bincount(texts, scores[words.uses.values], len(words.uses)) for scores in by_word], axis=1)
 
@@ -59,8 +60,9 @@ class LanguageModel:
             words = Words.of_letters(texts, LONGEST_WORD)
             lettered = words.uses.lengths > 0
             likelihoods = self.log_likelihoods(words)[lettered]
-            names[lettered] = np.array(self.languages, object)[likelihoods.argmax(axis=1)]
-            scores[lettered] = 1 / np.exp(likelihoods - likelihoods.max(axis=1, keepdims=True)).sum(axis=1)
+            odds = np.exp(likelihoods - likelihoods.max(axis=1, keepdims=True))
+            names[lettered] = np.array(self.languages, object)[likelihoods[:, :-1].argmax(axis=1)]
+            scores[lettered] = odds[:, :-1].max(axis=1) / odds.sum(axis=1)
         return pa.StructArray.from_arrays([pa.array(names, pa.string()), scores], ["lang_pred", "score"])
 
 
@@ -109,6 +111,8 @@ def fit_languages(
 def identify_languages(docs: DataFrame, model: LanguageModel, text_col: str = "text") -> DataFrame:
     """Every row of ``docs`` plus ``lang_pred`` and ``score``, its posterior if all languages are equally likely.
 
+    An unknown language competes too, so a text in a script that was never learned scores near 0.
+
     Only the text is looked at, all of it, and nothing is shuffled. A text that is null or has no letter is ``und``
     with score 0, and so is every text if no language was learned. Ties go to the first language by name, and
     repeated rows agree. Other columns pass through unless they are named like a result. No rows give no rows.
