@@ -9,7 +9,7 @@ from functools import cached_property, wraps
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from galesift.operators.layout import Layout
+from galesift.operators.layout import Layout, row_size
 from galesift.operators.relational import union_all
 from galesift.operators.series import first_per_time
 from galesift.session import materialize
@@ -24,7 +24,8 @@ class Fleet:
         parks: what is known of the parks, at most one row each. Detectors need the columns of `resolve_parks`.
         weather: weather lines with ``park_id, line_no, ts, ws, wd``.
         settings: thresholds and model parameters.
-        layout: how to spread the work. Left out, it is chosen from a count of each park's lines.
+        layout: how to spread the work. Left out, it is chosen from `sizes`.
+        sizes: the table of `sizes`, where it is known already.
 
     A feed without ``line_no`` must have one row per park and time, and no NaN.
     """
@@ -36,6 +37,7 @@ class Fleet:
         weather: DataFrame | None = None,
         settings: Settings = Settings(),
         layout: Layout | None = None,
+        sizes: DataFrame | None = None,
     ) -> None:
         def no_rows(**types: str) -> DataFrame:
             nulls = [f"CAST(NULL AS {kind}) AS {name}" for name, kind in types.items()]
@@ -49,7 +51,7 @@ class Fleet:
         else:
             _require(weather, "weather", ts="timestamp_ntz", ws="double", wd="double")
         self.production, self.parks, self.weather, self.settings = production, parks, weather, settings
-        self._given_layout = layout
+        self._given_layout, self._sizes = layout, sizes
 
     @cached_property
     def readings(self) -> DataFrame:
@@ -61,10 +63,22 @@ class Fleet:
         """The first weather line of each park and time."""
         return first_per_time(self.weather, self.layout)
 
+    @property
+    def sizes(self) -> DataFrame:
+        """Each park's ``size``, which is the `row_size` of its lines, and whether it ``is_listed`` in `park_ids`.
+
+        The feeds are scanned for this once, and the result is stored and handed on to the fleet's parts.
+        """
+        if self._sizes is None:
+            power = self.production.select("park_id", row_size(self.production).alias("size"))
+            weather = self.weather.selectExpr("park_id", "1 AS size", "false AS is_listed")
+            self.measure_by(union_all([power.withColumn("is_listed", F.lit(True)), weather]))
+        return self._sizes
+
     @cached_property
     def park_ids(self) -> DataFrame:
         """The parks that have power lines or metadata."""
-        return union_all(table.select("park_id") for table in (self.production, self.parks)).distinct()
+        return self.sizes.where("is_listed").select("park_id")
 
     @cached_property
     def registry(self) -> DataFrame:
@@ -90,16 +104,28 @@ class Fleet:
         """The same parks with only those power lines that meet a condition."""
         return Fleet(self.production.where(condition), self.parks, self.weather, self.settings, self._given_layout)
 
+    def with_production(self, production: DataFrame) -> Fleet:
+        """The fleet with other columns on its power lines, or fewer lines. Its parks are not measured again."""
+        sizes = self._sizes if self._given_layout else self.sizes
+        return Fleet(production, self.parks, self.weather, self.settings, self._given_layout, sizes)
+
+    def measure_by(self, shares: DataFrame) -> None:
+        """Add `sizes` up from rows of that form, which a job has got from its own scan of the feeds."""
+        if self._sizes is None:
+            rows = union_all([shares, self.parks.selectExpr("park_id", "0 AS size", "true AS is_listed")])
+            totals = rows.groupBy("park_id").agg(F.sum("size").alias("size"), F.max("is_listed").alias("is_listed"))
+            self._sizes = materialize(totals)
+
     def by_part(self, job: Callable[[Fleet], DataFrame]) -> DataFrame:
         """Run a job in which parks do not interact on each of the `parts`, and stack the results."""
         return union_all(job(part) for part in self.parts)
 
     @cached_property
     def layout(self) -> Layout:
-        """A layout that is safe for all of these parks. Costs one scan of the ``park_id`` columns."""
+        """A layout that is safe for all of these parks."""
         if self._given_layout:
             return self._given_layout
-        totals = self._sizes().selectExpr("count(*)", "nvl(sum(n_lines), 0)", "nvl(max(n_lines), 0)")
+        totals = self.sizes.selectExpr("count(*)", "nvl(sum(size), 0)", "nvl(max(size), 0)")
         n_parks, n_lines, longest = totals.collect()[0]
         return Layout.sized(self.production.sparkSession, n_parks, n_lines, longest, self.settings.max_task_rows)
 
@@ -113,22 +139,18 @@ class Fleet:
         if self._given_layout:
             return (self,)
         if not whole.split:
-            return (Fleet(self.production, self.parks, self.weather, self.settings, whole),)
-        long_parks = materialize(self._sizes().where(F.col("n_lines") > whole.task_rows).select("park_id"))
+            return (Fleet(self.production, self.parks, self.weather, self.settings, whole, self.sizes),)
+        long_parks = self.sizes.where(F.col("size") > whole.task_rows).select("park_id")
         split = whole.for_long_parks(long_parks.count())
         return (
             self._filtered(long_parks, split, "left_anti", replace(whole, split=False)),
             self._filtered(long_parks, split, "left_semi", split),
         )
 
-    def _sizes(self) -> DataFrame:
-        weighted = [(self.production, 1), (self.weather, 1), (self.parks, 0)]
-        lines = union_all(table.selectExpr("park_id", f"{weight} AS n_lines") for table, weight in weighted)
-        return lines.groupBy("park_id").agg(F.sum("n_lines").alias("n_lines"))
-
     def _filtered(self, park_ids: DataFrame, lookup: Layout, how: str, layout: Layout | None) -> Fleet:
         tables = (lookup.attach(table, park_ids, how) for table in (self.production, self.parks, self.weather))
-        return Fleet(*tables, self.settings, layout)
+        sizes = None if self._sizes is None else lookup.attach(self._sizes, park_ids, how)
+        return Fleet(*tables, self.settings, layout, sizes)
 
 
 def parkwise(job: Callable[..., DataFrame]) -> Callable[..., DataFrame]:

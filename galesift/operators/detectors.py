@@ -3,11 +3,15 @@
 Each works in two stages. The macro stage flags readings by physical rules and, in two of the detectors,
 an Isolation Forest. The micro stage compares the remaining readings with their neighbours. No reading
 is removed or changed.
+
+Further columns of the power lines pass through unchanged, whatever their names. One that is named like a
+column of the result gets the suffix ``_p``.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import wraps
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -15,21 +19,18 @@ from pyspark.sql import functions as F
 
 from galesift.fleet import Fleet, parkwise
 from galesift.functions import rules
+from galesift.functions.numeric import is_finite
+from galesift.functions.times import hour_start
 from galesift.operators import forest
-from galesift.operators.hours import HOUR_KEY, check_hours, checked_hours, hand_down, park_hours
+from galesift.operators.hours import HOUR_KEY, check_hours, checked_hours, hand_down, stored_hours
 from galesift.operators.micro import FLAGS, micro_checks
-from galesift.operators.relational import union_all
+from galesift.operators.relational import quoted, union_all
 from galesift.operators.routing import route_hours
 from galesift.session import materialize
 
 MACRO_FLAGS = ("forest_flag", "is_macro_outlier")
-
-# The columns that detectors add on the way. An input column of the same name could not pass through.
-RESERVED_COLUMNS = frozenset(
-    """band_high band_low block capacity_mw final_outlier forest_flag frozen hour_of_day hour_ts is_macro_outlier
-    is_micro_outlier mode negative_power over_capacity owned roll_mean roll_std score threshold trail_mean trail_std
-    verdict""".split()
-)
+LINE_COLUMNS = ("park_id", "line_no", "ts", "mw")
+CLASH_SUFFIX = "_p"
 
 
 class Cleaned(NamedTuple):
@@ -39,18 +40,46 @@ class Cleaned(NamedTuple):
     status: DataFrame
 
 
-def clean_fleet(fleet: Fleet) -> Cleaned:
-    """Flag each park with the detector that `park_routes` chooses; the routes are the status."""
+def _passing_columns(job: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Carry the further columns of a fleet's power lines through a job in one struct, where no name can clash."""
 
-    def clean(part: Fleet) -> Cleaned:
-        hours = materialize(park_hours(part))
-        routes = materialize(route_hours(hours, part))
-        hybrid_parks = routes.where("route = 'HYBRID' AND status = 'OK'").select("park_id")
-        judged = _judge_hours(check_hours(part.layout.attach(hours, hybrid_parks, "left_semi"), part), part)
-        hybrid = _flag_by_hours(judged, part.among(hybrid_parks))
-        return Cleaned(union_all([hybrid, clean_isolated(part.among(routes.where("route = 'ISOLATED'")))]), routes)
+    @wraps(job)
+    def run(fleet: Fleet, *args) -> DataFrame:
+        lines = fleet.production
+        others = [name for name in lines.columns if name not in LINE_COLUMNS]
+        if not others:
+            return job(fleet, *args)
+        packed = F.struct(*[F.col(quoted(name)).alias(f"_{at}") for at, name in enumerate(others)])
+        own = [name for name in lines.columns if name in LINE_COLUMNS]
+        result = job(fleet.with_production(lines.select(*own, packed.alias("_others"))), *args)
+
+        added = {name.lower() for name in result.columns} - {"_others"}
+        taken, unpacked = added | {name.lower() for name in others}, []
+        for at, name in enumerate(others):
+            if name.lower() in added:
+                while name.lower() in taken:
+                    name += CLASH_SUFFIX
+            unpacked.append(F.col(f"_others._{at}").alias(name))
+        place = result.columns.index("_others")
+        return result.select(*result.columns[:place], *unpacked, *result.columns[place + 1 :])
 
-    return _in_parts(clean, fleet)
+    return run
+
+
+def clean_fleet(fleet: Fleet) -> Cleaned:
+    """Flag each park with the detector that `park_routes` chooses; the routes are the status.
+
+    One scan of the power lines gives hours, routes and the parks' sizes. A second flags the parks that fit a task,
+    and a third, if there are any, those that must be split.
+    """
+    hours = stored_hours(fleet)
+    routes = materialize(route_hours(hours, fleet))
+    processed = routes.where("status = 'OK'").selectExpr("park_id", "route = 'HYBRID' AS is_hybrid")
+    hybrid_hours = fleet.layout.attach(hours, processed.where("is_hybrid"), "left_semi")
+    raised = _raised(_judge_hours(check_hours(hybrid_hours, fleet), fleet))
+    if len(fleet.parts) > 1:
+        raised = materialize(raised)
+    return Cleaned(_flag_by_route(fleet, processed, raised), routes)
 
 
 def clean_hybrid(fleet: Fleet) -> Cleaned:
@@ -64,41 +93,39 @@ def clean_hybrid(fleet: Fleet) -> Cleaned:
         sizes = union_all([judged, part.park_ids]).groupBy("park_id").agg(F.count("hour_ts").alias("n_complete_hours"))
         enough = F.col("n_complete_hours") >= part.settings.weather_forest.min_rows
         status = materialize(sizes.withColumn("status", F.when(enough, "OK").otherwise("ERROR_NO_DATA")))
-        return Cleaned(_flag_by_hours(judged, part.among(status.where(enough))), status)
-
-    return _in_parts(clean, fleet)
+        return Cleaned(_flag_by_hours(part.among(status.where(enough)), _raised(judged)), status)
 
-
-def clean_isolated(fleet: Fleet) -> DataFrame:
-    """The power-only detector that the settings name."""
-    if fleet.settings.isolated_method == "ISO_FOREST":
-        return clean_forest(fleet)
-    return clean_statistical(fleet).withColumn("forest_flag", F.lit(False))
+    results = [clean(part) for part in fleet.parts]
+    return Cleaned(union_all(result.flagged for result in results), union_all(result.status for result in results))
 
 
 @parkwise
+@_passing_columns
 def clean_forest(fleet: Fleet) -> DataFrame:
     """Power only, with a forest that also flags readings that are unusual for their hour of day."""
     either = F.expr("forest_flag OR is_macro_outlier AS is_macro_outlier")
-    marked = with_reading_rules(power_scores(fleet), fleet).select(*_own_columns(fleet), "forest_flag", either)
+    scored = _score_readings(fleet.readings, fleet)
+    marked = with_reading_rules(scored, fleet).select(*_own_columns(fleet), "forest_flag", either)
     checked = micro_checks(marked, fleet.settings.forest_sigma, fleet.settings, fleet.layout)
     return _published(checked, fleet, "ISOLATED_ISO_FOREST", "forest_flag")
 
 
 @parkwise
+@_passing_columns
 def clean_statistical(fleet: Fleet) -> DataFrame:
     """Power only, without a model: negative and over-capacity readings, then the strictest micro checks."""
-    return _published(statistical_evidence(fleet), fleet, "ISOLATED_STATISTICAL")
+    return _published(_statistical_checks(fleet), fleet, "ISOLATED_STATISTICAL")
 
 
 @parkwise
+@_passing_columns
 def statistical_evidence(fleet: Fleet) -> DataFrame:
     """The readings with the flags of `clean_statistical` and the evidence of `micro_checks`."""
-    marked = reading_rules(fleet).select(*_own_columns(fleet), "is_macro_outlier")
-    return micro_checks(marked, fleet.settings.statistical_sigma, fleet.settings, fleet.layout)
+    return _statistical_checks(fleet)
 
 
 @parkwise
+@_passing_columns
 def reading_rules(fleet: Fleet) -> DataFrame:
     """The fleet's readings, `with_reading_rules`."""
     return with_reading_rules(fleet.readings, fleet)
@@ -118,11 +145,17 @@ def plausible_readings(fleet: Fleet) -> DataFrame:
     return reading_rules(fleet).where("NOT is_macro_outlier").select("park_id", "ts", "mw")
 
 
+def accepted_hours(fleet: Fleet) -> DataFrame:
+    """``park_id, hour_ts, mw``: the unrounded hourly mean of the finite readings that `clean_statistical` accepts."""
+    accepted = clean_statistical(fleet).where(is_finite("mw") & ~F.col("final_outlier"))
+    return accepted.groupBy("park_id", hour_start("ts").alias("hour_ts")).agg(F.avg("mw").alias("mw"))
+
+
 @parkwise
+@_passing_columns
 def power_scores(fleet: Fleet) -> DataFrame:
     """Each reading with its score under the park's forest on power and hour of day."""
-    features = fleet.readings.drop("line_no").withColumn("hour_of_day", F.hour("ts"))
-    return forest.fit_and_flag(features, fleet.settings.power_forest, fleet.settings.contamination, fleet.layout)
+    return _score_readings(fleet.readings, fleet)
 
 
 @parkwise
@@ -141,24 +174,52 @@ def _judge_hours(hours: DataFrame, fleet: Fleet) -> DataFrame:
     return with_hour_verdict(forest.fit_and_flag(hours, settings.weather_forest, settings.contamination, fleet.layout))
 
 
-def _flag_by_hours(judged: DataFrame, fleet: Fleet) -> DataFrame:
-    raised = judged.where("forest_flag OR is_macro_outlier").select(*HOUR_KEY, *MACRO_FLAGS)
+def _raised(judged: DataFrame) -> DataFrame:
+    return judged.where("forest_flag OR is_macro_outlier").select(*HOUR_KEY, *MACRO_FLAGS)
+
+
+def _score_readings(readings: DataFrame, fleet: Fleet, scored: str = "true") -> DataFrame:
+    """Readings that do not meet the condition ``scored`` lack a feature, so no forest is fitted for them."""
+    features = readings.drop("line_no").withColumn("hour_of_day", F.when(F.expr(scored), F.hour("ts")))
+    return forest.fit_and_flag(features, fleet.settings.power_forest, fleet.settings.contamination, fleet.layout)
+
+
+def _statistical_checks(fleet: Fleet) -> DataFrame:
+    marked = with_reading_rules(fleet.readings, fleet).select(*_own_columns(fleet), "is_macro_outlier")
+    return micro_checks(marked, fleet.settings.statistical_sigma, fleet.settings, fleet.layout)
+
+
+@_passing_columns
+def _flag_by_hours(fleet: Fleet, raised: DataFrame) -> DataFrame:
     marked = hand_down(raised, fleet).select(*_own_columns(fleet), *MACRO_FLAGS)
     checked = micro_checks(marked, fleet.settings.hybrid_sigma, fleet.settings, fleet.layout)
     return _published(checked, fleet, "HYBRID", "forest_flag")
 
 
-def _own_columns(fleet: Fleet) -> list[str]:
-    names = [name for name in fleet.production.columns if name != "line_no"]
-    if clashing := [name for name in names if name.lower() in RESERVED_COLUMNS]:
-        raise ValueError(f"rename or drop the production columns {clashing}; the detectors use those names")
-    return names
+@parkwise
+@_passing_columns
+def _flag_by_route(fleet: Fleet, processed: DataFrame, raised: DataFrame) -> DataFrame:
+    """Both kinds of parks in one pass: the route is a column, which picks each reading's macro flags and sigma."""
+    settings, hybrid = fleet.settings, F.col("is_hybrid")
+    routed = fleet.with_production(fleet.layout.attach(fleet.production, processed, "inner"))
+    readings = hand_down(raised.toDF(*HOUR_KEY, "unusual_hour", "bad_hour"), routed).drop("hour_ts")
+    if settings.isolated_method == "ISO_FOREST":
+        scored, isolated_sigma = _score_readings(readings, fleet, "NOT is_hybrid"), settings.forest_sigma
+    else:
+        scored, isolated_sigma = readings.withColumn("forest_flag", F.lit(False)), settings.statistical_sigma
+    marked = with_reading_rules(scored, fleet).selectExpr(
+        *_own_columns(routed),
+        "IF(is_hybrid, unusual_hour, forest_flag) AS forest_flag",
+        "IF(is_hybrid, bad_hour, forest_flag OR is_macro_outlier) AS is_macro_outlier",
+    )
+    sigma = F.when(hybrid, settings.hybrid_sigma).otherwise(isolated_sigma)
+    mode = F.when(hybrid, "HYBRID").otherwise(f"ISOLATED_{settings.isolated_method}")
+    return _published(micro_checks(marked, sigma, settings, fleet.layout), fleet, mode, "forest_flag")
 
 
-def _published(checked: DataFrame, fleet: Fleet, mode: str, *extra: str) -> DataFrame:
-    return checked.select(*_own_columns(fleet), F.lit(mode).alias("mode"), *extra, *FLAGS)
+def _own_columns(fleet: Fleet) -> list[str]:
+    return [name for name in fleet.production.columns if name != "line_no"]
 
 
-def _in_parts(clean: Callable[[Fleet], Cleaned], fleet: Fleet) -> Cleaned:
-    results = [clean(part) for part in fleet.parts]
-    return Cleaned(union_all(result.flagged for result in results), union_all(result.status for result in results))
+def _published(checked: DataFrame, fleet: Fleet, mode: Column | str, *extra: str) -> DataFrame:
+    return checked.select(*_own_columns(fleet), F.lit(mode).alias("mode"), *extra, *FLAGS)

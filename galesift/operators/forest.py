@@ -1,10 +1,9 @@
 """An Isolation Forest per park.
 
-A park's trees are grown on a pool of at most ``trees * sample_rows`` rows: those whose times have the
-least hashes. The pool is thus a uniform sample that depends on nothing but the park's own rows and the
-seed, and it is all that a task must hold to fit a park of any length. A park that fits a task is
-fitted, scored and thresholded in one step. A longer one is scored in parallel slices, and its threshold
-comes from a distributed exact quantile. The results are the same.
+Each tree draws its sample as positions among all of the park's complete rows in time order, so a forest
+depends on nothing but those rows and the seed. A park that fits a task is fitted, scored and thresholded
+in one step. Of a longer one, only the drawn rows are brought together for fitting. It is scored in
+parallel slices, and its threshold comes from a distributed exact quantile. The results are the same.
 """
 
 from __future__ import annotations
@@ -15,14 +14,14 @@ from collections.abc import Callable
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, GroupedData
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from galesift.functions.numeric import holds, is_finite
-from galesift.operators.layout import Layout
+from galesift.operators.layout import Layout, row_size
 from galesift.operators.quantiles import interpolated_quantile
-from galesift.operators.trees import LEAF, Trees, grow, scores
+from galesift.operators.trees import LEAF, Trees, draw_samples, grow, grow_on_samples, scores
 from galesift.session import materialize
 from galesift.settings import ForestSpec
 
@@ -42,10 +41,10 @@ def fit_and_flag(rows: DataFrame, spec: ForestSpec, contamination: float, layout
         return with_flag(layout.attach(scored, thresholds(scored, contamination, layout)))
 
     def run(park: pa.Table) -> pa.Table:
-        scored = _scored(park.drop_columns("_draw"), _fit_park(park, spec), spec)
+        scored = _scored(park, _fit_park(park, spec), spec)
         return _with_threshold(scored, scored, contamination)
 
-    return with_flag(_per_park(rows, run, _extended(rows, "score DOUBLE, threshold DOUBLE"), spec, layout))
+    return with_flag(_per_park(rows, run, _extended(rows, "score DOUBLE, threshold DOUBLE"), layout))
 
 
 def fit(rows: DataFrame, spec: ForestSpec, contamination: float, layout: Layout) -> DataFrame:
@@ -61,7 +60,7 @@ def fit(rows: DataFrame, spec: ForestSpec, contamination: float, layout: Layout)
             return pa.table({})
         return _with_threshold(_tree_rows(park["park_id"][0], trees, spec), _scored(park, trees, spec), contamination)
 
-    return _per_park(rows, run, _extended(rows.select("park_id"), f"{TREE_COLUMNS}, threshold DOUBLE"), spec, layout)
+    return _per_park(rows, run, _extended(rows.select("park_id"), f"{TREE_COLUMNS}, threshold DOUBLE"), layout)
 
 
 def score(rows: DataFrame, trees: DataFrame, spec: ForestSpec, layout: Layout) -> DataFrame:
@@ -71,8 +70,8 @@ def score(rows: DataFrame, trees: DataFrame, spec: ForestSpec, layout: Layout) -
     is read twice and should be stored or materialized.
     """
     kept = rows.columns
-    sizes = rows.groupBy("park_id").agg(F.ceil(F.count("*") / layout.task_rows).alias("_slices"))
-    sliced = layout.attach(rows, sizes).select(*kept, F.pmod(_draw(spec), "_slices").alias("_slice"))
+    sizes = rows.groupBy("park_id").agg(F.ceil(F.sum(row_size(rows)) / layout.task_rows).alias("_slices"))
+    sliced = layout.attach(rows, sizes).select(*kept, F.pmod(F.xxhash64(spec.time), "_slices").alias("_slice"))
     every_slice = "explode(sequence(0, _slices - 1)) AS _slice"
     copies = layout.attach(trees, sizes, "inner").selectExpr("park_id", "n_sample", "nodes", every_slice)
 
@@ -101,7 +100,8 @@ def _measured(rows: DataFrame, layout: Layout) -> tuple[DataFrame, bool]:
     if not layout.split:
         return rows, False
     rows = materialize(rows)
-    return rows, not rows.groupBy("park_id").count().where(F.col("count") > layout.task_rows).isEmpty()
+    sizes = rows.groupBy("park_id").agg(F.sum(row_size(rows)).alias("size"))
+    return rows, not sizes.where(F.col("size") > layout.task_rows).isEmpty()
 
 
 def _fit_long_parks(rows: DataFrame, spec: ForestSpec, layout: Layout) -> tuple[DataFrame, DataFrame]:
@@ -109,27 +109,29 @@ def _fit_long_parks(rows: DataFrame, spec: ForestSpec, layout: Layout) -> tuple[
     complete = rows.select("park_id", spec.time, *spec.features)
     for name in spec.features:
         complete = complete.where(is_finite(name))
-    # Draws are uniform, so twice the expected share of them, and then some, holds the whole pool.
-    wanted = 2 * max(spec.trees * spec.sample_rows, spec.min_rows) + 1000
-    shares = complete.groupBy("park_id").agg((wanted / F.count("*")).alias("_share"))
-    candidates = layout.attach(complete, shares).where(_draw(spec) / 2.0**64 + 0.5 <= F.col("_share"))
+    sizes = complete.groupBy("park_id").agg(F.count("*").alias("_n")).where(F.col("_n") >= spec.min_rows)
 
-    def run(park: pa.Table) -> pa.Table:
-        trees = _fit_park(park, spec)
-        return pa.table({}) if trees is None else _tree_rows(park["park_id"][0], trees, spec)
-
-    trees = materialize(_per_park(candidates, run, _extended(rows.select("park_id"), TREE_COLUMNS), spec, layout))
-    return trees, materialize(score(rows, trees, spec, layout))
+    def positions(park: pa.Table) -> np.ndarray:
+        return draw_samples(park["_n"][0].as_py(), spec.trees, spec.sample_rows, spec.seed)
 
+    def draw(size: pa.Table) -> pa.Table:
+        wanted = np.unique(positions(size))
+        return size.take(np.zeros_like(wanted)).append_column("_position", pa.array(wanted))
 
-def _per_park(
-    rows: DataFrame, run: Callable[[pa.Table], pa.Table], schema: StructType, spec: ForestSpec, layout: Layout
-) -> DataFrame:
-    return layout.spread(rows, "park_id").withColumn("_draw", _draw(spec)).groupBy("park_id").applyInArrow(run, schema)
+    def run(park: pa.Table) -> pa.Table:
+        park = park.sort_by("_position")
+        samples, _ = _points(park.take(np.searchsorted(park["_position"], positions(park))), spec)
+        return _tree_rows(park["park_id"][0], grow_on_samples(samples, spec.trees, spec.seed), spec)
+
+    draws = _per_park(sizes, draw, _extended(sizes, "_position BIGINT"), layout)
+    numbered = layout.count_before(complete, "_position", order=spec.time)
+    drawn = numbered.join(draws.hint("shuffle_hash"), ["park_id", "_position"])
+    trees = materialize(_per_park(drawn, run, _extended(rows.select("park_id"), TREE_COLUMNS), layout))
+    return trees, materialize(score(rows, trees, spec, layout))
 
 
-def _draw(spec: ForestSpec) -> Column:
-    return F.xxhash64(F.lit(spec.seed), spec.time)
+def _per_park(rows: DataFrame, run: Callable[[pa.Table], pa.Table], schema: StructType, layout: Layout) -> DataFrame:
+    return layout.spread(rows, "park_id").groupBy("park_id").applyInArrow(run, schema)
 
 
 def _extended(rows: DataFrame, columns: str) -> StructType:
@@ -150,8 +152,8 @@ def _fit_park(park: pa.Table, spec: ForestSpec) -> Trees | None:
     points, complete = _points(park, spec)
     if points.shape[1] < spec.min_rows:
         return None
-    pool = np.argsort(park["_draw"].to_numpy()[complete])[: spec.trees * spec.sample_rows]
-    return grow(points[:, pool], spec.trees, spec.sample_rows, spec.seed)
+    in_time = np.argsort(park[spec.time].to_numpy().view(np.int64)[complete])
+    return grow(points[:, in_time], spec.trees, spec.sample_rows, spec.seed)
 
 
 def _scored(rows: pa.Table, trees: Trees | None, spec: ForestSpec) -> pa.Table:

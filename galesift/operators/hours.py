@@ -9,8 +9,10 @@ from galesift.fleet import Fleet, parkwise
 from galesift.functions import rules
 from galesift.functions.numeric import finite, holds, settled
 from galesift.functions.times import hour_start
+from galesift.operators.layout import Layout, row_size
 from galesift.operators.relational import union_all
 from galesift.operators.series import first_per_time, line_order
+from galesift.session import materialize
 from galesift.settings import Settings
 
 HOUR_KEY = ("park_id", "hour_ts")
@@ -25,28 +27,49 @@ def park_hours(fleet: Fleet) -> DataFrame:
     values exactly at its start, and ``n_common`` counts the readings whose time is also a weather time.
     The two feeds are stacked, not joined, so one shuffle serves to drop their repeats, match and resample them.
     """
+    return _hours(fleet, fleet.layout).where("n_readings > 0").drop("size", "is_listed")
 
-    def side(lines: DataFrame, order: str, *names: str) -> DataFrame:
-        values = [finite(name).alias(name) for name in names]
-        return lines.where("ts IS NOT NULL").select("park_id", "ts", line_order(lines).alias(order), *values)
 
-    stacked = union_all([side(fleet.production, "power_line", "mw"), side(fleet.weather, "weather_line", "ws", "wd")])
-    times = fleet.layout.gather(stacked).groupBy("park_id", "ts").agg(
+def stored_hours(fleet: Fleet) -> DataFrame:
+    """`park_hours`, stored. The plan suits parks of any size, so its scan of the feeds can also measure them."""
+    hours = materialize(_hours(fleet, Layout()))
+    fleet.measure_by(hours.select("park_id", "size", "is_listed"))
+    return hours.where("n_readings > 0").drop("size", "is_listed")
+
+
+def _hours(fleet: Fleet, layout: Layout) -> DataFrame:
+    """Every hour with a line of either feed. A line without a time is no reading, but still lists its park."""
+
+    def side(lines: DataFrame, order: str, size: Column, *names: str) -> DataFrame:
+        return lines.select(
+            "park_id",
+            F.expr("nvl(ts, TIMESTAMP_NTZ'1970-01-01') AS ts"),
+            F.when(lines["ts"].isNotNull(), line_order(lines)).alias(order),
+            size.alias("size"),
+            F.lit(lines is fleet.production).alias("is_listed"),
+            *[finite(name).alias(name) for name in names],
+        )
+
+    power = side(fleet.production, "power_line", row_size(fleet.production), "mw")
+    stacked = union_all([power, side(fleet.weather, "weather_line", F.lit(1), "ws", "wd")])
+    sizes = [F.sum("size").alias("size"), F.max("is_listed").alias("is_listed")]
+    times = layout.gather(stacked).groupBy("park_id", "ts").agg(
         F.expr("count(power_line) > 0 AS is_reading"),
         F.expr("count(weather_line) > 0 AS has_weather"),
         F.expr("min_by(mw, power_line) AS mw"),
         F.expr("min_by(ws, weather_line) AS ws"),
         F.expr("min_by(wd, weather_line) AS wd"),
+        *sizes,
     )
-    hours = times.withColumn("hour_ts", hour_start("ts")).groupBy(*HOUR_KEY).agg(
+    return times.withColumn("hour_ts", hour_start("ts")).groupBy(*HOUR_KEY).agg(
         F.expr("count_if(is_reading) AS n_readings"),
         F.expr("count_if(is_reading AND has_weather) AS n_common"),
         F.count("mw").alias("n_finite"),
         settled(F.avg("mw")).alias("mw"),
         F.expr("max(IF(ts = hour_ts, ws, NULL)) AS ws"),
         F.expr("max(IF(ts = hour_ts, wd, NULL)) AS wd"),
+        *sizes,
     )
-    return hours.where("n_readings > 0")
 
 
 def with_weather_rules(hours: DataFrame, settings: Settings) -> DataFrame:

@@ -5,6 +5,8 @@ grouping or window reuses that partitioning. A park that is too long for a task
 is cut into blocks of whole hours that overlap by as many rows as a frame needs. Only one total per
 hour, which the calendar bounds whatever the rate of readings, is then ordered per park. Both ways
 give the same result.
+
+Sizes are given in rows of usual width. A row with long texts counts as several, so they bound bytes too.
 """
 
 from __future__ import annotations
@@ -17,12 +19,13 @@ from pyspark.sql import functions as F
 
 from galesift.functions.numeric import or_zero
 from galesift.functions.times import hour_start
-from galesift.operators.relational import can_broadcast, look_up
+from galesift.operators.relational import can_broadcast, look_up, quoted
 from galesift.session import materialize
 
 MIN_TASK_ROWS = 125_000
 TASKS_PER_CORE = 4
 BLOCKS_PER_TASK = 4
+ROW_BYTES = 128
 
 Coarsen = Callable[[Column], Column]
 
@@ -32,6 +35,13 @@ BY_HOUR: Sequence[Coarsen] = (hour_start,)
 BY_LINE: Sequence[Coarsen] = (lambda number: F.shiftright(number, 17),) * 3
 
 
+def row_size(rows: DataFrame) -> Column:
+    """As how many rows of usual width each row counts: one, and one more for every `ROW_BYTES` of its values."""
+    varying = [quoted(name) for name, kind in rows.dtypes if kind in ("string", "binary") or "<" in kind]
+    lengths = [f"nvl(octet_length(string({name})), 0L)" for name in varying]
+    return F.expr(f"1 + ({' + '.join([str(8 * len(rows.columns)), *lengths])}) DIV {ROW_BYTES}")
+
+
 @dataclass(frozen=True)
 class Layout:
     """What is known about the size of a set of parks. The default assumes nothing and suits any data.
@@ -54,8 +64,7 @@ class Layout:
         """The layout for counted parks. One is too long if it exceeds ``max_task_rows`` or a fair share of all rows."""
         cores = spark.sparkContext.defaultParallelism
         task_rows = min(max_task_rows, max(MIN_TASK_ROWS, n_rows // (TASKS_PER_CORE * cores)))
-        most_waves = max(TASKS_PER_CORE, int(spark.conf.get("spark.sql.shuffle.partitions")) // cores)
-        waves = min(max(n_rows // (MIN_TASK_ROWS * cores), 1), most_waves)
+        waves = max(n_rows // (max(task_rows, MIN_TASK_ROWS) * cores), 1)
         return cls(longest > task_rows, task_rows, n_parks, waves * cores)
 
     def for_long_parks(self, n_parks: int) -> Layout:
@@ -93,7 +102,8 @@ class Layout:
             return self.gather(rows).withColumns({"block": F.lit(0), "owned": F.lit(True)})
         counted = F.lit(True) if counted is None else counted
         rows = materialize(rows).withColumn("_hour", hour_start("ts"))
-        hours = rows.groupBy("park_id", "_hour").agg(F.count("*").alias("size"), F.count_if(counted).alias("n"))
+        size = F.sum(row_size(rows)).alias("size")
+        hours = rows.groupBy("park_id", "_hour").agg(size, F.count_if(counted).alias("n"))
         plan = materialize(self._plan_blocks(hours, before, after))
         if can_broadcast(plan.count()):
             plan = F.broadcast(plan)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-import math
+from collections.abc import Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -12,7 +12,9 @@ from pyspark.sql.types import IntegerType
 
 from galesift.functions import rules
 from galesift.operators.layout import Layout
+from galesift.operators.relational import union_all
 from galesift.operators.rolling import Frame, aligned, map_series, rolling, sliding_moments
+from galesift.session import materialize
 from galesift.settings import Settings
 
 FLAGS = ("is_macro_outlier", "is_micro_outlier", "final_outlier")
@@ -63,14 +65,33 @@ def peel_spikes(rows: DataFrame, sigma: float, passes: int, settings: Settings,
     """Repeat the band check, each time without the rows found so far, and keep the rows found.
 
     A tall spike widens its neighbours' bands and so hides smaller faults. Adds ``round_no``, the pass
-    that found the row, and its ``verdict``. All passes run after a single shuffle.
+    that found the row, and its ``verdict``.
+
+    Parks that fit a task run all passes there. Removing rows widens what a frame reaches, so split parks
+    are cut into blocks anew for each pass, until one finds nothing.
     """
+    if layout.split:
+        found = []
+        for number in range(1, passes + 1):
+            judged = materialize(_peel(rows, sigma, [number], settings, layout))
+            found.append(judged.where("found != 0"))
+            if found[-1].isEmpty():
+                break
+            rows = judged.where("found = 0").drop("found")
+    else:
+        found = [_peel(rows, sigma, range(1, passes + 1), settings, layout).where("found != 0")]
+    verdicts = {"round_no": F.abs("found"), "verdict": F.expr("IF(found > 0, 'SPIKE', 'DIP')")}
+    return union_all(found).withColumns(verdicts).drop("found")
+
+
+def _peel(rows: DataFrame, sigma: float, passes: Sequence[int], settings: Settings, layout: Layout) -> DataFrame:
+    """Add ``found``: the number of the pass that finds the row, negative for a dip, or else 0."""
     frame, buffer_mw = Frame.centred(settings.window_rows), settings.buffer_mw
 
     def compute(series: pa.Table) -> dict[str, pa.Array]:
         mw = series["mw"].to_numpy()
         found, left = np.zeros(len(mw), np.int32), np.arange(len(mw))
-        for number in range(1, passes + 1):
+        for number in passes:
             values = mw[left]
             mean, std = (aligned(moment, frame, len(values)) for moment in sliding_moments(values, frame.rows))
             low, high = rules.band(mean, std, sigma, buffer_mw)
@@ -81,27 +102,4 @@ def peel_spikes(rows: DataFrame, sigma: float, passes: int, settings: Settings,
             left = left[side == 0]
         return {"found": pa.array(found)}
 
-    reach = _peeling_reach(frame, sigma, passes) if layout.split else 0
-    return (
-        map_series(rows, layout, compute, {"found": IntegerType()}, Frame(reach, reach))
-        .where("found != 0")
-        .withColumns({"round_no": F.abs("found"), "verdict": F.expr("IF(found > 0, 'SPIKE', 'DIP')")})
-        .drop("found")
-    )
-
-
-def _peeling_reach(frame: Frame, sigma: float, passes: int) -> int:
-    """How many rows away a reading can still affect another one's verdict in the last pass.
-
-    Any ``frame.after + 1`` consecutive rows lie in each other's frames. The squared deviations in a
-    frame sum to ``rows - 1`` variances, so fewer than ``(rows - 1) / sigma^2`` of them can be spikes, and
-    as many dips. That limits how much one pass can shrink the series, and so how far frames can stretch.
-    """
-    run = frame.after + 1
-    surviving = run - 2 * math.floor((frame.rows - 1) / sigma**2)
-    if surviving < 1:
-        raise ValueError(f"with sigma {sigma}, peeling has no bounded reach in frames of {frame.rows} rows")
-    reach = 0
-    for _ in range(passes):
-        reach = math.ceil(reach / surviving) * run + frame.before
-    return reach
+    return map_series(rows, layout, compute, {"found": IntegerType()}, frame)

@@ -17,6 +17,11 @@ def can_broadcast(n_rows: int | None) -> bool:
     return n_rows is not None and n_rows <= BROADCAST_ROWS
 
 
+def quoted(name: str) -> str:
+    """A column name as Spark must be given it if it may hold dots, spaces or backticks."""
+    return "`" + name.replace("`", "``") + "`"
+
+
 def union_all(tables: Iterable[DataFrame]) -> DataFrame:
     """Stack tables by column name; a column that one of them lacks is null there.
 
@@ -28,9 +33,8 @@ def union_all(tables: Iterable[DataFrame]) -> DataFrame:
     first, *rest = tables
     if not rest:
         return first
-    hidden = (
-        table.unpivot(table.columns, F.lit(0), "_name", "_value").drop("_name", "_value") for table in (first, *rest)
-    )
+    unpivoted = (table.unpivot(list(map(quoted, table.columns)), F.lit(0), "_name", "_value") for table in (first, *rest))
+    hidden = (table.drop("_name", "_value") for table in unpivoted)
     return reduce(lambda top, bottom: top.unionByName(bottom, allowMissingColumns=True), hidden)
 
 
@@ -41,7 +45,7 @@ def look_up(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str, si
     """
     if can_broadcast(size):
         return rows.join(F.broadcast(table), list(keys), how)
-    scalars = [name for name, kind in rows.dtypes if "<" not in kind]
+    scalars = [quoted(name) for name, kind in rows.dtypes if "<" not in kind]
     salted = rows.withColumn("_salt", F.pmod(F.hash(*scalars), F.lit(SALTS)))
     copies = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
     return salted.join(copies.hint("merge"), [*keys, "_salt"], how).drop("_salt")

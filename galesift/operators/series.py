@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from galesift.functions.numeric import finite, nan_to_null, settled
@@ -54,10 +54,12 @@ def with_latest_before(readings: DataFrame, layout: Layout) -> DataFrame:
     return layout.max_before(readings, "latest_before", F.col("ts"), "line_no", BY_LINE)
 
 
-def hourly_means(readings: DataFrame, *columns: str) -> DataFrame:
+def hourly_means(readings: DataFrame, *columns: str, rounded: bool = True) -> DataFrame:
     """Resample to an unbroken series of clock hours, with the mean of each column's finite values."""
+    means = {name: F.avg(finite(name)) for name in columns}
     hours = readings.groupBy("park_id", hour_start("ts").alias("start")).agg(
-        F.count("*").alias("n_readings"), *[settled(F.avg(finite(name))).alias(name) for name in columns]
+        F.count("*").alias("n_readings"),
+        *[(settled(mean) if rounded else mean).alias(name) for name, mean in means.items()],
     )
     one_hour = F.expr("INTERVAL 1 HOUR")
     next_start = F.lead("start").over(Window.partitionBy("park_id").orderBy("start"))

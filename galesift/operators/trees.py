@@ -51,13 +51,22 @@ def average_path(n_rows: np.ndarray | int) -> np.ndarray:
     return np.where(n_rows > 2, 2 * (np.log(n - 1) + np.euler_gamma) - 2 * (n - 1) / n, n_rows == 2)
 
 
+def draw_samples(n_points: int, count: int, sample_rows: int, seed: int) -> np.ndarray:
+    """The positions of each tree's sample, tree after tree. Each draws without replacement from all points."""
+    random, n_sample = np.random.default_rng([seed, 0]), min(sample_rows, n_points)
+    return np.concatenate([random.choice(n_points, n_sample, replace=False, shuffle=False) for _ in range(count)])
+
+
 def grow(points: np.ndarray, count: int, sample_rows: int, seed: int) -> Trees:
     """Grow ``count`` trees, each on its own sample of ``points``, which has one row per feature."""
-    random = np.random.default_rng(seed)
-    points = np.ascontiguousarray(points)
-    n_points = points.shape[1]
-    n_sample = min(sample_rows, n_points)
-    rows = np.concatenate([random.choice(n_points, n_sample, replace=False, shuffle=False) for _ in range(count)])
+    return grow_on_samples(points[:, draw_samples(points.shape[1], count, sample_rows, seed)], count, seed)
+
+
+def grow_on_samples(samples: np.ndarray, count: int, seed: int) -> Trees:
+    """`grow`, given only the points that `draw_samples` picks, in its order."""
+    random = np.random.default_rng([seed, 1])
+    points = np.ascontiguousarray(samples)
+    rows, n_sample = np.arange(points.shape[1]), points.shape[1] // count
     trees = Trees.blank(count, n_sample)
 
     # Each sampled row's place among the current level's nodes of all trees.

@@ -12,11 +12,12 @@ from pathlib import Path
 import duckdb
 import pandas as pd
 import pyarrow as pa
+import pytest
+from pyspark import Accumulator
 from pyspark.sql import DataFrame, SparkSession
 
 from galesift.session import session_builder
 
-TABLES = ("production", "production_delta", "park_info", "park_weather", "nwp_archive", "park_files")
 START = datetime(2023, 1, 2)
 
 
@@ -35,15 +36,16 @@ def local_session() -> SparkSession:
 
 
 def data_dir(name: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail(f"set TEST_DATA_DIR to the folder that holds {name}", pytrace=False)
     return os.path.join(os.environ["TEST_DATA_DIR"], name)
 
 
 def run_sql(sql: str, folder: str) -> pa.Table:
     with duckdb.connect() as connection:
-        for table in TABLES:
-            path = f"{folder}/{table}.parquet"
-            files = f"{path}/*.parquet" if os.path.isdir(path) else path
-            connection.execute(f"CREATE VIEW {table} AS FROM read_parquet('{files}')")
+        for path in Path(folder).glob("*.parquet"):
+            files = path / "*.parquet" if path.is_dir() else path
+            connection.execute(f"CREATE VIEW {path.stem} AS FROM read_parquet('{files}')")
         return connection.sql(sql).to_arrow_table()
 
 
@@ -77,6 +79,12 @@ def power_lines(spark: SparkSession, series: dict[int, Sequence[float | None]],
     return table(spark, rows, "park_id BIGINT, line_no BIGINT, ts TIMESTAMP_NTZ, mw DOUBLE")
 
 
+def wind_series(spark: SparkSession, speeds: Sequence[float], parks: Iterable[int]) -> DataFrame:
+    """The same hourly wind for each park."""
+    rows = [(park_id, ts, float(ws), 90.0) for park_id in parks for ts, ws in zip(times(len(speeds), 60), speeds)]
+    return table(spark, rows, "park_id BIGINT, ts TIMESTAMP_NTZ, ws DOUBLE, wd DOUBLE")
+
+
 def capacities(spark: SparkSession, by_park: dict[int, float]) -> DataFrame:
     rows = [(park_id, float(mw), "RATED", None, None) for park_id, mw in by_park.items()]
     return table(spark, rows, "park_id BIGINT, capacity_mw DOUBLE, capacity_source STRING, lat DOUBLE, lon DOUBLE")
@@ -92,6 +100,27 @@ def physical_plan(rows: DataFrame) -> str:
     return printed.getvalue()
 
 
+def counting_reads(rows: DataFrame) -> tuple[DataFrame, Accumulator]:
+    """The same rows, and a counter that rises by one whenever one of them is read."""
+    counter = rows.sparkSession.sparkContext.accumulator(0)
+
+    def count(batches):
+        for batch in batches:
+            counter.add(len(batch))
+            yield batch
+
+    return rows.mapInArrow(count, rows.schema), counter
+
+
+def scanned_rows(rows: DataFrame) -> int:
+    """How many rows the Parquet scans hand on when a plan without shuffles is run."""
+    rows.collect()
+    plan = rows._jdf.queryExecution().executedPlan()
+    leaves = (plan.finalPhysicalPlan() if plan.nodeName() == "AdaptiveSparkPlan" else plan).collectLeaves()
+    scans = (leaves.apply(at) for at in range(leaves.size()) if "parquet" in leaves.apply(at).nodeName())
+    return sum(scan.metrics().apply("numOutputRows").value() for scan in scans)
+
+
 def file_stamps(folder: Path) -> dict[Path, int]:
     """Every file below a folder with the time of its last change."""
     return {path: path.stat().st_mtime_ns for path in folder.rglob("*") if path.is_file()}

@@ -65,6 +65,13 @@ def test_painting_and_descending_agree(monkeypatch):
     assert np.array_equal(painted, trees.scores(grown, points))
 
 
+def test_every_tree_draws_from_all_rows():
+    samples = trees.draw_samples(1_000_000, count=100, sample_rows=256, seed=50).reshape(100, 256)
+    assert all(len(set(sample)) == 256 for sample in samples)
+    assert (samples.min(axis=1) < 50_000).all() and (samples.max(axis=1) > 950_000).all()
+    assert len(np.unique(samples)) > 25_000
+
+
 def test_two_distinct_values_split_at_the_root():
     points = np.array([[1.0] * 7 + [np.nextafter(1.0, 2.0)], [3.0] * 8])
     paths = np.array([1 + brute_force.remaining_depth(7)] * 7 + [1])
@@ -83,7 +90,7 @@ def test_minimum_size_constant_parks_and_planted_faults(spark):
 
 
 def test_scores_ignore_row_order_other_parks_and_splitting(spark):
-    # So few trees that the park is longer than the pool that they are grown on.
+    # So few trees that most rows are in no sample.
     settings = Settings(power_forest=replace(Settings().power_forest, trees=5, sample_rows=64))
     lines = power_lines(spark, {park: np.random.default_rng(park).random(4000) for park in (1, 2)})
     alone = Fleet(lines.where("park_id = 1").orderBy(F.desc("mw")), settings=replace(settings, max_task_rows=700))

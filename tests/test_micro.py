@@ -87,3 +87,11 @@ def test_peeling_in_blocks_survives_dense_spikes(spark):
     whole, split = (peel_spikes(lines, 3.5, 10, Settings(), Layout(split, 1000)) for split in (False, True))
     assert whole.where("round_no = 10").count() > 0
     assert_same_rows(split, whole, tolerance=0)
+
+
+@pytest.mark.parametrize("sigma", [1.9, 2.5])
+def test_peeling_in_blocks_agrees_for_narrow_bands(spark, sigma):
+    lines = power_lines(spark, {1: np.random.default_rng(1).standard_t(2, 600) * 50})
+    whole, split = (peel_spikes(lines, sigma, 4, Settings(), Layout(split, 100)) for split in (False, True))
+    assert whole.where("round_no = 3").count() > 0
+    assert_same_rows(split, whole, tolerance=0)
