@@ -9,10 +9,11 @@ from dataclasses import fields
 
 from pyspark.sql import DataFrame, SparkSession
 
-from galesift.plans.folder_run import run_folders
+from galesift.plans.folder_run import resync_folders, run_folders
 from galesift.queries import auditing, deliveries, detection, folders, models, reporting, streams, weather
 from galesift.session import session_builder
 from galesift.settings import Settings
+from galesift.sources.cleaned_csv import CleanedFiles
 
 SHOWN_ROWS = 50
 
@@ -35,10 +36,12 @@ def main(arguments: Sequence[str] | None = None) -> None:
     run.add_argument("--input", required=True, help="folder that holds one folder per park")
     run.add_argument("--archive", help="forecast archive, for the parks that have no weather file")
     run.add_argument("--output", required=True, help="folder for cleaned files, tables and the summary")
-    tunable = [field for field in fields(Settings) if isinstance(field.default, (int, float, str))]
+    run.add_argument("--resync", action="store_true", help="redo only the folders that changed since the last run")
+    tunable = [field for field in fields(Settings) if isinstance(field.default, (int, float, str, tuple))]
     for field in tunable:
         flag = "--" + field.name.replace("_", "-")
-        run.add_argument(flag, type=type(field.default), default=field.default, help=f"default: {field.default}")
+        kind = {"nargs": "*"} if isinstance(field.default, tuple) else {"type": type(field.default)}
+        run.add_argument(flag, default=field.default, help=f"default: {field.default}", **kind)
 
     query = commands.add_parser("query", help="run one job over a folder of input tables")
     query.add_argument("name", choices=named_queries(), metavar="name")
@@ -56,8 +59,11 @@ def main(arguments: Sequence[str] | None = None) -> None:
         except ValueError as error:
             run.error(str(error))
         spark = session_builder().getOrCreate()
-        summary = run_folders(spark, options.input, options.archive, options.output, settings)
-        summary.orderBy("park_id").show(SHOWN_ROWS, truncate=False)
+        job = resync_folders if options.resync else run_folders
+        summary = job(spark, options.input, options.archive, options.output, settings)
+        summary.drop("fingerprint").orderBy("park_id").show(SHOWN_ROWS, truncate=False)
+        if n_stale := CleanedFiles(spark, options.output).stale().count():
+            print(f"{n_stale} files of earlier runs are no longer current; the table cleaned_files lists them.")
     else:
         result = named_queries()[options.name](session_builder().getOrCreate(), options.tables)
         if options.output:

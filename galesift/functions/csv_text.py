@@ -55,6 +55,15 @@ def parse_time(field: Column) -> Column:
     return F.when(text.rlike(_TIME), text.try_cast("timestamp_ntz"))
 
 
+def parse_time_as(field: Column, pattern: str) -> Column:
+    """A time written in one of Spark's datetime patterns, with English names; null if it does not fit.
+
+    Only zoned times can be parsed without raising errors, so the text is read as UTC, which skips no hour.
+    """
+    instant = F.try_to_timestamp(F.concat(F.trim(field), F.lit(" Z")), F.lit(f"{pattern} X"))
+    return F.timestamp_add("MICROSECOND", F.unix_micros(instant), F.expr("TIMESTAMP_NTZ'1970-01-01'"))
+
+
 def parse_number(field: Column) -> Column:
     """A decimal number with an optional exponent; null for anything else."""
     text = F.trim(field)

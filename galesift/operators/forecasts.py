@@ -15,6 +15,7 @@ FORECAST_FILE_PREFIX = "ecmwf_"
 
 VARIABLES = ("lat", "lon", "u", "v", "ws", "wd", "temperature")
 RECORD_ORDER = ("source_file", "entry_pos")
+NAMED_VALUES = "ARRAY<STRUCT<name: STRING, value: DOUBLE>>"
 
 
 def grid_names(records: DataFrame) -> list[str]:
@@ -75,6 +76,12 @@ def cell_values(checked: DataFrame) -> list[Column]:
     return [value.alias(name) for name, value in values.items()]
 
 
+def named_values(names: Column, values: Column) -> Column:
+    """Further weather variables as an array of ``name, value`` in order of their names, without the missing ones."""
+    pairs = F.zip_with(names, values, lambda name, value: F.struct(name.alias("name"), value.alias("value")))
+    return F.sort_array(F.filter(pairs, lambda pair: pair["value"].isNotNull())).cast(NAMED_VALUES)
+
+
 def grid_cells(checked: DataFrame) -> DataFrame:
     """One row per cell of every good record."""
     positions = F.explode(F.sequence(F.lit(0), F.array_size("lat") - 1))

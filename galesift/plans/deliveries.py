@@ -30,8 +30,9 @@ class ReadingStore:
     def merge(self, lines: DataFrame) -> int:
         """Add the times that the store lacks, quarantine lines without a time, and return the batch number."""
         batch = self.readings.next_batch()
-        known = self.quarantine.read().select(*lines.columns)
-        self.quarantine.append(lines.where("ts IS NULL").subtract(known), self.quarantine.next_batch())
+        timeless = lines.where("ts IS NULL")
+        known = self.quarantine.read(near=timeless).select(*lines.columns)
+        self.quarantine.append(timeless.subtract(known), self.quarantine.next_batch())
         self.readings.admit(lines, batch)
         return batch
 
@@ -67,7 +68,7 @@ class CleanedStore:
         return report.select("park_id", action.alias("action"), "n_new", *summary.columns[1:])
 
     def _clean(self, parks: DataFrame, batch: int) -> None:
-        fleet = Fleet(self.store.readings.series(), self.parks, settings=self.settings).only(parks)
+        fleet = Fleet(materialize(self.store.readings.series(parks=parks)), self.parks, settings=self.settings)
         flagged = materialize(clean_statistical(fleet))
         self.flagged.replace_parks(flagged)
         pct = outlier_pct(F.col("n_macro") + F.col("n_micro"), F.col("n_readings"))

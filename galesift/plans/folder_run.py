@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import json
+from collections.abc import Callable
+from dataclasses import asdict
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -15,12 +18,15 @@ from galesift.plans.weather_store import WeatherStore
 from galesift.reports.flags import chart_data, park_summary
 from galesift.session import materialize
 from galesift.settings import Settings
-from galesift.sources import folders
+from galesift.sources import folders, paths
 from galesift.sources.archive import Archive
-from galesift.sources.cleaned_csv import output_name, write_cleaned
+from galesift.sources.cleaned_csv import CleanedFiles, output_name
 from galesift.sources.files import FolderTree, ParkFiles
 from galesift.sources.stores import save
 
+# The summary comes last: a folder counts as done only once its fingerprint is there.
+RUN_TABLES = ("quarantine", "worst_weeks", "summary")
+
 
 class Loaded(NamedTuple):
     """The typed tables of a folder tree. ``catalog`` and ``parks`` have a row for every folder."""
@@ -29,6 +35,7 @@ class Loaded(NamedTuple):
     parks: DataFrame
     readings: DataFrame
     weather: DataFrame
+    quarantine: DataFrame
 
 
 def run_folders(
@@ -36,29 +43,46 @@ def run_folders(
 ) -> DataFrame:
     """Load, route, flag and report every park folder, and return the summary, which has a row for each.
 
-    Besides the tables of `load_folders`, ``output_root`` gets a CSV per processed park in ``cleaned``, the
-    data of its worst-week chart in ``worst_weeks``, and ``summary``. A park that cannot be processed has a
-    ``status`` that says why, and stops no other.
+    ``output_root`` gets the `CleanedFiles`, the data of each park's worst-week chart in ``worst_weeks``, bad
+    lines and files in ``quarantine``, and ``summary``. A park that cannot be processed has a ``status`` that
+    says why, and stops no other. A rerun replaces these and reuses the weather in ``weather_store``.
     """
-    archive = Archive(spark, archive_path) if archive_path else None
-    loaded = load_folders(FolderTree(spark, input_root), archive, output_root, settings)
-    fleet = Fleet(loaded.readings, loaded.parks, loaded.weather, settings)
-    flagged = materialize(clean_fleet(fleet).flagged)
-    write_cleaned(flagged, loaded.catalog, f"{output_root}/cleaned", settings)
-    save(chart_data(flagged, fleet.layout), output_root, "worst_weeks")
+    return _run(FolderTree(spark, input_root), archive_path, output_root, settings)
 
-    names = loaded.catalog.withColumns({"park_id": F.col("folder"), "output_name": output_name(F.col("file_name"))})
-    processed = park_summary(flagged).join(names.select("park_id", "output_name"), "park_id")
-    status = F.expr("IF(status = 'OK' AND mode IS NULL, 'ERROR_NO_DATA', status)")
-    summary = loaded.parks.select("park_id", "status", "n_bad_times").join(processed, "park_id", "left")
-    return save(summary.withColumn("status", status), output_root, "summary")
 
+def resync_folders(
+    spark: SparkSession, input_root: str, archive_path: str | None, output_root: str, settings: Settings = Settings()
+) -> DataFrame:
+    """Bring the output of `run_folders` up to date, loading and cleaning only the folders that were added or changed.
 
-def export_statistical(files: ParkFiles, output_root: str, settings: Settings = Settings()) -> None:
+    A folder has changed if the names, sizes or modification times of its files have, or the settings. One that was
+    unreadable is tried again, and so are all if the last run did not finish. Returns the summary with each folder's ``action``: ADDED,
+    CHANGED, UNCHANGED, or REMOVED with nulls for the rest.
+    """
+    tree = FolderTree(spark, input_root)
+    if not all(paths.exists(spark, f"{output_root}/{name}/_SUCCESS") for name in RUN_TABLES):
+        return _run(tree, archive_path, output_root, settings).withColumn("action", F.lit("ADDED"))
+
+    summary = spark.read.parquet(f"{output_root}/summary")
+    before, now = F.col("before"), F.col("fingerprint")
+    changed = (before != now) | (F.col("status") == "UNREADABLE")
+    action = F.when(before.isNull(), "ADDED").when(now.isNull(), "REMOVED").when(changed, "CHANGED")
+    compared = summary.select("park_id", "status", now.alias("before")).join(_fingerprints(tree, settings), "park_id", "full")
+    actions = materialize(compared.select("park_id", action.otherwise("UNCHANGED").alias("action")))
+    outdated = actions.where("action != 'UNCHANGED'")
+    if not outdated.isEmpty():
+        subtree = tree.only(outdated.selectExpr("park_id AS folder"))
+        summary = _run(subtree, archive_path, output_root, settings, actions.where("action = 'UNCHANGED'"))
+    return summary.join(actions, "park_id", "right")
+
+
+def export_statistical(files: ParkFiles, output_root: str, settings: Settings = Settings()) -> CleanedFiles:
     """Clean every production file with the statistical detector, which needs no weather, straight to CSV."""
-    catalog = materialize(folders.production_catalog(files))
-    flagged = materialize(clean_statistical(power_fleet(files, catalog, settings)))
-    write_cleaned(flagged, catalog, output_root, settings)
+    catalog, fleet, quarantine = power_fleet(files, settings)
+    cleaned = CleanedFiles(catalog.sparkSession, output_root)
+    cleaned.write(materialize(clean_statistical(fleet)), fleet, catalog)
+    save(quarantine, output_root, "quarantine")
+    return cleaned
 
 
 def load_folders(files: ParkFiles, archive: Archive | None, root: str, settings: Settings = Settings()) -> Loaded:
@@ -66,23 +90,19 @@ def load_folders(files: ParkFiles, archive: Archive | None, root: str, settings:
 
     The production files' other columns are kept in ``extras``; the catalog's ``header`` names them.
     A folder with a weather file uses it, even if it has no rows. Any other folder with a position gets a
-    series from the archive, which stays in ``weather_store`` for later runs.
+    series from the archive, which stays in ``weather_store`` for later runs. A folder whose production or
+    weather file cannot be read to its end is UNREADABLE and gives no readings.
     """
-    catalog = save(folders.production_catalog(files), root, "catalog")
-    lines = folders.production_lines(files, catalog)
-    readings = save(folders.production_readings(lines), root, "readings")
-    quarantine = save(folders.timeless_lines(lines), root, "quarantine")
-
-    found = catalog.selectExpr("folder AS park_id", "status", "has_weather_file")
-    parks = materialize(folders.park_metadata(files, settings).join(found, "park_id"))
-    weather = save(_weather(files, parks.where("status = 'OK'"), archive, root), root, "weather")
-    return Loaded(catalog, save(_described(parks, readings, weather, quarantine), root, "parks"), readings, weather)
+    return _load(files, archive, root, settings, lambda rows, name: save(rows, root, name))
 
 
-def power_fleet(files: ParkFiles, catalog: DataFrame, settings: Settings) -> Fleet:
-    """The folders' readings and metadata, without weather."""
-    readings = materialize(folders.production_readings(folders.production_lines(files, catalog)))
-    return Fleet(readings, materialize(folders.park_metadata(files, settings)), settings=settings)
+def power_fleet(files: ParkFiles, settings: Settings) -> tuple[DataFrame, Fleet, DataFrame]:
+    """The catalog, the folders' readings and metadata without weather, and what is quarantined."""
+    catalog = materialize(folders.production_catalog(files, settings))
+    production = folders.production_lines(files, catalog, settings)
+    lines = production.lines.select("park_id", "line_no", "ts", "mw", "extras")
+    fleet = Fleet(lines, materialize(folders.park_metadata(files, settings)), settings=settings)
+    return catalog, fleet, folders.quarantined(production)
 
 
 def load_status() -> Column:
@@ -91,13 +111,67 @@ def load_status() -> Column:
     return F.when(empty, "EMPTY").otherwise(F.col("status")).alias("status")
 
 
-def _weather(files: ParkFiles, parks: DataFrame, archive: Archive | None, root: str) -> DataFrame:
+def _run(
+    tree: FolderTree, archive_path: str | None, root: str, settings: Settings, unchanged: DataFrame | None = None
+) -> DataFrame:
+    """Process a tree's folders, and keep the earlier output of the ``unchanged`` parks beside theirs."""
+    spark = tree.spark
+    archive = Archive(spark, archive_path, more_variables=None) if archive_path else None
+    loaded = _load(tree, archive, root, settings, lambda rows, _: materialize(rows))
+    fleet = Fleet(loaded.readings, loaded.parks, loaded.weather, settings)
+    flagged = materialize(clean_fleet(fleet).flagged)
+
+    names = loaded.catalog.withColumns({"park_id": F.col("folder"), "output_name": output_name(F.col("file_name"))})
+    processed = park_summary(flagged).join(names.select("park_id", "output_name"), "park_id")
+    summary = (
+        loaded.parks.select("park_id", "status", "record_state", "capacity_mw", "weather_source", "n_bad_times")
+        .join(processed, "park_id", "left")
+        .withColumn("status", F.expr("IF(status = 'OK' AND mode IS NULL, 'ERROR_NO_DATA', status)"))
+        .join(_fingerprints(tree, settings), "park_id")
+    )
+    tables, untouched = dict(zip(RUN_TABLES, (loaded.quarantine, chart_data(flagged, fleet.layout), summary))), None
+    if unchanged is not None:
+        kept = {name: spark.read.parquet(f"{root}/{name}").join(unchanged, "park_id", "left_semi") for name in tables}
+        tables = {name: materialize(union_all([rows, kept[name]])) for name, rows in tables.items()}
+        untouched = kept["summary"].where("status = 'OK'").selectExpr("park_id AS folder", "output_name AS file_name")
+    CleanedFiles(spark, root).write(flagged, fleet, loaded.catalog, untouched)
+    return {name: save(rows, root, name) for name, rows in tables.items()}["summary"]
+
+
+def _fingerprints(tree: FolderTree, settings: Settings) -> DataFrame:
+    state = F.xxhash64(F.lit(json.dumps(asdict(settings))), "file_name", "size", "modified", "error")
+    return tree.listing.groupBy(F.col("folder").alias("park_id")).agg(F.bit_xor(state).alias("fingerprint"))
+
+
+def _load(
+    files: ParkFiles,
+    archive: Archive | None,
+    store_root: str,
+    settings: Settings,
+    keep: Callable[[DataFrame, str], DataFrame],
+) -> Loaded:
+    catalog = keep(folders.production_catalog(files, settings), "catalog")
+    production, own_weather = folders.production_lines(files, catalog, settings), folders.stored_weather(files, settings)
+    quarantine = keep(folders.quarantined(production, own_weather), "quarantine")
+
+    lost = union_all([production.unreadable, own_weather.unreadable]).selectExpr("park_id", "'UNREADABLE' AS fault")
+    found = catalog.withColumnRenamed("folder", "park_id").join(lost.distinct(), "park_id", "left")
+    found = found.selectExpr("park_id", "nvl(fault, status) AS status", "has_weather_file")
+    parks = materialize(folders.park_metadata(files, settings).join(found, "park_id"))
+    lines = folders.without_parks(production.lines, own_weather.unreadable)
+    readings = keep(folders.production_readings(lines), "readings")
+    weather = keep(_weather(own_weather.lines, parks.where("status = 'OK'"), archive, store_root), "weather")
+    described = keep(_described(parks, readings, weather, quarantine), "parks")
+    return Loaded(catalog, described, readings, weather, quarantine)
+
+
+def _weather(from_files: DataFrame, parks: DataFrame, archive: Archive | None, root: str) -> DataFrame:
     with_file, without_file = parks.where("has_weather_file"), parks.where("NOT has_weather_file")
     store = WeatherStore(parks.sparkSession, root, park_type="STRING")
     if archive:
         store.fill(without_file, archive)
-    from_files = folders.stored_weather(files).join(with_file, "park_id", "left_semi")
-    return union_all([from_files, store.lines().drop("line_no", "origin").join(without_file, "park_id", "left_semi")])
+    stored = store.lines().drop("line_no", "origin").join(without_file, "park_id", "left_semi")
+    return union_all([from_files.join(with_file, "park_id", "left_semi"), stored])
 
 
 def _described(parks: DataFrame, readings: DataFrame, weather: DataFrame, quarantine: DataFrame) -> DataFrame:
@@ -105,7 +179,7 @@ def _described(parks: DataFrame, readings: DataFrame, weather: DataFrame, quaran
     rows = [
         readings.select("park_id", "ts"),
         weather.selectExpr("park_id", "1 AS weather_row"),
-        quarantine.selectExpr("park_id", "1 AS bad_line"),
+        quarantine.where("reason = 'BAD_TIME'").selectExpr("park_id", "1 AS bad_line"),
     ]
     counts = union_all(rows).groupBy("park_id").agg(
         F.count("ts").alias("n_readings"),
@@ -119,6 +193,7 @@ def _described(parks: DataFrame, readings: DataFrame, weather: DataFrame, quaran
     return counted.select(
         "park_id",
         load_status(),
+        "record_state",
         "capacity_mw",
         "capacity_source",
         "lat",

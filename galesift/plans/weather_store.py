@@ -5,10 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from galesift.operators.nearest import park_weather
+from galesift.operators.forecasts import NAMED_VALUES
 from galesift.operators.series import first_per_time
 from galesift.session import materialize
-from galesift.sources.archive import Archive
+from galesift.sources.archive import REJECTED_RECORDS, Archive
 from galesift.sources.stores import BatchLog, save
 from galesift.sources.tables import WEATHER_VALUES
 
@@ -18,16 +18,20 @@ def extract_weather(archive: Archive, parks: DataFrame, root: str) -> DataFrame:
 
     All series have the same length, so partitioning by park is balanced.
     """
-    series = park_weather(archive.forecasts(), parks).drop("source_file")
+    series = archive.series(parks).drop("source_file")
     return save(series.repartition("park_id").sortWithinPartitions("park_id", "ts"), root, "weather")
 
 
 class WeatherStore:
-    """Weather lines by park. A park's whole series arrives in one batch, so it is either complete or absent."""
+    """Weather lines by park. A park's whole series arrives in one batch, so it is either complete or absent.
+
+    ``skipped_files`` tells under the same batch number which archive files could not contribute to it.
+    """
 
     def __init__(self, spark: SparkSession, root: str, park_type: str = "BIGINT") -> None:
-        schema = f"park_id {park_type}, line_no BIGINT, ts TIMESTAMP_NTZ, {WEATHER_VALUES}, origin STRING"
-        self.log = BatchLog(spark, root, "weather_store", schema)
+        line = f"park_id {park_type}, line_no BIGINT, ts TIMESTAMP_NTZ, {WEATHER_VALUES}"
+        self.log = BatchLog(spark, root, "weather_store", f"{line}, origin STRING, extras {NAMED_VALUES}")
+        self.skipped_files = BatchLog(spark, root, "weather_store_skipped_files", REJECTED_RECORDS)
 
     def adopt(self, lines: DataFrame) -> None:
         """Take over series that were made elsewhere, for the parks that have none here."""
@@ -37,17 +41,21 @@ class WeatherStore:
         """Extract series for the parks that have coordinates but no line in the store."""
         lacking = materialize(self._lacking(parks.where("lat IS NOT NULL AND lon IS NOT NULL")))
         if not lacking.isEmpty():
-            self._add(park_weather(archive.forecasts(), lacking).withColumn("line_no", F.lit(0)), "ARCHIVE")
+            if not (skipped := archive.unreadable_files()).isEmpty():
+                self.skipped_files.append(skipped, self.log.next_batch())
+            self._add(archive.series(lacking).withColumn("line_no", F.lit(0)), "ARCHIVE")
 
     def lines(self) -> DataFrame:
         return self.log.read().drop("batch")
 
     def series(self) -> DataFrame:
-        """The store as the detectors read it: one row per park and time."""
-        return first_per_time(self.lines()).drop("line_no")
+        """The store as the detectors read it: one row per park and time, with the standard variables."""
+        return first_per_time(self.lines().drop("extras")).drop("line_no")
 
     def _lacking(self, rows: DataFrame) -> DataFrame:
         return rows.join(self.log.read().select("park_id").distinct(), "park_id", "left_anti")
 
     def _add(self, lines: DataFrame, origin: str) -> None:
+        if "extras" not in lines.columns:
+            lines = lines.withColumn("extras", F.array())
         self.log.append(lines.withColumn("origin", F.lit(origin)), self.log.next_batch())

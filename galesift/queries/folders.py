@@ -7,7 +7,6 @@ from pyspark.sql import DataFrame, SparkSession
 from galesift.plans.folder_run import export_statistical, load_folders, run_folders
 from galesift.session import new_workspace
 from galesift.sources import folders
-from galesift.sources.cleaned_csv import read_cleaned
 from galesift.sources.files import FileTable, FolderTree
 from galesift.sources.stores import save
 from galesift.sources.tables import Tables
@@ -21,7 +20,7 @@ def production_file_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def production_csv_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """The production files of all layouts as one typed series per folder."""
-    return _by_folder(folders.production_readings(_production_lines(spark, data_dir)))
+    return _by_folder(folders.production_readings(_production_lines(spark, data_dir).lines))
 
 
 def production_csv_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -32,7 +31,7 @@ def production_csv_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def weather_csv_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """The folders' weather files as one typed table."""
-    return _by_folder(folders.stored_weather(_tree(spark, data_dir)))
+    return _by_folder(folders.stored_weather(_tree(spark, data_dir)).lines.drop("extras"))
 
 
 def metadata_json_load(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -43,14 +42,12 @@ def metadata_json_load(spark: SparkSession, data_dir: str) -> DataFrame:
 def park_folder_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load all folders into typed tables, and tell what each one gave."""
     parks = load_folders(_tree(spark, data_dir), Tables(spark, data_dir).archive, new_workspace(spark)).parks
-    return _by_folder(parks.drop("capacity_source", "n_bad_times"))
+    return _by_folder(parks.drop("record_state", "capacity_source", "n_bad_times"))
 
 
 def cleaned_csv_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean each production file into a CSV with the statistical detector, and read those files back."""
-    output_root = new_workspace(spark)
-    export_statistical(_tree(spark, data_dir), output_root)
-    return _by_folder(read_cleaned(FolderTree(spark, output_root)))
+    return _by_folder(export_statistical(_tree(spark, data_dir), new_workspace(spark)).read())
 
 
 def fleet_folder_run(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -65,7 +62,7 @@ def _tree(spark: SparkSession, data_dir: str) -> FolderTree:
     return FileTable(Tables(spark, data_dir).park_files).unpack(new_workspace(spark))
 
 
-def _production_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+def _production_lines(spark: SparkSession, data_dir: str) -> folders.Parsed:
     tree = _tree(spark, data_dir)
     return folders.production_lines(tree, folders.production_catalog(tree))
 

@@ -2,7 +2,8 @@
 
 from galesift.queries.detection_sql import resolved_parks, statistical_evidence
 from galesift.queries.weather_sql import RECORD_REPORT
-from galesift.sources.folders import NOT_PRODUCTION, WEATHER_HEADERS
+from galesift.settings import Settings
+from galesift.sources.folders import WEATHER_HEADERS
 
 
 def _number(field: str) -> str:
@@ -33,7 +34,8 @@ FILE_LAYOUTS = f"""
 WITH chosen AS (
     SELECT folder, count(*) FILTER (candidate) AS n_candidates, min(file_name) FILTER (candidate) AS file_name
     FROM (SELECT *, ends_with(file_name, '.csv') AND NOT starts_with(file_name, '.')
-                    AND NOT regexp_matches(file_name, '{"|".join(NOT_PRODUCTION)}') AS candidate FROM park_files)
+                    AND NOT regexp_matches(file_name, '{"|".join(Settings().excluded_words)}') AS candidate
+          FROM park_files)
     GROUP BY folder
 )
 SELECT folder, n_candidates, file_name, fields AS header, time_pos,

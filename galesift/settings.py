@@ -1,10 +1,13 @@
-"""Thresholds and model parameters of the detectors."""
+"""Thresholds and model parameters of the detectors, and the conventions of park folders."""
 
 from __future__ import annotations
 
+import tomllib
 from dataclasses import dataclass
+from importlib import resources
 
 ISOLATED_METHODS = ("ISO_FOREST", "STATISTICAL")
+SITE = tomllib.loads(resources.files(__package__).joinpath("site.toml").read_text(encoding="utf-8"))
 
 
 @dataclass(frozen=True)
@@ -58,6 +61,11 @@ class Settings:
     min_common_times: int = 25
     isolated_method: str = "ISO_FOREST"
 
+    # A CSV whose name holds one of the `excluded_words` is not a production file. Times in files are ISO, to the
+    # minute or second, or else of the first of `time_formats` that fits, given as Spark's datetime patterns.
+    excluded_words: tuple[str, ...] = tuple(SITE["excluded_words"])
+    time_formats: tuple[str, ...] = ()
+
     # Longer series are cut into blocks that run in parallel. This never changes a result.
     max_task_rows: int = 2_000_000
 

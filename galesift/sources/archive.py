@@ -2,13 +2,20 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import suppress
+from functools import cached_property
+from urllib.parse import unquote
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from galesift.operators.forecasts import VARIABLES, check_records, first_records
-from galesift.operators.relational import union_all
+from galesift.operators.forecasts import VARIABLES, check_records, first_records, named_values
+from galesift.operators.nearest import park_weather
+from galesift.operators.relational import quoted, union_all
+from galesift.sources import paths
 
 GRID = "ARRAY<ARRAY<DOUBLE>>"
 ARCHIVE = "source_file STRING, entry_pos BIGINT, hour_key STRING" + "".join(f", {name} {GRID}" for name in VARIABLES)
@@ -21,22 +28,24 @@ def rejected_records(checked: DataFrame) -> DataFrame:
 
 
 class Archive:
-    """A Parquet file, or a folder of them. A file that cannot be read is skipped and shows in `rejects`.
+    """A Parquet file, or a folder of them.
 
-    ``more_variables`` names further grids to carry along, such as pressure.
+    A file that cannot be read to its end is skipped whole and shows in `rejects`. ``more_variables`` names
+    further grids to carry along, such as pressure. None stands for all that any file has; pyarrow must then be
+    able to open the path.
     """
 
-    def __init__(self, spark: SparkSession, path: str, more_variables: Sequence[str] = ()) -> None:
-        self.spark, self.path = spark, path
-        self.schema = ARCHIVE + "".join(f", {name} {GRID}" for name in more_variables)
+    def __init__(self, spark: SparkSession, path: str, more_variables: Sequence[str] | None = ()) -> None:
+        self.spark, self.path, self.more_variables = spark, path, more_variables
 
     def raw(self) -> DataFrame:
         """Every record. Files without ``source_file`` and ``entry_pos`` supply their own name and row order."""
         located = {
-            "source_file": F.coalesce("source_file", "_metadata.file_name"),
+            "source_file": F.coalesce("source_file", _unescaped("_metadata.file_name")),
             "entry_pos": F.coalesce("entry_pos", "_metadata.row_index"),
         }
-        return self._scan().withColumns(located)
+        sound = self._scan(tolerant=False).where(~F.col("_metadata.file_path").isin(self._unreadable_paths))
+        return sound.withColumns(located).toDF("source_file", "entry_pos", "hour_key", *VARIABLES, *self._further)
 
     def records(self) -> DataFrame:
         """Every record, with the verdict of `check_records`."""
@@ -46,12 +55,73 @@ class Archive:
         """The one record that counts for each time."""
         return first_records(self.records())
 
+    def series(self, parks: DataFrame) -> DataFrame:
+        """The `park_weather` of the `forecasts`. Further variables, if any, are `named_values` in ``extras``."""
+        series = park_weather(self.forecasts(), parks)
+        if not self._further:
+            return series
+        extras = named_values(F.lit(list(self._further.values())), F.array(*self._further))
+        return series.withColumn("extras", extras).drop(*self._further)
+
+    def unreadable_files(self) -> DataFrame:
+        """The files that are skipped, in the form of `rejected_records`."""
+        files = self._files().where(F.col("file_path").isin(self._unreadable_paths))
+        nowhere = ["CAST(NULL AS BIGINT) AS entry_pos", "CAST(NULL AS STRING) AS hour_key"]
+        named = files.select(_unescaped("file_name").alias("source_file"))
+        return named.selectExpr("*", *nowhere, "'UNREADABLE_FILE' AS reason")
+
     def rejects(self) -> DataFrame:
-        """The bad records, and the files that gave no record at all."""
-        files = self.spark.read.format("binaryFile").load(self.path).select("_metadata.*")
-        unread = files.join(self._scan().select("_metadata.file_path").distinct(), "file_path", "left_anti")
-        lost = unread.selectExpr("file_name AS source_file", "'UNREADABLE_FILE' AS reason")
-        return union_all([rejected_records(self.records()), lost])
-
-    def _scan(self) -> DataFrame:
-        return self.spark.read.schema(self.schema).option("ignoreCorruptFiles", True).parquet(self.path)
+        """The bad records and the `unreadable_files`."""
+        return union_all([rejected_records(self.records()), self.unreadable_files()])
+
+    @cached_property
+    def _further(self) -> dict[str, str]:
+        """The further grids by the neutral names that they travel under; their own may be those of working columns."""
+        names = self.more_variables
+        if names is None:
+            found = self._files().select("file_path").mapInArrow(_grid_columns, "name STRING").distinct()
+            names = sorted(name for (name,) in found.collect() if name.lower() not in VARIABLES)
+        return {f"further_{at}": name for at, name in enumerate(names)}
+
+    @cached_property
+    def _unreadable_paths(self) -> list[str]:
+        """The files that give no record, or fewer in a trial read of every column than their footer counts.
+
+        Spark holds the paths of all files anyway, so this list is no new burden.
+        """
+        trial, path = self._scan(tolerant=True), "_metadata.file_path"
+        sightings = [
+            self._files().select("file_path"),
+            trial.selectExpr(path, "1 AS in_footer"),
+            trial.selectExpr(path, "hash(*) AS decoded"),
+        ]
+        counts = union_all(sightings).groupBy("file_path").agg(
+            F.count("in_footer").alias("n_stated"), F.count("decoded").alias("n_read")
+        )
+        return [row.file_path for row in counts.where("n_read = 0 OR n_read < n_stated").collect()]
+
+    def _files(self) -> DataFrame:
+        return self.spark.read.format("binaryFile").load(self.path).select("_metadata.*")
+
+    def _scan(self, tolerant: bool) -> DataFrame:
+        schema = ARCHIVE + "".join(f", {quoted(name)} {GRID}" for name in self._further.values())
+        return self.spark.read.schema(schema).option("ignoreCorruptFiles", tolerant).parquet(self.path)
+
+
+def _unescaped(file_name: str) -> Column:
+    """Spark gives file names as in a URI, where a plus sign is itself."""
+    return F.url_decode(F.replace(file_name, F.lit("+"), F.lit("%2B")))
+
+
+def _grid_columns(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The names of the grids in some files. One without a footer is left to `Archive.unreadable_files`."""
+
+    def is_grid(kind: pa.DataType, depth: int = 2) -> bool:
+        return hasattr(kind, "value_type") and is_grid(kind.value_type, depth - 1) if depth else kind == pa.float64()
+
+    names = set()
+    for path in (path for batch in batches for path in batch["file_path"].to_pylist()):
+        filesystem, location = paths.in_task(unquote(path))
+        with suppress(pa.ArrowInvalid, OSError):
+            names.update(field.name for field in pq.read_schema(location, filesystem=filesystem) if is_grid(field.type))
+    yield pa.record_batch({"name": pa.array(list(names), pa.string())})

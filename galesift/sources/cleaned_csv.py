@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from galesift.fleet import Fleet, parkwise
@@ -11,9 +11,10 @@ from galesift.functions.times import day_of
 from galesift.operators.micro import FLAGS
 from galesift.operators.relational import union_all
 from galesift.session import materialize
-from galesift.settings import Settings
+from galesift.sources import paths
 from galesift.sources.files import FolderTree, write_files
 from galesift.sources.folders import production_lines, with_column_roles
+from galesift.sources.stores import save
 
 # What ends the name of a cleaned file, and the header names of its power and flag columns.
 CLEANED_SUFFIX = "_CLEANED.csv"
@@ -25,38 +26,69 @@ def output_name(file_name: Column) -> Column:
     return F.regexp_replace(file_name, r"\.csv\z", CLEANED_SUFFIX)
 
 
-def write_cleaned(flagged: DataFrame, catalog: DataFrame, root: str, settings: Settings = Settings()) -> None:
-    """Write ``<root>/<park>/<production file>_CLEANED.csv`` in time order, replacing an earlier one.
+class CleanedFiles:
+    """The files ``<root>/cleaned/<park>/<production file>_CLEANED.csv``, and the table that says which are current.
 
-    Blocks of a long series are sorted and formatted in parallel. Only appending their finished text to
-    the one file is sequential. ``flagged`` is read more than once and should be stored or materialized.
+    A rerun replaces a file of the same name. If a park can no longer be cleaned, or its production file has another
+    name now, its earlier file is `stale`. Files of earlier runs are never deleted here, but a stale one is marked
+    in ``<root>/cleaned_files`` and is not `read`.
     """
-    targets = catalog.where("status = 'OK'").select(
-        F.col("folder").alias("park_id"),
-        output_name(F.col("file_name")).alias("file_name"),
-        F.expr("power_pos + IF(power_pos < time_pos, 1, 0) AS power_at"),
-        F.concat_ws(",", F.transform(_cleaned_header(), quote_field)).alias("header_line"),
-    )
-    targets = materialize(targets.join(flagged.select("park_id").distinct(), "park_id", "left_semi"))
-    headers = targets.selectExpr("park_id AS folder", "file_name", r"concat(header_line, '\n') AS text")
-    write_files(union_all([headers, _text_pieces(Fleet(flagged, targets, settings=settings))]), root)
-
-
-def read_cleaned(tree: FolderTree) -> DataFrame:
-    """The rows of all cleaned files in a tree, with ``row_no``, their position in the file."""
-    catalog = with_column_roles(tree.listing.where(F.col("file_name").endswith(CLEANED_SUFFIX)))
-    is_power = F.transform("header", lambda name, at: (at > 0) & (name == POWER_HEADER))
-    catalog = catalog.withColumn("power_pos", (F.array_position(is_power, True) - 1).cast("int"))
-    n_extras = F.size("extras") - len(FLAGS)
-    return production_lines(tree, catalog).select(
-        "park_id",
-        "ts",
-        F.col("file_name").alias("output_name"),
-        (F.col("line_no") - 1).alias("row_no"),
-        "mw",
-        F.slice("extras", 1, F.greatest(n_extras, F.lit(0))).alias("extras"),
-        *[F.get("extras", n_extras + at).try_cast("boolean").alias(name) for at, name in enumerate(FLAGS)],
-    )
+
+    def __init__(self, spark: SparkSession, root: str) -> None:
+        self.spark, self.root, self.tree_root = spark, root, f"{root}/cleaned"
+
+    def write(self, flagged: DataFrame, fleet: Fleet, catalog: DataFrame, untouched: DataFrame | None = None) -> None:
+        """Write the stored ``flagged`` readings of a fleet in time order. The ``untouched`` files stay current too.
+
+        Blocks of a long series are sorted and formatted in parallel. Only appending their finished text to
+        the one file is sequential.
+        """
+        targets = catalog.where("status = 'OK'").select(
+            F.col("folder").alias("park_id"),
+            output_name(F.col("file_name")).alias("file_name"),
+            F.expr("power_pos + IF(power_pos < time_pos, 1, 0) AS power_at"),
+            F.concat_ws(",", F.transform(_cleaned_header(), quote_field)).alias("header_line"),
+        )
+        targets = materialize(targets.join(flagged.select("park_id").distinct(), "park_id", "left_semi"))
+        headers = targets.selectExpr("park_id AS folder", "file_name", r"concat(header_line, '\n') AS text")
+        current = [headers] if untouched is None else [headers, untouched]
+        files = [rows.selectExpr("folder", "file_name", "true AS is_current") for rows in current]
+        if paths.exists(self.spark, self.tree_root):
+            earlier = FolderTree(self.spark, self.tree_root).listing.where(F.col("file_name").endswith(CLEANED_SUFFIX))
+            files.append(earlier.selectExpr("folder", "file_name", "false AS is_current"))
+
+        lines = _text_pieces(Fleet(flagged, targets, settings=fleet.settings, sizes=fleet.sizes))
+        write_files(union_all([headers, lines]), self.tree_root)
+        register = union_all(files).groupBy("folder", "file_name").agg(F.max("is_current").alias("is_current"))
+        save(register, self.root, "cleaned_files")
+
+    def register(self) -> DataFrame:
+        """``folder, file_name, is_current`` of every cleaned file that was on disk after the last run."""
+        return self.spark.read.parquet(f"{self.root}/cleaned_files")
+
+    def stale(self) -> DataFrame:
+        """``folder, file_name`` of the files that the last run would not have written, and that may be deleted."""
+        return self.register().where("NOT is_current").drop("is_current")
+
+    def read(self) -> DataFrame:
+        """The rows of all current files, with ``row_no``, their position in the file."""
+        tree = FolderTree(self.spark, self.tree_root)
+        current = tree.listing.join(self.register().where("is_current"), ["folder", "file_name"], "left_semi")
+        is_power = F.transform("header", lambda name, at: (at > 0) & (name == POWER_HEADER))
+        catalog = with_column_roles(current).withColumn("power_pos", (F.array_position(is_power, True) - 1).cast("int"))
+        lines, unreadable = production_lines(tree, catalog)
+        if lost := unreadable.first():
+            raise OSError(f"cannot read {self.tree_root}/{lost.park_id}/{lost.file_name}: {lost.error}")
+        n_extras = F.size("extras") - len(FLAGS)
+        return lines.select(
+            "park_id",
+            "ts",
+            F.col("file_name").alias("output_name"),
+            (F.col("line_no") - 1).alias("row_no"),
+            "mw",
+            F.slice("extras", 1, F.greatest(n_extras, F.lit(0))).alias("extras"),
+            *[F.get("extras", n_extras + at).try_cast("boolean").alias(name) for at, name in enumerate(FLAGS)],
+        )
 
 
 @parkwise

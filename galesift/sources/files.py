@@ -7,19 +7,20 @@ here tasks list the folders and read byte ranges of just the chosen files. Parsi
 
 from __future__ import annotations
 
+import copy
 import io
 import itertools
-import re
 import uuid
 from collections.abc import Iterator
 from functools import cached_property
 from typing import Protocol
-from urllib.parse import quote
 
 import pyarrow as pa
 from pyarrow import fs
 from pyspark.sql import DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from galesift.session import materialize
 from galesift.sources import paths
@@ -27,6 +28,8 @@ from galesift.sources import paths
 PIECE_BYTES = 2 << 20
 PIECE_LINES = 50_000
 TASK_BYTES = 128 << 20
+LISTING = "folder STRING, file_name STRING, size BIGINT, modified BIGINT, first_line STRING, error STRING"
+_NO_ERROR = "CAST(NULL AS STRING) AS error"
 
 Batches = Iterator[pa.RecordBatch]
 
@@ -36,12 +39,15 @@ class ParkFiles(Protocol):
 
     @property
     def listing(self) -> DataFrame:
-        """``folder, file_name, size, first_line``; an empty folder has one row without a file name."""
+        """``folder, file_name, size, first_line``, and the ``error`` if a file or folder cannot be opened.
+
+        An empty or unreadable folder has one row without a file name.
+        """
 
     def pieces(self, chosen: DataFrame, whole: bool = False) -> DataFrame:
-        """Add ``text`` and ``lines_before`` to rows of `listing`: a row for each piece of the file.
+        """Add ``text``, ``lines_before`` and ``error`` to ``folder, file_name, size``: a row for each piece of the file.
 
-        A piece holds whole lines. With ``whole``, a file is one piece however large it is.
+        A piece holds whole lines, or none if it has an error. With ``whole``, a file is one piece however large it is.
         """
 
 
@@ -54,17 +60,17 @@ class FileTable:
     @cached_property
     def listing(self) -> DataFrame:
         described = ["octet_length(file_text) AS size", r"substring_index(file_text, '\n', 1) AS first_line"]
-        return materialize(self.files.selectExpr("folder", "file_name", *described))
+        return materialize(self.files.selectExpr("folder", "file_name", *described, _NO_ERROR))
 
     def pieces(self, chosen: DataFrame, whole: bool = False) -> DataFrame:
         files = chosen.join(self.files, ["folder", "file_name"])
         if whole:
-            return files.selectExpr(*chosen.columns, "0L AS lines_before", "file_text AS text")
+            return files.selectExpr(*chosen.columns, "0L AS lines_before", "file_text AS text", _NO_ERROR)
         text = rf"array_join(slice(lines, n + 1, {self.piece_lines}), '\n')"
         starts = f"sequence(0, size(lines) - 1, {self.piece_lines})"
         cut = f"inline(transform({starts}, n -> named_struct('lines_before', bigint(n), 'text', {text})))"
         lines = files.withColumn("lines", F.split("file_text", "\n"))
-        return lines.selectExpr(*chosen.columns, cut).repartition(_cores(files))
+        return lines.selectExpr(*chosen.columns, cut, _NO_ERROR).repartition(_cores(files))
 
     def unpack(self, root: str) -> FolderTree:
         """Write the files out as a folder tree."""
@@ -83,16 +89,15 @@ class FolderTree:
 
     @cached_property
     def listing(self) -> DataFrame:
-        root = self._uri
+        root, schema = self._uri, to_arrow_schema(StructType.fromDDL(LISTING))
 
         def list_root(location: str) -> list[tuple[str]]:
-            filesystem, base = _locate(location)
+            filesystem, base = paths.in_task(location)
             entries = filesystem.get_file_info(fs.FileSelector(base))
             return [(entry.base_name,) for entry in entries if entry.type == fs.FileType.Directory]
 
         def list_folders(batches: Batches) -> Batches:
-            filesystem, base = _locate(root)
-            schema = pa.schema({"folder": "string", "file_name": "string", "size": "int64", "first_line": "string"})
+            filesystem, base = paths.in_task(root)
             for batch in batches:
                 rows = [row for folder in batch["folder"].to_pylist() for row in _describe(filesystem, base, folder)]
                 yield pa.RecordBatch.from_pylist(rows, schema)
@@ -101,8 +106,13 @@ class FolderTree:
         # the whole tree and all that is read from it to be small enough to broadcast.
         names = self.spark.sparkContext.parallelize([root], 1).flatMap(list_root)
         folders = self.spark.createDataFrame(names, "folder STRING")
-        columns = "folder STRING, file_name STRING, size BIGINT, first_line STRING"
-        return materialize(folders.repartition(_cores(folders), "folder").mapInArrow(list_folders, columns))
+        return materialize(folders.repartition(_cores(folders), "folder").mapInArrow(list_folders, LISTING))
+
+    def only(self, folders: DataFrame) -> FolderTree:
+        """The tree with just the folders that the column ``folder`` names."""
+        subtree = copy.copy(self)
+        subtree.listing = materialize(self.listing.join(folders, "folder", "left_semi"))
+        return subtree
 
     def pieces(self, chosen: DataFrame, whole: bool = False) -> DataFrame:
         if whole or self._sizes.largest <= self.piece_bytes:
@@ -113,29 +123,31 @@ class FolderTree:
         # Lines are numbered from a first pass over the pieces that have a successor, so no text is shuffled.
         key = ["folder", "file_name"]
         followed = self._read(ranges.where("end < size").select(*key, "start", "end"))
-        counts = followed.selectExpr(*key, "end", r"octet_length(text) - octet_length(replace(text, '\n')) AS n")
-        so_far = F.sum("n").over(Window.partitionBy(*key).orderBy("end"))
-        offsets = counts.select(*key, F.col("end").alias("start"), so_far.alias("lines_before"))
-        return self._read(ranges.join(offsets, [*key, "start"], "left").fillna({"lines_before": 0}))
+        counts = followed.withColumn("n", F.expr(r"octet_length(text) - octet_length(replace(text, '\n'))"))
+        so_far = F.sum("n").over(Window.partitionBy(*key).orderBy("end")).alias("lines_before")
+        offsets = counts.select(*key, F.col("end").alias("start"), so_far, F.col("error").alias("counting_error"))
+        pieces = self._read(ranges.join(offsets, [*key, "start"], "left").fillna({"lines_before": 0}))
+        return pieces.withColumn("error", F.nvl("error", "counting_error")).drop("counting_error")
 
     @cached_property
     def _sizes(self) -> Row:
         return self.listing.selectExpr("nvl(max(size), 0) AS largest", "nvl(sum(size), 0) AS total").collect()[0]
 
     def _read(self, ranges: DataFrame) -> DataFrame:
-        """Add the ``text`` of the lines that begin between the bytes ``start`` and ``end``."""
+        """Add the ``text`` of the lines that begin between the bytes ``start`` and ``end``, or the ``error``."""
         root = self._uri
 
         def read(batches: Batches) -> Batches:
-            filesystem, base = _locate(root)
+            filesystem, base = paths.in_task(root)
             for batch in batches:
                 wanted = batch.select(["folder", "file_name", "start", "end"]).to_pydict().values()
                 for index, (folder, file_name, start, end) in enumerate(zip(*wanted)):
-                    text = _read_lines(filesystem, f"{base}/{folder}/{file_name}", start, end)
-                    yield batch.slice(index, 1).append_column("text", pa.array([text], pa.string()))
+                    text, error = _read_lines(filesystem, f"{base}/{folder}/{file_name}", start, end)
+                    piece = batch.slice(index, 1).append_column("text", pa.array([text], pa.string()))
+                    yield piece.append_column("error", pa.array([error], pa.string()))
 
         tasks = max(_cores(ranges), self._sizes.total // TASK_BYTES)
-        return ranges.repartition(tasks).mapInArrow(read, ranges.withColumn("text", F.lit("")).schema)
+        return ranges.repartition(tasks).mapInArrow(read, ranges.selectExpr("*", "'' AS text", _NO_ERROR).schema)
 
 
 def write_files(pieces: DataFrame, root: str) -> None:
@@ -147,7 +159,7 @@ def write_files(pieces: DataFrame, root: str) -> None:
     root = paths.qualified(pieces.sparkSession, root)
 
     def write(batches: Batches) -> Batches:
-        filesystem, base = _locate(root)
+        filesystem, base = paths.in_task(root)
         rows = (row for batch in batches for row in batch.to_pylist())
         for (folder, file_name), parts in itertools.groupby(rows, lambda row: (row["folder"], row["file_name"])):
             if any(name in ("", ".", "..") or "/" in name for name in (folder, file_name)):
@@ -160,7 +172,7 @@ def write_files(pieces: DataFrame, root: str) -> None:
             filesystem.move(draft, f"{base}/{folder}/{file_name}")
         yield from ()
 
-    filesystem, base = _locate(root)
+    filesystem, base = paths.in_task(root)
     filesystem.create_dir(base)
     tasks = max(_cores(pieces), int(pieces.sparkSession.conf.get("spark.sql.shuffle.partitions")))
     ordered = pieces.repartition(tasks, "folder", "file_name").sortWithinPartitions("folder", "file_name", "position")
@@ -172,40 +184,38 @@ def _cores(rows: DataFrame) -> int:
     return rows.sparkSession.sparkContext.defaultParallelism
 
 
-def _locate(root: str) -> tuple[fs.FileSystem, str]:
-    """The file system and path that a task uses for a root that has a scheme."""
-    if root.startswith("file:"):
-        return fs.LocalFileSystem(), re.sub(r"^file:/+", "/", root)
-    return fs.FileSystem.from_uri(quote(re.sub(r"^s3[an]:", "s3:", root), safe=":/@"))
-
-
 def _describe(filesystem: fs.FileSystem, base: str, folder: str) -> list[dict]:
     try:
-        entries = filesystem.get_file_info(fs.FileSelector(f"{base}/{folder}", allow_not_found=True))
-    except PermissionError:
-        entries = []
+        entries = filesystem.get_file_info(fs.FileSelector(f"{base}/{folder}"))
+    except (FileNotFoundError, PermissionError) as error:
+        return [{"folder": folder, "error": type(error).__name__}]
 
     def row(file: fs.FileInfo) -> dict:
-        first_line = _read_lines(filesystem, file.path, 0, 1).removesuffix("\n") if file.extension == "csv" else None
-        return {"folder": folder, "file_name": file.base_name, "size": file.size, "first_line": first_line}
+        described = {"folder": folder, "file_name": file.base_name, "size": file.size, "modified": file.mtime_ns}
+        if file.extension != "csv":
+            return described
+        text, error = _read_lines(filesystem, file.path, 0, min(file.size, 1))
+        return described | {"first_line": text.removesuffix("\n"), "error": error}
 
     return [row(entry) for entry in entries if entry.is_file] or [{"folder": folder}]
 
 
-def _read_lines(filesystem: fs.FileSystem, path: str, start: int, end: int) -> str:
-    """The lines that begin in a range of bytes.
+def _read_lines(filesystem: fs.FileSystem, path: str, start: int, end: int) -> tuple[str, str | None]:
+    """The lines that begin in a range of bytes, or no lines and why.
 
-    A file that is gone or forbidden reads as empty, so that it stops no other park. Other errors may be
-    passing ones and fail the task, which Spark then retries.
+    A file that is gone, forbidden or shorter than it was listed gives an error, so that it stops no other park.
+    Other faults may be passing ones and fail the task, which Spark then retries.
     """
     try:
         with io.BufferedReader(filesystem.open_input_file(path)) as file:
+            if file.raw.size() < end:
+                return "", "shorter than when it was listed"
             if start:
                 file.seek(start - 1)
                 file.readline()
             data = file.read(max(end - file.tell(), 0))
             if data and not data.endswith(b"\n"):
                 data += file.readline()
-    except (FileNotFoundError, PermissionError):
-        return ""
-    return data.decode(errors="replace")
+    except (FileNotFoundError, PermissionError) as error:
+        return "", type(error).__name__
+    return data.decode(errors="replace"), None

@@ -2,13 +2,24 @@
 
 from __future__ import annotations
 
+from typing import NamedTuple
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from galesift.functions.csv_text import field_at, parse_number, parse_time, split_fields, without_bom, without_cr
-from galesift.functions.numeric import holds
+from galesift.functions.csv_text import (
+    field_at,
+    parse_number,
+    parse_time,
+    parse_time_as,
+    split_fields,
+    without_bom,
+    without_cr,
+)
+from galesift.functions.numeric import finite, holds
+from galesift.operators.forecasts import named_values
 from galesift.operators.parks import resolve_parks
-from galesift.operators.relational import computed_once, union_all
+from galesift.operators.relational import computed_once, look_up, union_all
 from galesift.operators.series import first_per_time
 from galesift.session import materialize
 from galesift.settings import Settings
@@ -17,9 +28,6 @@ from galesift.sources.files import ParkFiles
 METADATA_FILE = "park_info.json"
 WEATHER_FILE = "timeseries_weather.csv"
 
-# A CSV whose name holds one of these words is mast data, weather or the result of an earlier run.
-NOT_PRODUCTION = ("wind_ts", "outliers", "CLEANED", "timeseries_weather")
-
 # The header names of production files: the time column's, and words that mark the power column.
 TIME_HEADER = "TIME"
 POWER_WORDS = ("MW", "Power")
@@ -35,21 +43,30 @@ WEATHER_HEADERS = {
     "temperature": "Temperature",
 }
 
-# Values are variants, so that a field of the wrong type is merely missing and spoils no other.
-METADATA_SCHEMA = (
-    "record STRUCT<new_rated: VARIANT, rated: VARIANT, capacity: VARIANT, lat: VARIANT, long: VARIANT, info: VARIANT>, "
-    "complete BOOLEAN, corrupt STRING"
-)
+# The fields of a metadata file and of the first row of its list ``info``. One of another type is read as null.
+METADATA_SCHEMA = "new_rated DOUBLE, rated DOUBLE, capacity DOUBLE, lat DOUBLE, long DOUBLE, info ARRAY<STRING>"
+SHEET_FIELDS = {"capacity_mw": "CAPACITY [MW]", "gps_lat": "GPS Lat", "gps_lon": "GPS Lon"}
+STRICT_JSON = {"columnNameOfCorruptRecord": "corrupt", "allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+
 
+class Parsed(NamedTuple):
+    """The stored ``lines`` of the files that were read to their end, and ``park_id, file_name, error`` of the others."""
 
-def production_catalog(files: ParkFiles) -> DataFrame:
+    lines: DataFrame
+    unreadable: DataFrame
+
+
+def production_catalog(files: ParkFiles, settings: Settings = Settings()) -> DataFrame:
     """One row per folder: its production file, which is the candidate with the least name, and its layout."""
     name = F.col("file_name")
-    candidate = name.endswith(".csv") & ~name.startswith(".") & ~name.rlike("|".join(NOT_PRODUCTION))
+    candidate = name.endswith(".csv") & ~name.startswith(".")
+    for word in settings.excluded_words:
+        candidate &= ~name.contains(word)
+    unlisted = name.isNull()
     chosen = files.listing.groupBy("folder").agg(
         F.count_if(candidate).alias("n_candidates"),
         F.bool_or(holds(name == WEATHER_FILE)).alias("has_weather_file"),
-        F.min(F.when(candidate, F.struct("file_name", "size", "first_line"))).alias("file"),
+        F.min(F.when(candidate | unlisted, F.struct("file_name", "size", "first_line", "error"))).alias("file"),
     )
     return with_column_roles(chosen.select("folder", "n_candidates", "has_weather_file", "file.*"))
 
@@ -62,7 +79,12 @@ def with_column_roles(listing: DataFrame) -> DataFrame:
     """
     is_power = F.transform("header", lambda name, at: (at != F.col("time_pos")) & name.rlike("|".join(POWER_WORDS)))
     usable = holds(F.col("power_pos") >= 0)
-    status = F.when(usable, "OK").when(F.col("file_name").isNull(), "NO_PRODUCTION_FILE").otherwise("NO_POWER_COLUMN")
+    status = (
+        F.when(F.col("error").isNotNull(), "UNREADABLE")
+        .when(F.col("file_name").isNull(), "NO_PRODUCTION_FILE")
+        .when(usable, "OK")
+        .otherwise("NO_POWER_COLUMN")
+    )
     return (
         _with_header(listing)
         .withColumn("time_pos", F.greatest(F.array_position("header", TIME_HEADER) - 1, F.lit(0)).cast("int"))
@@ -77,11 +99,12 @@ def with_column_roles(listing: DataFrame) -> DataFrame:
     )
 
 
-def production_lines(files: ParkFiles, catalog: DataFrame) -> DataFrame:
-    """Every line of the catalog's usable files, parsed under its own file's header.
+def production_lines(files: ParkFiles, catalog: DataFrame, settings: Settings = Settings()) -> Parsed:
+    """Every line of the catalog's usable files, parsed once under its own file's header.
 
     ``ts`` and ``mw`` are null where the field cannot be read, ``bad_power`` tells garbled power from
-    absent power, and ``extras`` holds the other fields in header order.
+    absent power, and ``extras`` holds the other fields in header order. ``time_form`` is the position of
+    the time's pattern among the settings' ``time_formats``; null for the ISO forms.
     """
     chosen = catalog.where("status = 'OK'").selectExpr(
         "folder",
@@ -93,14 +116,18 @@ def production_lines(files: ParkFiles, catalog: DataFrame) -> DataFrame:
     )
     fields = F.col("fields")
     power = field_at(fields, F.col("power_pos"))
+    time = field_at(fields, F.col("time_pos"))
     parsed = computed_once(
         _lines(files, chosen),
-        ts=parse_time(field_at(fields, F.col("time_pos"))),
+        ts=_time(time, settings),
         mw=parse_number(power),
         extras=F.transform("extra_pos", lambda at: field_at(fields, at)),
     )
-    bad_power = (F.col("mw").isNull() & ~F.trim(power).isin("", "NaN")).alias("bad_power")
-    return parsed.select("park_id", "line_no", "ts", "mw", "extras", "file_name", "raw_line", bad_power)
+    fits = [F.when(parse_time_as(time, form).isNotNull(), at) for at, form in enumerate(settings.time_formats)]
+    time_form = F.when(parse_time(time).isNull(), F.coalesce(*fits)) if fits else F.lit(None).cast("int")
+    bad_power = F.col("mw").isNull() & ~F.trim(power).isin("", "NaN")
+    described = parsed.withColumns({"time_form": time_form, "bad_power": bad_power})
+    return _whole_files(catalog, described, "mw", "extras", "raw_line", "bad_power", "time_form")
 
 
 def production_readings(lines: DataFrame) -> DataFrame:
@@ -108,83 +135,137 @@ def production_readings(lines: DataFrame) -> DataFrame:
     return first_per_time(lines.select("park_id", "line_no", "ts", "mw", "extras")).drop("line_no")
 
 
-def timeless_lines(lines: DataFrame) -> DataFrame:
-    """The lines whose time cannot be read, repeated headers included."""
-    return _rejected(lines.where("ts IS NULL"), F.lit("BAD_TIME"))
+def readings_by_time_form(lines: DataFrame) -> DataFrame:
+    """Power and ``time_form`` of each time's earliest line, and its ``n_lines``, which shows a form that is too coarse."""
+    firsts = [F.min_by(name, "line_no").alias(name) for name in ("mw", "time_form")]
+    return lines.where("ts IS NOT NULL").groupBy("park_id", "ts").agg(*firsts, F.count("*").alias("n_lines"))
+
 
+def quarantined(production: Parsed, *others: Parsed) -> DataFrame:
+    """The production lines whose time cannot be read, repeated headers included, and all unreadable files."""
+    files = union_all(parsed.unreadable for parsed in (production, *others))
+    lost = files.selectExpr("park_id", "file_name", "'UNREADABLE_FILE' AS reason", "error AS raw_line")
+    return union_all([_rejected(production.lines.where("ts IS NULL"), F.lit("BAD_TIME")), lost])
 
-def rejected_lines(lines: DataFrame) -> DataFrame:
-    """The lines that loading drops (BAD_TIME, REPEATED_TIME) or keeps without their value (BAD_POWER)."""
-    lines = materialize(lines.drop("extras", "mw"))
+
+def rejected_lines(production: Parsed) -> DataFrame:
+    """What is `quarantined`, and the lines that loading drops (REPEATED_TIME) or keeps without value (BAD_POWER)."""
+    lines = production.lines
     timed = lines.where("ts IS NOT NULL")
     times = timed.groupBy("park_id", "ts").agg(F.min("line_no").alias("first_line_no"), F.count("*").alias("n"))
     reason = F.when(F.col("line_no") > F.col("first_line_no"), "REPEATED_TIME").when(F.col("bad_power"), "BAD_POWER")
     others = _rejected(timed.join(times.where("n > 1"), ["park_id", "ts"], "left"), reason)
-    return union_all([timeless_lines(lines), others.where("reason IS NOT NULL")])
+    return union_all([quarantined(production), others.where("reason IS NOT NULL")])
+
 
+def stored_weather(files: ParkFiles, settings: Settings = Settings()) -> Parsed:
+    """The earliest line of each time in every weather file. The first column is the time; nothing is derived.
 
-def stored_weather(files: ParkFiles) -> DataFrame:
-    """The earliest line of each time in every weather file. The first column is the time; nothing is derived."""
+    Variables beyond `WEATHER_HEADERS` are in ``extras``, as `named_values`. Of a repeated name the first counts.
+    """
     later_names = F.slice("header", 2, F.size("header"))
-    positions = [
-        F.nullif(F.array_position(later_names, header), F.lit(0)).cast("int").alias(f"{name}_pos")
-        for name, header in WEATHER_HEADERS.items()
-    ]
-    chosen = _with_header(files.listing.where(F.col("file_name") == WEATHER_FILE))
+
+    def position(header: Column | str) -> Column:
+        return F.nullif(F.array_position(later_names, header), F.lit(0)).cast("int")
+
+    further = F.array_except(later_names, F.lit(list(WEATHER_HEADERS.values())))
+    found = _with_header(files.listing.where(F.col("file_name") == WEATHER_FILE))
+    chosen = found.where("error IS NULL").select(
+        "folder",
+        "file_name",
+        "size",
+        *[position(header).alias(f"{name}_pos") for name, header in WEATHER_HEADERS.items()],
+        further.alias("further"),
+        F.transform(further, position).alias("further_pos"),
+    )
     parsed = computed_once(
-        _lines(files, chosen.select("folder", "file_name", "size", *positions)),
-        ts=parse_time(F.get("fields", 0)),
+        _lines(files, chosen),
+        ts=_time(F.get("fields", 0), settings),
         **{name: parse_number(F.get("fields", f"{name}_pos")) for name in WEATHER_HEADERS},
+        extras=named_values(F.col("further"), F.transform("further_pos", lambda at: parse_number(F.get("fields", at)))),
     )
-    return first_per_time(parsed.select("park_id", "line_no", "ts", *WEATHER_HEADERS)).drop("line_no")
+    lines, unreadable = _whole_files(found, parsed, *WEATHER_HEADERS, "extras")
+    return Parsed(first_per_time(lines.drop("file_name")).drop("line_no"), unreadable)
+
+
+def without_parks(lines: DataFrame, unreadable: DataFrame) -> DataFrame:
+    """Drop the lines of the parks that have an unreadable file. Usually there is none, and then no join."""
+    n_files = unreadable.count()
+    return look_up(lines, unreadable.select("park_id"), ["park_id"], "left_anti", n_files) if n_files else lines
 
 
 def park_metadata(files: ParkFiles, settings: Settings = Settings()) -> DataFrame:
     """One row per folder: ``record_state`` (OK, MISSING or UNREADABLE) and the result of `resolve_parks`."""
-    chosen = files.listing.where(F.col("file_name") == METADATA_FILE).drop("first_line")
-    # The parser stops after the first object. A field behind it is reached only if nothing else follows.
-    wrapped = F.concat(F.lit('{"record":'), without_bom(F.col("text")), F.lit(',"complete":true}'))
-    options = {"columnNameOfCorruptRecord": "corrupt", "allowSingleQuotes": "false"}
-    parsed = files.pieces(chosen, whole=True).withColumn("json", F.from_json(wrapped, METADATA_SCHEMA, options))
-    records = parsed.selectExpr(
-        "folder", "true AS found", "IF(json.complete AND json.corrupt IS NULL, json.record, NULL) AS record"
+    chosen = files.listing.where(F.col("file_name") == METADATA_FILE).select("folder", "file_name", "size")
+    text = without_bom(F.col("text"))
+    texts = files.pieces(chosen, whole=True).select("folder", F.when(_is_one_object(text), text).alias("json"))
+    sheet_schema = ", ".join(f"`{key}` DOUBLE" for key in SHEET_FIELDS.values())
+    folders = (
+        files.listing.select("folder")
+        .distinct()
+        .join(texts.withColumn("found", F.lit(True)), "folder", "left")
+        .withColumn("record", F.from_json("json", METADATA_SCHEMA, STRICT_JSON))
+        .withColumn("sheet", F.from_json(F.get("record.info", 0), sheet_schema, STRICT_JSON))
     )
 
-    def number(variant: Column) -> Column:
-        return F.when(F.schema_of_variant(variant).rlike("^(BIGINT|DECIMAL|DOUBLE)"), variant.try_cast("double"))
-
     def on_sheet(key: str) -> Column:
-        return number(F.try_variant_get("record.info", f"$[0]['{key}']", "variant"))
+        """The path tells a real first row from a string that merely spells one."""
+        return F.when(F.get_json_object("json", f"$.info[0]['{key}']").isNotNull(), finite(F.col("sheet")[key]))
 
-    sheet = F.struct(
-        on_sheet("CAPACITY [MW]").alias("capacity_mw"),
-        on_sheet("GPS Lat").alias("gps_lat"),
-        on_sheet("GPS Lon").alias("gps_lon"),
-    )
-    state = F.when(F.col("record").isNotNull(), "OK").when(F.col("found"), "UNREADABLE").otherwise("MISSING")
-    folders = files.listing.select("folder").distinct().join(records, "folder", "left")
+    state = F.when(F.col("json").isNotNull(), "OK").when(F.col("found"), "UNREADABLE").otherwise("MISSING")
     park_info = folders.select(
         F.col("folder").alias("park_id"),
         state.alias("record_state"),
-        *[number(F.col("record")[name]).alias(name) for name in ("new_rated", "rated", "capacity", "lat")],
-        number(F.col("record.long")).alias("lon"),
-        F.array(sheet).alias("info"),
+        *[finite(F.col("record")[name]).alias(name) for name in ("new_rated", "rated", "capacity", "lat")],
+        finite("record.long").alias("lon"),
+        F.array(F.struct(*[on_sheet(key).alias(name) for name, key in SHEET_FIELDS.items()])).alias("info"),
     )
     return resolve_parks(park_info, settings)
 
 
+def _is_one_object(text: Column) -> Column:
+    """Whether a text is exactly one JSON object.
+
+    Spark's parser ignores whatever follows the first value. So the text is put inside an object and inside a list,
+    each time before a marker. No text after a first value can be valid in both places.
+    """
+
+    def inside(opening: str, closing: str, kind: str) -> Column:
+        wrapped = F.concat(F.lit('{"value":' + opening), text, F.lit(closing + ',"complete":true}'))
+        parsed = F.from_json(wrapped, f"value {kind}, complete BOOLEAN, corrupt STRING", STRICT_JSON)
+        return parsed["value"].isNotNull() & parsed["complete"] & parsed["corrupt"].isNull()
+
+    return inside("", "", "STRUCT<any: STRING>") & inside("[", "]", "ARRAY<STRUCT<any: STRING>>")
+
+
+def _time(field: Column, settings: Settings) -> Column:
+    return F.coalesce(parse_time(field), *[parse_time_as(field, pattern) for pattern in settings.time_formats])
+
+
+def _whole_files(listed: DataFrame, parsed: DataFrame, *columns: str) -> Parsed:
+    """Store the parsed `_lines` of the listed files, and keep none of a file of which any piece could not be read."""
+    stored = materialize(parsed.select("park_id", "line_no", "ts", *columns, "file_name", "error"))
+    errors = stored.where("error IS NOT NULL").groupBy("park_id", "file_name").agg(F.min("error").alias("error"))
+    unopened = listed.where("error IS NOT NULL").selectExpr("folder AS park_id", "file_name", "error")
+    failed = materialize(union_all([errors, unopened]))
+    return Parsed(without_parks(stored.drop("error"), failed), failed)
+
+
 def _with_header(listing: DataFrame) -> DataFrame:
     return listing.withColumn("header", split_fields(without_cr(without_bom(F.col("first_line"))))).drop("first_line")
 
 
 def _lines(files: ParkFiles, chosen: DataFrame) -> DataFrame:
-    """The non-blank lines after the header, as ``raw_line`` and ``fields``, with their physical ``line_no``."""
+    """The non-blank lines after the header, as ``raw_line`` and ``fields``, with their physical ``line_no``.
+
+    A piece that could not be read gives one row with its ``error``.
+    """
     return (
         files.pieces(chosen)
         .select("*", F.posexplode(F.split("text", "\n")).alias("at", "line"))
         .drop("text")
         .withColumns({"line_no": F.expr("lines_before + at + 1"), "raw_line": without_cr(F.col("line"))})
-        .where("line_no > 1 AND trim(raw_line) != ''")
+        .where("line_no > 1 AND trim(raw_line) != '' OR error IS NOT NULL")
         .withColumns({"park_id": F.col("folder"), "fields": split_fields(F.col("raw_line"))})
     )
 

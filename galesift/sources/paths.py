@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+import re
 from contextlib import closing
+from urllib.parse import quote
 
+from pyarrow import fs
 from pyspark.sql import SparkSession
 
 
@@ -18,18 +21,20 @@ def exists(spark: SparkSession, path: str) -> bool:
     return filesystem.exists(location)
 
 
-def glob(spark: SparkSession, pattern: str) -> list[str]:
-    filesystem, location = _open(spark, pattern)
-    return [entry.getPath().toString() for entry in filesystem.globStatus(location) or ()]
-
-
 def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
-    """Create a small file, and the folders above it. An existing file is not replaced."""
+    """Write a small file, and create the folders above it."""
     filesystem, location = _open(spark, path)
-    with closing(filesystem.create(location, False)) as stream:
+    with closing(filesystem.create(location)) as stream:
         stream.write(content)
 
 
+def in_task(path: str) -> tuple[fs.FileSystem, str]:
+    """The file system and path with which a task opens a `qualified` path."""
+    if path.startswith("file:"):
+        return fs.LocalFileSystem(), re.sub(r"^file:/+", "/", path)
+    return fs.FileSystem.from_uri(quote(re.sub(r"^s3[an]:", "s3:", path), safe=":/@"))
+
+
 def _open(spark: SparkSession, path: str) -> tuple:
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location

@@ -2,17 +2,23 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from galesift.functions.times import day_of
-from galesift.operators.relational import can_broadcast, union_all
+from galesift.operators.relational import can_broadcast, look_up, quoted, union_all
 from galesift.operators.series import first_per_time
 from galesift.sources import paths
 
+BUCKETS = 1024
+MERGE_WIDTH = 4
+
+# The first and last batch of a folder.
+Span = tuple[int, int]
+
 
 def save(rows: DataFrame, root: str, name: str) -> DataFrame:
     """Write the table ``name`` of a job's output folder anew, and return it as it is stored."""
@@ -27,16 +33,20 @@ class _Table:
         self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema.toNullable()
 
     def _conformed(self, rows: DataFrame) -> DataFrame:
-        return rows.selectExpr(*[f"CAST(`{field.name}` AS {field.dataType.simpleString()})" for field in self.schema])
+        return rows.selectExpr(*[f"CAST({quoted(f.name)} AS {f.dataType.simpleString()})" for f in self.schema])
 
     def _no_rows(self) -> DataFrame:
-        nulls = [f"NULL AS `{name}`" for name in self.schema.names]
+        nulls = [f"NULL AS {quoted(name)}" for name in self.schema.names]
         return self._conformed(self.spark.range(1).limit(0).selectExpr(*nulls))
 
 
 class ParkTable(_Table):
     """Readings in one folder per park, so that some parks can be rewritten while the rest stay untouched."""
 
+    def __init__(self, spark: SparkSession, root: str, name: str, schema: StructType | str, time: str = "ts") -> None:
+        super().__init__(spark, root, name, schema)
+        self.time = time
+
     def overwrite(self, rows: DataFrame) -> None:
         """Replace the whole table."""
         self._write(rows, "static")
@@ -51,10 +61,11 @@ class ParkTable(_Table):
     def read(self) -> DataFrame:
         if not paths.exists(self.spark, self.path):
             return self._no_rows()
-        return self.spark.read.schema(self.schema).parquet(self.path).select(*self.schema.names).where("ts IS NOT NULL")
+        rows = self.spark.read.schema(self.schema).parquet(self.path)
+        return rows.select(*map(quoted, self.schema.names)).where(F.isnotnull(self.time))
 
     def _write(self, rows: DataFrame, scope: str) -> None:
-        writer = self._conformed(rows).sortWithinPartitions("park_id", "ts").write.partitionBy("park_id")
+        writer = self._conformed(rows).sortWithinPartitions("park_id", self.time).write.partitionBy("park_id")
         writer.mode("overwrite").option("partitionOverwriteMode", scope).parquet(self.path)
 
 
@@ -63,54 +74,108 @@ class BatchLog(_Table):
 
     A batch counts only once Spark has marked its folder as complete, and is never written again after
     that. So a write that was cut short is invisible, and repeating a write is harmless.
-    """
 
-    def batches(self, before: int | None = None) -> list[int]:
-        """The numbers of all complete batches, or of those below ``before``."""
-        return self._complete("batch", before)
+    The cost of a batch hardly grows with the history. Every `MERGE_WIDTH` batches are merged into one folder,
+    as many of those into the next, and so on, so a reader opens few folders and finds them by name, without
+    listing. Rows are clustered by a bucket of the first column and then by ``day``, if there is one, so that a
+    lookup skips most of each file. Folders that were merged stay in place, and are read only for earlier states.
+    """
 
     def next_batch(self) -> int:
-        return max(self.batches(), default=-1) + 1
+        return max((last + 1 for _, last in self._spans(None)), default=0)
+
+    def has_batches(self, before: int | None = None) -> bool:
+        return bool(self._spans(before))
 
     def append(self, rows: DataFrame, batch: int) -> DataFrame:
         """Store a batch unless it is there already, and return it as it is stored."""
-        self._write_once(self._conformed(rows).withColumn("batch", F.lit(batch).cast("long")), f"batch-{batch}")
-        return self._scan([f"batch-{batch}"]).drop("batch")
-
-    def read(self, before: int | None = None) -> DataFrame:
-        """The rows of all complete batches, or of those below ``before``, with their ``batch`` number."""
-        covered = max(self._complete("through", before), default=-1)
-        later = [f"batch-{batch}" for batch in self.batches(before) if batch > covered]
-        return self._scan([f"through-{covered}", *later] if covered >= 0 else later)
-
-    def compact(self) -> None:
-        """Copy all batches so far into one folder, which readers then open instead of theirs.
-
-        Run it now and then on a table that a stream feeds. It is safe while the stream is running.
+        self._merge(before=batch)
+        self._mark_begun(batch + 1)
+        added = {"batch": F.lit(batch).cast("long"), "bucket": self._bucket()}
+        self._write_once(self._conformed(rows).withColumns(added), (batch, batch))
+        return self._scan([(batch, batch)]).drop(*added)
+
+    def read(self, before: int | None = None, near: DataFrame | None = None) -> DataFrame:
+        """The rows of all complete batches, or of those below ``before``, with their ``batch`` number.
+
+        ``near`` has values of the first column and perhaps of ``day``. The rows that match are then read, and few
+        others: buckets and days, whose numbers are bounded, become filters that reach the scan, and the values
+        themselves are applied too if they are few enough to broadcast.
         """
-        through = self.next_batch() - 1
-        if through >= 0:
-            self._write_once(self._compacted(self.read(before=through + 1)), f"through-{through}")
-
-    def _compacted(self, rows: DataFrame) -> DataFrame:
-        return rows.hint("rebalance")
-
-    def _complete(self, kind: str, before: int | None) -> list[int]:
-        markers = paths.glob(self.spark, f"{self.path}/{kind}-*/_SUCCESS")
-        numbers = (int(marker.split("/")[-2].removeprefix(f"{kind}-")) for marker in markers)
-        return sorted(number for number in numbers if before is None or number < before)
-
-    def _write_once(self, rows: DataFrame, folder: str) -> None:
-        if not paths.exists(self.spark, f"{self.path}/{folder}/_SUCCESS"):
-            # Sorted by day, so that a lookup skips the row groups of other days.
-            writer = (rows.sortWithinPartitions("day") if "day" in self.schema.names else rows).write.mode("overwrite")
-            writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").parquet(f"{self.path}/{folder}")
-
-    def _scan(self, folders: list[str]) -> DataFrame:
-        if not folders:
-            return self._no_rows().withColumn("batch", F.lit(0).cast("long"))
-        schema = StructType(list(self.schema.fields)).add("batch", "long")
-        return self.spark.read.schema(schema).parquet(*[f"{self.path}/{folder}" for folder in folders])
+        spans = self._spans(before)
+        rows = self._scan(spans)
+        if near is None or not spans:
+            return rows.drop("bucket")
+        clusters = [name for name in self._clustering if name == "bucket" or name in near.columns]
+        wanted = near.select(self.schema.names[0], *clusters[1:]).distinct()
+        listed = [F.collect_set(F.col(name).cast("string")) for name in clusters]
+        n_wanted, *values = wanted.withColumn("bucket", self._bucket()).agg(F.count("*"), *listed).collect()[0]
+        for name, kind, found in zip(clusters, ("INT", "DATE"), values):
+            constants = ", ".join(f"{kind}('{value}')" for value in found)
+            rows = rows.where(f"{name} IN ({constants})" if found else "false")
+        if can_broadcast(n_wanted):
+            rows = rows.join(F.broadcast(wanted), wanted.columns, "left_semi").select(*rows.columns)
+        return rows.drop("bucket")
+
+    @property
+    def _clustering(self) -> list[str]:
+        return ["bucket", "day"] if "day" in self.schema.names else ["bucket"]
+
+    def _bucket(self) -> Column:
+        key = self.schema.fields[0]
+        return F.pmod(F.xxhash64(F.col(key.name).cast(key.dataType)), F.lit(BUCKETS)).cast("int")
+
+    def _mark_begun(self, count: int) -> None:
+        """Leave an empty file at every number that the search of `_begun` passes on its way to ``count``."""
+        bits = range(count.bit_length())
+        for number in sorted({1 << bit for bit in bits} | {count >> bit << bit for bit in bits}):
+            if not paths.exists(self.spark, marker := f"{self.path}/_begun/{number}"):
+                paths.write_bytes(self.spark, marker, b"")
+
+    def _begun(self) -> int:
+        """A number above that of any batch, found by doubling and then bit by bit."""
+        count, step = 0, 1
+        while paths.exists(self.spark, f"{self.path}/_begun/{step}"):
+            count, step = step, 2 * step
+        for bit in reversed(range(count.bit_length() - 1)):
+            if paths.exists(self.spark, f"{self.path}/_begun/{count | 1 << bit}"):
+                count |= 1 << bit
+        return count
+
+    def _spans(self, before: int | None) -> list[Span]:
+        """The fewest complete folders that hold all batches, or those below ``before``."""
+        return [span for block in _blocks(self._begun() if before is None else before) for span in self._stored(block)]
+
+    def _stored(self, block: Span) -> list[Span]:
+        first, last = block
+        if paths.exists(self.spark, f"{self._folder(block)}/_SUCCESS"):
+            return [block]
+        width = (last - first + 1) // MERGE_WIDTH
+        parts = [(start, start + width - 1) for start in range(first, last + 1, width)] if width else []
+        return [span for part in parts for span in self._stored(part)]
+
+    def _merge(self, before: int) -> None:
+        for block in _blocks(before):
+            if len(spans := self._stored(block)) > 1:
+                self._write_once(self._merged(self._scan(spans)).hint("rebalance", "bucket"), block)
+
+    def _merged(self, rows: DataFrame) -> DataFrame:
+        return rows
+
+    def _folder(self, span: Span) -> str:
+        first, last = span
+        return f"{self.path}/batch-{last}" if first == last else f"{self.path}/merged-{first}-{last}"
+
+    def _write_once(self, rows: DataFrame, span: Span) -> None:
+        if not paths.exists(self.spark, f"{self._folder(span)}/_SUCCESS"):
+            writer = rows.sortWithinPartitions(*self._clustering).write.mode("overwrite")
+            writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").parquet(self._folder(span))
+
+    def _scan(self, spans: list[Span]) -> DataFrame:
+        if not spans:
+            return self._no_rows().selectExpr("*", "0L AS batch", "0 AS bucket")
+        schema = StructType(list(self.schema.fields)).add("batch", "long").add("bucket", "integer")
+        return self.spark.read.schema(schema).parquet(*map(self._folder, spans))
 
 
 class KeyedTable(BatchLog):
@@ -128,18 +193,16 @@ class KeyedTable(BatchLog):
     def current(self, before: int | None = None, within: DataFrame | None = None) -> DataFrame:
         """The rows as they are now, or as they were before a batch.
 
-        ``within`` holds values of some key columns. Only matching rows are looked up, and only their days
-        are scanned if ``day`` is one of the columns.
+        ``within`` holds values of some key columns, the first among them. Only matching rows are looked up.
         """
-        changes = self.read(before)
-        if within is not None and self.batches(before):
-            nearby = around(changes, within) if "day" in within.columns else changes
-            changes = nearby.join(within, within.columns, "left_semi")
-        return self._compacted(changes).drop("withdrawn", "batch")
+        changes = self.read(before, near=within)
+        if within is not None:
+            changes = changes.join(within, within.columns, "left_semi")
+        return self._merged(changes).where("NOT withdrawn").drop("withdrawn", "batch")
 
-    def _compacted(self, rows: DataFrame) -> DataFrame:
-        latest = [F.expr(f"max_by({name}, batch) AS {name}") for name in self.schema.names if name not in self.keys]
-        return rows.groupBy(*self.keys).agg(*latest, F.max("batch").alias("batch")).where("NOT withdrawn")
+    def _merged(self, rows: DataFrame) -> DataFrame:
+        latest = [F.expr(f"max_by({name}, batch) AS {name}") for name in rows.columns if name not in self.keys]
+        return rows.groupBy(*self.keys).agg(*latest)
 
 
 class SeriesLog(BatchLog):
@@ -151,9 +214,11 @@ class SeriesLog(BatchLog):
     def append(self, rows: DataFrame, batch: int) -> DataFrame:
         return super().append(rows.withColumn("day", day_of("ts")), batch)
 
-    def series(self, before: int | None = None) -> DataFrame:
-        """The rows without the log's own columns."""
-        rows = self.read(before).drop("day", "batch")
+    def series(self, before: int | None = None, parks: DataFrame | None = None) -> DataFrame:
+        """The rows without the log's own columns: all, or those of a stored table of distinct ``parks``."""
+        rows = self.read(before, near=parks).drop("day", "batch")
+        if parks is not None and not can_broadcast(n_parks := parks.count()):
+            rows = look_up(rows, parks.select("park_id"), ["park_id"], "left_semi", n_parks)
         return rows.select("park_id", "ts", *rows.drop("park_id", "ts").columns)
 
     def admit(self, lines: DataFrame, batch: int) -> DataFrame:
@@ -164,22 +229,18 @@ class SeriesLog(BatchLog):
 def unseen(lines: DataFrame, log: BatchLog, batch: int) -> DataFrame:
     """The first line of each park and time that a log with a ``day`` column did not hold before ``batch``."""
     readings = first_per_time(lines)
-    if not log.batches(before=batch):
+    if not log.has_batches(before=batch):
         return readings
-    stored = around(log.read(before=batch), lines.where("ts IS NOT NULL").withColumn("day", day_of("ts")))
+    stored = log.read(before=batch, near=lines.where("ts IS NOT NULL").withColumn("day", day_of("ts")))
     return readings.join(stored, ["park_id", "ts"], "left_anti")
 
 
-def around(stored: DataFrame, wanted: DataFrame) -> DataFrame:
-    """Thin out a large table, before it is joined, to about the ``park_id`` and ``day`` values of a small one.
-
-    The days, whose number the calendar bounds, become a filter that reaches the scan. The pairs of park
-    and day are applied too if they are few enough to broadcast.
-    """
-    pairs = wanted.select("park_id", "day").distinct()
-    per_day = dict(pairs.groupBy(F.col("day").cast("string")).count().collect())
-    days = ", ".join(f"DATE'{day}'" for day in per_day)
-    on_those_days = stored.where(f"day IN ({days})" if days else "false")
-    if can_broadcast(sum(per_day.values())):
-        return on_those_days.join(F.broadcast(pairs), ["park_id", "day"], "left_semi")
-    return on_those_days
+def _blocks(n_batches: int) -> Iterator[Span]:
+    """The batches from 0 as the fewest blocks whose widths are powers of `MERGE_WIDTH`, widest first."""
+    first = 0
+    while first < n_batches:
+        width = 1
+        while first + width * MERGE_WIDTH <= n_batches:
+            width *= MERGE_WIDTH
+        yield first, first + width - 1
+        first += width

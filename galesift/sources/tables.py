@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import cached_property
+
 from pyspark.sql import DataFrame, SparkSession
 
 from galesift.fleet import Fleet
@@ -19,6 +21,7 @@ PARK_INFO = (
 PARK_FILES = "folder STRING, file_name STRING, file_text STRING"
 
 POWER_LINES = "park_id BIGINT, line_no BIGINT, ts TIMESTAMP_NTZ, mw DOUBLE"
+SCADA = f"{POWER_LINES}, ws DOUBLE, mode STRING, block INT, score DOUBLE, threshold DOUBLE"
 WIND_LINES = "park_id BIGINT, line_no BIGINT, ts TIMESTAMP_NTZ, ws DOUBLE, wd DOUBLE"
 READINGS = "park_id BIGINT, ts TIMESTAMP_NTZ, mw DOUBLE, turbines_on INT, remark STRING"
 POWER_SERIES = "park_id BIGINT, ts TIMESTAMP_NTZ, mw DOUBLE"
@@ -43,6 +46,11 @@ class Tables:
         """The lines received after all of `production`."""
         return self._read("production_delta", PRODUCTION)
 
+    @property
+    def scada(self) -> DataFrame:
+        """A second record of power, from the control system of some parks and by its own clock."""
+        return self._read("scada_feed", SCADA)
+
     @property
     def weather(self) -> DataFrame:
         """The weather lines already stored for some parks."""
@@ -58,7 +66,7 @@ class Tables:
         """The folders of further parks, one row per file."""
         return self._read("park_files", PARK_FILES)
 
-    @property
+    @cached_property
     def archive(self) -> Archive:
         """Gridded weather forecasts for the whole region."""
         return Archive(self.spark, f"{self.folder}/nwp_archive.parquet")
@@ -71,6 +79,11 @@ class Tables:
         """`fleet` without metadata, for jobs that need no capacity."""
         return self._fleet(None, weather, all_columns)
 
+    def second_meters(self, all_columns: bool = False) -> Fleet:
+        """The parks with their metadata and weather, and with `scada` in place of `production`."""
+        lines = self.scada if all_columns else self.scada.select("park_id", "line_no", "ts", "mw")
+        return Fleet(lines, self.parks, self.weather, self.settings)
+
     def _fleet(self, parks: DataFrame | None, weather: bool, all_columns: bool) -> Fleet:
         production = self.production if all_columns else self.production.select("park_id", "line_no", "ts", "mw")
         return Fleet(production, parks, self.weather if weather else None, self.settings)

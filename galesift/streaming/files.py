@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from galesift.functions.numeric import holds, or_zero
+from galesift.functions.times import forecast_time
 from galesift.operators.detectors import clean_statistical
 from galesift.operators.forecasts import RECORD_ORDER, check_records, first_records
 from galesift.operators.nearest import park_weather
@@ -15,7 +16,6 @@ from galesift.session import materialize
 from galesift.settings import Settings
 from galesift.sources.archive import ARCHIVE, REJECTED_RECORDS, rejected_records
 from galesift.sources.files import FileTable
-from galesift.sources.folders import production_catalog
 from galesift.sources.stores import BatchLog, KeyedTable
 from galesift.sources.tables import FLAG_COLUMNS, PARK_FILES
 from galesift.streaming.job import StreamJob
@@ -40,11 +40,12 @@ class WeatherExtraction(StreamJob):
 
     def process(self, batch: int, archive: DataFrame) -> None:
         checked = check_records(archive)
-        rejects = rejected_records(checked).join(self.quarantine.read(before=batch), list(RECORD_ORDER), "left_anti")
-        self.quarantine.append(rejects, batch)
+        known = self.quarantine.read(before=batch, near=archive)
+        self.quarantine.append(rejected_records(checked).join(known, list(RECORD_ORDER), "left_anti"), batch)
 
         place = F.struct(*RECORD_ORDER)
-        holders = self.winners.current(before=batch).select("ts", place.alias("holder"))
+        times = archive.select(forecast_time(F.col("hour_key")).alias("ts"))
+        holders = self.winners.current(before=batch, within=times).select("ts", place.alias("holder"))
         contenders = first_records(checked).join(holders, "ts", "left")
         winners = materialize(contenders.where(~holds(F.col("holder") <= place)))
         self.series.upsert(park_weather(winners, self.parks), batch)
@@ -69,8 +70,8 @@ class FolderIntake(StreamJob):
 
     def process(self, batch: int, park_files: DataFrame) -> None:
         files = FileTable(materialize(park_files.join(self.register.read(before=batch), "folder", "left_anti")))
-        catalog = materialize(production_catalog(files))
-        flagged = self.flagged.append(clean_statistical(power_fleet(files, catalog, self.settings)), batch)
+        catalog, fleet, _ = power_fleet(files, self.settings)
+        flagged = self.flagged.append(clean_statistical(fleet), batch)
         folders = catalog.join(park_summary(flagged).withColumnRenamed("park_id", "folder"), "folder", "left")
         entries = folders.select(
             "folder",

@@ -37,10 +37,12 @@ class Ingest(StreamJob):
 
     def process(self, batch: int, production: DataFrame) -> None:
         timeless = production.where("ts IS NULL").dropDuplicates(LINE_KEY)
-        self.quarantine.append(timeless.join(self.quarantine.read(before=batch), LINE_KEY, "left_anti"), batch)
+        known = self.quarantine.read(before=batch, near=timeless)
+        self.quarantine.append(timeless.join(known, LINE_KEY, "left_anti"), batch)
 
         new = materialize(unseen(production, self.readings, batch))
-        arrived = Fleet(new, self.progress.current(before=batch), settings=self.settings)
+        progress = self.progress.current(before=batch, within=new.select("park_id").distinct())
+        arrived = Fleet(new, progress, settings=self.settings)
         in_time = self.readings.append(_with_lateness(arrived), batch).where("late_seconds = 0")
         self.progress.upsert(in_time.groupBy("park_id").agg(F.max("ts").alias("latest_ts")), batch)
 

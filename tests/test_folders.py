@@ -1,28 +1,48 @@
 """Reading and writing folder trees. The files, the corrupted ones too, are made up for the tests."""
 
 import csv
+import shutil
+from datetime import datetime
 from pathlib import Path
 
 import pandas as pd
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
+from pyarrow import fs
 from pyspark.errors import PythonException
 
 from galesift.__main__ import main
-from galesift.plans.folder_run import export_statistical, run_folders
+from galesift.plans.folder_run import export_statistical, load_folders, resync_folders, run_folders
+from galesift.plans.weather_store import WeatherStore
 from galesift.queries import folders as folder_queries
 from galesift.queries import folders_sql
 from galesift.settings import Settings
+from galesift.sources import files as file_sources
 from galesift.sources import folders
+from galesift.sources.archive import Archive
+from galesift.sources.cleaned_csv import CleanedFiles
 from galesift.sources.files import FileTable, FolderTree
 from galesift.sources.tables import PARK_FILES, Tables
 from tests import brute_force, made_up
-from tests.support import assert_same_rows, file_stamps, frame, run_sql, table
+from tests.support import assert_same_rows, counting_reads, file_stamps, frame, run_sql, table, times
 
 
 def contents(root: Path) -> dict[str, bytes]:
     return {str(path.relative_to(root)): path.read_bytes() for path in file_stamps(root)}
 
 
+def lay_out(root: Path, files: dict[str, str]) -> str:
+    for name, text in files.items():
+        (root / name).parent.mkdir(parents=True, exist_ok=True)
+        (root / name).write_text(text, encoding="utf-8")
+    return str(root)
+
+
+def meter(count: int = 20, header: str = "TIME,MW") -> str:
+    return "\n".join([header, *(f"{ts},{at - 2}" for at, ts in enumerate(times(count))), "end of export"])
+
+
 @pytest.fixture(scope="module")
 def tree(spark, odd_dir, tmp_path_factory):
     return FileTable(Tables(spark, odd_dir).park_files).unpack(str(tmp_path_factory.mktemp("parks")))
@@ -52,7 +72,7 @@ def test_unpacking_stays_inside_its_root(spark, tmp_path):
 
 def test_reading_files_in_pieces_changes_nothing(spark, odd_dir, tree):
     def lines(files):
-        return folders.production_lines(files, folders.production_catalog(files))
+        return folders.production_lines(files, folders.production_catalog(files)).lines
 
     assert_same_rows(lines(FolderTree(spark, f"file://{tree.root}", piece_bytes=23)), lines(tree))
     assert_same_rows(lines(FileTable(Tables(spark, odd_dir).park_files, piece_lines=3)), lines(tree))
@@ -117,7 +137,7 @@ def test_rerun_replaces_output_and_reuses_stored_weather(spark, tree, output, su
 def test_a_file_written_in_blocks_is_the_same_file(tree, tmp_path):
     for rows in (50, 10**6):
         export_statistical(tree, str(tmp_path / str(rows)), Settings(max_task_rows=rows))
-    assert contents(tmp_path / "50") == contents(tmp_path / str(10**6))
+    assert contents(tmp_path / "50" / "cleaned") == contents(tmp_path / str(10**6) / "cleaned") != {}
 
 
 def test_command_line_run_without_an_archive(spark, tmp_path):
@@ -134,7 +154,155 @@ def test_command_line_run_without_an_archive(spark, tmp_path):
     ]
 
 
-def test_typed_tables_hold_the_loaded_rows(spark, odd_dir, output):
-    readings = spark.read.parquet(str(output / "readings")).withColumnRenamed("park_id", "folder")
+def test_typed_tables_hold_the_loaded_rows(spark, odd_dir, tree, output, tmp_path):
+    load_folders(tree, None, str(tmp_path))
+    readings = spark.read.parquet(str(tmp_path / "readings")).withColumnRenamed("park_id", "folder")
     assert_same_rows(readings, run_sql(folders_sql.FOLDER_READINGS, odd_dir))
     assert spark.read.parquet(str(output / "worst_weeks")).select("series").distinct().count() == 3
+
+
+def test_each_file_is_parsed_once(spark, tmp_path, monkeypatch):
+    files = {"a/m.csv": meter(), "b/m.csv": meter(), "b/timeseries_weather.csv": meter(), "b/park_info.json": "{}"}
+    tree, counters = FolderTree(spark, lay_out(tmp_path / "in", files)), []
+
+    def counted_pieces(*args, **kwargs):
+        rows, counter = counting_reads(FolderTree.pieces(tree, *args, **kwargs))
+        counters.append(counter)
+        return rows
+
+    monkeypatch.setattr(tree, "pieces", counted_pieces)
+    load_folders(tree, None, str(tmp_path / "out"))
+    assert sum(counter.value for counter in counters) == len(files)
+
+
+def test_no_part_is_used_of_a_file_that_cannot_be_read_to_its_end(spark, tmp_path):
+    names = ["sound/m.csv", "cut/m.csv", "gone/m.csv", "calm/m.csv", "calm/timeseries_weather.csv"]
+    tree = FolderTree(spark, lay_out(tmp_path / "in", dict.fromkeys(names, meter())), piece_bytes=100)
+    assert tree.listing.count() == len(names)
+    (tmp_path / "in" / "gone" / "m.csv").unlink()
+    lay_out(tmp_path / "in", dict.fromkeys(["cut/m.csv", "calm/timeseries_weather.csv"], meter()[:250]))
+
+    loaded = load_folders(tree, None, str(tmp_path / "out"))
+    assert loaded.readings.groupBy("park_id").count().collect() == [("sound", 20)] and loaded.weather.isEmpty()
+    assert sorted(row.park_id for row in loaded.parks.where("status = 'UNREADABLE'").collect()) == ["calm", "cut", "gone"]
+    lost = loaded.quarantine.where("reason = 'UNREADABLE_FILE'")
+    assert sorted(lost.select("park_id", "file_name", "raw_line").collect()) == [
+        ("calm", "timeseries_weather.csv", "shorter than when it was listed"),
+        ("cut", "m.csv", "shorter than when it was listed"),
+        ("gone", "m.csv", "FileNotFoundError"),
+    ]
+
+
+def test_forbidden_files_and_folders_are_unreadable_not_empty(spark, tmp_path):
+    class Forbidding:
+        """Refuses as a file system would, which the tests cannot rely on: they may run with every permission."""
+
+        def get_file_info(self, selector):
+            if selector.base_dir.endswith("closed"):
+                raise PermissionError
+            return fs.LocalFileSystem().get_file_info(selector)
+
+        def open_input_file(self, path):
+            raise PermissionError
+
+    tree = FolderTree(spark, lay_out(tmp_path, {"closed/m.csv": meter(), "locked/m.csv": meter()}))
+    described = [row for name in ("closed", "locked") for row in file_sources._describe(Forbidding(), tree.root, name)]
+    tree.listing = table(spark, described, file_sources.LISTING)
+    catalog = folders.production_catalog(tree)
+    assert [row.status for row in catalog.collect()] == ["UNREADABLE"] * 2
+    assert sorted(folders.production_lines(tree, catalog).unreadable.collect()) == [
+        ("closed", None, "PermissionError"),
+        ("locked", "m.csv", "PermissionError"),
+    ]
+
+
+def test_a_metadata_file_must_be_exactly_one_json_object(spark):
+    cases = {
+        '{"rated": 5}, "lat": 40': ("UNREADABLE", 10),
+        '{"rated": 5},"complete":true}': ("UNREADABLE", 10),
+        '{"rated": 5}],"complete":true}': ("UNREADABLE", 10),
+        '{"rated": 5}, {"rated": 6}': ("UNREADABLE", 10),
+        '{"rated": Infinity}': ("UNREADABLE", 10),
+        '{"rated": 5, "x": [1}': ("UNREADABLE", 10),
+        "null": ("UNREADABLE", 10),
+        "5": ("UNREADABLE", 10),
+        '""': ("UNREADABLE", 10),
+        " {}\n": ("OK", 10),
+        '{"rated":5,"info":[{"x":1,"x":2}],"any":{"x":[]}}': ("OK", 5),
+        '{"new_rated": 1e999, "rated": "NaN", "lat": "", "long": {"x":1,"x":2}, "capacity": 4}': ("OK", 4),
+        '{"rated": 1, "rated": 2}': ("OK", 2),
+        '{"info": [{"GPS Lat": "x", "CAPACITY [MW]": 7}, "note"]}': ("OK", 7),
+        '{"info": ["{\\"CAPACITY [MW]\\": 7}"]}': ("OK", 10),
+        '{"info": [[{"CAPACITY [MW]": 7}]]}': ("OK", 10),
+    }
+    files = FileTable(table(spark, [(text, "park_info.json", text) for text in cases], PARK_FILES))
+    assert {row.park_id: (row.record_state, row.capacity_mw) for row in folders.park_metadata(files).collect()} == cases
+
+
+def test_the_excluded_words_are_a_setting(spark):
+    files = FileTable(table(spark, [("p", name, "TIME,MW") for name in ("a (old).csv", "b_wind_ts.csv")], PARK_FILES))
+    assert folders.production_catalog(files).first().file_name == "a (old).csv"
+    assert folders.production_catalog(files, Settings(excluded_words=("(old)",))).first().file_name == "b_wind_ts.csv"
+
+
+def test_further_time_formats_are_a_setting(spark):
+    written = ["2023-03-12 02:00", "2023/03/12 02:10", " 12-Mar-2023 02:20:00.25 AM", "2023/02/30 00:00", "2023/03/12 02:10 Z"]
+    files = FileTable(table(spark, [("p", "m.csv", "\n".join(["TIME,MW", *written]))], PARK_FILES))
+    catalog, settings = folders.production_catalog(files), Settings(time_formats=("yyyy/MM/dd HH:mm", "dd-MMM-yyyy hh:mm:ss.SS a"))
+    assert folders.production_lines(files, catalog).lines.where("ts IS NOT NULL").count() == 1
+    assert folders.production_lines(files, catalog, settings).lines.orderBy("line_no").select("ts", "time_form").collect() == [
+        (datetime(2023, 3, 12, 2), None),
+        (datetime(2023, 3, 12, 2, 10), 0),
+        (datetime(2023, 3, 12, 2, 20, 0, 250_000), 1),
+        (None, None),
+        (None, None),
+    ]
+
+
+def test_further_weather_variables_reach_the_store_and_the_weather_table(spark, tmp_path):
+    own_weather = "when,T 2.0m,WS,T 2.0m,,status\n2023-01-04 13:00,1,2,3,4,n/a"
+    files = {"own/timeseries_weather.csv": own_weather, "none/park_info.json": '{"lat": 1, "long": 1}'}
+    root = lay_out(tmp_path / "in", files | {"own/m.csv": meter(), "none/m.csv": meter()})
+    grids = dict.fromkeys(("lat", "lon", "u", "v", "status"), [[[0.0, 1.0]]]) | {"p.0 [hPa]": [[[990.0, 1013.0]]]}
+    pq.write_table(pa.table({"hour_key": ["0401231300"], **grids, "note": ["x"]}), archive := str(tmp_path / "ecmwf_a b"))
+    from_archive = [("p.0 [hPa]", 1013.0), ("status", 1.0)]
+
+    run_folders(spark, root, archive, str(tmp_path / "run"))
+    assert WeatherStore(spark, str(tmp_path / "run"), "STRING").lines().first().extras == from_archive
+    loaded = load_folders(FolderTree(spark, root), Archive(spark, archive, None), str(tmp_path / "load"))
+    extras = dict(loaded.weather.select("park_id", "extras").collect())
+    assert extras == {"none": from_archive, "own": [("", 4.0), ("T 2.0m", 1.0)]}
+
+
+def test_files_that_a_rerun_does_not_write_are_stale_and_not_read(spark, tmp_path):
+    root = lay_out(tmp_path / "in", {f"{park}/m.csv": meter() for park in ("fails", "renamed", "same")})
+    export_statistical(FolderTree(spark, root), str(tmp_path / "out"))
+    lay_out(tmp_path / "in", {"fails/m.csv": meter(header="TIME,kW"), "renamed/a.csv": meter(5)})
+    cleaned = export_statistical(FolderTree(spark, root), str(tmp_path / "out"))
+    assert sorted(cleaned.stale().collect()) == [("fails", "m_CLEANED.csv"), ("renamed", "m_CLEANED.csv")]
+    assert sorted(cleaned.read().groupBy("park_id", "output_name").count().collect()) == [
+        ("renamed", "a_CLEANED.csv", 5),
+        ("same", "m_CLEANED.csv", 20),
+    ]
+
+
+def test_resync_redoes_only_what_changed_and_ends_as_a_fresh_run(spark, tmp_path):
+    root = lay_out(tmp_path / "in", {f"{park}/m.csv": meter() for park in ("fails", "leaves", "renamed", "same")})
+    out, fresh = tmp_path / "out", tmp_path / "fresh"
+    assert {row.action for row in resync_folders(spark, root, None, str(out)).collect()} == {"ADDED"}
+    untouched = file_stamps(out / "cleaned" / "same")
+    lay_out(tmp_path / "in", {"fails/m.csv": "", "renamed/a.csv": meter(5), "arrives/m.csv": meter(9)})
+    shutil.rmtree(tmp_path / "in" / "leaves")
+
+    actions = dict(resync_folders(spark, root, None, str(out)).select("park_id", "action").collect())
+    assert actions == {"arrives": "ADDED", "fails": "CHANGED", "leaves": "REMOVED", "renamed": "CHANGED", "same": "UNCHANGED"}
+    assert file_stamps(out / "cleaned" / "same") == untouched
+    run_folders(spark, root, None, str(fresh))
+    for name in ("summary", "quarantine", "worst_weeks"):
+        assert_same_rows(spark.read.parquet(str(out / name)), spark.read.parquet(str(fresh / name)))
+    stale = {"/".join(row) for row in CleanedFiles(spark, str(out)).stale().collect()}
+    assert {name: text for name, text in contents(out / "cleaned").items() if name not in stale} == contents(fresh / "cleaned")
+
+    complete = file_stamps(out)
+    assert {row.action for row in resync_folders(spark, root, None, str(out)).collect()} == {"UNCHANGED"}
+    assert file_stamps(out) == complete

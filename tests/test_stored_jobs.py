@@ -4,10 +4,11 @@ from galesift.operators.detectors import clean_statistical
 from galesift.plans.deliveries import CleanedStore, ReadingStore
 from galesift.plans.fleet_run import ResumableRun, run_fleet
 from galesift.queries import deliveries_sql, detection_sql
-from galesift.sources.stores import KeyedTable, ParkTable, SeriesLog, around
+from galesift.sources import paths
+from galesift.sources.stores import KeyedTable, ParkTable, SeriesLog
 from galesift.sources.tables import POWER_SERIES, Tables
 from tests import made_up
-from tests.support import assert_same_rows, file_stamps, physical_plan, power_lines, run_sql, table
+from tests.support import assert_same_rows, file_stamps, physical_plan, power_lines, run_sql, scanned_rows, table
 
 
 def test_keyed_table_upserts_withdraws_and_compacts(spark, tmp_path):
@@ -20,22 +21,53 @@ def test_keyed_table_upserts_withdraws_and_compacts(spark, tmp_path):
     change(0, (1, "a", False), (2, "b", False), (3, "c", False))
     change(1, (1, None, False), (2, None, True))
     change(1, (1, "repeated batch", False))
-    stored.compact()
     change(10, (2, "back", False))
     assert dict(stored.current(before=1).collect()) == {1: "a", 2: "b", 3: "c"}
     assert dict(stored.current(before=2).collect()) == {1: None, 3: "c"}
     assert dict(stored.current().collect()) == {1: None, 2: "back", 3: "c"}
-    assert {path.split("/")[-2] for path in stored.read().inputFiles()} == {"through-1", "batch-10"}
+    assert {path.split("/")[-2] for path in stored.read().inputFiles()} == {"merged-0-3", "batch-10"}
 
 
 def test_lookups_reach_the_scan(spark, tmp_path):
     log = SeriesLog(spark, str(tmp_path), "readings", POWER_SERIES)
     stored = log.admit(power_lines(spark, {1: range(72), 2: range(72)}, minutes=60), batch=0)
-    nearby = around(log.read(), stored.where("park_id = 2 AND mw = 30"))
+    nearby = log.read(near=stored.where("park_id = 2 AND mw = 30"))
     assert sorted(nearby.select("park_id", "mw").collect()) == [(2, mw) for mw in range(24, 48)]
     assert "EqualTo(day,2023-01-03)" in physical_plan(nearby)
 
 
+def test_one_park_is_read_without_scanning_the_others(spark, tmp_path):
+    log = SeriesLog(spark, str(tmp_path), "readings", POWER_SERIES)
+    ts = "TIMESTAMP_NTZ'2023-01-01' + make_dt_interval(0, 0, 0, id) AS ts"
+    log.append(spark.range(600_000, numPartitions=1).selectExpr("id % 300 AS park_id", ts, "1D AS mw"), batch=0)
+    one_park = log.series(parks=table(spark, [(7,)], "park_id INT"))
+    assert one_park.count() == 2000 and 2000 <= scanned_rows(one_park) <= 40_000
+
+
+def test_the_folders_that_a_batch_touches_stay_few(spark, tmp_path, monkeypatch):
+    stored = KeyedTable(spark, str(tmp_path), "counts", "key BIGINT, value BIGINT", ["key"])
+    stored.upsert(spark.range(0).selectExpr("id AS key", "id AS value"), 0)
+    exists, probes, n_probes, n_opened = paths.exists, [], [], []
+    monkeypatch.setattr(paths, "exists", lambda spark, path: probes.append(path) or exists(spark, path))
+    for batch in range(1, 34):
+        change = spark.range(batch, batch + 1, numPartitions=1)
+        stored.upsert(change.selectExpr("id % 7 AS key", "id AS value", "id = 30 AS withdrawn"), batch)
+        probes.clear()
+        n_opened.append(len({path.split("/")[-2] for path in stored.read().inputFiles()}))
+        n_probes.append(len(probes))
+    # The worst case is just before a merge, at 32 batches: 12 probes find their number and 10 more their folders.
+    assert max(n_opened) <= 8 and max(n_probes) <= 22 and n_opened[-1] == 4
+    assert dict(stored.current().collect()) == {value % 7: value for value in range(27, 34) if value != 30}
+
+
+def test_batch_numbers_may_have_gaps(spark, tmp_path):
+    log = SeriesLog(spark, str(tmp_path), "readings", POWER_SERIES)
+    for batch in (2, 21, 22):
+        log.admit(power_lines(spark, {batch: [1]}), batch)
+        assert log.next_batch() == batch + 1
+    assert [sorted(row.batch for row in log.read(before).collect()) for before in (2, 22, None)] == [[], [2, 21], [2, 21, 22]]
+
+
 def test_park_table_replaces_and_empties_single_parks(spark, tmp_path):
     stored = ParkTable(spark, str(tmp_path), "flagged", POWER_SERIES)
     stored.overwrite(power_lines(spark, {1: [1, 1], 2: [2], 3: [3]}))

@@ -3,13 +3,14 @@
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from galesift.operators.detectors import clean_fleet
+from galesift.operators.detectors import clean_fleet, power_scores
+from galesift.plans.model_store import store_power_forests
 from galesift.queries import reporting_sql, streams_sql
 from galesift.reports.flags import park_summary
 from galesift.sources.stores import BatchLog
 from galesift.sources.tables import Tables
 from galesift.streaming import cleaning, files, hours, readings
-from galesift.streaming.replay import replay
+from galesift.streaming.replay import in_line_order, replay
 from tests import made_up
 from tests.support import assert_same_rows, run_sql, table, times
 
@@ -26,7 +27,7 @@ def deliveries(tables):
 
 
 def replay_with_a_failure(job, last_written: BatchLog, **feeds):
-    """Let the second batch fail just before its last write, then compact the tables and restart the job."""
+    """Let the second batch fail just before its last write, then restart the job."""
     append = last_written.append
 
     def fail_once(rows, batch):
@@ -38,7 +39,6 @@ def replay_with_a_failure(job, last_written: BatchLog, **feeds):
     last_written.append = fail_once
     with pytest.raises(StreamingQueryException, match="made-up failure"):
         replay(job, **feeds)
-    job.compact()
     job.catch_up(f"{job.root}/landing")
     return job.result()
 
@@ -50,6 +50,31 @@ def test_ingest(spark, odd_dir, tmp_path, tables, deliveries):
     assert_same_rows(job.quarantine.read().drop("batch"), tables.production.where("ts IS NULL").distinct())
 
 
+def test_rule_alerts(spark, odd_dir, tmp_path, tables, deliveries):
+    job = readings.RuleAlerts(spark, str(tmp_path), tables.parks)
+    result = replay_with_a_failure(job, job.alerts, production=deliveries)
+    assert_same_rows(result, run_sql(streams_sql.RULE_ALERTS, odd_dir))
+
+
+def test_hourly_power(spark, odd_dir, tmp_path, deliveries):
+    job = hours.HourlyPower(spark, str(tmp_path))
+    result = replay_with_a_failure(job, job.hours, production=deliveries)
+    assert_same_rows(result, run_sql(streams_sql.HOURS_WITH_READINGS, odd_dir))
+
+
+def test_a_job_merges_its_batches_as_it_goes(spark, odd_dir, tmp_path, tables):
+    job = hours.HourlyPower(spark, str(tmp_path))
+    result = replay(job, production=[*in_line_order(tables.production, 5), tables.production])
+    assert_same_rows(result, run_sql(streams_sql.HOURS_WITH_READINGS, odd_dir))
+    assert {path.split("/")[-2] for path in result.inputFiles()} == {"merged-0-3", "batch-4", "batch-5"}
+
+
+def test_forest_scoring(spark, tmp_path, tables, deliveries):
+    job = readings.ForestScoring(spark, str(tmp_path), store_power_forests(tables.feed(), str(tmp_path / "models")))
+    result = replay_with_a_failure(job, job.scored, production=deliveries).drop("is_scored", "threshold")
+    assert_same_rows(result, power_scores(tables.feed()).select(result.columns), tolerance=0)
+
+
 def test_frozen_alerts(spark, odd_dir, tmp_path, tables, deliveries):
     job = readings.FrozenAlerts(spark, str(tmp_path), tables.parks)
     result = replay_with_a_failure(job, job.memory, production=deliveries)

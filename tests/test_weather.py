@@ -10,7 +10,7 @@ from galesift.plans.weather_store import WeatherStore, extract_weather
 from galesift.queries import weather_sql
 from galesift.sources.archive import Archive
 from galesift.sources.tables import Tables
-from tests.support import assert_same_rows, file_stamps, run_sql, table
+from tests.support import assert_same_rows, file_stamps, run_sql, table, times
 
 
 @pytest.mark.filterwarnings("ignore:invalid value")
@@ -51,8 +51,29 @@ def test_further_variables_reach_the_series(spark, tmp_path):
     grids = dict.fromkeys(("lat", "lon", "u", "v"), [[[0.0, 1.0]]]) | {"pressure": [[[990.0, 1013.0]]]}
     pq.write_table(pa.table({"hour_key": ["0401231300"], **grids}), tmp_path / "ecmwf_a.parquet")
     parks = table(spark, [("north", 0.9, 0.9)], "park_id STRING, lat DOUBLE, lon DOUBLE")
-    series = nearest.park_weather(Archive(spark, str(tmp_path), ["pressure"]).forecasts(), parks)
-    assert series.select("park_id", "temperature", "pressure").collect() == [("north", None, 1013.0)]
+    series = Archive(spark, str(tmp_path), ["pressure"]).series(parks)
+    assert series.select("park_id", "temperature", "extras").collect() == [("north", None, [("pressure", 1013.0)])]
+
+
+def test_a_file_with_a_damaged_row_group_is_skipped_whole_and_reported(spark, tmp_path):
+    folder = tmp_path / "the archive"
+    folder.mkdir()
+    keys, grids = [f"{ts:%d%m%y%H%M}" for ts in times(40, 60)], dict.fromkeys(("lat", "lon", "u", "v"), [[[1.0]]] * 40)
+    records, damaged = pa.table({"hour_key": keys, **grids}), folder / "ecmwf_a 1.parquet"
+    pq.write_table(records.slice(0, 32), damaged, row_group_size=8)
+    pq.write_table(records.slice(32), folder / "ecmwf_b.parquet")
+    # The damage is made up for the test: one grid of the third row group is overwritten.
+    chunk = pq.read_metadata(damaged).row_group(2).column(4)
+    with open(damaged, "r+b") as file:
+        file.seek(chunk.dictionary_page_offset)
+        file.write(b"\xff" * chunk.total_compressed_size)
+
+    archive, store = Archive(spark, str(folder)), WeatherStore(spark, str(tmp_path), park_type="STRING")
+    store.fill(table(spark, [("north", 0.9, 0.9)], "park_id STRING, lat DOUBLE, lon DOUBLE"), archive)
+    assert archive.records().groupBy("source_file").count().collect() == [("ecmwf_b.parquet", 8)]
+    assert archive.rejects().collect() == [(damaged.name, None, None, "UNREADABLE_FILE")]
+    assert store.lines().count() == 8
+    assert_same_rows(store.skipped_files.read().drop("batch"), archive.rejects())
 
 
 def test_fill_ignores_a_partial_write_and_touches_nothing_stored(spark, odd_dir, tmp_path):
