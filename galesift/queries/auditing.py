@@ -1,16 +1,23 @@
-"""Where the detectors' assumptions fail a park."""
+"""Where the detectors' assumptions fail a park, and what other meters, hours and parks can make up for."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from galesift.reports import audits
+from galesift.operators.relational import union_all
+from galesift.plans.repair import repair_hours
+from galesift.reports import audits, neighbours
+from galesift.session import new_workspace
 from galesift.sources.tables import Tables
 
 
 def clock_offset_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """By how many hours each meter's clock seems to differ from the forecast's."""
-    return audits.clock_offsets(Tables(spark, data_dir).fleet(weather=True))
+    """By how many hours the clock of each park's PRODUCTION and SCADA meter seems to differ from the forecast's."""
+    tables = Tables(spark, data_dir)
+    fleets = {"PRODUCTION": tables.fleet(weather=True), "SCADA": tables.second_meters()}
+    found = union_all(audits.clock_offsets(fleet).withColumn("meter", F.lit(meter)) for meter, fleet in fleets.items())
+    return found.select("park_id", "meter", *found.drop("park_id", "meter").columns)
 
 
 def frozen_plateau_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -26,3 +33,14 @@ def band_sensitivity_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 def standstill_losses(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hours that each park stood still in good wind, which no rule flags, and the energy lost per month."""
     return audits.standstill_losses(Tables(spark, data_dir).fleet(weather=True))
+
+
+def neighbour_power_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each park's hourly load against that of the ten parks nearest to it, which needs no weather."""
+    return neighbours.load_against_neighbours(Tables(spark, data_dir).fleet())
+
+
+def hourly_power_repair(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store each park's hourly power with bad and missing hours replaced, and the source of every value."""
+    tables = Tables(spark, data_dir)
+    return repair_hours(tables.fleet(weather=True), tables.second_meters(), new_workspace(spark))

@@ -83,3 +83,8 @@ def clean_hybrid(spark: SparkSession, data_dir: str) -> DataFrame:
 def clean_fleet(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flag each park with the detector that suits it, and store the flags by park with a status for each."""
     return run_fleet(Tables(spark, data_dir).fleet(weather=True, all_columns=True), new_workspace(spark)).flagged
+
+
+def clean_extra_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The control systems' feed, flagged like the fleet's, with all of its own columns whatever they are called."""
+    return detectors.clean_fleet(Tables(spark, data_dir).second_meters(all_columns=True)).flagged

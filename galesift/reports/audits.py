@@ -19,13 +19,13 @@ from galesift.session import materialize
 
 
 @parkwise
-def clock_offsets(fleet: Fleet, max_hours: int = 3, min_gain: float = 0.25) -> DataFrame:
+def clock_offsets(fleet: Fleet, max_hours: int = 12, min_gain: float = 0.25) -> DataFrame:
     """Find meters whose clock is whole hours off the forecast's, as when one of them keeps local time.
 
     Such a park shows power without wind although nothing is wrong with it. Hourly power is correlated
     with the wind of up to ``max_hours`` earlier and later; ``offset_hours`` is how far the meter's clock
-    is ahead at the best match. Wind changes slowly, so a neighbouring hour often wins by chance. An offset
-    ``is_likely`` only if it removes the share ``min_gain`` of the variance that the wind left unexplained.
+    is ahead at the best match. Wind changes slowly, so a neighbouring hour often wins by chance. The meter
+    ``is_offset`` only if that removes the share ``min_gain`` of the variance that the wind left unexplained.
     """
     hours = plausible_readings(fleet).groupBy("park_id", hour_start("ts").alias("ts"))
     power = hours.agg(settled(F.avg("mw")).alias("mw")).where(is_finite("mw"))
@@ -44,7 +44,7 @@ def clock_offsets(fleet: Fleet, max_hours: int = 3, min_gain: float = 0.25) -> D
         F.expr("max(IF(offset_hours = 0, correlation, NULL)) AS unshifted_correlation"),
     )
     left_over, left_before = (1 - F.pow(name, 2) for name in ("correlation", "unshifted_correlation"))
-    return best.withColumn("is_likely", holds(left_over < left_before * (1 - min_gain)))
+    return best.withColumn("is_offset", holds(left_over < left_before * (1 - min_gain)))
 
 
 @parkwise
@@ -94,18 +94,20 @@ def band_sensitivity(fleet: Fleet) -> DataFrame:
 
 
 @parkwise
-def standstill_losses(fleet: Fleet) -> DataFrame:
+def standstill_losses(fleet: Fleet, min_running_hours: int = 3) -> DataFrame:
     """Per park and month, the hours in which it stood still in good wind, and the energy that this cost.
 
-    No rule flags wind without power. Wind counts as good where the park's running hours at that whole
-    m/s have a median of high production, and that median is what an idle hour is taken to lose.
+    No rule flags wind without power. Wind counts as good where the park has at least ``min_running_hours``
+    at that whole m/s and their median is high production. That median is what an idle hour is taken to
+    lose. Negative and over-capacity readings take no part, so no hour loses more than the park can make.
     """
     settings, keys = fleet.settings, ["park_id", "ws_bin"]
-    plausible = checked_hours(fleet).where("NOT rule_flag")
+    plausible = checked_hours(fleet.with_production(plausible_readings(fleet))).where("NOT rule_flag")
     hours = materialize(plausible.select("park_id", wind_bin(F.col("ws"), 1.0), "hour_ts", "mw"))
     running = F.col("mw") > settings.idle_mw
     usual = fleet.with_capacity(interpolated_quantile(hours.where(running), keys, "mw", 0.5, fleet.layout))
-    good_wind = usual.where(rules.high_production(F.col("quantile"), F.col("capacity_mw"), settings))
+    high = rules.high_production(F.col("quantile"), F.col("capacity_mw"), settings)
+    good_wind = usual.where(high & (F.col("n_values") >= min_running_hours))
     month = month_start("hour_ts").alias("month_start")
     bins = hours.groupBy(*keys, month).agg(F.count("*").alias("n"), F.count_if(~running).alias("n_idle"))
     return bins.join(good_wind, keys).groupBy("park_id", "month_start").agg(

@@ -7,32 +7,36 @@ from pyspark.sql import functions as F
 
 from galesift.fleet import Fleet, parkwise
 from galesift.functions.numeric import is_finite, settled
-from galesift.functions.times import hour_start
-from galesift.operators.detectors import clean_statistical
-from galesift.operators.hours import checked_hours
+from galesift.operators.detectors import accepted_hours
+from galesift.operators.hours import HOUR_KEY, checked_hours
 from galesift.operators.layout import Layout
 from galesift.operators.quantiles import interpolated_quantile
 from galesift.session import materialize
 
-# Stronger winds share the last point of a fitted curve, which bounds the curve's size.
-TOP_SPEED = 30.0
-
 
 def wind_bin(ws: Column, width: float) -> Column:
     """The wind speed, rounded down to a multiple of ``width``, which must be a power of two to give exact bins."""
     return (ws - F.pmod(ws, F.lit(width))).alias("ws_bin")
 
 
+def binned_wind(fleet: Fleet, bin_width: float = 0.5) -> DataFrame:
+    """``park_id, hour_ts, ws_bin`` of the usable wind speeds. Only one at the very start of an hour will match it."""
+    wind = fleet.weather_series.where(is_finite("ws") & (F.col("ws") >= 0))
+    return wind.select("park_id", F.col("ts").alias("hour_ts"), wind_bin(F.col("ws"), bin_width))
+
+
 @parkwise
 def measured_curve(fleet: Fleet, bin_width: float = 0.5) -> DataFrame:
     """Mean and median hourly power per wind bin, from the readings that the statistical detector accepts."""
-    accepted = clean_statistical(fleet).where(is_finite("mw") & ~F.col("final_outlier"))
-    power = accepted.groupBy("park_id", hour_start("ts").alias("ts")).agg(F.avg("mw").alias("mw"))
-    wind = fleet.weather_series.where(is_finite("ws") & (F.col("ws") >= 0))
-    hours = materialize(power.join(wind, ["park_id", "ts"]).select("park_id", wind_bin(F.col("ws"), bin_width), "mw"))
+    hours = accepted_hours(fleet).join(binned_wind(fleet, bin_width), list(HOUR_KEY))
+    return curve_of(materialize(hours.drop("hour_ts")), fleet.layout)
+
+
+def curve_of(hours: DataFrame, layout: Layout) -> DataFrame:
+    """`measured_curve` from stored rows of ``park_id, ws_bin, mw``."""
     keys = ["park_id", "ws_bin"]
     means = hours.groupBy(*keys).agg(F.count("*").alias("n_hours"), settled(F.avg("mw")).alias("mean_mw"))
-    medians = interpolated_quantile(hours, keys, "mw", 0.5, fleet.layout)
+    medians = interpolated_quantile(hours, keys, "mw", 0.5, layout)
     return means.join(medians.select(*keys, settled("quantile").alias("median_mw")), keys)
 
 
@@ -64,16 +68,15 @@ def trimmed_curve(fleet: Fleet, sigma: float = 3.0, slack_mw: float = 0.001, pas
 def fit_curves(hours: DataFrame, layout: Layout) -> DataFrame:
     """One ``curve`` per park: for every whole m/s, the mean wind speed and the median power of its hours."""
     keys = ["park_id", "ws_bin"]
-    ws = F.least(F.greatest("ws", F.lit(0.0)), F.lit(TOP_SPEED))
-    binned = hours.withColumn("ws_bin", wind_bin(ws, 1.0))
+    binned = hours.withColumn("ws_bin", wind_bin(F.col("ws"), 1.0))
     # Summed as decimals, the mean does not depend on the order of the rows.
-    speeds = binned.groupBy(*keys).agg(F.avg(ws.cast("decimal(8,4)")).cast("double").alias("ws"))
+    speeds = binned.groupBy(*keys).agg(F.expr("ws_bin + avg(CAST(ws - ws_bin AS DECIMAL(5, 4))) AS ws"))
     points = speeds.join(interpolated_quantile(binned, keys, "mw", 0.5, layout), keys)
     point = F.struct("ws", F.col("quantile").alias("mw"))
     return points.groupBy("park_id").agg(F.sort_array(F.collect_list(point)).alias("curve"))
 
 
-def with_expected_power(hours: DataFrame, curves: DataFrame, layout: Layout) -> DataFrame:
+def with_expected_power(hours: DataFrame, curves: DataFrame) -> DataFrame:
     """Add ``expected_mw``, linear between the curve's points and level beyond its ends, and ``residual_mw``."""
     ws = F.col("ws")
     passed = F.size(F.filter("curve", lambda point: point["ws"] <= ws))
@@ -81,7 +84,7 @@ def with_expected_power(hours: DataFrame, curves: DataFrame, layout: Layout) ->
     high = F.get("curve", F.least(F.col("passed"), F.size("curve") - 1))
     share = F.coalesce(F.try_divide(ws - low["ws"], high["ws"] - low["ws"]), F.lit(0.0))
     return (
-        layout.attach(hours, curves, "inner")
+        hours.join(curves.hint("shuffle_hash"), "park_id")
         .withColumn("passed", passed)
         .withColumn("expected_mw", low["mw"] + share * (high["mw"] - low["mw"]))
         .withColumn("residual_mw", F.col("mw") - F.col("expected_mw"))
@@ -102,4 +105,4 @@ def held_out_expectations(fleet: Fleet) -> DataFrame:
     hours = layout.attach(hours, sizes, "inner")
     is_early = F.expr("position < 4 * count DIV 5")
     curves = fit_curves(hours.where(is_early), layout)
-    return with_expected_power(hours.where(~is_early).select(*plausible.columns), curves, layout)
+    return with_expected_power(hours.where(~is_early).select(*plausible.columns), curves)

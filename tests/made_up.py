@@ -36,6 +36,9 @@ SCHEMAS = {
     "nwp_archive": {"source_file": pa.string(), "entry_pos": pa.int64(), "hour_key": pa.string()}
     | dict.fromkeys(_VARIABLES, _GRID),
     "park_files": dict.fromkeys(("folder", "file_name", "file_text"), pa.string()),
+    "scada_feed": _LINE
+    | {"mw": pa.float64(), "ws": pa.float64(), "mode": pa.string(), "block": pa.int32()}
+    | {"score": pa.float64(), "threshold": pa.float64()},
 }
 
 
@@ -93,6 +96,14 @@ def _production(random: np.random.Generator) -> tuple[list[tuple], list[tuple]]:
     return tuple([line for park in parks.items() for line in _as_lines(*park, random)] for parks in (stored, delivered))
 
 
+def _scada(random: np.random.Generator) -> list[tuple]:
+    """The hybrid park's control system runs five hours ahead."""
+    ahead = [(ts + timedelta(hours=5), mw) for ts, mw in _faulty(times(340, 30, BEGIN), random)]
+    feeds = {HYBRID: ahead, FEW_HOURS: ahead[:100], TINY: [(ts, 2.0) for ts in times(33, 60, BEGIN)], 98: ahead[:150]}
+    lines = [line for park in feeds.items() for line in _as_lines(*park, random)]
+    return [(*line[:4], (nan, None, 0.0)[line[1] % 3], line[5], line[4], nan, -0.5) for line in lines]
+
+
 def _weather(random: np.random.Generator) -> list[tuple]:
     clocks = {HYBRID: times(190, 60, BEGIN), FEW_HOURS: times(120, 30, BEGIN), OLD: times(120, 60, OLD_BEGIN)}
     clocks[99] = [BEGIN]
@@ -221,6 +232,6 @@ def write_table(folder: Path, name: str, rows: list[tuple]) -> None:
 
 def write_tables(folder: Path) -> None:
     random = np.random.default_rng(7)
-    contents = [*_production(random), _weather(random), _park_info(), _archive(random), park_files()]
+    contents = [*_production(random), _weather(random), _park_info(), _archive(random), park_files(), _scada(random)]
     for name, rows in zip(SCHEMAS, contents):
         write_table(folder, name, [rows[at] for at in random.permutation(len(rows))])

@@ -5,20 +5,16 @@ import pytest
 
 from galesift import Fleet
 from galesift.operators.detectors import clean_statistical
-from galesift.reports import audits
-from tests.support import capacities, column, power_lines, table, times
-
-
-def wind_series(spark, speeds, parks):
-    rows = [(park_id, ts, float(ws), 90.0) for park_id in parks for ts, ws in zip(times(len(speeds), 60), speeds)]
-    return table(spark, rows, "park_id BIGINT, ts TIMESTAMP_NTZ, ws DOUBLE, wd DOUBLE")
+from galesift.plans.repair import repaired_hours
+from galesift.reports import audits, neighbours
+from tests.support import capacities, column, power_lines, table, wind_series
 
 
 def test_a_meter_on_local_time_is_found(spark):
     speeds = np.random.default_rng(0).random(100) * 10
     power = power_lines(spark, {1: speeds, 2: np.roll(speeds, 2), 3: [1] * 100}, minutes=60)
     offsets = audits.clock_offsets(Fleet(power, weather=wind_series(spark, speeds, (1, 2, 3))))
-    found = offsets.select("park_id", "offset_hours", "correlation", "is_likely")
+    found = offsets.select("park_id", "offset_hours", "correlation", "is_offset")
     assert sorted(found.collect()) == [(1, 0, 1.0, False), (2, 2, 1.0, True)]
 
 
@@ -42,3 +38,45 @@ def test_only_idle_hours_in_good_wind_are_losses(spark):
     power = power_lines(spark, {1: [8, 8, 6, 0, 0.2, 0, 0]}, minutes=60)
     losses = audits.standstill_losses(Fleet(power, weather=wind_series(spark, [11] * 5 + [2] * 2, [1])))
     assert losses.drop("park_id", "month_start").collect() == [(5, 2, 16.0)]
+
+
+def test_sentinels_and_single_hours_do_not_set_the_loss(spark):
+    series = {1: [9999, 0, 0, 0, 0, 0], 2: [9999, 9999, 9999, 0, 0, 0], 3: [9, 0, 0, 0, 0, 0], 4: [9999, 9, 9, 11, 0, 0]}
+    fleet = Fleet(power_lines(spark, series, minutes=60), weather=wind_series(spark, [3.7] * 6, series))
+    assert audits.standstill_losses(fleet).drop("month_start").collect() == [(4, 5, 2, 18.0)]
+
+
+@pytest.mark.parametrize("n_sites", [4, 400])
+def test_nearest_parks_equal_comparing_all_pairs(spark, n_sites):
+    random = np.random.default_rng(0)
+    far_away, one_spot = [[-80, 170], [5000, -3000], [0, 0]], np.full((40, 2), 51.0)
+    tied, dense = random.integers(-4, 4, (150, 2)) / 2, random.normal(51, 1e-4, (100, 2))
+    spots = np.concatenate([far_away, one_spot, tied, dense, random.normal(45, 9, (107, 2))])[:n_sites]
+    distances = np.sqrt(((spots[:, None] - spots) ** 2).sum(axis=2)).round(9) - np.eye(n_sites)
+    nearest = np.argsort(distances, axis=1, kind="stable")[:, 1:11]
+    sites = table(spark, [(at, *map(float, spot)) for at, spot in enumerate(spots)], "park_id INT, lat DOUBLE, lon DOUBLE")
+    expected = [(park_id, other) for park_id, others in enumerate(nearest) for other in sorted(others)]
+    assert sorted(neighbours.nearest_parks(sites, 10).collect()) == expected
+
+
+def test_a_park_that_stands_still_among_running_ones_is_low(spark):
+    power = power_lines(spark, {1: [0, 9, 5], 2: [5, 5, 5], 3: [6, 5], 4: [7, 5], 5: [8]}, minutes=60)
+    parks = spark.range(1, 6).selectExpr("id AS park_id", "10D AS capacity_mw", "double(id) AS lat", "0D AS lon")
+    judged = neighbours.load_against_neighbours(Fleet(power, parks)).where("park_id = 1").orderBy("hour_ts")
+    assert [row[3:] for row in judged.collect()] == [(4, pytest.approx(0.65), "LOW"), (3, 0.5, "HIGH"), (1, None, "UNCHECKED")]
+
+
+def test_each_hour_is_repaired_from_its_best_source(spark):
+    meter = power_lines(spark, {1: [2, 2, 2, 4, 4, -999, 9999, None, None, 9, None, None, None, None, 1]}, minutes=60)
+    wind = wind_series(spark, [6] * 9 + [20] + [6.2, 6.2, 6.2, 20, 20], [1])
+    second = power_lines(spark, {1: [7, None, None, None, None, 5, -5]}, minutes=60)
+    repaired = repaired_hours(Fleet(meter, weather=wind), Fleet(second, weather=wind)).orderBy("hour_ts")
+    assert repaired.select("mw", "source").collect()[4:] == [
+        (4, "METER"),
+        (5, "SCADA"),
+        *[(mw, "INTERPOLATED") for mw in (6, 7, 8)],
+        (9, "METER"),
+        *[(2, "CURVE")] * 3,
+        (None, "NONE"),
+        (1, "METER"),
+    ]

@@ -4,14 +4,15 @@ from datetime import datetime
 
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from galesift import Fleet, Settings
-from galesift.operators.detectors import clean_fleet, clean_hybrid, clean_statistical
+from galesift.operators.detectors import clean_fleet, clean_forest, clean_hybrid, clean_statistical
 from galesift.operators.routing import park_routes
 from galesift.queries import detection, detection_sql, models, reporting
 from galesift.sources.tables import Tables
 from tests import brute_force, made_up
-from tests.support import START, assert_same_rows, frame, power_lines, run_sql, table, times
+from tests.support import START, assert_same_rows, counting_reads, frame, power_lines, run_sql, table, times
 
 COLUMNS = ["park_id", "ts", "mw", "forest_flag", "is_macro_outlier", "is_micro_outlier", "final_outlier"]
 
@@ -133,5 +134,31 @@ def test_unusable_columns_are_refused(spark):
     lines = power_lines(spark, {1: [1.0]})
     with pytest.raises(ValueError, match="timestamp_ntz"):
         Fleet(lines.withColumn("ts", lines.ts.cast("timestamp")))
-    with pytest.raises(ValueError, match="Block"):
-        clean_statistical(Fleet(lines.withColumn("Block", lines.mw)))
+
+
+@pytest.mark.parametrize("detector", [clean_statistical, clean_forest, lambda fleet: clean_fleet(fleet).flagged])
+def test_columns_of_any_name_pass_through(spark, detector):
+    names = ["mode", "mode_p", "Final_Outlier", "Block", "score", "verdict", "_others", "is_hybrid", "a.`b` [%]"]
+    lines = power_lines(spark, {1: [1.0, -1.0]}).withColumns({name: F.lit(name) for name in names})
+    flagged = detector(Fleet(lines))
+    assert flagged.columns[3:13] == ["mode_p_p", "mode_p", "Final_Outlier_p", *names[3:], "mode"]
+    assert [(*row[3:12], row.final_outlier) for row in sorted(flagged.collect())] == [(*names, False), (*names, True)]
+
+
+def test_a_feed_with_columns_like_the_detectors_is_flagged_as_without_them(spark, odd_dir):
+    cleaned = detection.clean_extra_columns(spark, odd_dir).cache()
+    plain = clean_fleet(Tables(spark, odd_dir).second_meters()).flagged
+    assert_same_rows(cleaned.select(plain.columns), plain, tolerance=0)
+    lines = f"FROM ({detection_sql.first_lines('scada_feed', 'mw')}) WHERE park_id != {made_up.FEW_HOURS}"
+    passed = "park_id", "ts", "ws", "ws IS NULL AS no_ws", "block", "isnan(score) AS no_score", "threshold"
+    expected = run_sql(f"SELECT {', '.join(passed)}, mode AS mode_p {lines}", odd_dir)
+    assert_same_rows(cleaned.selectExpr(*passed, "mode_p"), expected)
+
+
+@pytest.mark.parametrize("max_task_rows, n_scans", [(10**6, 2), (500, 3)], ids=["whole", "split"])
+def test_a_fleet_run_scans_the_power_lines_twice_and_once_more_for_long_parks(spark, odd_dir, max_task_rows, n_scans):
+    tables = Tables(spark, odd_dir)
+    production, reads = counting_reads(tables.production)
+    for result in clean_fleet(Fleet(production, tables.parks, tables.weather, Settings(max_task_rows=max_task_rows))):
+        result.collect()
+    assert reads.value == n_scans * tables.production.count()

@@ -1,17 +1,19 @@
-"""Estimates, samples and predictions, and reports whose method shows only on many rows."""
+"""Reports on cases worked out by hand, and estimates, samples and predictions."""
 
-from datetime import date
+from datetime import date, datetime, timedelta
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import functions as F
 
 from galesift import Fleet
+from galesift.operators.detectors import clean_statistical
+from galesift.operators.layout import Layout
 from galesift.queries import detection_sql, models, reporting
 from galesift.reports import curves, feeds, flags
-from galesift.sources.tables import Tables
+from galesift.sources.tables import POWER_SERIES, Tables
 from tests import made_up
-from tests.support import assert_same_rows, frame, run_sql
+from tests.support import START, assert_same_rows, column, frame, power_lines, run_sql, table, times
 
 
 def assert_close_in_rank(percentiles, readings):
@@ -107,3 +109,45 @@ def test_many_parks_rank_as_in_one_sorted_list(spark):
     ranking = frame(flags.rate_ranking(flagged))
     shares = ranking.outlier_count / ranking.n_readings
     assert list(ranking.fleet_rank) == list(shares.rank(method="min", ascending=False))
+
+
+def test_episodes_end_at_an_unflagged_reading_even_without_power(spark):
+    fleet, clock = Fleet(power_lines(spark, {1: [-1, 99, 5, -2, None, 50, 60, -3]})), times(8)
+    assert sorted(flags.episodes(clean_statistical(fleet), fleet.layout).collect()) == [
+        (1, clock[0], clock[1], 2, 0, -1, 99),
+        (1, clock[3], clock[3], 1, 0, -2, -2),
+        (1, clock[5], clock[7], 3, 0, -3, 60),
+    ]
+
+
+def test_daily_energy_adds_up_hourly_means(spark):
+    fleet = Fleet(power_lines(spark, {1: [2, 4, 5, 95, -8, None] + [None] * 42 + [-6]}, minutes=30))
+    assert sorted(flags.daily_energy(clean_statistical(fleet), fleet).collect()) == [
+        (1, date(2023, 1, 2), 3 + 50 - 8, 3 + 5, 3, 2, 0.4),
+        (1, date(2023, 1, 3), -6, None, 1, 0, None),
+    ]
+
+
+def test_the_chart_runs_from_sunday_to_sunday_midnight_with_both_ends(spark):
+    first, last, instant = datetime(2023, 1, 1), datetime(2023, 1, 8), timedelta(microseconds=1)
+    values = {first - instant: 1.0, first: -1.0, START: 1.0, last: -1.0, last + instant: -1.0}
+    fleet = Fleet(table(spark, [(1, *reading) for reading in values.items()], POWER_SERIES))
+    assert sorted(flags.chart_data(clean_statistical(fleet), fleet.layout).collect()) == [
+        (1, ts, last.date(), 2, values[ts], series) for ts, series in ((first, "MACRO"), (START, "RAW"), (last, "MACRO"))
+    ]
+
+
+def test_a_curve_follows_winds_of_any_strength(spark):
+    hours = table(spark, [(1, 30.0, 8.0), (1, 40.0, 0.0), (1, 1e12, 2.0)], "park_id INT, ws DOUBLE, mw DOUBLE")
+    predicted = curves.with_expected_power(hours, curves.fit_curves(hours, Layout(split=False)))
+    assert column(predicted, "expected_mw", "ws") == [8, 0, 2]
+
+
+def test_gaps_are_judged_by_the_most_frequent_step_and_the_smallest_on_ties(spark):
+    clock = [START + timedelta(minutes=minute) for minute in (0, 10, 20, 40, 60, 85, 86)]
+    fleet = Fleet(table(spark, [(1, ts, None) for ts in clock], POWER_SERIES))
+    assert sorted(feeds.gaps(fleet).collect()) == [
+        (1, clock[2], clock[3], 1200, 600, 1),
+        (1, clock[3], clock[4], 1200, 600, 1),
+        (1, clock[4], clock[5], 1500, 600, 2),
+    ]
