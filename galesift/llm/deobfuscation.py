@@ -43,12 +43,12 @@ READINGS = LOOKALIKES | {"*": "aeiou"}
 SEPARATORS = " *,-./_~\N{SOFT HYPHEN}\N{ZERO WIDTH SPACE}\N{ZERO WIDTH NON-JOINER}\N{ZERO WIDTH JOINER}"
 WIDEST_GAP = 3
 
-# The channel: a sign read as a letter or as itself; a separator, a lone repeat or one of several repeats dropped.
-SUBSTITUTION_COST = 3.0
-LITERAL_SIGN_COST = 2.0
-SEPARATOR_COST = 1.0
-DOUBLING_COST = 7.0
-STRETCHING_COST = 0.3
+# The channel. A sign stands for a letter, or for itself either before a letter or after the last one.
+SUBSTITUTION_COST, INNER_SIGN_COST, TRAILING_SIGN_COST = 3.0, 7.0, 2.0
+# A separator is dropped. Between single characters that is free, and keeping it as a word boundary is not.
+SEPARATOR_COST, SPACED_BOUNDARY_COST = 1.0, 3.0
+# A repeated character is dropped, where it is the only repeat or one of several.
+DOUBLING_COST, STRETCHING_COST = 7.0, 0.3
 # A space between longer fragments is in doubt only if the language model prefers them joined by this much.
 JOIN_MARGIN = 6.0
 # A longer run without a certain word boundary is decoded in several windows, which bounds the number of steps.
@@ -136,7 +136,7 @@ class CharacterModel:
     def _viterbi(self, spans: Ragged) -> Ragged:
         """The cheapest reading of each span, with `NOTHING` for a dropped character. All spans advance together."""
         closed = spans.with_last(ord("\n"))
-        emitted, channel_costs = _lattice(closed.values)
+        emitted, channel_costs = _lattice(closed)
         symbols = _symbols(emitted.values, letter_classes(np.where(emitted.values == NOTHING, 0, emitted.values)) > 0)
         n_readings = emitted.lengths
 
@@ -215,18 +215,28 @@ def _readings(signs: dict[str, str]) -> np.ndarray:
     return table
 
 
-def _lattice(points: np.ndarray) -> tuple[Ragged, np.ndarray]:
-    """What each character may stand for (itself, nothing or a letter), and the channel's cost of each reading."""
+def _lattice(spans: Ragged) -> tuple[Ragged, np.ndarray]:
+    """What each character may stand for (itself, nothing or a letter), and the channel's cost of each reading.
+
+    Every span ends with a line feed.
+    """
+    points, owners = spans.values, spans.owners
     substitutes = _readings(READINGS).take(points, axis=0, mode="clip")
     separators = np.isin(points, list(map(ord, SEPARATORS)))
+    breaks = separators | (points == ord("\n"))
+    spaced = separators & np.roll(breaks, 2) & np.roll(breaks, -2)
     repeats = points == np.roll(points, 1)
-    stretched = repeats & np.any([separators, *(np.roll(repeats, shift) for shift in (-2, -1, 1, 2))], axis=0)
+    stretched = repeats & (separators | (np.bincount(owners, repeats)[owners] > 1))
+    letters_so_far = np.cumsum(letter_classes(points) > 0)
+    inner = letters_so_far < letters_so_far[spans.ends - 1][owners]
     signs = (substitutes[:, 0] > 0) & ~separators & ~repeats
 
     emitted = np.column_stack([points, np.full_like(points, NOTHING), substitutes])
-    costs = np.full(emitted.shape, np.inf, np.float32)
-    costs[:, 0] = LITERAL_SIGN_COST * signs
-    costs[:, 1] = np.select([stretched, repeats, separators], [STRETCHING_COST, DOUBLING_COST, SEPARATOR_COST], np.inf)
+    costs = np.empty(emitted.shape, np.float32)
+    costs[:, 0] = np.select([signs & inner, signs, spaced], [INNER_SIGN_COST, TRAILING_SIGN_COST, SPACED_BOUNDARY_COST])
+    costs[:, 1] = np.select(
+        [spaced, stretched, repeats, separators], [0, STRETCHING_COST, DOUBLING_COST, SEPARATOR_COST], np.inf
+    )
     costs[:, 2:] = np.where(substitutes > 0, np.where(repeats, STRETCHING_COST, SUBSTITUTION_COST)[:, None], np.inf)
     possible = costs < np.inf
     return Ragged.of_lengths(emitted[possible], possible.sum(axis=1)), costs[possible]

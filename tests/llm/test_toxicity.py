@@ -62,7 +62,7 @@ def test_viterbi_finds_the_cheapest_path_of_the_lattice(model):
     draws = random.Random(0)
     spans = ["".join(draws.choices("nitw1!3*. ", k=draws.randint(1, 6))) for _ in range(60)]
     for span, decoded in zip(spans, model.characters._viterbi(characters(pa.array(spans))).to_lists().to_pylist()):
-        emitted, costs = deobfuscation._lattice(characters(pa.array([span + "\n"])).values)
+        emitted, costs = deobfuscation._lattice(characters(pa.array([span + "\n"])))
         options = [dict(zip(emitted.values[a:b], costs[a:b])) for a, b in itertools.pairwise(emitted.offsets)]
         chosen = [(point, option[point]) for point, option in zip([*decoded, ord("\n")], options)]
         assert cost_of(chosen) == pytest.approx(min(map(cost_of, itertools.product(*map(dict.items, options)))), abs=1e-3)
