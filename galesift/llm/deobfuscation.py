@@ -223,8 +223,17 @@ def _lattice(spans: Ragged) -> tuple[Ragged, np.ndarray]:
     points, owners = spans.values, spans.owners
     substitutes = _readings(READINGS).take(points, axis=0, mode="clip")
     separators = np.isin(points, list(map(ord, SEPARATORS)))
-    breaks = separators | (points == ord("\n"))
-    spaced = separators & np.roll(breaks, 2) & np.roll(breaks, -2)
+
+    def second_neighbours(values: np.ndarray, outside: bool) -> np.ndarray:
+        places = np.arange(len(points)) + np.array([[-2], [2]])
+        within = (places >= spans.starts[owners]) & (places < spans.ends[owners] - 1)
+        return np.where(within, values.take(places, mode="clip"), outside)
+
+    spaced = separators & np.all(second_neighbours(separators, outside=True), axis=0)
+    # In "a.b c.d" the letters are held apart by another sign, so the space is a true one.
+    spaces = points == ord(" ")
+    true_spaces = spaces & np.any(second_neighbours(spaced & ~spaces, outside=False), axis=0)
+    separators, spaced = separators & ~true_spaces, spaced & ~true_spaces
     repeats = points == np.roll(points, 1)
     stretched = repeats & (separators | (np.bincount(owners, repeats)[owners] > 1))
     letters_so_far = np.cumsum(letter_classes(points) > 0)
