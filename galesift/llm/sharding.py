@@ -7,6 +7,8 @@ check.
 The search never sees all groups. It works on the total sizes of hash ranges and pretends that a range of several
 groups can be cut anywhere, which can only underestimate the capacity. Spark then splits the few ranges that the cuts
 fall into, and the search is repeated. Once every cut lies between two ranges, the estimate is attained and so exact.
+That takes a handful of steps for tens of shards and dozens for thousands. A shard may be of any size, since it is
+written as many files.
 """
 
 from __future__ import annotations
@@ -22,8 +24,10 @@ from pyspark.sql import functions as F
 from galesift.llm.columns import carry, or_empty, release
 from galesift.session import materialize
 
-# Each step splits a hash range into at most 2 ** SPLIT_BITS parts.
+# A step splits a hash range into at most 2 ** SPLIT_BITS parts, and into fewer if it would collect over STEP_ROWS.
 SPLIT_BITS = 10
+STEP_ROWS = 1 << 16
+MAX_SHARDS = STEP_ROWS // 2
 
 
 def assign_shards(docs: DataFrame, n_shards: int, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -71,15 +75,13 @@ def write_shards(docs: DataFrame, path: str, n_shards: int, id_col: str = "doc_i
 
 def shard_starts(sized: DataFrame, n_shards: int) -> list[int]:
     """The first ``hash`` of each shard but the first, for rows with a ``hash`` and a positive ``size``."""
-    if n_shards < 1:
-        raise ValueError("there must be at least one shard")
+    if not 1 <= n_shards <= MAX_SHARDS:
+        raise ValueError(f"the number of shards must lie between 1 and {MAX_SHARDS}")
     ranges = _total_ranges(sized, F.lit(64 - SPLIT_BITS))
     while ranges:
         line = _SizeLine(ranges)
         cuts = line.even_cuts(line.smallest_capacity(n_shards), n_shards)
         pierced = {line.range_at(cut) for cut in cuts if not line.is_edge(cut)}
-        if len(cuts) < n_shards - 1:
-            pierced |= {part for part in ranges if part.divisible}
         if not pierced:
             return [line.range_at(cut).first for cut in cuts]
         ranges = sorted({*ranges} - pierced | {*_total_ranges(sized, _finer_shift(pierced))})
@@ -181,10 +183,10 @@ def _total_ranges(sized: DataFrame, shift: Column) -> list[_HashRange]:
 
 def _finer_shift(ranges: set[_HashRange]) -> Column:
     """The shift that splits the given ranges; null for a hash outside them."""
-    shift = F.lit(None)
+    shift, split_bits = F.lit(None), min(SPLIT_BITS, (STEP_ROWS // len(ranges)).bit_length() - 1)
     for bits in {part.free_bits for part in ranges}:
         prefixes = [part.first >> bits for part in ranges if part.free_bits == bits]
-        shift = F.when(F.shiftright("hash", bits).isin(prefixes), max(bits - SPLIT_BITS, 0)).otherwise(shift)
+        shift = F.when(F.shiftright("hash", bits).isin(prefixes), max(bits - split_bits, 0)).otherwise(shift)
     return shift
 
 
