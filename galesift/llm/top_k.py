@@ -41,8 +41,8 @@ def top_k(queries: DataFrame, candidates: DataFrame, k: int, block_postings: int
     Nothing is broadcast, and only a block's best ``k`` per query are shuffled for the final merge.
 
     A row without terms scores 0 against everything. A row with a null id or array takes no part. Of rows that share
-    an id, the greatest counts. Other columns are ignored, and an empty input gives no rows. Weights so large that
-    a score might not fit 64 bits raise an error.
+    an id, the greatest counts. Other columns are ignored, and an empty input gives no rows. Sums never wrap
+    around: one of the best scores that does not fit 64 bits raises an error.
     """
     if k < 1:
         raise ValueError("k must be positive")
@@ -113,9 +113,8 @@ def _search(queries: pa.Table, candidates: pa.Table, k: int) -> pa.Table:
 def _accumulate(queries: _Postings, index: _Postings) -> np.ndarray:
     """Scores by query and candidate: each query term scatters its postings, times its weight, into the array."""
     bound = queries.greatest_norm * index.greatest_norm
-    if bound >= 2**63:
-        raise OverflowError("the weights are too large for 64-bit scores")
-    scores = np.zeros((len(index.ids), len(queries.ids)), np.int32 if bound < 2**30 else np.int64)
+    exact_type = np.int32 if bound < 2**30 else np.int64 if bound < 2**62 else object
+    scores = np.zeros((len(index.ids), len(queries.ids)), exact_type)
     _, in_queries, in_index = np.intersect1d(queries.terms, index.terms, assume_unique=True, return_indices=True)
     for asked, listed in zip(in_queries, in_index):
         askers, query_weights = queries.rows.row(asked), queries.weights.row(asked)

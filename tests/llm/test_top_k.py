@@ -58,6 +58,8 @@ def test_quantising_rounds_down_and_ignores_clashing_columns(spark):
 
 
 def test_scores_never_wrap_around(spark):
+    cancelling = sparse(spark, {1: {0: 2**40, 1: 2**40, 2: 1}, 2: {0: 2**40, 1: -(2**40), 2: 3}})
+    assert sorted(top_k(cancelling, cancelling, 1).collect()) == [(1, 1, 2, 3), (2, 1, 1, 3)]
     vectors = sparse(spark, {1: {0: 2**40}, 2: {0: 2**40}})
     with pytest.raises(PythonException, match="too large"):
         top_k(vectors, vectors, 1).collect()
