@@ -14,6 +14,7 @@ from dataclasses import dataclass
 from fractions import Fraction
 from itertools import accumulate, pairwise
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -135,6 +136,23 @@ def mix(
     return release(uses.orderBy("position", "source", "id"), {name: F.col(name) for name in ("epoch", "position")})
 
 
+def with_stored_order(stored: DataFrame, name: str) -> DataFrame:
+    """Number the rows of a table that was written sorted, from 0, in the order of its files and within them.
+
+    Spark reads files in order of their size, so the training order would otherwise be lost on reading. The
+    broadcast has one row for each file, a list that Spark holds anyway; no row is shuffled. Rows that do not come
+    straight from Parquet files get ascending numbers, with gaps, in the order that they have.
+    """
+    try:
+        place = stored.metadataColumn("_metadata")
+        rows = carry(stored, file=place["file_path"], number=place["row_index"])
+    except AnalysisException:
+        return stored.withColumn(name, F.monotonically_increasing_id())
+    files = rows.groupBy("file").agg((F.max("number") + 1).alias("size"))
+    starts = files.select("file", _size_before([], ["file"]).alias("start"))
+    return release(rows.join(F.broadcast(starts), "file"), {name: F.col("start") + F.col("number")})
+
+
 def capped_shares(budget: float, weights: Sequence[float], caps: Sequence[int]) -> list[float]:
     """Share a budget by weight. A share stops at its cap, and the excess goes to the others, again by weight."""
     exact = [Fraction(weight) for weight in weights]

@@ -3,7 +3,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from galesift.llm import mixing, queries
-from galesift.llm.mixing import Curriculum, Schedule, capped_shares, mix, plan_mix
+from galesift.llm.mixing import Curriculum, Schedule, capped_shares, mix, plan_mix, with_stored_order
 from tests.llm.support import assert_clashing_columns_survive, with_clashing_columns
 from tests.support import assert_same_rows, data_dir, frame, table
 
@@ -77,6 +77,17 @@ def test_null_empty_repeated_and_clashing_rows(spark):
     ]
 
 
+def test_the_order_survives_writing_and_reading(spark, tmp_path):
+    rows = spark.range(20_000, numPartitions=5).selectExpr("id", "repeat(sha(string(id)), int(id / 2000)) AS text")
+    rows.write.option("parquet.block.size", 20_000).parquet(str(tmp_path / "sorted"))
+    splitting = spark.newSession()
+    splitting.conf.set("spark.sql.files.maxPartitionBytes", "70k")
+    splitting.conf.set("spark.sql.files.openCostInBytes", "0")
+    numbered = frame(with_stored_order(splitting.read.parquet(str(tmp_path / "sorted")), "number"))
+    assert list(numbered.number) == list(numbered.id) == list(range(20_000))
+    assert frame(with_stored_order(rows, "number")).number.is_monotonic_increasing
+
+
 def test_no_rows(spark):
     assert mix(table(spark, [], SIZED), Curriculum(steady), F.col("words")).isEmpty()
 
