@@ -14,7 +14,7 @@ from galesift.llm.bpe import encode_and_decode
 from galesift.llm.columns import ROW, carry, or_empty, release, word_count
 from galesift.llm.language_id import keep_languages
 from galesift.llm.line_dedup import without_repeated_lines
-from galesift.llm.mixing import mix
+from galesift.llm.mixing import mix, with_stored_order
 from galesift.llm.queries import CURRICULUM, bpe_encoder, language_model, read_table
 from galesift.llm.simhash import drop_near_duplicates
 from galesift.session import new_workspace
@@ -54,9 +54,11 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace each row's text by ``token_ids`` and ``n_tokens``. ``lossless`` says that they decode to the text.
 
-    Null counts as the empty text, and repeated rows stay repeated. Columns named like a result are replaced.
+    ``sequence_no`` is the row's place in the training order. Null counts as the empty text, and repeated rows stay
+    repeated. Columns named like a result are replaced.
     """
-    encoded = encode_and_decode(carry(docs, text=F.col("text")), bpe_encoder(docs))
+    numbered = with_stored_order(docs, "sequence_no")
+    encoded = encode_and_decode(carry(numbered, text=F.col("text")), bpe_encoder(docs))
     results = {
         "token_ids": F.col("token_ids"),
         "n_tokens": F.size("token_ids").cast("long"),
