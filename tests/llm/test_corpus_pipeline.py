@@ -1,5 +1,6 @@
 from collections import Counter
 
+import pyarrow.parquet as pq
 import pytest
 from tokenizers import Tokenizer
 
@@ -8,7 +9,7 @@ from galesift.llm import queries
 from galesift.llm.simhash import near_duplicate_groups
 from tests.llm import made_up
 from tests.llm.support import assert_clashing_columns_survive, vocabulary_file, with_clashing_columns
-from tests.support import table
+from tests.support import column, table
 
 
 @pytest.fixture(scope="module")
@@ -66,6 +67,11 @@ def test_every_use_of_a_document_is_encoded(stages):
     assert all(row.lossless and row.n_tokens == len(row.token_ids) for row in encoded)
 
 
+def test_the_encoded_rows_are_numbered_in_training_order(stages):
+    written = [pq.read_table(path)["doc_id"].to_pylist() for path in sorted(stages["source_mixing"].inputFiles())]
+    assert column(stages["bpe_encoding"], "doc_id", "sequence_no") == sum(written, [])
+
+
 def test_run_gives_each_kept_document_once_or_twice(spark, corpus_dir):
     assert set(ids(corpus_pipeline.run(spark, corpus_dir)).values()) == {1, 2}
 
