@@ -17,7 +17,7 @@ from galesift.llm.columns import or_empty
 from galesift.llm.ragged import Ragged, blocks, distinct_spans, runs
 
 # Working arrays take some thirty times the size of a chunk. A longer text is a chunk of its own.
-CHUNK_SIZE = 4 << 20
+CHUNK_SIZE = 2 << 20
 MARK, LETTER = 1, 2
 
 
