@@ -23,6 +23,7 @@ from galesift.llm.columns import carry, release, with_fields
 from galesift.llm.ragged import Ragged, blocks, equal_runs
 from galesift.llm.sampling import sample_per_label
 from galesift.llm.texts import Words, as_utf8, chunks, map_chunks
+from galesift.operators.relational import union_all
 from galesift.session import materialize
 
 UNDETERMINED = "und"
@@ -90,11 +91,13 @@ def fit_languages(
     if rounds < 1:
         raise ValueError("at least one round is needed")
     trie = Trie.of(list(dict.fromkeys([*pieces, *(bytes([byte]) for byte in range(256))])))
-    identity = F.struct(F.col(id_col), F.when(F.isnull(id_col), F.col(text_col)))
     labelled = docs.select(
-        identity.alias("id"), F.col(lang_col).cast("string").alias("label"), as_utf8(text_col).alias("text")
+        F.col(id_col).alias("id"), F.col(lang_col).cast("string").alias("label"), as_utf8(text_col).alias("text")
     )
-    sample = sample_per_label(labelled, max_docs_per_language, MAX_LANGUAGES).rows
+    # A row without an id is drawn by its text. As a branch of its own, it spares reading the others' for counting.
+    named = labelled.where(F.isnotnull("id")).withColumn("id", F.xxhash64("id"))
+    anonymous = labelled.where(F.isnull("id")).withColumn("id", F.xxhash64("text"))
+    sample = sample_per_label(union_all([named, anonymous]), max_docs_per_language, MAX_LANGUAGES).rows
     word_counts = materialize(
         sample.select("label", "text")
         .mapInArrow(_count_words, "label STRING, word BINARY, n BIGINT")
