@@ -48,6 +48,11 @@ def release(rows: DataFrame, results: Mapping[str, Column] | None = None) -> Dat
     return rows.select(*columns.values())
 
 
+def content_hash(rows: DataFrame) -> Column:
+    """A hash of the whole `ROW` of these rows once they are carried, to break ties. Spark cannot hash maps."""
+    return F.xxhash64(F.to_json(ROW) if "map<" in rows.schema.simpleString() else ROW)
+
+
 def with_fields(rows: DataFrame, costly: Column) -> DataFrame:
     """Add the fields of a struct as columns. A generator keeps Spark from computing it again for later filters."""
     expanded = rows.select(F.struct("*").alias(ROW), F.inline(F.array(costly)))
@@ -56,9 +61,8 @@ def with_fields(rows: DataFrame, costly: Column) -> DataFrame:
 
 def one_row_per_key(docs: DataFrame, keys: DataFrame, id_col: str, text_col: str) -> DataFrame:
     """One row of ``docs`` for each `row_key` in the column ``key`` of ``keys``."""
-    by_content = Window.partitionBy("key").orderBy("tie_break")
-    others = F.to_json(F.struct(*[docs[f"`{name}`"] for name in docs.columns if name != text_col]))
-    rows = carry(docs, key=row_key(id_col, text_col), tie_break=F.xxhash64(others))
+    by_content = Window.partitionBy("key").orderBy(content_hash(docs))
+    rows = carry(docs, key=row_key(id_col, text_col))
     unique = rows.withColumn("copy", F.row_number().over(by_content)).where("copy = 1")
     return release(unique.join(keys, "key", "left_semi"))
 

@@ -18,7 +18,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from galesift.llm.columns import ROW, carry, release, small_table
+from galesift.llm.columns import ROW, carry, content_hash, release, small_table
 from galesift.session import materialize
 
 # The plan has one row per source and is broadcast.
@@ -97,7 +97,7 @@ def plan_mix(
     """
     # A source is ordered in buckets of its random order, so that no task has to see all of a large source.
     n_buckets = BUCKETS_PER_PARTITION * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    content = F.xxhash64(F.to_json(F.col(ROW)))
+    content = content_hash(docs)
     rows = (
         carry(
             docs,
