@@ -7,6 +7,9 @@ are read whole.
 
 from __future__ import annotations
 
+import argparse
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,7 +20,7 @@ from galesift.llm.line_dedup import without_repeated_lines
 from galesift.llm.mixing import mix, with_stored_order
 from galesift.llm.queries import CURRICULUM, bpe_encoder, language_model, read_table
 from galesift.llm.simhash import drop_near_duplicates
-from galesift.session import new_workspace
+from galesift.session import new_workspace, session_builder
 
 
 def keep_identified_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -84,3 +87,15 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         result.write.parquet(f"{workspace}/{name}")
         docs = spark.read.schema(result.schema).parquet(f"{workspace}/{name}")
     return docs
+
+
+def main(arguments: Sequence[str] | None = None) -> None:
+    parser = argparse.ArgumentParser(description="Turn raw documents into token ids in training order.")
+    parser.add_argument("--tables", required=True, help="folder that holds documents.parquet")
+    parser.add_argument("--output", required=True, help="new folder for the result as Parquet")
+    options = parser.parse_args(arguments)
+    run(session_builder().getOrCreate(), options.tables).write.parquet(options.output)
+
+
+if __name__ == "__main__":
+    main()
