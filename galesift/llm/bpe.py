@@ -93,7 +93,7 @@ def encode(docs: DataFrame, encoder: Encoder, text_col: str = "text") -> DataFra
 
 
 def decode(rows: DataFrame, vocabulary: Vocabulary, ids_col: str = "token_ids") -> DataFrame:
-    """Every row plus ``decoded``, special tokens included. Null gives the empty text; null or unknown ids are skipped."""
+    """Every row plus ``decoded``, special tokens included. Null is no ids, and null or unknown ids are skipped."""
     texts = map_chunks(F.col(ids_col), lambda ids: vocabulary.decode(Ragged.of_lists(ids)), "STRING")
     return with_fields(rows, F.struct(texts.alias("decoded")))
 

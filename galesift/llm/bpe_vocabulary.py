@@ -26,13 +26,16 @@ LONG_WORD = 256
 
 @dataclass(frozen=True)
 class Vocabulary:
-    """Attributes:
-    tokens: the bytes of each id.
-    byte_ids: the id of each single byte.
-    pairs: the pairs of ids that can merge, each as one number, ascending; ``ranks`` has their priorities.
-    merged: the id that the merge of each rank gives.
-    classes: `LETTER`, `NUMBER`, `SPACE` or `OTHER` for each code point.
-    specials: the ids of added tokens, which are recognised wherever they stand in a text.
+    """The tables with which tasks split texts into words, merge the words' bytes and spell ids out again.
+
+    Attributes:
+        tokens: the bytes of each id.
+        byte_ids: the id of each single byte.
+        pairs: the pairs of ids that can merge, each as one number, ascending.
+        ranks: the priority of each pair's merge, lowest first.
+        merged: the id that the merge of each rank gives.
+        classes: `LETTER`, `NUMBER`, `SPACE` or `OTHER` for each code point.
+        specials: the ids of added tokens, which are recognised wherever they stand in a text.
     """
 
     tokens: Ragged
@@ -155,7 +158,8 @@ class Vocabulary:
         if not self.specials:
             return []
         pattern = re.compile(b"|".join(map(re.escape, sorted(self.specials, key=len, reverse=True))))
-        return [found.span() for text in pairwise(texts.offsets) for found in pattern.finditer(texts.values.data, *text)]
+        searches = (pattern.finditer(texts.values.data, start, end) for start, end in pairwise(texts.offsets))
+        return [found.span() for found in chain.from_iterable(searches)]
 
 
 def _require_plain_byte_level(spec: dict) -> None:

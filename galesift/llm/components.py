@@ -17,11 +17,12 @@ TASK_ROWS = 250_000
 
 
 def component_roots(links: DataFrame) -> DataFrame:
-    """For links between ``node`` and a smaller ``parent``: each node but the smallest of a component, and that ``root``.
+    """Each ``node`` that is not the smallest of its component, with that smallest one as its ``root``.
 
-    Two steps alternate until the links form stars. Links are dealt by their larger end, and each task replaces its
-    own by stars, which unites the parents of any node that has several. Then every node moves up to its
-    grandparent, which halves long chains. No step brings all children of one parent together.
+    A link joins a ``node`` to a smaller ``parent``. Two steps alternate until the links form stars. Links are dealt
+    by their larger end, and each task replaces its own by stars, which unites the parents of any node that has
+    several. Then every node moves up to its grandparent, which halves long chains. No step brings all children of
+    one parent together.
     """
     links = materialize(links)
     bucket = bucket_of(F.col("node"), links.count(), links)

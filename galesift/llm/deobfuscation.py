@@ -177,7 +177,8 @@ def count_character_grams(docs: DataFrame, text_col: str = "text") -> np.ndarray
         grams = np.flatnonzero(counts)
         yield pa.record_batch({"gram": grams, "n": counts[grams].astype(np.int64)})
 
-    totals = docs.select(as_utf8(text_col)).mapInArrow(count, "gram BIGINT, n BIGINT").groupBy("gram").sum("n").toArrow()
+    partial = docs.select(as_utf8(text_col)).mapInArrow(count, "gram BIGINT, n BIGINT")
+    totals = partial.groupBy("gram").sum("n").toArrow()
     return np.bincount(totals[0].to_numpy(), totals[1].to_numpy(), N_STATES * N_SYMBOLS)
 
 

@@ -43,7 +43,8 @@ def near_duplicate_groups(
     Null and wordless texts have fingerprint 0 and link like any other. Repeated rows each come back, and a row
     without an id takes its group's, if that has one. Other columns are ignored. No rows give no rows.
     """
-    printed = materialize(docs.select(F.col(id_col).alias("id"), fingerprint(text_col, shingle_words).alias("fingerprint")))
+    bits = fingerprint(text_col, shingle_words)
+    printed = materialize(docs.select(F.col(id_col).alias("id"), bits.alias("fingerprint")))
     distinct = materialize(printed.groupBy("fingerprint").agg(F.min("id").alias("id"), F.count("*").alias("n_docs")))
     roots = component_roots(close_links(distinct, max_distance)).withColumnRenamed("node", "fingerprint")
     rooted = materialize(distinct.join(roots, "fingerprint", "left").withColumn("root", F.nvl("root", "fingerprint")))

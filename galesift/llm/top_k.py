@@ -70,7 +70,8 @@ def top_k(queries: DataFrame, candidates: DataFrame, k: int, block_postings: int
 
 def _one_row_per_id(rows: DataFrame) -> DataFrame:
     complete = rows.select(F.col("id").cast("long"), "terms", "weights").dropna()
-    return materialize(complete.groupBy("id").agg(F.max(F.struct("terms", "weights")).alias("row")).select("id", "row.*"))
+    greatest = complete.groupBy("id").agg(F.max(F.struct("terms", "weights")).alias("row"))
+    return materialize(greatest.select("id", "row.*"))
 
 
 def _block_count(rows: DataFrame, block_postings: int) -> int:

@@ -95,7 +95,7 @@ def fit_toxicity(
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, threshold: float = 0.5, text_col: str = "text") -> DataFrame:
-    """Every row of ``docs`` plus ``score``, the probability that it is toxic, and ``predicted``, 1 from ``threshold`` on.
+    """Every row of ``docs`` plus ``score``, its probability of toxicity, and ``predicted``, 1 from ``threshold`` on.
 
     Only the text is looked at, all of it, and nothing is shuffled. Null and empty texts score as texts without a
     word, and repeated rows agree. Other columns pass through unless they are named like a result. No rows give no rows.

@@ -62,5 +62,8 @@ def _rule_shapes(rules: DataFrame) -> tuple[int, list[tuple[int, int]]]:
 
 def _keys(shapes: list[tuple[int, int]]) -> Column:
     """The rules that would fit a url, if they were listed."""
-    keys = [F.concat(F.substring_index("host", ".", -labels), F.substring("path", 1, chars)) for labels, chars in shapes]
+    keys = [
+        F.concat(F.substring_index("host", ".", -n_labels), F.substring("path", 1, n_chars))
+        for n_labels, n_chars in shapes
+    ]
     return F.array(*keys).cast("array<string>")

@@ -75,7 +75,8 @@ def _embeddings() -> pa.Table:
 
 
 def _pages() -> pa.Table:
-    hosts = ["org", "Example.ORG", "a.b.example.org", "notexample.org", "x.com", "telecom", "x.com:80", "É.com", ".org", ""]
+    hosts = ["org", "Example.ORG", "a.b.example.org", "notexample.org", ".org"]
+    hosts += ["x.com", "telecom", "x.com:80", "É.com", ""]
     paths = ["", "/", "/es/", "/es", "/ES/", "/en/1", "/en/12?x=/de/", "/en/2", "/fr/a#b", "/de/\n", "?/de/", "#/fr/"]
     urls = [f"https://{host}{path}" for host in hosts for path in paths]
     urls += [None, "", "example.org/es/", "a?b=://x.com/de/://y.org/", "http://" + "a." * 5000 + "com/de/" + "x" * 9000]

@@ -46,7 +46,8 @@ def test_any_text_is_encoded_as_by_the_library(encoder, library, values):
 def test_characters_of_all_planes_split_words_alike(encoder, library):
     points = [point for point in range(0, sys.maxunicode + 1, 37) if not 0xD800 <= point < 0xE000]
     text = "".join(f"a{chr(point)}1{chr(point)}.{chr(point)}\n" for point in points)
-    assert len(encoder.vocabulary.split(pa.array([text])).uses.values) == len(library.pre_tokenizer.pre_tokenize_str(text))
+    words = encoder.vocabulary.split(pa.array([text]))
+    assert len(words.uses.values) == len(library.pre_tokenizer.pre_tokenize_str(text))
 
 
 def test_very_long_words(encoder, library):

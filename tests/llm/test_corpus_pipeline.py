@@ -72,8 +72,9 @@ def test_the_encoded_rows_are_numbered_in_training_order(stages):
     assert column(stages["bpe_encoding"], "doc_id", "sequence_no") == sum(written, [])
 
 
-def test_run_gives_each_kept_document_once_or_twice(spark, corpus_dir):
-    assert set(ids(corpus_pipeline.run(spark, corpus_dir)).values()) == {1, 2}
+def test_the_command_line_writes_each_kept_document_once_or_twice(spark, corpus_dir, tmp_path):
+    corpus_pipeline.main(["--tables", corpus_dir, "--output", str(tmp_path / "tokens")])
+    assert set(ids(spark.read.parquet(str(tmp_path / "tokens"))).values()) == {1, 2}
 
 
 def test_run_over_no_documents(spark, documents, tmp_path):

@@ -19,7 +19,8 @@ def test_lines_are_compared_normalised_and_stay_only_in_the_last_document(spark)
 def test_thresholds_count_code_points_and_documents(spark):
     short, long, rare = "😀" * 39, "😀" * 40, "x" * 40
     docs = texts(spark, [f"{short}\n{long}\n{rare}\n{rare}"] * 4 + [f"{short}\n{long}"])
-    assert column(drop_repeated_lines(docs), "text", "doc_id") == [f"{short}\n{rare}\n{rare}"] * 4 + [f"{short}\n{long}"]
+    cleaned = column(drop_repeated_lines(docs), "text", "doc_id")
+    assert cleaned == [f"{short}\n{rare}\n{rare}"] * 4 + [f"{short}\n{long}"]
 
 
 def test_rows_that_share_an_id_or_have_none_are_one_document(spark):
@@ -41,4 +42,5 @@ def test_no_rows(spark):
 def test_clashing_columns(spark):
     docs = with_clashing_columns(texts(spark, ["x", "x"]), "n_lines", "dropped")
     assert_clashing_columns_survive(drop_repeated_lines(docs, 1, 2))
-    assert sorted(without_repeated_lines(docs, 1, 2).select("text", "N_LINES").collect()) == [("", "mine"), ("x", "mine")]
+    cleaned = without_repeated_lines(docs, 1, 2).select("text", "N_LINES")
+    assert sorted(cleaned.collect()) == [("", "mine"), ("x", "mine")]

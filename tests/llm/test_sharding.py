@@ -16,7 +16,7 @@ def smallest_largest_part(sizes, n_parts):
     totals = np.concatenate([[0], np.cumsum(sizes)])
     best = totals
     for _ in range(n_parts - 1):
-        best = np.array([np.maximum(best[: end + 1], totals[end] - totals[: end + 1]).min() for end in range(len(totals))])
+        best = [np.maximum(best[: end + 1], totals[end] - totals[: end + 1]).min() for end in range(len(totals))]
     return best[-1]
 
 

@@ -17,8 +17,8 @@ def sparse(spark, vectors):
 
 def compare_all(queries, candidates, k):
     for query_id, query in queries.items():
-        scores = {n: sum(w * v.get(term, 0) for term, w in query.items()) for n, v in candidates.items() if n != query_id}
-        best = sorted(scores, key=lambda number: (-scores[number], number))[:k]
+        scores = {n: sum(w * v.get(term, 0) for term, w in query.items()) for n, v in candidates.items()}
+        best = sorted(scores.keys() - {query_id}, key=lambda number: (-scores[number], number))[:k]
         yield from ((query_id, rank, number, scores[number]) for rank, number in enumerate(best, 1))
 
 
@@ -34,7 +34,7 @@ def test_many_blocks_and_tiles_equal_comparing_all(spark, monkeypatch, n_terms,
     queries = {number: vector for number, vector in vectors.items() if number % 3 == 0}
     found = top_k(sparse(spark, queries), sparse(spark, vectors), k=7, block_postings=200)
     assert sorted(found.collect()) == list(compare_all(queries, vectors, 7))
-    assert not {"Broadcast", "Cartesian"} & set(physical_plan(found).replace("Exchange", " ").split())
+    assert not any(step in physical_plan(found) for step in ("Broadcast", "Cartesian"))
 
 
 def test_null_and_repeated_rows_and_too_few_candidates(spark):

@@ -65,7 +65,8 @@ def test_viterbi_finds_the_cheapest_path_of_the_lattice(model):
         emitted, costs = deobfuscation._lattice(characters(pa.array([span + "\n"])))
         options = [dict(zip(emitted.values[a:b], costs[a:b])) for a, b in itertools.pairwise(emitted.offsets)]
         chosen = [(point, option[point]) for point, option in zip([*decoded, ord("\n")], options)]
-        assert cost_of(chosen) == pytest.approx(min(map(cost_of, itertools.product(*map(dict.items, options)))), abs=1e-3)
+        cheapest = min(map(cost_of, itertools.product(*map(dict.items, options))))
+        assert cost_of(chosen) == pytest.approx(cheapest, abs=1e-3)
 
 
 def test_character_probabilities_add_up(model):

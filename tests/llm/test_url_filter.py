@@ -24,14 +24,16 @@ def test_later_levels_correct_the_false_positives_of_earlier_ones(spark):
 
 
 def test_a_long_block_list_is_applied_exactly_and_without_a_join(spark):
-    rules = spark.range(0, 150_000, 3).selectExpr("concat('s', id, '.test') AS host", "'' AS path", "'block' AS verdict")
+    listed = spark.range(0, 150_000, 3)
+    rules = listed.selectExpr("concat('s', id, '.test') AS host", "'' AS path", "'block' AS verdict")
     judged = judge_urls(spark.range(100_000).selectExpr("id", "concat('http://www.s', id, '.test/') AS url"), rules)
     assert judged.where("(verdict = 'block') != (id % 3 = 0)").isEmpty()
     assert not any(step in physical_plan(judged) for step in ("Join", "Exchange", "Python"))
 
 
 def test_longest_rule_ties_and_default(spark):
-    rules = [("B.test", None, "allow"), ("a.b.test", "/", "block"), ("b.test", "/xy", "allow"), ("b.test", "/xyz", "allow")]
+    rules = [("B.test", None, "allow"), ("a.b.test", "/", "block")]
+    rules += [("b.test", "/xy", "allow"), ("b.test", "/xyz", "allow")]
     rules += [("c.test", "/", "allow"), ("c.test", "/", "block"), ("c.test", "/", "allow")]
     urls = ["x://b.test", "x://a.b.test/xy", "x://a.b.test/xyz", "x://c.test/", "x://c.test/", "x://ab.test/", None]
     judged = judge_urls(pages(spark, *urls), table(spark, rules, RULES), default="block")
