@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from galesift.fleet import Fleet, parkwise
@@ -46,12 +46,12 @@ def _hours(fleet: Fleet, layout: Layout) -> DataFrame:
             F.expr("nvl(ts, TIMESTAMP_NTZ'1970-01-01') AS ts"),
             F.when(lines["ts"].isNotNull(), line_order(lines)).alias(order),
             size.alias("size"),
-            F.lit(lines is fleet.production).alias("is_listed"),
             *[finite(name).alias(name) for name in names],
         )
 
     power = side(fleet.production, "power_line", row_size(fleet.production), "mw")
-    stacked = union_all([power, side(fleet.weather, "weather_line", F.lit(1), "ws", "wd")])
+    weather = side(fleet.weather, "weather_line", F.lit(1), "ws", "wd")
+    stacked = union_all([power.withColumn("is_listed", F.lit(True)), weather.withColumn("is_listed", F.lit(False))])
     sizes = [F.sum("size").alias("size"), F.max("is_listed").alias("is_listed")]
     times = layout.gather(stacked).groupBy("park_id", "ts").agg(
         F.expr("count(power_line) > 0 AS is_reading"),

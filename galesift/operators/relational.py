@@ -33,8 +33,10 @@ def union_all(tables: Iterable[DataFrame]) -> DataFrame:
     first, *rest = tables
     if not rest:
         return first
-    unpivoted = (table.unpivot(list(map(quoted, table.columns)), F.lit(0), "_name", "_value") for table in (first, *rest))
-    hidden = (table.drop("_name", "_value") for table in unpivoted)
+    hidden = (
+        table.unpivot(list(map(quoted, table.columns)), F.lit(0), "_name", "_value").drop("_name", "_value")
+        for table in (first, *rest)
+    )
     return reduce(lambda top, bottom: top.unionByName(bottom, allowMissingColumns=True), hidden)
 
 

@@ -56,8 +56,8 @@ def resync_folders(
     """Bring the output of `run_folders` up to date, loading and cleaning only the folders that were added or changed.
 
     A folder has changed if the names, sizes or modification times of its files have, or the settings. One that was
-    unreadable is tried again, and so are all if the last run did not finish. Returns the summary with each folder's ``action``: ADDED,
-    CHANGED, UNCHANGED, or REMOVED with nulls for the rest.
+    unreadable is tried again, and so are all if the last run did not finish. Returns the summary with each folder's
+    ``action``: ADDED, CHANGED, UNCHANGED, or REMOVED with nulls for the rest.
     """
     tree = FolderTree(spark, input_root)
     if not all(paths.exists(spark, f"{output_root}/{name}/_SUCCESS") for name in RUN_TABLES):
@@ -67,7 +67,8 @@ def resync_folders(
     before, now = F.col("before"), F.col("fingerprint")
     changed = (before != now) | (F.col("status") == "UNREADABLE")
     action = F.when(before.isNull(), "ADDED").when(now.isNull(), "REMOVED").when(changed, "CHANGED")
-    compared = summary.select("park_id", "status", now.alias("before")).join(_fingerprints(tree, settings), "park_id", "full")
+    recorded = summary.select("park_id", "status", now.alias("before"))
+    compared = recorded.join(_fingerprints(tree, settings), "park_id", "full")
     actions = materialize(compared.select("park_id", action.otherwise("UNCHANGED").alias("action")))
     outdated = actions.where("action != 'UNCHANGED'")
     if not outdated.isEmpty():
@@ -151,7 +152,8 @@ def _load(
     keep: Callable[[DataFrame, str], DataFrame],
 ) -> Loaded:
     catalog = keep(folders.production_catalog(files, settings), "catalog")
-    production, own_weather = folders.production_lines(files, catalog, settings), folders.stored_weather(files, settings)
+    production = folders.production_lines(files, catalog, settings)
+    own_weather = folders.stored_weather(files, settings)
     quarantine = keep(folders.quarantined(production, own_weather), "quarantine")
 
     lost = union_all([production.unreadable, own_weather.unreadable]).selectExpr("park_id", "'UNREADABLE' AS fault")

@@ -67,4 +67,5 @@ def _metered_hours(fleet: Fleet) -> DataFrame:
 def _corrected_hours(meters: Fleet) -> DataFrame:
     offsets = clock_offsets(meters).where("is_offset").select("park_id", "offset_hours")
     hour_ts = F.timestamp_add("HOUR", -or_zero("offset_hours"), "hour_ts").alias("hour_ts")
-    return meters.layout.attach(accepted_hours(meters), offsets).select("park_id", hour_ts, F.col("mw").alias("scada_mw"))
+    hours = meters.layout.attach(accepted_hours(meters), offsets)
+    return hours.select("park_id", hour_ts, F.col("mw").alias("scada_mw"))

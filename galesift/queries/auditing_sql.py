@@ -118,7 +118,8 @@ WITH second_meter AS (
 )
 SELECT park_id, hour_ts, raw_mw, round(coalesce(meter_mw, scada_mw, line_mw, median_mw), 9) AS mw,
        CASE WHEN meter_mw IS NOT NULL THEN 'METER' WHEN scada_mw IS NOT NULL THEN 'SCADA'
-            WHEN line_mw IS NOT NULL THEN 'INTERPOLATED' WHEN median_mw IS NOT NULL THEN 'CURVE' ELSE 'NONE' END AS source
+            WHEN line_mw IS NOT NULL THEN 'INTERPOLATED' WHEN median_mw IS NOT NULL THEN 'CURVE'
+            ELSE 'NONE' END AS source
 FROM (SELECT *, if(b.n - a.n BETWEEN 2 AND 4, a.mw + (b.mw - a.mw) * (n - a.n) / (b.n - a.n), NULL) AS line_mw
       FROM bridged)
 """

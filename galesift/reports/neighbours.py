@@ -26,8 +26,8 @@ def nearest_parks(sites: DataFrame, count: int) -> DataFrame:
     cell = ["side", "row", "column"]
 
     def in_every_grid(some: DataFrame) -> DataFrame:
-        sides = some.withColumn("side", F.explode(F.lit(GRID_SIDES)))
-        return sides.selectExpr("park_id", "lat", "lon", "side", "rint(lat / side) AS row", "rint(lon / side) AS column")
+        sides = some.select("park_id", "lat", "lon", F.explode(F.lit(GRID_SIDES)).alias("side"))
+        return sides.selectExpr("*", "rint(lat / side) AS row", "rint(lon / side) AS column")
 
     at_spot = F.row_number().over(Window.partitionBy("lat", "lon").orderBy("park_id"))
     candidates = in_every_grid(sites.withColumn("place", at_spot).where(F.col("place") <= count + 1))

@@ -45,7 +45,7 @@ class ParkFiles(Protocol):
         """
 
     def pieces(self, chosen: DataFrame, whole: bool = False) -> DataFrame:
-        """Add ``text``, ``lines_before`` and ``error`` to ``folder, file_name, size``: a row for each piece of the file.
+        """Add ``text``, ``lines_before`` and ``error`` to ``folder, file_name, size``, once for each piece.
 
         A piece holds whole lines, or none if it has an error. With ``whole``, a file is one piece however large it is.
         """

@@ -50,7 +50,7 @@ STRICT_JSON = {"columnNameOfCorruptRecord": "corrupt", "allowSingleQuotes": "fal
 
 
 class Parsed(NamedTuple):
-    """The stored ``lines`` of the files that were read to their end, and ``park_id, file_name, error`` of the others."""
+    """The stored ``lines`` of the files that were read whole, and ``park_id, file_name, error`` of the others."""
 
     lines: DataFrame
     unreadable: DataFrame
@@ -136,7 +136,7 @@ def production_readings(lines: DataFrame) -> DataFrame:
 
 
 def readings_by_time_form(lines: DataFrame) -> DataFrame:
-    """Power and ``time_form`` of each time's earliest line, and its ``n_lines``, which shows a form that is too coarse."""
+    """Power and ``time_form`` of each time's earliest line. Many ``n_lines`` show a form that is too coarse."""
     firsts = [F.min_by(name, "line_no").alias(name) for name in ("mw", "time_form")]
     return lines.where("ts IS NOT NULL").groupBy("park_id", "ts").agg(*firsts, F.count("*").alias("n_lines"))
 

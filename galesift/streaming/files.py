@@ -69,7 +69,8 @@ class FolderIntake(StreamJob):
         self.register = BatchLog(spark, root, "register", f"folder STRING, status STRING, {counts}")
 
     def process(self, batch: int, park_files: DataFrame) -> None:
-        files = FileTable(materialize(park_files.join(self.register.read(before=batch), "folder", "left_anti")))
+        known = self.register.read(before=batch, near=park_files)
+        files = FileTable(materialize(park_files.join(known, "folder", "left_anti")))
         catalog, fleet, _ = power_fleet(files, self.settings)
         flagged = self.flagged.append(clean_statistical(fleet), batch)
         folders = catalog.join(park_summary(flagged).withColumnRenamed("park_id", "folder"), "folder", "left")

@@ -41,7 +41,7 @@ def test_only_idle_hours_in_good_wind_are_losses(spark):
 
 
 def test_sentinels_and_single_hours_do_not_set_the_loss(spark):
-    series = {1: [9999, 0, 0, 0, 0, 0], 2: [9999, 9999, 9999, 0, 0, 0], 3: [9, 0, 0, 0, 0, 0], 4: [9999, 9, 9, 11, 0, 0]}
+    series = {1: [9999] + [0] * 5, 2: [9999] * 3 + [0] * 3, 3: [9] + [0] * 5, 4: [9999, 9, 9, 11, 0, 0]}
     fleet = Fleet(power_lines(spark, series, minutes=60), weather=wind_series(spark, [3.7] * 6, series))
     assert audits.standstill_losses(fleet).drop("month_start").collect() == [(4, 5, 2, 18.0)]
 
@@ -54,7 +54,8 @@ def test_nearest_parks_equal_comparing_all_pairs(spark, n_sites):
     spots = np.concatenate([far_away, one_spot, tied, dense, random.normal(45, 9, (107, 2))])[:n_sites]
     distances = np.sqrt(((spots[:, None] - spots) ** 2).sum(axis=2)).round(9) - np.eye(n_sites)
     nearest = np.argsort(distances, axis=1, kind="stable")[:, 1:11]
-    sites = table(spark, [(at, *map(float, spot)) for at, spot in enumerate(spots)], "park_id INT, lat DOUBLE, lon DOUBLE")
+    rows = [(park_id, *map(float, spot)) for park_id, spot in enumerate(spots)]
+    sites = table(spark, rows, "park_id INT, lat DOUBLE, lon DOUBLE")
     expected = [(park_id, other) for park_id, others in enumerate(nearest) for other in sorted(others)]
     assert sorted(neighbours.nearest_parks(sites, 10).collect()) == expected
 
@@ -63,7 +64,8 @@ def test_a_park_that_stands_still_among_running_ones_is_low(spark):
     power = power_lines(spark, {1: [0, 9, 5], 2: [5, 5, 5], 3: [6, 5], 4: [7, 5], 5: [8]}, minutes=60)
     parks = spark.range(1, 6).selectExpr("id AS park_id", "10D AS capacity_mw", "double(id) AS lat", "0D AS lon")
     judged = neighbours.load_against_neighbours(Fleet(power, parks)).where("park_id = 1").orderBy("hour_ts")
-    assert [row[3:] for row in judged.collect()] == [(4, pytest.approx(0.65), "LOW"), (3, 0.5, "HIGH"), (1, None, "UNCHECKED")]
+    expected = [(4, pytest.approx(0.65), "LOW"), (3, 0.5, "HIGH"), (1, None, "UNCHECKED")]
+    assert [row[3:] for row in judged.collect()] == expected
 
 
 def test_each_hour_is_repaired_from_its_best_source(spark):

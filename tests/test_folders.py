@@ -25,7 +25,7 @@ from galesift.sources.cleaned_csv import CleanedFiles
 from galesift.sources.files import FileTable, FolderTree
 from galesift.sources.tables import PARK_FILES, Tables
 from tests import brute_force, made_up
-from tests.support import assert_same_rows, counting_reads, file_stamps, frame, run_sql, table, times
+from tests.support import assert_same_rows, column, counting_reads, file_stamps, frame, run_sql, table, times
 
 
 def contents(root: Path) -> dict[str, bytes]:
@@ -184,7 +184,7 @@ def test_no_part_is_used_of_a_file_that_cannot_be_read_to_its_end(spark, tmp_pat
 
     loaded = load_folders(tree, None, str(tmp_path / "out"))
     assert loaded.readings.groupBy("park_id").count().collect() == [("sound", 20)] and loaded.weather.isEmpty()
-    assert sorted(row.park_id for row in loaded.parks.where("status = 'UNREADABLE'").collect()) == ["calm", "cut", "gone"]
+    assert column(loaded.parks.where("status = 'UNREADABLE'"), "park_id", "park_id") == ["calm", "cut", "gone"]
     lost = loaded.quarantine.where("reason = 'UNREADABLE_FILE'")
     assert sorted(lost.select("park_id", "file_name", "raw_line").collect()) == [
         ("calm", "timeseries_weather.csv", "shorter than when it was listed"),
@@ -246,11 +246,14 @@ def test_the_excluded_words_are_a_setting(spark):
 
 
 def test_further_time_formats_are_a_setting(spark):
-    written = ["2023-03-12 02:00", "2023/03/12 02:10", " 12-Mar-2023 02:20:00.25 AM", "2023/02/30 00:00", "2023/03/12 02:10 Z"]
+    written = ["2023-03-12 02:00", "2023/03/12 02:10", " 12-Mar-2023 02:20:00.25 AM"]
+    written += ["2023/02/30 00:00", "2023/03/12 02:10 Z"]
     files = FileTable(table(spark, [("p", "m.csv", "\n".join(["TIME,MW", *written]))], PARK_FILES))
-    catalog, settings = folders.production_catalog(files), Settings(time_formats=("yyyy/MM/dd HH:mm", "dd-MMM-yyyy hh:mm:ss.SS a"))
+    catalog = folders.production_catalog(files)
+    settings = Settings(time_formats=("yyyy/MM/dd HH:mm", "dd-MMM-yyyy hh:mm:ss.SS a"))
     assert folders.production_lines(files, catalog).lines.where("ts IS NOT NULL").count() == 1
-    assert folders.production_lines(files, catalog, settings).lines.orderBy("line_no").select("ts", "time_form").collect() == [
+    lines, _ = folders.production_lines(files, catalog, settings)
+    assert lines.orderBy("line_no").select("ts", "time_form").collect() == [
         (datetime(2023, 3, 12, 2), None),
         (datetime(2023, 3, 12, 2, 10), 0),
         (datetime(2023, 3, 12, 2, 20, 0, 250_000), 1),
@@ -264,7 +267,8 @@ def test_further_weather_variables_reach_the_store_and_the_weather_table(spark,
     files = {"own/timeseries_weather.csv": own_weather, "none/park_info.json": '{"lat": 1, "long": 1}'}
     root = lay_out(tmp_path / "in", files | {"own/m.csv": meter(), "none/m.csv": meter()})
     grids = dict.fromkeys(("lat", "lon", "u", "v", "status"), [[[0.0, 1.0]]]) | {"p.0 [hPa]": [[[990.0, 1013.0]]]}
-    pq.write_table(pa.table({"hour_key": ["0401231300"], **grids, "note": ["x"]}), archive := str(tmp_path / "ecmwf_a b"))
+    archive = str(tmp_path / "ecmwf_a b")
+    pq.write_table(pa.table({"hour_key": ["0401231300"], **grids, "note": ["x"]}), archive)
     from_archive = [("p.0 [hPa]", 1013.0), ("status", 1.0)]
 
     run_folders(spark, root, archive, str(tmp_path / "run"))
@@ -295,14 +299,19 @@ def test_resync_redoes_only_what_changed_and_ends_as_a_fresh_run(spark, tmp_path
     shutil.rmtree(tmp_path / "in" / "leaves")
 
     actions = dict(resync_folders(spark, root, None, str(out)).select("park_id", "action").collect())
-    assert actions == {"arrives": "ADDED", "fails": "CHANGED", "leaves": "REMOVED", "renamed": "CHANGED", "same": "UNCHANGED"}
+    assert actions == dict(arrives="ADDED", fails="CHANGED", leaves="REMOVED", renamed="CHANGED", same="UNCHANGED")
     assert file_stamps(out / "cleaned" / "same") == untouched
     run_folders(spark, root, None, str(fresh))
     for name in ("summary", "quarantine", "worst_weeks"):
         assert_same_rows(spark.read.parquet(str(out / name)), spark.read.parquet(str(fresh / name)))
     stale = {"/".join(row) for row in CleanedFiles(spark, str(out)).stale().collect()}
-    assert {name: text for name, text in contents(out / "cleaned").items() if name not in stale} == contents(fresh / "cleaned")
+    current = {name: text for name, text in contents(out / "cleaned").items() if name not in stale}
+    assert current == contents(fresh / "cleaned")
 
     complete = file_stamps(out)
     assert {row.action for row in resync_folders(spark, root, None, str(out)).collect()} == {"UNCHANGED"}
     assert file_stamps(out) == complete
+
+    shutil.rmtree(tmp_path / "in" / "same")
+    assert resync_folders(spark, root, None, str(out)).where("action != 'UNCHANGED'").first().park_id == "same"
+    assert ("same", "m_CLEANED.csv") in CleanedFiles(spark, str(out)).stale().collect()

@@ -132,9 +132,9 @@ def test_the_chart_runs_from_sunday_to_sunday_midnight_with_both_ends(spark):
     first, last, instant = datetime(2023, 1, 1), datetime(2023, 1, 8), timedelta(microseconds=1)
     values = {first - instant: 1.0, first: -1.0, START: 1.0, last: -1.0, last + instant: -1.0}
     fleet = Fleet(table(spark, [(1, *reading) for reading in values.items()], POWER_SERIES))
-    assert sorted(flags.chart_data(clean_statistical(fleet), fleet.layout).collect()) == [
-        (1, ts, last.date(), 2, values[ts], series) for ts, series in ((first, "MACRO"), (START, "RAW"), (last, "MACRO"))
-    ]
+    shown = {first: "MACRO", START: "RAW", last: "MACRO"}
+    expected = [(1, ts, last.date(), 2, values[ts], series) for ts, series in shown.items()]
+    assert sorted(flags.chart_data(clean_statistical(fleet), fleet.layout).collect()) == expected
 
 
 def test_a_curve_follows_winds_of_any_strength(spark):

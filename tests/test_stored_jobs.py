@@ -65,7 +65,8 @@ def test_batch_numbers_may_have_gaps(spark, tmp_path):
     for batch in (2, 21, 22):
         log.admit(power_lines(spark, {batch: [1]}), batch)
         assert log.next_batch() == batch + 1
-    assert [sorted(row.batch for row in log.read(before).collect()) for before in (2, 22, None)] == [[], [2, 21], [2, 21, 22]]
+    visible = [sorted(row.batch for row in log.read(before).collect()) for before in (2, 22, None)]
+    assert visible == [[], [2, 21], [2, 21, 22]]
 
 
 def test_park_table_replaces_and_empties_single_parks(spark, tmp_path):
