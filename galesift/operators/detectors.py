@@ -14,7 +14,7 @@ from collections.abc import Callable
 from functools import wraps
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from galesift.fleet import Fleet, parkwise
@@ -74,12 +74,14 @@ def clean_fleet(fleet: Fleet) -> Cleaned:
     """
     hours = stored_hours(fleet)
     routes = materialize(route_hours(hours, fleet))
-    processed = routes.where("status = 'OK'").selectExpr("park_id", "route = 'HYBRID' AS is_hybrid")
-    hybrid_hours = fleet.layout.attach(hours, processed.where("is_hybrid"), "left_semi")
+    hybrid, isolated = (
+        routes.where(f"status = 'OK' AND route = '{route}'").select("park_id") for route in ("HYBRID", "ISOLATED")
+    )
+    hybrid_hours = fleet.layout.attach(hours, hybrid, "left_semi")
     raised = _raised(_judge_hours(check_hours(hybrid_hours, fleet), fleet))
     if len(fleet.parts) > 1:
         raised = materialize(raised)
-    return Cleaned(_flag_by_route(fleet, processed, raised), routes)
+    return Cleaned(_flag_by_route(fleet, raised, hybrid, isolated), routes)
 
 
 def clean_hybrid(fleet: Fleet) -> Cleaned:
@@ -93,7 +95,7 @@ def clean_hybrid(fleet: Fleet) -> Cleaned:
         sizes = union_all([judged, part.park_ids]).groupBy("park_id").agg(F.count("hour_ts").alias("n_complete_hours"))
         enough = F.col("n_complete_hours") >= part.settings.weather_forest.min_rows
         status = materialize(sizes.withColumn("status", F.when(enough, "OK").otherwise("ERROR_NO_DATA")))
-        return Cleaned(_flag_by_hours(part.among(status.where(enough)), _raised(judged)), status)
+        return Cleaned(_passing_columns(_flag_by_hours)(part.among(status.where(enough)), _raised(judged)), status)
 
     results = [clean(part) for part in fleet.parts]
     return Cleaned(union_all(result.flagged for result in results), union_all(result.status for result in results))
@@ -103,25 +105,21 @@ def clean_hybrid(fleet: Fleet) -> Cleaned:
 @_passing_columns
 def clean_forest(fleet: Fleet) -> DataFrame:
     """Power only, with a forest that also flags readings that are unusual for their hour of day."""
-    either = F.expr("forest_flag OR is_macro_outlier AS is_macro_outlier")
-    scored = _score_readings(fleet.readings, fleet)
-    marked = with_reading_rules(scored, fleet).select(*_own_columns(fleet), "forest_flag", either)
-    checked = micro_checks(marked, fleet.settings.forest_sigma, fleet.settings, fleet.layout)
-    return _published(checked, fleet, "ISOLATED_ISO_FOREST", "forest_flag")
+    return _flag_by_forest(fleet.readings, fleet)
 
 
 @parkwise
 @_passing_columns
 def clean_statistical(fleet: Fleet) -> DataFrame:
     """Power only, without a model: negative and over-capacity readings, then the strictest micro checks."""
-    return _published(_statistical_checks(fleet), fleet, "ISOLATED_STATISTICAL")
+    return _published(_statistical_checks(fleet.readings, fleet), fleet, "ISOLATED_STATISTICAL")
 
 
 @parkwise
 @_passing_columns
 def statistical_evidence(fleet: Fleet) -> DataFrame:
     """The readings with the flags of `clean_statistical` and the evidence of `micro_checks`."""
-    return _statistical_checks(fleet)
+    return _statistical_checks(fleet.readings, fleet)
 
 
 @parkwise
@@ -178,48 +176,49 @@ def _raised(judged: DataFrame) -> DataFrame:
     return judged.where("forest_flag OR is_macro_outlier").select(*HOUR_KEY, *MACRO_FLAGS)
 
 
-def _score_readings(readings: DataFrame, fleet: Fleet, scored: str = "true") -> DataFrame:
-    """Readings that do not meet the condition ``scored`` lack a feature, so no forest is fitted for them."""
-    features = readings.drop("line_no").withColumn("hour_of_day", F.when(F.expr(scored), F.hour("ts")))
+def _score_readings(readings: DataFrame, fleet: Fleet) -> DataFrame:
+    features = readings.select(*_own_columns(fleet), F.hour("ts").alias("hour_of_day"))
     return forest.fit_and_flag(features, fleet.settings.power_forest, fleet.settings.contamination, fleet.layout)
 
 
-def _statistical_checks(fleet: Fleet) -> DataFrame:
-    marked = with_reading_rules(fleet.readings, fleet).select(*_own_columns(fleet), "is_macro_outlier")
+def _flag_by_forest(readings: DataFrame, fleet: Fleet) -> DataFrame:
+    either = F.expr("forest_flag OR is_macro_outlier AS is_macro_outlier")
+    ruled = with_reading_rules(_score_readings(readings, fleet), fleet)
+    marked = ruled.select(*_own_columns(fleet), "forest_flag", either)
+    checked = micro_checks(marked, fleet.settings.forest_sigma, fleet.settings, fleet.layout)
+    return _published(checked, fleet, "ISOLATED_ISO_FOREST", "forest_flag")
+
+
+def _statistical_checks(readings: DataFrame, fleet: Fleet) -> DataFrame:
+    marked = with_reading_rules(readings, fleet).select(*_own_columns(fleet), "is_macro_outlier")
     return micro_checks(marked, fleet.settings.statistical_sigma, fleet.settings, fleet.layout)
 
 
-@_passing_columns
-def _flag_by_hours(fleet: Fleet, raised: DataFrame) -> DataFrame:
-    marked = hand_down(raised, fleet).select(*_own_columns(fleet), *MACRO_FLAGS)
+def _flag_by_hours(fleet: Fleet, raised: DataFrame, parks: DataFrame | None = None) -> DataFrame:
+    marked = hand_down(raised, fleet, parks).select(*_own_columns(fleet), *MACRO_FLAGS)
     checked = micro_checks(marked, fleet.settings.hybrid_sigma, fleet.settings, fleet.layout)
     return _published(checked, fleet, "HYBRID", "forest_flag")
 
 
 @parkwise
 @_passing_columns
-def _flag_by_route(fleet: Fleet, processed: DataFrame, raised: DataFrame) -> DataFrame:
-    """Both kinds of parks in one pass: the route is a column, which picks each reading's macro flags and sigma."""
-    settings, hybrid = fleet.settings, F.col("is_hybrid")
-    routed = fleet.with_production(fleet.layout.attach(fleet.production, processed, "inner"))
-    readings = hand_down(raised.toDF(*HOUR_KEY, "unusual_hour", "bad_hour"), routed).drop("hour_ts")
-    if settings.isolated_method == "ISO_FOREST":
-        scored, isolated_sigma = _score_readings(readings, fleet, "NOT is_hybrid"), settings.forest_sigma
+def _flag_by_route(fleet: Fleet, raised: DataFrame, hybrid: DataFrame, isolated: DataFrame) -> DataFrame:
+    """Both routes from one scan: they share the shuffle of the lines or, if parks are split, their stored readings."""
+    if fleet.layout.split:
+        fleet = fleet.with_production(materialize(fleet.readings.drop("line_no")))
+    # No hour of an isolated park is raised. Asking keeps the verdicts in this shuffle, so that it is the same one.
+    readings = hand_down(raised, fleet, isolated).where("NOT (forest_flag OR is_macro_outlier)")
+    if fleet.settings.isolated_method == "ISO_FOREST":
+        by_power = _flag_by_forest(readings, fleet)
     else:
-        scored, isolated_sigma = readings.withColumn("forest_flag", F.lit(False)), settings.statistical_sigma
-    marked = with_reading_rules(scored, fleet).selectExpr(
-        *_own_columns(routed),
-        "IF(is_hybrid, unusual_hour, forest_flag) AS forest_flag",
-        "IF(is_hybrid, bad_hour, forest_flag OR is_macro_outlier) AS is_macro_outlier",
-    )
-    sigma = F.when(hybrid, settings.hybrid_sigma).otherwise(isolated_sigma)
-    mode = F.when(hybrid, "HYBRID").otherwise(f"ISOLATED_{settings.isolated_method}")
-    return _published(micro_checks(marked, sigma, settings, fleet.layout), fleet, mode, "forest_flag")
+        checked = _statistical_checks(readings, fleet).withColumn("forest_flag", F.lit(False))
+        by_power = _published(checked, fleet, "ISOLATED_STATISTICAL", "forest_flag")
+    return union_all([_flag_by_hours(fleet, raised, hybrid), by_power])
 
 
 def _own_columns(fleet: Fleet) -> list[str]:
     return [name for name in fleet.production.columns if name != "line_no"]
 
 
-def _published(checked: DataFrame, fleet: Fleet, mode: Column | str, *extra: str) -> DataFrame:
+def _published(checked: DataFrame, fleet: Fleet, mode: str, *extra: str) -> DataFrame:
     return checked.select(*_own_columns(fleet), F.lit(mode).alias("mode"), *extra, *FLAGS)

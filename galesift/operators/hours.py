@@ -95,16 +95,22 @@ def checked_hours(fleet: Fleet) -> DataFrame:
     return check_hours(park_hours(fleet), fleet)
 
 
-def hand_down(verdicts: DataFrame, fleet: Fleet) -> DataFrame:
+def hand_down(verdicts: DataFrame, fleet: Fleet, parks: DataFrame | None = None) -> DataFrame:
     """The fleet's readings with ``hour_ts`` and that hour's flags, which are false if ``verdicts`` lacks the hour.
 
     Where parks fit a task, the verdicts travel with the lines in their one shuffle, which spares a join.
+    ``parks`` picks some parks by their ids. It does so after that shuffle, so calls for different parks share it.
     """
+
+    def picked(rows: DataFrame) -> DataFrame:
+        return rows if parks is None else fleet.layout.attach(rows, parks, "inner")
+
     flags = verdicts.drop(*HOUR_KEY).columns
     if fleet.layout.split:
-        joined = fleet.readings.withColumn("hour_ts", hour_start("ts")).join(verdicts, list(HOUR_KEY), "left")
-        return joined.fillna(False, flags)
-    stacked = fleet.layout.gather(union_all([fleet.production.withColumn("hour_ts", hour_start("ts")), verdicts]))
+        readings = picked(fleet.readings).withColumn("hour_ts", hour_start("ts"))
+        return readings.join(verdicts, list(HOUR_KEY), "left").fillna(False, flags)
+    timed = fleet.production.withColumn("hour_ts", hour_start("ts"))
+    stacked = picked(fleet.layout.gather(union_all([timed, verdicts])))
     hour = Window.partitionBy(*HOUR_KEY)
     lines = stacked.withColumns({name: holds(F.max(name).over(hour)) for name in flags}).where("ts IS NOT NULL")
     return first_per_time(lines, fleet.layout)
