@@ -18,6 +18,7 @@ def session_builder() -> SparkSession.Builder:
         .config("spark.ui.enabled", "false")
         .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")
+        .config("spark.serializer", "org.apache.spark.serializer.KryoSerializer")
         .config("spark.sql.codegen.cache.maxEntries", "2000")
     )
 
