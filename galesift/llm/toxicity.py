@@ -8,7 +8,7 @@ documents, so the harmless words of a much copied toxic text get no weight.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from itertools import compress
 
 import numpy as np
@@ -32,6 +32,9 @@ MIN_CUE_DOCUMENTS = 2
 PRIOR_DOCUMENTS = 4
 L1_PENALTY, L2_PENALTY = 0.3, 0.05
 FIT_SWEEPS = 40
+# One much copied text can fill the list of cues. So while this share of toxic examples is missed, more cues are
+# sought in those.
+SEARCHES, TOLERATED_MISSES = 3, 0.05
 FEATURES = "n_words BIGINT, cues ARRAY<INT>, strengths ARRAY<DOUBLE>"
 
 
@@ -46,8 +49,13 @@ class ToxicityModel:
     bias: float
 
     def score(self, texts: pa.Array) -> pa.Array:
-        found = _Features.of(self.characters.restore(texts), Trie.of(self.cues))
-        return pa.array(_logistic(self.bias + self.length_weight * np.log1p(found.n_words) + found.dot(self.weights)))
+        return self.score_restored(self.characters.restore(texts))
+
+    def score_restored(self, texts: pa.Array) -> pa.Array:
+        return pa.array(self._probabilities(_Features.of(texts, Trie.of(self.cues))))
+
+    def _probabilities(self, found: _Features) -> np.ndarray:
+        return _logistic(self.bias + self.length_weight * np.log1p(found.n_words) + found.dot(self.weights))
 
 
 def fit_toxicity(
@@ -63,7 +71,8 @@ def fit_toxicity(
 
     ``labels`` has ids and a label of 0 or 1; any other label is ignored, and an id with both is toxic. The sample
     has at most ``max_docs_per_class`` ids of each class, weighted back to the classes' true shares. Spark picks at
-    most ``max_cues`` cues from it, and only their occurrences are collected. Without labels, all scores are low.
+    most ``max_cues`` cues from it at a time, and only their occurrences are collected. Without labels, all scores
+    are low.
     """
     characters = CharacterModel.of_counts(count_character_grams(docs, text_col))
     verdicts = (
@@ -85,13 +94,15 @@ def fit_toxicity(
     class_weights = np.array([sample.totals[label] / sampled[label] if label in sampled else 1.0 for label in (0, 1)])
     class_weights /= class_weights.min()
 
-    cues = _likely_cues(examples, sampled, max_cues)
-    trie = Trie.of(cues)
-    features = map_chunks(F.col("text"), lambda texts: _Features.of(texts, trie).to_arrow(), FEATURES)
-    table = with_fields(examples, features).drop("text").toArrow().sort_by("id")
-    toxic = table["label"].to_numpy()
-    weights, length_weight, bias = _fit(_Features.from_arrow(table), toxic, class_weights[toxic], len(cues))
-    return ToxicityModel(characters, tuple(compress(cues, weights)), weights[weights > 0], length_weight, bias)
+    cues, unexplained, class_sizes = (), examples, dict(sampled)
+    for _ in range(SEARCHES):
+        candidates = tuple(dict.fromkeys(cues + _likely_cues(unexplained, class_sizes, max_cues)))
+        model, class_sizes[1] = _fit_cues(examples, candidates, class_weights, characters)
+        if class_sizes[1] <= TOLERATED_MISSES * sampled.get(1, 0):
+            break
+        missed = map_chunks(F.col("text"), model.score_restored, "DOUBLE") < 0.5
+        cues, unexplained = model.cues, materialize(examples.where(missed | (F.col("label") == 0)))
+    return model
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, threshold: float = 0.5, text_col: str = "text") -> DataFrame:
@@ -172,6 +183,19 @@ def _likely_cues(examples: DataFrame, class_sizes: dict[int, int], max_cues: int
     return tuple(bytes(row.cue) for row in ranked.limit(max_cues).collect())
 
 
+def _fit_cues(
+    examples: DataFrame, cues: tuple[bytes, ...], class_weights: np.ndarray, characters: CharacterModel
+) -> tuple[ToxicityModel, int]:
+    """The model with those of the cues that get a weight, and the number of toxic examples that it misses."""
+    trie = Trie.of(cues)
+    features = map_chunks(F.col("text"), lambda texts: _Features.of(texts, trie).to_arrow(), FEATURES)
+    table = with_fields(examples, features).drop("text").toArrow().sort_by("id")
+    found, toxic = _Features.from_arrow(table), table["label"].to_numpy()
+    model = ToxicityModel(characters, cues, *_fit(found, toxic, class_weights[toxic], len(cues)))
+    pruned = replace(model, cues=tuple(compress(cues, model.weights)), weights=model.weights[model.weights > 0])
+    return pruned, int(toxic[model._probabilities(found) < 0.5].sum())
+
+
 def _fit(found: _Features, toxic: np.ndarray, emphasis: np.ndarray, n_cues: int) -> tuple[np.ndarray, float, float]:
     """Cue weights that are not negative, length weight and bias, by coordinate descent with damped Newton steps."""
     by_cue = np.argsort(found.cues.values, kind="stable")

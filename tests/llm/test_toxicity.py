@@ -108,6 +108,16 @@ def test_held_out_labels_do_not_reach_the_model(spark, corpus_dir, documents, tm
     assert_same_rows(queries.toxicity(spark, str(tmp_path)), queries.toxicity(spark, corpus_dir))
 
 
+def test_a_much_copied_toxic_text_does_not_crowd_out_the_other_cues(spark):
+    draws = random.Random(6)
+    rant = " ".join("".join(draws.choices("qxzjv", k=7)) for _ in range(100))
+    prose = [made_up.prose(draws, 30) + " nitwit" * (number < 20) for number in range(200)]
+    docs = texts(spark, prose + [rant] * 100)
+    labels = docs.selectExpr("doc_id", "int(doc_id < 20 OR doc_id >= 200) AS toxic")
+    scored = score_toxicity(docs, fit_toxicity(docs, labels, max_cues=32))
+    assert column(scored, "predicted", "doc_id") == column(labels, "toxic", "doc_id")
+
+
 def test_repeated_null_and_clashing_rows(spark):
     rows = [(number, "you dolt" if number % 2 else "you star") for number in range(12)]
     docs = with_clashing_columns(table(spark, [*rows, rows[1], (None, "dolt"), (0, None)], DOCS), "score", "predicted")
