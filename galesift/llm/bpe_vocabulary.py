@@ -7,6 +7,7 @@ import json
 import re
 import sys
 from dataclasses import dataclass
+from functools import cache
 from itertools import chain, pairwise
 
 import numpy as np
@@ -143,6 +144,7 @@ class Vocabulary:
         ids, ranks = symbols.tolist(), self._rank(symbols, np.roll(symbols, -1)).tolist()
         before, after = list(range(-1, len(ids) - 1)), list(range(1, len(ids) + 1))
         queue = sorted((rank, place) for place, rank in enumerate(ranks))
+        rank_of = cache(lambda left, right: int(self._rank(left, right)))
         while queue[0][0] < len(self.merged):
             rank, place = heapq.heappop(queue)
             if rank == ranks[place]:
@@ -150,7 +152,7 @@ class Vocabulary:
                 ids[place], ids[absorbed], ranks[absorbed] = int(self.merged[rank]), None, None
                 after[place], before[after[absorbed]] = after[absorbed], place
                 for left in {max(before[place], 0), place}:
-                    ranks[left] = int(self._rank(ids[left], ids[after[left]]))
+                    ranks[left] = rank_of(ids[left], ids[after[left]])
                     heapq.heappush(queue, (ranks[left], left))
         return [number for number in ids[:-1] if number is not None]
 

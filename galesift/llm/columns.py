@@ -49,8 +49,9 @@ def release(rows: DataFrame, results: Mapping[str, Column] | None = None) -> Dat
 
 
 def content_hash(rows: DataFrame) -> Column:
-    """A hash of the whole `ROW` of these rows once they are carried, to break ties. Spark cannot hash maps."""
-    return F.xxhash64(F.to_json(ROW) if "map<" in rows.schema.simpleString() else ROW)
+    """A hash of the whole `ROW` of these rows once they are carried, to break ties."""
+    hashable = not any(kind in rows.schema.simpleString() for kind in ("map<", "variant"))
+    return F.xxhash64(ROW if hashable else F.to_json(ROW))
 
 
 def with_fields(rows: DataFrame, costly: Column) -> DataFrame:

@@ -18,6 +18,8 @@ from galesift.llm.ragged import Ragged, blocks, distinct_spans, runs
 
 # Working arrays take some thirty times the size of a chunk. A longer text is a chunk of its own.
 CHUNK_SIZE = 2 << 20
+# Even an empty row takes some working memory.
+LEAST_ROW_SIZE = 256
 MARK, LETTER = 1, 2
 
 
@@ -29,7 +31,8 @@ def as_utf8(text: Column | str) -> Column:
 def chunks(array: pa.Array) -> Iterator[slice]:
     """Consecutive strings or lists that hold at most `CHUNK_SIZE` bytes or elements together."""
     lengths = pc.list_value_length(array) if pa.types.is_nested(array.type) else pc.binary_length(array)
-    return blocks(np.concatenate([[0], np.cumsum(lengths.fill_null(0).to_numpy(), dtype=np.int64)]), CHUNK_SIZE)
+    sizes = np.maximum(lengths.fill_null(0).to_numpy(), LEAST_ROW_SIZE)
+    return blocks(np.concatenate([[0], np.cumsum(sizes, dtype=np.int64)]), CHUNK_SIZE)
 
 
 def map_chunks(column: Column, kernel: Callable[[pa.Array], pa.Array], result_type: str) -> Column:

@@ -47,3 +47,8 @@ def test_clashing_columns(spark):
     docs = with_clashing_columns(texts(spark, ["x", "X"]), "kept", "keep_id", "digest")
     assert_clashing_columns_survive(mark_exact_duplicates(docs))
     assert drop_exact_duplicates(docs).collect() == docs.where("doc_id = 1").collect()
+
+
+def test_columns_that_spark_cannot_hash_pass_through(spark):
+    docs = texts(spark, ["x", "x"]).selectExpr("*", "map('at', doc_id) AS tags", "parse_json('[1]') AS raw")
+    assert drop_exact_duplicates(docs).selectExpr("tags", "to_json(raw)").collect() == [({"at": 1}, "[1]")]
