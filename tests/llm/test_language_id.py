@@ -69,7 +69,9 @@ def test_held_out_labels_do_not_reach_the_model(spark, corpus_dir, documents, tm
 def test_only_texts_without_a_letter_are_undetermined(spark, model):
     result = identify_languages(texts(spark, made_up.odd_texts()), model).orderBy("doc_id").collect()
     assert [row.lang_pred == "und" for row in result] == [not any(map(str.isalpha, row.text or "")) for row in result]
-    assert all(row.score == 0 if row.lang_pred == "und" else 1 / 3 - 1e-9 <= row.score <= 1 for row in result)
+    assert all(row.score == 0 if row.lang_pred == "und" else 0 <= row.score <= 1 for row in result)
+    gibberish, prose = result[-2:]
+    assert (gibberish.score, prose.score) == pytest.approx((0, 1))
 
 
 def test_the_end_of_a_text_and_of_a_huge_word_count(spark, model):
@@ -82,8 +84,8 @@ def test_ties_go_to_the_first_language_and_repeated_rows_agree(spark):
     docs = table(spark, rows, f"{DOCS}, lang STRING")
     model = fit_languages(docs, PIECES)
     assert model.languages == ("x", "y")
-    (tied, n_tied), letterless = Counter(identify_languages(docs, model).select("lang_pred", "score").collect()).items()
-    assert (tied, n_tied, letterless) == (("x", pytest.approx(0.5, abs=0.001)), 4, (("und", 0), 1))
+    result = identify_languages(docs, model).select("text", "lang_pred", F.round("score", 3))
+    assert Counter(result.collect()) == {("abba", "x", 0.5): 3, ("zzz", "x", 0): 1, ("7", "und", 0): 1}
 
 
 def test_unknown_scripts_and_unwanted_languages_are_rejected(spark, model):
