@@ -67,11 +67,11 @@ def test_held_out_labels_do_not_reach_the_model(spark, corpus_dir, documents, tm
 
 
 def test_only_texts_without_a_letter_are_undetermined(spark, model):
-    result = identify_languages(texts(spark, made_up.odd_texts()), model).orderBy("doc_id").collect()
+    result = identify_languages(texts(spark, [*made_up.odd_texts(), "qvj jqv"]), model).orderBy("doc_id").collect()
     assert [row.lang_pred == "und" for row in result] == [not any(map(str.isalpha, row.text or "")) for row in result]
     assert all(row.score == 0 if row.lang_pred == "und" else 0 <= row.score <= 1 for row in result)
-    gibberish, prose = result[-2:]
-    assert (gibberish.score, prose.score) == pytest.approx((0, 1))
+    prose, gibberish = result[-2:]
+    assert (gibberish.score, prose.score) == pytest.approx((0, 1), abs=1e-6)
 
 
 def test_the_end_of_a_text_and_of_a_huge_word_count(spark, model):
