@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from galesift.fleet import Fleet
 from galesift.functions.numeric import finite, or_zero, settled
+from galesift.functions.times import micros_between
 from galesift.operators.detectors import accepted_hours, clean_statistical
 from galesift.operators.hours import HOUR_KEY
 from galesift.operators.series import hourly_means
@@ -15,6 +16,9 @@ from galesift.reports.curves import binned_wind, curve_of
 from galesift.session import materialize
 from galesift.sources.stores import ParkTable
 
+# In microseconds.
+HOUR = 3_600_000_000
+
 
 def repair_hours(fleet: Fleet, second_meters: Fleet, root: str) -> DataFrame:
     """Write `repaired_hours` by park as the table ``repaired`` under ``root``, replacing an earlier one."""
@@ -45,7 +49,7 @@ def repaired_hours(fleet: Fleet, second_meters: Fleet, max_gap_hours: int = 3, m
     park, measured = Window.partitionBy("park_id"), F.nvl("meter_mw", "scada_mw")
     point = F.when(measured.isNotNull(), F.struct("hour_ts", measured.alias("mw")))
     before, after = F.max(point).over(park.orderBy("hour_ts")), F.min(point).over(park.orderBy(F.desc("hour_ts")))
-    span, elapsed = (F.timestamp_diff("HOUR", "before.hour_ts", end) for end in ("after.hour_ts", "hour_ts"))
+    span, elapsed = (micros_between(F.col("before.hour_ts"), F.col(end)) / HOUR for end in ("after.hour_ts", "hour_ts"))
     line = F.col("before.mw") + F.try_divide((F.col("after.mw") - F.col("before.mw")) * elapsed, span)
     values = {
         "METER": F.col("meter_mw"),

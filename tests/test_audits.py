@@ -1,5 +1,7 @@
 """The audits must find faults that are planted for them."""
 
+from datetime import datetime
+
 import numpy as np
 import pytest
 
@@ -82,3 +84,9 @@ def test_each_hour_is_repaired_from_its_best_source(spark):
         (None, "NONE"),
         (1, "METER"),
     ]
+
+
+def test_interpolation_ignores_the_hour_that_the_sessions_zone_skips(spark):
+    rows = [(1, datetime(2023, 3, 12, hour), float(hour)) for hour in (1, 4)]
+    fleet = Fleet(table(spark, rows, "park_id BIGINT, ts TIMESTAMP_NTZ, mw DOUBLE"))
+    assert column(repaired_hours(fleet, fleet), "mw", "hour_ts") == [1, 2, 3, 4]
