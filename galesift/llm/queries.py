@@ -17,6 +17,7 @@ from galesift.llm.line_dedup import drop_repeated_lines
 from galesift.llm.mixing import Curriculum, Schedule, plan_mix
 from galesift.llm.sharding import assign_shards
 from galesift.llm.simhash import near_duplicate_groups
+from galesift.llm.texts import use_small_batches
 from galesift.llm.top_k import quantize, top_k
 from galesift.llm.toxicity import fit_toxicity, score_toxicity
 from galesift.llm.url_filter import judge_urls
@@ -48,6 +49,7 @@ CURRICULUM = Curriculum(_schedules_in_turn, budget=1.5, max_epochs=2)
 
 def language_id(spark: SparkSession, folder: str) -> DataFrame:
     """The language of each document, by a model that has not seen the quarter marked ``held_out``."""
+    use_small_batches(spark)
     docs = read_table(spark, folder, "documents").withColumn("held_out", _in_fold(2, n_folds=4))
     identified = identify_languages(docs, language_model(docs.where("NOT held_out")))
     return identified.select("doc_id", "held_out", "lang_pred", "score")
@@ -61,6 +63,7 @@ def exact_top_k(spark: SparkSession, folder: str) -> DataFrame:
 
 def toxicity(spark: SparkSession, folder: str) -> DataFrame:
     """How likely each document is toxic, by a model that has not seen the labels of the fifth marked ``held_out``."""
+    use_small_batches(spark)
     docs, held_out = _texts(spark, folder), _in_fold(0, n_folds=5)
     model = fit_toxicity(docs, read_table(spark, folder, "labels").where(~held_out))
     return score_toxicity(docs, model).select("doc_id", held_out.alias("held_out"), "score", "predicted")
@@ -74,12 +77,14 @@ def line_dedup(spark: SparkSession, folder: str) -> DataFrame:
 
 def simhash_near_dedup(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's SimHash over 3-word shingles, and its group when fingerprints link at up to 2 bits."""
+    use_small_batches(spark)
     groups = near_duplicate_groups(_texts(spark, folder), shingle_words=3, max_distance=2)
     return groups.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
 
 
 def bpe_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     """The number of each document's BPE tokens, with digests of their ids and of the text that they decode to."""
+    use_small_batches(spark)
     docs = _texts(spark, folder)
     return encode_and_decode(docs, bpe_encoder(docs)).select(
         "doc_id",

@@ -10,7 +10,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 from galesift.llm.columns import or_empty
@@ -20,9 +20,19 @@ from galesift.llm.ragged import Ragged, blocks, distinct_spans, runs
 CHUNK_SIZE = 2 << 20
 # Even an empty row takes some working memory.
 LEAST_ROW_SIZE = 256
+BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 MARK, LETTER = 1, 2
 
 
+def use_small_batches(spark: SparkSession) -> None:
+    """Have Spark hand texts to Python a few chunks at a time, unless the session names a size of its own.
+
+    Each task holds several copies of a batch outside the JVM's heap. No result depends on the size.
+    """
+    if spark.conf.get(BATCH_SETTING, None) is None:
+        spark.conf.set(BATCH_SETTING, 7 * CHUNK_SIZE // 2)
+
+
 def as_utf8(text: Column | str) -> Column:
     """Null becomes the empty text, and bytes that are not UTF-8 become U+FFFD."""
     return F.make_valid_utf8(or_empty(text))
