@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from galesift.llm.columns import ROW, carry, content_hash, release, small_table
+from galesift.llm.groups import Groups
 from galesift.session import materialize
 
 # The plan has one row per source and is broadcast.
@@ -139,18 +140,19 @@ def mix(
 def with_stored_order(stored: DataFrame, name: str) -> DataFrame:
     """Number the rows of a table that was written sorted, from 0, in the order of its files and within them.
 
-    Spark reads files in order of their size, so the training order would otherwise be lost on reading. The
-    broadcast has one row for each file, a list that Spark holds anyway; no row is shuffled. Rows that do not come
-    straight from Parquet files get ascending numbers, with gaps, in the order that they have.
+    Spark reads files in order of their size, so the training order would otherwise be lost on reading. Only one
+    row per file is ordered, and no other is shuffled unless the files are too many to broadcast. Rows that do not
+    come straight from Parquet files get ascending numbers, with gaps, in the order that they have.
     """
     try:
         place = stored.metadataColumn("_metadata")
-        rows = carry(stored, file=place["file_path"], number=place["row_index"])
+        rows = carry(stored, path=place["file_path"], number=place["row_index"])
     except AnalysisException:
         return stored.withColumn(name, F.monotonically_increasing_id())
-    files = rows.groupBy("file").agg((F.max("number") + 1).alias("size"))
-    starts = files.select("file", _size_before([], ["file"]).alias("start"))
-    return release(rows.join(F.broadcast(starts), "file"), {name: F.col("start") + F.col("number")})
+    files = rows.groupBy("path").agg((F.max("number") + 1).alias("size"))
+    start = _size_before([], [_with_padded_numbers(F.col("path")), "path"])
+    starts = Groups(files.select("path", F.col("size").alias("members"), start.alias("start")), ["path"])
+    return release(starts.attach(rows, spread_by="number", how="inner"), {name: F.col("start") + F.col("number")})
 
 
 def capped_shares(budget: float, weights: Sequence[float], caps: Sequence[int]) -> list[float]:
@@ -187,6 +189,11 @@ def _size_before(group: Sequence[str], order: Sequence[Column | str]) -> Column:
     return F.sum("size").over(so_far) - F.col("size")
 
 
+def _with_padded_numbers(path: Column) -> Column:
+    """Spark pads file numbers to five digits only, so by plain name part-100000 would come before part-20000."""
+    return F.regexp_replace(F.regexp_replace(path, r"\d+", "0" * 19 + "$0"), r"(?<!\d)0+(?=\d{20})", "")
+
+
 def _position_of_demand(amount: Column) -> Column:
     """Solve ``demanded + rate * t + slope * t^2 / 2 = amount``, in a form that also holds without a slope."""
     segment = F.element_at(F.filter("segments", lambda segment: segment["demanded"] < amount), -1)

@@ -64,7 +64,7 @@ def assign_shards(docs: DataFrame, n_shards: int, id_col: str = "doc_id", text_c
 def write_shards(docs: DataFrame, path: str, n_shards: int, id_col: str = "doc_id", text_col: str = "text") -> None:
     """Write all columns to the new folder ``path`` as Parquet, in one folder ``shard=N`` per shard.
 
-    Read in the order of their names, a shard's files hold its rows in the slot order of `assign_shards`. A column
+    Read in the order of their numbers, a shard's files hold its rows in the slot order of `assign_shards`. A column
     named ``shard`` is replaced.
     """
     text_hash, size = _measures(text_col)

@@ -1,4 +1,6 @@
 import numpy as np
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -88,6 +90,14 @@ def test_the_order_survives_writing_and_reading(spark, tmp_path):
     assert frame(with_stored_order(rows, "number")).number.is_monotonic_increasing
 
 
+def test_the_order_holds_beyond_five_digit_file_numbers_and_without_a_broadcast(spark, tmp_path, salted_joins):
+    for place, number in enumerate([0, 9, 20_000, 99_999, 100_000, 1_000_000]):
+        rows = pa.table({"id": range(50 * place, 50 * place + 50)})
+        pq.write_table(rows, tmp_path / f"part-{number:05d}-0a12-c000.parquet")
+    numbered = frame(with_stored_order(spark.read.parquet(str(tmp_path)), "number"))
+    assert list(numbered.number) == list(numbered.id) == list(range(300))
+
+
 def test_no_rows(spark):
     assert mix(table(spark, [], SIZED), Curriculum(steady), F.col("words")).isEmpty()
 
