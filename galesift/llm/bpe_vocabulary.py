@@ -15,7 +15,7 @@ import pyarrow as pa
 from tokenizers import Regex, pre_tokenizers
 
 from galesift.llm.ragged import Ragged
-from galesift.llm.texts import Words, classify_bytes
+from galesift.llm.texts import WORD_END, Words, classify_bytes
 
 OTHER, LETTER, NUMBER, SPACE = range(4)
 CLASS_PATTERNS = {LETTER: r"\p{L}+", NUMBER: r"\p{N}+", SPACE: r"\s+"}
@@ -74,7 +74,14 @@ class Vocabulary:
 
         A word is an added token, a contraction, or a run of letters, of numbers or of other signs with at most one
         space before it. A run of white space is one too, but leaves its last character to what follows.
+
+        A long text is read in sections, unless an added token has several words and so could be cut apart.
         """
+        if any(WORD_END.search(token.decode()) for token in self.specials):
+            return self._split_whole(texts)
+        return Words.by_sections(texts, self._split_whole)
+
+    def _split_whole(self, texts: pa.Array) -> Words:
         data = Ragged.of_bytes(texts)
         utf8, specials = data.values, self._special_spans(data)
         # No rule looks across a wall: the edge of a text or of an added token.

@@ -7,6 +7,7 @@ language model of the corpus. All costs are negative natural logarithms of proba
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -16,7 +17,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 
 from galesift.llm.ragged import Ragged, distinct_spans, equal_runs, runs, span_indices
-from galesift.llm.texts import Words, as_utf8, characters, chunks, letter_classes, map_chunks
+from galesift.llm.texts import Words, as_utf8, characters, chunks, letter_classes, map_chunks, sections
 
 # Signs that are written in place of letters, each with its likeliest reading first.
 LOOKALIKES = {
@@ -42,6 +43,9 @@ READINGS = LOOKALIKES | {"*": "aeiou"}
 # What is put between letters to break up a word.
 SEPARATORS = " *,-./_~\N{SOFT HYPHEN}\N{ZERO WIDTH SPACE}\N{ZERO WIDTH NON-JOINER}\N{ZERO WIDTH JOINER}"
 WIDEST_GAP = 3
+# Any other ASCII sign ends a word for certain, so a long text can be cut after it without changing its reading.
+PLAIN_SIGNS = "".join(sign for sign in map(chr, range(128)) if not (sign.isalpha() or sign in (*READINGS, *SEPARATORS)))
+CERTAIN_BOUNDARY = re.compile(f"[{re.escape(PLAIN_SIGNS)}]")
 
 # The channel. A sign stands for a letter, or for itself either before a letter or after the last one.
 SUBSTITUTION_COST, INNER_SIGN_COST, TRAILING_SIGN_COST = 3.0, 7.0, 2.0
@@ -85,6 +89,9 @@ class CharacterModel:
 
     def restore(self, texts: pa.Array) -> pa.Array:
         """The likeliest lower-case original of each text."""
+        return pc.binary_join_element_wise(*map(self._restore_whole, sections(texts, CERTAIN_BOUNDARY)), "")
+
+    def _restore_whole(self, texts: pa.Array) -> pa.Array:
         written = characters(pc.utf8_lower(texts))
         starts, ends = self._doubtful_spans(written)
         distinct, which = distinct_spans(written.values, starts, ends)

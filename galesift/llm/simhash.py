@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from itertools import repeat
 
 import numpy as np
@@ -15,7 +16,7 @@ from galesift.llm.components import component_roots
 from galesift.llm.groups import Groups
 from galesift.llm.pivot_table import close_links
 from galesift.llm.ragged import Ragged, runs, span_indices
-from galesift.llm.texts import as_utf8, map_chunks
+from galesift.llm.texts import as_utf8, map_chunks, sections
 from galesift.session import materialize
 
 HASH_SEED = 42
@@ -29,7 +30,7 @@ def fingerprint(text: Column | str, shingle_words: int = 3) -> Column:
     """
     if shingle_words < 1:
         raise ValueError("a shingle needs at least one word")
-    return map_chunks(as_utf8(text), lambda texts: _majority_bits(_shingle_hashes(texts, shingle_words)), "BIGINT")
+    return map_chunks(as_utf8(text), lambda texts: _fingerprints(texts, shingle_words), "BIGINT")
 
 
 def near_duplicate_groups(
@@ -70,6 +71,25 @@ def drop_near_duplicates(
     return one_row_per_key(docs, groups.where("key = component_id").select("key"), id_col, text_col)
 
 
+def _fingerprints(texts: pa.Array, shingle_words: int) -> pa.Array:
+    parts = _overlapping_sections(texts, shingle_words) if len(texts) == 1 else [texts]
+    margins = sum(_vote_margins(_shingle_hashes(part, shingle_words)) for part in parts)
+    return pa.array(np.packbits(margins > 0, bitorder="little").view("<i8"))
+
+
+def _overlapping_sections(text: pa.Array, shingle_words: int) -> Iterator[pa.Array]:
+    """One text in parts that each repeat the last words of the one before, so that every shingle is in just one."""
+    carried, has_full_shingle = [], False
+    for section in sections(text):
+        part = b" ".join([*carried, section[0].as_py().encode()])
+        carried = part.rsplit(maxsplit=shingle_words - 1)
+        if len(carried) == shingle_words:
+            carried, has_full_shingle = carried[1:], True
+            yield pa.array([part])
+    if not has_full_shingle:
+        yield pa.array([b" ".join(carried)])
+
+
 def _shingle_hashes(texts: pa.Array, shingle_words: int) -> Ragged:
     """Rewritten with one space after each word, a text holds each of its shingles as a slice."""
     padded = Ragged.of_bytes(texts).with_last(ord(" "))
@@ -90,13 +110,15 @@ def _shingle_hashes(texts: pa.Array, shingle_words: int) -> Ragged:
     return Ragged.of_lengths(np.fromiter(map(xxhash.xxh64_intdigest, shingles, repeat(HASH_SEED)), "<u8"), n_shingles)
 
 
-def _majority_bits(hashes: Ragged) -> pa.Array:
-    """Votes are counted a byte at a time: how often each value of the byte occurs, times the bits of that value."""
+def _vote_margins(hashes: Ragged) -> np.ndarray:
+    """For each text and bit, how many more hashes have the bit than lack it.
+
+    Votes are counted a byte at a time: how often each value of the byte occurs, times the bits of that value.
+    """
     bits_of_value = np.unpackbits(np.arange(256, dtype=np.uint8)[:, None], axis=1, bitorder="little").astype(float)
     rows = 256 * hashes.owners
     votes = [
         np.bincount(rows + values, minlength=256 * len(hashes)).reshape(-1, 256) @ bits_of_value
         for values in hashes.values.view(np.uint8).reshape(-1, 8).T
     ]
-    majority = 2 * np.hstack(votes) > hashes.lengths[:, None]
-    return pa.array(np.packbits(majority, bitorder="little").view("<i8"))
+    return 2 * np.hstack(votes) - hashes.lengths[:, None]

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 import sys
 import unicodedata
 from collections.abc import Callable, Iterator
@@ -16,8 +17,11 @@ from pyspark.sql import functions as F
 from galesift.llm.columns import or_empty
 from galesift.llm.ragged import Ragged, blocks, distinct_spans, runs
 
-# Working arrays take some thirty times the size of a chunk. A longer text is a chunk of its own.
+# Working arrays take some thirty times the size of a chunk. A longer text is a chunk of its own, and is read in
+# sections of about SECTION_CHARS characters.
 CHUNK_SIZE = 2 << 20
+SECTION_CHARS = 1 << 20
+WORD_END = re.compile(r"\S(?=[ \t-\r])")
 # Even an empty row takes some working memory.
 LEAST_ROW_SIZE = 256
 BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
@@ -45,6 +49,21 @@ def chunks(array: pa.Array) -> Iterator[slice]:
     return blocks(np.concatenate([[0], np.cumsum(sizes, dtype=np.int64)]), CHUNK_SIZE)
 
 
+def sections(texts: pa.Array, boundary: re.Pattern = WORD_END) -> Iterator[pa.Array]:
+    """A chunk of several texts as it is, or a single text in consecutive sections, each as an array of one string.
+
+    A section ends only after a match of ``boundary``, so a stretch without one stays whole however long it is.
+    """
+    if len(texts) != 1:
+        yield texts
+        return
+    text, start = texts[0].as_py() or "", 0
+    while cut := boundary.search(text, start + SECTION_CHARS):
+        yield pa.array([text[start : cut.end()]])
+        start = cut.end()
+    yield pa.array([text[start:]])
+
+
 def map_chunks(column: Column, kernel: Callable[[pa.Array], pa.Array], result_type: str) -> Column:
     """Apply a function from an Arrow array to an equally long one. No other column leaves the JVM."""
 
@@ -97,9 +116,24 @@ class Words:
         distinct, indices = distinct_spans(texts.values, starts, ends)
         return cls(distinct, Ragged(indices, np.searchsorted(starts, texts.offsets)))
 
+    @classmethod
+    def by_sections(cls, texts: pa.Array, split: Callable[[pa.Array], Words]) -> Words:
+        """What ``split`` finds, given that its words end at every `WORD_END`, without showing it a long text whole."""
+        found = [split(section) for section in sections(texts)]
+        if len(found) == 1:
+            return found[0]
+        merged = pa.concat_arrays([words.distinct.to_binary() for words in found]).dictionary_encode()
+        renumbered = Ragged.of_lengths(merged.indices.to_numpy(), [len(words.distinct) for words in found])
+        uses = np.concatenate([renumbered.row(at)[words.uses.values] for at, words in enumerate(found)])
+        return cls(Ragged.of_bytes(merged.dictionary), Ragged.of_lengths(uses, [len(uses)]))
+
     @classmethod
     def of_letters(cls, texts: pa.Array, longest: int | None = None) -> Words:
         """The runs of letters, with their combining marks, in lower case. Longer runs count as several words."""
+        return cls.by_sections(texts, lambda section: cls._letter_runs(section, longest))
+
+    @classmethod
+    def _letter_runs(cls, texts: pa.Array, longest: int | None) -> Words:
         lowered = Ragged.of_bytes(pc.utf8_lower(texts))
         classes = classify_bytes(lowered.values, letter_classes)
         starts, ends = runs(classes > 0, lowered.offsets, longest)
