@@ -14,8 +14,8 @@ from galesift.llm.ragged import Ragged, equal_runs
 from galesift.session import materialize
 
 # One array of scores covers this many queries and candidates, so that it stays in the processor's cache.
-TILE_QUERIES = 64
-TILE_CANDIDATES = 2048
+TILE_QUERIES = 256
+TILE_CANDIDATES = 1024
 MATCHES = pa.schema([("query_id", pa.int64()), ("id", pa.int64()), ("score", pa.int64())])
 
 
@@ -104,18 +104,15 @@ def _search(queries: pa.Table, candidates: pa.Table, k: int) -> pa.Table:
     for tile in _Postings.tiles(queries, TILE_QUERIES):
         ids = scores = np.empty((len(tile.ids), 0), np.int64)
         for index in indexes:
-            offered = np.broadcast_to(index.ids, (len(tile.ids), len(index.ids)))
-            ids, scores = _select(np.hstack([ids, offered]), np.hstack([scores, _accumulate(tile, index)]), k + 1)
+            ids, scores = _merge(ids, scores, index.ids, _accumulate(tile, index), k + 1)
         query, place = np.nonzero(ids != tile.ids[:, None])
         found.append(pa.table([tile.ids[query], ids[query, place], scores[query, place]], schema=MATCHES))
     return pa.concat_tables(found).combine_chunks()
 
 
 def _accumulate(queries: _Postings, index: _Postings) -> np.ndarray:
-    """Scores by query and candidate: each query term scatters its postings, times its weight, into the array."""
-    bound = queries.greatest_norm * index.greatest_norm
-    exact_type = np.int32 if bound < 2**30 else np.int64 if bound < 2**62 else object
-    scores = np.zeros((len(index.ids), len(queries.ids)), exact_type)
+    """Scores by candidate and query: each query term scatters its postings, times its weight, into the array."""
+    scores = np.zeros((len(index.ids), len(queries.ids)), _exact_type(queries.greatest_norm * index.greatest_norm))
     _, in_queries, in_index = np.intersect1d(queries.terms, index.terms, assume_unique=True, return_indices=True)
     for asked, listed in zip(in_queries, in_index):
         askers, query_weights = queries.rows.row(asked), queries.weights.row(asked)
@@ -126,8 +123,26 @@ def _accumulate(queries: _Postings, index: _Postings) -> np.ndarray:
             # Where many queries have the term, whole rows of scores are updated faster than single cells.
             padded = np.zeros(len(queries.ids), scores.dtype)
             padded[askers] = query_weights
-            scores[holders] += np.outer(weights, padded)
-    return scores.T
+            sums = scores.take(holders, axis=0)
+            sums += np.outer(weights, padded)
+            scores[holders] = sums
+    return scores
+
+
+def _exact_type(norm_product: float) -> type:
+    """The narrowest type that holds every partial sum. By Cauchy-Schwarz, none exceeds the product of the norms."""
+    return next((kind for kind in (np.int16, np.int32, np.int64) if 2 * norm_product < np.iinfo(kind).max), object)
+
+
+def _merge(
+    ids: np.ndarray, scores: np.ndarray, later_ids: np.ndarray, later_scores: np.ndarray, k: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """Each query's best ``k`` so far. Once it has that many, a later candidate has to beat the lowest of them."""
+    if scores.shape[1] == k:
+        contending = (later_scores > scores.min(axis=1)).any(axis=1)
+        later_ids, later_scores = later_ids[contending], later_scores[contending]
+    offered = np.broadcast_to(later_ids, later_scores.T.shape)
+    return _select(np.hstack([ids, offered]), np.hstack([scores, later_scores.T]), k)
 
 
 def _select(ids: np.ndarray, scores: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:

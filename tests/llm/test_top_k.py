@@ -1,5 +1,6 @@
 import random
 
+import pyarrow as pa
 import pytest
 from pyspark.errors import PythonException
 
@@ -57,6 +58,15 @@ def test_quantising_rounds_down_and_ignores_clashing_columns(spark):
     assert sorted(top_k(padded, padded, 1).collect()) == [(7, 1, 8, 2048), (8, 1, 7, 2048)]
 
 
+@pytest.mark.parametrize("bits", [14, 15, 16, 30, 31, 32, 62])
+def test_scores_at_the_edges_of_the_integer_types(bits):
+    def rows(ids, weights):
+        return pa.table({"id": ids, "terms": [[0]] * len(ids), "weights": [[weight] for weight in weights]})
+
+    for score in (2**bits - 1, 2**bits, -(2**bits) - 1):
+        assert search._search(rows([0], [1]), rows([1, 2], [score, 0]), k=2)["score"].to_pylist() == [score, 0]
+
+
 def test_scores_never_wrap_around(spark):
     cancelling = sparse(spark, {1: {0: 2**40, 1: 2**40, 2: 1}, 2: {0: 2**40, 1: -(2**40), 2: 3}})
     assert sorted(top_k(cancelling, cancelling, 1).collect()) == [(1, 1, 2, 3), (2, 1, 1, 3)]
