@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from galesift.fleet import Fleet, parkwise
 from galesift.functions import rules
 from galesift.functions.numeric import holds, is_finite, settled
-from galesift.functions.times import hour_start, month_start
+from galesift.functions.times import day_of, hour_start, month_start
 from galesift.operators.detectors import plausible_readings
 from galesift.operators.hours import checked_hours
 from galesift.operators.micro import frozen_readings
@@ -29,13 +29,9 @@ def clock_offsets(fleet: Fleet, max_hours: int = 12, min_gain: float = 0.25) ->
     """
     hours = plausible_readings(fleet).groupBy("park_id", hour_start("ts").alias("ts"))
     power = hours.agg(settled(F.avg("mw")).alias("mw")).where(is_finite("mw"))
-    wind = (
-        fleet.weather_series.where(is_finite("ws") & (F.col("ts") == hour_start("ts")))
-        .withColumn("offset_hours", F.explode(F.sequence(F.lit(-max_hours), F.lit(max_hours))))
-        .withColumn("ts", F.timestamp_add("HOUR", "offset_hours", "ts"))
-    )
+    wind = fleet.weather_series.where(is_finite("ws") & (F.col("ts") == hour_start("ts")))
     correlation = F.try_divide(F.covar_pop("mw", "ws"), F.stddev_pop("mw") * F.stddev_pop("ws"))
-    trials = power.join(wind, ["park_id", "ts"]).groupBy("park_id", "offset_hours")
+    trials = _with_nearby_wind(power, wind, max_hours).groupBy("park_id", "offset_hours")
     fits = trials.agg(F.count("*").alias("n_hours"), settled(correlation).alias("correlation"))
     fits = fits.where(F.col("correlation").isNotNull() & (F.col("n_hours") >= fleet.settings.min_common_times))
     worse = F.struct(-F.col("correlation"), F.abs("offset_hours"), "offset_hours")
@@ -117,6 +113,23 @@ def standstill_losses(fleet: Fleet, min_running_hours: int = 3) -> DataFrame:
     )
 
 
+def _with_nearby_wind(power: DataFrame, wind: DataFrame, max_hours: int) -> DataFrame:
+    """Pair each hour's ``mw`` with the ``ws`` of ``offset_hours`` earlier, for offsets up to ``max_hours`` either way.
+
+    The join brings each day one list of the wind within its reach, so the many pairs arise only after the shuffle.
+    It must not be a broadcast: Spark judges the wind by its compressed files, which are far smaller than the lists.
+    """
+    hour = F.unix_date(day_of("ts")).cast("long") * 24 + F.hour("ts")
+    first_day, day, last_day = (F.floor((hour + shift) / 24) for shift in (-max_hours, 0, max_hours))
+    entry = F.struct(hour.alias("wind_hour"), "ws").alias("entry")
+    reached = wind.select("park_id", entry, F.explode(F.sequence(first_day, last_day)).alias("day"))
+    lists = reached.groupBy("park_id", "day").agg(F.collect_list("entry").alias("entries"))
+    hours = power.select("park_id", "mw", hour.alias("hour"), day.alias("day"))
+    pairs = hours.join(lists.hint("merge"), ["park_id", "day"]).select("park_id", "mw", "hour", F.inline("entries"))
+    offset = (F.col("hour") - F.col("wind_hour")).cast("int")
+    return pairs.withColumn("offset_hours", offset).where(F.abs("offset_hours") <= max_hours)
+
+
 def _least_jump(squares: Column, sigma: Column, rows: int, buffer_mw: float) -> Column:
     """How far from the mean of a frame's other rows a value must lie to leave the band; null if none can.
 

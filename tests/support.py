@@ -5,6 +5,7 @@ from __future__ import annotations
 import contextlib
 import io
 import os
+import re
 from collections.abc import Iterable, Sequence
 from datetime import datetime, timedelta
 from pathlib import Path
@@ -100,6 +101,12 @@ def physical_plan(rows: DataFrame) -> str:
     return printed.getvalue()
 
 
+def broadcast_keys(rows: DataFrame) -> set[str]:
+    """The names of the columns on which the plan joins by broadcast."""
+    joins = re.findall(r"BroadcastHashJoin \[(.*?)\]", physical_plan(rows))
+    return {name for keys in joins for name in re.findall(r"(\w+)#\d+", keys)}
+
+
 def counting_reads(rows: DataFrame) -> tuple[DataFrame, Accumulator]:
     """The same rows, and a counter that rises by one whenever one of them is read."""
     counter = rows.sparkSession.sparkContext.accumulator(0)

@@ -9,7 +9,8 @@ from galesift import Fleet
 from galesift.operators.detectors import clean_statistical
 from galesift.plans.repair import repaired_hours
 from galesift.reports import audits, neighbours
-from tests.support import capacities, column, power_lines, table, wind_series
+from galesift.sources.tables import Tables
+from tests.support import broadcast_keys, capacities, column, power_lines, table, wind_series
 
 
 def test_a_meter_on_local_time_is_found(spark):
@@ -20,6 +21,18 @@ def test_a_meter_on_local_time_is_found(spark):
     assert sorted(found.collect()) == [(1, 0, 1.0, False), (2, 2, 1.0, True)]
 
 
+def test_offsets_reach_across_midnight_in_both_directions(spark):
+    speeds = np.random.default_rng(0).random(100) * 10
+    power = power_lines(spark, {shift: np.roll(speeds, shift) for shift in (-12, 12)}, minutes=60)
+    offsets = audits.clock_offsets(Fleet(power, weather=wind_series(spark, speeds, (-12, 12))))
+    found = offsets.select("park_id", "offset_hours", "n_hours", "correlation")
+    assert sorted(found.collect()) == [(-12, -12, 88, 1.0), (12, 12, 88, 1.0)]
+
+
+def test_clock_offsets_broadcast_no_table_of_hours(spark, odd_dir):
+    assert broadcast_keys(audits.clock_offsets(Tables(spark, odd_dir).fleet(weather=True))) == {"park_id"}
+
+
 def test_rated_power_is_told_from_a_stuck_meter(spark):
     plateaus = audits.frozen_plateaus(Fleet(power_lines(spark, {1: [10] * 65 + [4] * 61})))
     assert plateaus.orderBy("start_ts").select("n_flagged", "at_rated_power").collect() == [(6, True), (2, False)]
