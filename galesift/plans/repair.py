@@ -40,10 +40,11 @@ def repaired_hours(fleet: Fleet, second_meters: Fleet, max_gap_hours: int = 3, m
     - NONE: no value.
     """
     key = list(HOUR_KEY)
-    hours = materialize(fleet.by_part(_metered_hours).join(fleet.by_part(binned_wind), key, "left"))
+    # All of these tables grow with the fleet, however small their files make them look, so none may be broadcast.
+    hours = materialize(fleet.by_part(_metered_hours).join(fleet.by_part(binned_wind).hint("merge"), key, "left"))
     curve = curve_of(hours.selectExpr("park_id", "ws_bin", "meter_mw AS mw").dropna(), fleet.layout)
-    known = hours.join(curve.where(F.col("n_hours") >= min_curve_hours), ["park_id", "ws_bin"], "left")
-    known = known.join(_corrected_hours(second_meters), key, "left")
+    known = hours.join(curve.where(F.col("n_hours") >= min_curve_hours).hint("merge"), ["park_id", "ws_bin"], "left")
+    known = known.join(_corrected_hours(second_meters).hint("merge"), key, "left")
 
     # The calendar bounds a park's hours, so one task can order them.
     park, measured = Window.partitionBy("park_id"), F.nvl("meter_mw", "scada_mw")

@@ -28,7 +28,7 @@ def binned_wind(fleet: Fleet, bin_width: float = 0.5) -> DataFrame:
 @parkwise
 def measured_curve(fleet: Fleet, bin_width: float = 0.5) -> DataFrame:
     """Mean and median hourly power per wind bin, from the readings that the statistical detector accepts."""
-    hours = accepted_hours(fleet).join(binned_wind(fleet, bin_width), list(HOUR_KEY))
+    hours = accepted_hours(fleet).join(binned_wind(fleet, bin_width).hint("merge"), list(HOUR_KEY))
     return curve_of(materialize(hours.drop("hour_ts")), fleet.layout)
 
 
@@ -37,7 +37,7 @@ def curve_of(hours: DataFrame, layout: Layout) -> DataFrame:
     keys = ["park_id", "ws_bin"]
     means = hours.groupBy(*keys).agg(F.count("*").alias("n_hours"), settled(F.avg("mw")).alias("mean_mw"))
     medians = interpolated_quantile(hours, keys, "mw", 0.5, layout)
-    return means.join(medians.select(*keys, settled("quantile").alias("median_mw")), keys)
+    return means.join(medians.select(*keys, settled("quantile").alias("median_mw")).hint("merge"), keys)
 
 
 @parkwise

@@ -103,3 +103,8 @@ def test_interpolation_ignores_the_hour_that_the_sessions_zone_skips(spark):
     rows = [(1, datetime(2023, 3, 12, hour), float(hour)) for hour in (1, 4)]
     fleet = Fleet(table(spark, rows, "park_id BIGINT, ts TIMESTAMP_NTZ, mw DOUBLE"))
     assert column(repaired_hours(fleet, fleet), "mw", "hour_ts") == [1, 2, 3, 4]
+
+
+def test_repair_broadcasts_no_table_of_hours_or_wind_bins(spark, odd_dir):
+    tables = Tables(spark, odd_dir)
+    assert broadcast_keys(repaired_hours(tables.fleet(weather=True), tables.second_meters())) == {"park_id"}
