@@ -6,6 +6,8 @@ lines are split into arrays, and each file's header says which position holds wh
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -61,7 +63,28 @@ def parse_time_as(field: Column, pattern: str) -> Column:
     Only zoned times can be parsed without raising errors, so the text is read as UTC, which skips no hour.
     """
     instant = F.try_to_timestamp(F.concat(F.trim(field), F.lit(" Z")), F.lit(f"{pattern} X"))
-    return F.timestamp_add("MICROSECOND", F.unix_micros(instant), F.expr("TIMESTAMP_NTZ'1970-01-01'"))
+    time = F.timestamp_add("MICROSECOND", F.unix_micros(instant), F.expr("TIMESTAMP_NTZ'1970-01-01'"))
+    return F.when(F.trim(field).rlike(time_outline(pattern)), time)
+
+
+def time_outline(pattern: str) -> str:
+    """A regular expression that every time in a datetime pattern matches, and few times in other patterns do.
+
+    Spark throws and catches an exception for each text that it cannot parse, which costs far more than this test.
+    """
+
+    def outline(part: re.Match) -> str:
+        text = part[0]
+        if re.fullmatch(r"([MdHhKkms])\1?", text):
+            return "[+-]?[0-9]{1,19}" if len(text) == 1 else "[0-9]{1,2}"
+        if text[0] in "yS":
+            return "[+-]?[0-9]{0,19}"
+        return re.escape(text) if text in " /-:.," else ".*"
+
+    if "[" in pattern:
+        return ""
+    parts = re.sub(r"'[^']*'|([A-Za-z])\1*|.", outline, pattern, flags=re.DOTALL)
+    return r"(?s)\A" + re.sub(r"(\.\*)+", ".*", parts) + r"\z"
 
 
 def parse_number(field: Column) -> Column:

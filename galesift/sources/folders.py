@@ -117,16 +117,14 @@ def production_lines(files: ParkFiles, catalog: DataFrame, settings: Settings =
     fields = F.col("fields")
     power = field_at(fields, F.col("power_pos"))
     time = field_at(fields, F.col("time_pos"))
-    parsed = computed_once(
-        _lines(files, chosen),
-        ts=_time(time, settings),
-        mw=parse_number(power),
-        extras=F.transform("extra_pos", lambda at: field_at(fields, at)),
-    )
-    fits = [F.when(parse_time_as(time, form).isNotNull(), at) for at, form in enumerate(settings.time_formats)]
-    time_form = F.when(parse_time(time).isNull(), F.coalesce(*fits)) if fits else F.lit(None).cast("int")
+    further = {f"ts_as_{at}": parse_time_as(time, form) for at, form in enumerate(settings.time_formats)}
+    extras = F.transform("extra_pos", lambda at: field_at(fields, at))
+    values = {"ts": parse_time(time), **further, "mw": parse_number(power), "extras": extras}
+    parsed = _lines(files, chosen).withColumns(values)
+    fits = [F.when(F.col(name).isNotNull(), at) for at, name in enumerate(further)]
+    time_form = F.when(F.col("ts").isNull(), F.coalesce(*fits)) if fits else F.lit(None).cast("int")
     bad_power = F.col("mw").isNull() & ~F.trim(power).isin("", "NaN")
-    described = parsed.withColumns({"time_form": time_form, "bad_power": bad_power})
+    described = parsed.withColumns({"ts": F.coalesce("ts", *further), "time_form": time_form, "bad_power": bad_power})
     return _whole_files(catalog, described, "mw", "extras", "raw_line", "bad_power", "time_form")
 
 

@@ -1,5 +1,5 @@
 import csv
-from datetime import date
+from datetime import date, datetime
 from math import nan
 
 import pytest
@@ -101,3 +101,26 @@ def test_capacity_and_position_precedence(spark):
 def test_settings_refuse_nonsense(wrong):
     with pytest.raises(ValueError):
         Settings(**wrong)
+
+
+def test_a_time_is_parsed_only_in_the_pattern_whose_outline_it_has(spark):
+    written = {
+        "yyyy/MM/dd HH:mm": "2023/01/04 13:00",
+        "MM/dd/yyyy hh:mm:ss a": "01/04/2023 01:00:00 pm",
+        "yyyy-MM-dd'T'HH:mm:ss.SSSSSS": "2023-01-04t13:00:00.0",
+        "dd-MMM-yyyy HH:mm:ss": "04-JAN-2023 13:00:00",
+        "yyyyMMddHHmmss": "20230104130000",
+        "d.M.yy, H 'o''clock'": "4.1.23, 13 o'clock",
+    }
+    texts = list(written.values())
+    for pattern, own in written.items():
+        outlined = evaluate(spark, lambda text: text.rlike(csv_text.time_outline(pattern)), "text STRING", texts)
+        parsed = evaluate(spark, lambda text: csv_text.parse_time_as(text, pattern), "text STRING", texts)
+        assert outlined == [text == own for text in texts]
+        assert parsed == [datetime(2023, 1, 4, 13) if text == own else None for text in texts]
+
+
+def test_patterns_may_have_optional_parts(spark):
+    texts = ["2023/01/04", "2023/01/04 13:00", "2023"]
+    parsed = evaluate(spark, lambda text: csv_text.parse_time_as(text, "yyyy/MM/dd[ HH:mm]"), "text STRING", texts)
+    assert parsed == [datetime(2023, 1, 4), datetime(2023, 1, 4, 13), None]
