@@ -72,6 +72,28 @@ def test_every_tree_draws_from_all_rows():
     assert len(np.unique(samples)) > 25_000
 
 
+@pytest.mark.parametrize("n_points", [2, 256, 257, 300, 5000, 10**10])
+def test_samples_are_those_of_drawing_tree_by_tree(n_points):
+    random = np.random.default_rng([7, 0])
+    expected = [random.choice(n_points, min(256, n_points), replace=False, shuffle=False) for _ in range(50)]
+    assert np.array_equal(trees.draw_samples(n_points, 50, 256, seed=7), np.concatenate(expected))
+
+
+def test_sets_of_points_leave_out_the_least():
+    sets = trees._greater_sets(np.array([[3.0, 1.0, 2.0]]))
+    assert np.unpackbits(sets.view(np.uint8), axis=1, count=3).tolist() == [[1, 1, 1], [1, 0, 1], [1, 0, 0], [0, 0, 0]]
+
+
+@pytest.mark.parametrize("sample_rows", [2, 8, 1000])
+def test_descending_copes_with_ties_stumps_and_deep_trees(monkeypatch, sample_rows):
+    random = np.random.default_rng(0)
+    points = random.integers(0, 30, (3, 1500)) * (random.random(1500) < 0.3).astype(float)
+    grown = trees.grow(points, 40, sample_rows, seed=1)
+    painted = trees.scores(grown, points)
+    monkeypatch.setattr(trees, "_CELLS_PER_POINT", 0)
+    assert np.array_equal(painted, trees.scores(grown, points))
+
+
 def test_two_distinct_values_split_at_the_root():
     points = np.array([[1.0] * 7 + [np.nextafter(1.0, 2.0)], [3.0] * 8])
     paths = np.array([1 + brute_force.remaining_depth(7)] * 7 + [1])
