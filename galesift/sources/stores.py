@@ -3,18 +3,21 @@
 from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from galesift.functions.times import day_of
+from galesift.operators.layout import TASKS_PER_CORE
 from galesift.operators.relational import can_broadcast, look_up, quoted, union_all
 from galesift.operators.series import first_per_time
 from galesift.sources import paths
 
 BUCKETS = 1024
 MERGE_WIDTH = 4
+LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 
 # The first and last batch of a folder.
 Span = tuple[int, int]
@@ -61,7 +64,8 @@ class ParkTable(_Table):
     def read(self) -> DataFrame:
         if not paths.exists(self.spark, self.path):
             return self._no_rows()
-        rows = self.spark.read.schema(self.schema).parquet(self.path)
+        with _few_listing_tasks(self.spark):
+            rows = self.spark.read.schema(self.schema).parquet(self.path)
         return rows.select(*map(quoted, self.schema.names)).where(F.isnotnull(self.time))
 
     def _write(self, rows: DataFrame, scope: str) -> None:
@@ -235,6 +239,17 @@ def unseen(lines: DataFrame, log: BatchLog, batch: int) -> DataFrame:
     return readings.join(stored, ["park_id", "ts"], "left_anti")
 
 
+@contextmanager
+def _few_listing_tasks(spark: SparkSession) -> Iterator[None]:
+    """List folders in a few tasks per core. Spark would start one for each, which takes longer than listing it."""
+    usual = spark.conf.get(LISTING_TASKS)
+    spark.conf.set(LISTING_TASKS, min(int(usual), TASKS_PER_CORE * spark.sparkContext.defaultParallelism))
+    try:
+        yield
+    finally:
+        spark.conf.set(LISTING_TASKS, usual)
+
+
 def _blocks(n_batches: int) -> Iterator[Span]:
     """The batches from 0 as the fewest blocks whose widths are powers of `MERGE_WIDTH`, widest first."""
     first = 0

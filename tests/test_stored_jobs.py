@@ -1,11 +1,12 @@
 """Jobs that keep tables must survive being stopped, repeated and resumed."""
 
 from galesift.operators.detectors import clean_statistical
+from galesift.operators.layout import TASKS_PER_CORE
 from galesift.plans.deliveries import CleanedStore, ReadingStore
 from galesift.plans.fleet_run import ResumableRun, run_fleet
 from galesift.queries import deliveries_sql, detection_sql
 from galesift.sources import paths
-from galesift.sources.stores import KeyedTable, ParkTable, SeriesLog
+from galesift.sources.stores import LISTING_TASKS, KeyedTable, ParkTable, SeriesLog
 from galesift.sources.tables import POWER_SERIES, Tables
 from tests import made_up
 from tests.support import assert_same_rows, file_stamps, physical_plan, power_lines, run_sql, scanned_rows, table
@@ -76,6 +77,17 @@ def test_park_table_replaces_and_empties_single_parks(spark, tmp_path):
     assert sorted(stored.read().select("park_id", "mw").collect()) == [(1, 5.0), (3, 3.0)]
 
 
+def test_park_folders_are_listed_in_few_tasks(spark, tmp_path):
+    context, usual = spark.sparkContext, spark.conf.get(LISTING_TASKS)
+    most = TASKS_PER_CORE * context.defaultParallelism
+    stored = ParkTable(spark, str(tmp_path), "flagged", POWER_SERIES)
+    stored.overwrite(power_lines(spark, dict.fromkeys(range(most + 40), [1])))
+    rows, tracker = stored.read(), context.statusTracker()
+    (listing,) = tracker.getJobInfo(max(tracker.getJobIdsForGroup())).stageIds
+    assert tracker.getStageInfo(listing).numTasks == most
+    assert rows.count() == most + 40 and spark.conf.get(LISTING_TASKS) == usual
+
+
 def test_fleet_run_replaces_earlier_output(spark, odd_dir, tmp_path):
     ParkTable(spark, str(tmp_path), "flagged", POWER_SERIES).overwrite(power_lines(spark, {made_up.FEW_HOURS: [1]}))
     flagged, status = run_fleet(Tables(spark, odd_dir).fleet(weather=True), str(tmp_path))
