@@ -12,7 +12,7 @@ Sizes are given in rows of usual width. A row with long texts counts as several,
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -72,6 +72,10 @@ class Layout:
         block_rows = min(self.task_rows, max(MIN_TASK_ROWS, self.task_rows // BLOCKS_PER_TASK))
         return Layout(True, block_rows, n_parks, self.n_tasks)
 
+    def in_small_tasks(self) -> Layout:
+        """The same parks in tasks that do not grow with the fleet, for jobs that keep a hash table entry per row."""
+        return replace(self, n_tasks=self.n_tasks and self.n_tasks * max(self.task_rows // (2 * MIN_TASK_ROWS), 1))
+
     @property
     def block_key(self) -> tuple[str, ...]:
         """The columns by which to group the rows of `blocks`."""

@@ -27,7 +27,7 @@ def numbered_series(fleet: Fleet) -> DataFrame:
 @parkwise
 def quality_profile(fleet: Fleet) -> DataFrame:
     """Count each park's redelivered rows, lost and repeated times, conflicts, missing power and late lines."""
-    lines = fleet.layout.gather(fleet.production).groupBy("park_id", "line_no")
+    lines = fleet.layout.in_small_tasks().gather(fleet.production).groupBy("park_id", "line_no")
     lines = lines.agg(F.count("*").alias("n_rows"), F.max("ts").alias("ts"), F.max(nan_to_null("mw")).alias("mw"))
     times = lines.groupBy("park_id", "ts").agg(
         F.sum("n_rows").alias("n_rows"),
