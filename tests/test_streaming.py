@@ -12,7 +12,7 @@ from galesift.sources.tables import Tables
 from galesift.streaming import cleaning, files, hours, readings
 from galesift.streaming.replay import in_line_order, replay
 from tests import made_up
-from tests.support import assert_same_rows, run_sql, table, times
+from tests.support import assert_same_rows, column, physical_plan, run_sql, table, times
 
 
 @pytest.fixture(scope="module")
@@ -113,6 +113,18 @@ def test_a_late_reading_rewrites_only_the_flags_it_changes(spark, tmp_path, tabl
     assert job.rates.current().select("n_readings", "outlier_count").collect() == [(600, 481)]
 
 
+def test_only_revised_flags_are_grouped_for_the_result(spark, tmp_path, tables):
+    job, clock = cleaning.StatisticalCleaning(spark, str(tmp_path), tables.parks), times(3)
+    changes = [{0: False, 1: False}, {1: True}, {2: True}, {1: False}, {2: False}, {1: True}]
+    known = set()
+    for batch, flags in enumerate(changes):
+        rows = [(1, clock[at], 1.0, False, flag, flag, clock[at].date(), at in known) for at, flag in flags.items()]
+        job.flags.upsert(table(spark, rows, job.flags.schema[:-1]), batch)
+        known |= set(flags)
+    assert column(job.result(), "final_outlier") == [False, True, False]
+    assert "EqualTo(is_revision,true)" in physical_plan(job.result())
+
+
 def test_fleet_cleaning_switches_detectors_and_ends_as_the_batch_run(spark, odd_dir, tmp_path, tables, deliveries):
     job = cleaning.FleetCleaning(spark, str(tmp_path), tables.parks)
     weather = [tables.weather.limit(0), tables.weather]
