@@ -98,17 +98,19 @@ def agreement(fleet: Fleet) -> DataFrame:
         "forest": detectors.clean_forest(shared),
         "statistical": detectors.clean_statistical(shared),
     }
-    raised = union_all(
-        flagged.where("final_outlier").selectExpr("park_id", "ts", f"true AS {name}")
+    # The readings that a detector accepts collapse into one row per park, so that the same pass can count them.
+    verdicts = union_all(
+        flagged.selectExpr("park_id", "IF(final_outlier, ts, NULL) AS ts", f"final_outlier AS {name}")
         for name, flagged in results.items()
     )
-    votes = raised.groupBy("park_id", "ts").agg(*[F.max(name).alias(name) for name in results])
+    votes = verdicts.groupBy("park_id", "ts").agg(
+        F.count("statistical").alias("n_readings"), *[F.max(name).alias(name) for name in results]
+    )
     groups = [group for size in (1, 2) for group in itertools.combinations(results, size)]
     tests = {"n_" + "_".join(group): " AND ".join(group) for group in groups}
     tests |= {"n_all": " AND ".join(results), "n_any": " OR ".join(results)}
-    counts = votes.groupBy("park_id").agg(*[F.expr(f"count_if({test}) AS {name}") for name, test in tests.items()])
-    sizes = shared.readings.groupBy("park_id").agg(F.count("*").alias("n_readings"))
-    return sizes.join(counts, "park_id", "left").fillna(0, list(tests))
+    counts = [F.expr(f"count_if({test}) AS {name}") for name, test in tests.items()]
+    return votes.groupBy("park_id").agg(F.sum("n_readings").alias("n_readings"), *counts)
 
 
 @parkwise

@@ -1,5 +1,6 @@
 """Reports on cases worked out by hand, and estimates, samples and predictions."""
 
+import re
 from datetime import date, datetime, timedelta
 
 import numpy as np
@@ -10,10 +11,10 @@ from galesift import Fleet
 from galesift.operators.detectors import clean_statistical
 from galesift.operators.layout import Layout
 from galesift.queries import detection_sql, models, reporting
-from galesift.reports import curves, feeds, flags
+from galesift.reports import curves, feeds, flags, tuning
 from galesift.sources.tables import POWER_SERIES, Tables
 from tests import made_up
-from tests.support import START, assert_same_rows, column, frame, power_lines, run_sql, table, times
+from tests.support import START, assert_same_rows, column, frame, physical_plan, power_lines, run_sql, table, times
 
 
 def assert_close_in_rank(percentiles, readings):
@@ -151,3 +152,8 @@ def test_gaps_are_judged_by_the_most_frequent_step_and_the_smallest_on_ties(spar
         (1, clock[3], clock[4], 1200, 600, 1),
         (1, clock[4], clock[5], 1500, 600, 2),
     ]
+
+
+def test_agreement_counts_the_readings_in_the_detectors_own_pass(spark, odd_dir):
+    counts = tuning.agreement(Tables(spark, odd_dir).fleet(weather=True))
+    assert len(re.findall(r"FileScan parquet \[park_id#\w+,line_no#", physical_plan(counts))) == 3
