@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Callable
+from dataclasses import replace
 
 import numpy as np
 import pyarrow as pa
@@ -29,6 +30,9 @@ TREE_COLUMNS = (
     "tree_no INT, n_sample INT, nodes ARRAY<STRUCT<node_no: INT, feature: STRING, split_value: DOUBLE, n_rows: INT>>"
 )
 
+# A task that scores rows is sent the forests of as many parks as can have this many nodes together.
+TASK_NODES = 4_000_000
+
 
 def fit_and_flag(rows: DataFrame, spec: ForestSpec, contamination: float, layout: Layout) -> DataFrame:
     """Fit each park's forest on its rows, and add their ``score``, ``threshold`` and ``forest_flag``.
@@ -67,8 +71,12 @@ def score(rows: DataFrame, trees: DataFrame, spec: ForestSpec, layout: Layout) -
     """Add each row's ``score`` under its park's ``trees``; null without trees or with a feature missing.
 
     A park's rows are dealt to slices that fit a task, and each slice gets a copy of the trees. ``rows``
-    is read twice and should be stored or materialized.
+    is read twice and should be stored or materialized. A forest often outweighs the rows that it scores,
+    so the number of tasks follows the forests too.
     """
+    if layout.n_tasks and layout.n_parks:
+        n_nodes = layout.n_parks * spec.trees * 2 * spec.sample_rows
+        layout = replace(layout, n_tasks=max(layout.n_tasks, math.ceil(n_nodes / TASK_NODES)))
     kept = rows.columns
     sizes = rows.groupBy("park_id").agg(F.ceil(F.sum(row_size(rows)) / layout.task_rows).alias("_slices"))
     sliced = layout.attach(rows, sizes).select(*kept, F.pmod(F.xxhash64(spec.time), "_slices").alias("_slice"))
