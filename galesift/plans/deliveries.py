@@ -68,7 +68,7 @@ class CleanedStore:
         return report.select("park_id", action.alias("action"), "n_new", *summary.columns[1:])
 
     def _clean(self, parks: DataFrame, batch: int) -> None:
-        fleet = Fleet(materialize(self.store.readings.series(parks=parks)), self.parks, settings=self.settings)
+        fleet = Fleet(self.store.readings.series(parks=parks), self.parks, settings=self.settings)
         flagged = materialize(clean_statistical(fleet))
         self.flagged.replace_parks(flagged)
         pct = outlier_pct(F.col("n_macro") + F.col("n_micro"), F.col("n_readings"))

@@ -19,6 +19,10 @@ BUCKETS = 1024
 MERGE_WIDTH = 4
 LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 
+# Hadoop would put a checksum file beside each park's local file. Parquet's pages have checksums of their own.
+NO_CHECKSUM_FILES = {"fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem", "fs.file.impl.disable.cache": "true"}
+VERIFY_PAGES = {"parquet.page.verify-checksum.enabled": "true"}
+
 # The first and last batch of a folder.
 Span = tuple[int, int]
 
@@ -65,11 +69,14 @@ class ParkTable(_Table):
         if not paths.exists(self.spark, self.path):
             return self._no_rows()
         with _few_listing_tasks(self.spark):
-            rows = self.spark.read.schema(self.schema).parquet(self.path)
+            rows = self.spark.read.schema(self.schema).options(**VERIFY_PAGES).parquet(self.path)
         return rows.select(*map(quoted, self.schema.names)).where(F.isnotnull(self.time))
 
     def _write(self, rows: DataFrame, scope: str) -> None:
         writer = self._conformed(rows).sortWithinPartitions("park_id", self.time).write.partitionBy("park_id")
+        writer = writer.options(**NO_CHECKSUM_FILES)
+        # No time repeats within a park, so a dictionary of times would only be built to be thrown away.
+        writer = writer.option(f"parquet.enable.dictionary#{self.time}", "false")
         writer.mode("overwrite").option("partitionOverwriteMode", scope).parquet(self.path)
 
 

@@ -1,10 +1,16 @@
 """Jobs that keep tables must survive being stopped, repeated and resumed."""
 
+import struct
+
+import pytest
+
 from galesift.operators.detectors import clean_statistical
 from galesift.operators.layout import TASKS_PER_CORE
+from galesift.plans import deliveries
 from galesift.plans.deliveries import CleanedStore, ReadingStore
 from galesift.plans.fleet_run import ResumableRun, run_fleet
 from galesift.queries import deliveries_sql, detection_sql
+from galesift.session import materialize
 from galesift.sources import paths
 from galesift.sources.stores import LISTING_TASKS, KeyedTable, ParkTable, SeriesLog
 from galesift.sources.tables import POWER_SERIES, Tables
@@ -133,3 +139,23 @@ def test_cleaned_store_recovers_and_leaves_other_parks_alone(spark, odd_dir, tmp
     complete = file_stamps(tmp_path / "flagged")
     assert {row.action for row in cleaned.apply(tables.delivery).collect()} == {"UNCHANGED"}
     assert file_stamps(tmp_path / "flagged") == complete and resent_only.items() <= complete.items()
+
+
+def test_a_park_is_one_file_whose_damage_is_noticed(spark, tmp_path):
+    stored, mw = ParkTable(spark, str(tmp_path), "flagged", POWER_SERIES), 1.2345678901234
+    stored.replace_parks(power_lines(spark, {1: [mw]}))
+    (file,) = file_stamps(tmp_path / "flagged" / "park_id=1")
+
+    # The damage is made up for the test.
+    file.write_bytes(file.read_bytes().replace(struct.pack("<d", mw), struct.pack("<d", 2.0), 1))
+    with pytest.raises(Exception, match="FAILED_READ_FILE"):
+        stored.read().collect()
+
+
+def test_cleaning_a_delivery_does_not_copy_the_stored_readings(spark, tmp_path, monkeypatch):
+    copied = []
+    monkeypatch.setattr(deliveries, "materialize", lambda rows: copied.append(rows.columns) or materialize(rows))
+    lines = power_lines(spark, {1: [1, -5, 2]}).selectExpr("*", "3 AS turbines_on", "'ok' AS remark")
+    report = CleanedStore(spark, str(tmp_path), parks=None).apply(lines.union(lines))
+    assert report.select("action", "n_readings", "n_macro").collect() == [("INSERTED", 3, 1)]
+    assert all("final_outlier" in columns for columns in copied if "ts" in columns)
