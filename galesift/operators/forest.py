@@ -9,7 +9,7 @@ parallel slices, and its threshold comes from a distributed exact quantile. The
 from __future__ import annotations
 
 import math
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import replace
 
 import numpy as np
@@ -51,6 +51,36 @@ def fit_and_flag(rows: DataFrame, spec: ForestSpec, contamination: float, layout
     return with_flag(_per_park(rows, run, _extended(rows, "score DOUBLE, threshold DOUBLE"), layout))
 
 
+def flag_under_seeds(
+    rows: DataFrame, spec: ForestSpec, seeds: Sequence[int], contamination: float, layout: Layout
+) -> DataFrame:
+    """`fit_and_flag` once per seed: each scored row's park and time, and ``score_<k>, flag_<k>`` for the k-th seed.
+
+    A park that fits a task goes there once for all of its forests.
+    """
+    key, specs = ["park_id", spec.time], [replace(spec, seed=seed) for seed in seeds]
+    rows, too_long = _measured(rows.select(*key, *spec.features), layout)
+
+    def run(park: pa.Table) -> pa.Table:
+        columns = {name: park[name] for name in key}
+        for at, seeded in enumerate(specs):
+            scored = _scored(park, _fit_park(park, seeded), seeded)
+            threshold = _with_threshold(scored, scored, contamination)["threshold"]
+            columns |= {f"score_{at}": scored["score"], f"flag_{at}": pc.greater(scored["score"], threshold)}
+        return pa.table(columns)
+
+    if too_long:
+        runs = (fit_and_flag(rows, seeded, contamination, layout) for seeded in specs)
+        stacked = union_all(
+            one.selectExpr(*key, f"score AS score_{at}", f"forest_flag AS flag_{at}") for at, one in enumerate(runs)
+        )
+        flagged = stacked.groupBy(*key).agg(*[F.max(name).alias(name) for name in stacked.drop(*key).columns])
+    else:
+        added = ", ".join(f"score_{at} DOUBLE, flag_{at} BOOLEAN" for at in range(len(specs)))
+        flagged = _per_park(rows, run, _extended(rows.select(*key), added), layout)
+    return flagged.where("score_0 IS NOT NULL")
+
+
 def fit(rows: DataFrame, spec: ForestSpec, contamination: float, layout: Layout) -> DataFrame:
     """The forests of `fit_and_flag`: one row per park and tree, with its nodes and the park's ``threshold``."""
     rows, too_long = _measured(rows.select("park_id", spec.time, *spec.features), layout)

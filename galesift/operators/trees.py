@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import itertools
 import math
+from functools import cache
 from typing import NamedTuple
 
 import numpy as np
@@ -23,6 +24,9 @@ _CELLS_PER_POINT = 32
 _BATCH_POINTS = 1024
 _BATCH_TREES = 16
 
+# More than the working arrays of a usual forest take together.
+_WORKING_BYTES = 16 << 20
+
 
 class Trees(NamedTuple):
     """Arrays indexed by tree and node. A node exists where ``n_rows`` is positive."""
@@ -94,6 +98,7 @@ def grow(points: np.ndarray, count: int, sample_rows: int, seed: int) -> Trees:
 
 def grow_on_samples(samples: np.ndarray, count: int, seed: int) -> Trees:
     """`grow`, given only the points that `draw_samples` picks, in its order."""
+    _keep_freed_memory()
     random = np.random.default_rng([seed, 1])
     points = np.ascontiguousarray(samples)
     rows, n_sample = np.arange(points.shape[1]), points.shape[1] // count
@@ -117,6 +122,7 @@ def grow_on_samples(samples: np.ndarray, count: int, seed: int) -> Trees:
 
 def scores(trees: Trees, points: np.ndarray) -> np.ndarray:
     """Each point's anomaly score, between 0 and 1. Points that are isolated early score high."""
+    _keep_freed_memory()
     leaves, width = np.flatnonzero((trees.feature == LEAF) & (trees.n_rows > 0)), trees.feature.shape[1]
     levels, remainders = np.floor(np.log2(np.arange(width).clip(1))), average_path(np.arange(trees.n_sample + 1))
     lengths = levels[leaves & width - 1] + _take(remainders, _take(trees.n_rows, leaves))
@@ -132,6 +138,15 @@ def scores(trees: Trees, points: np.ndarray) -> np.ndarray:
     return np.exp2(-totals * _PATH_UNIT / len(leaf_paths) / average_path(trees.n_sample))
 
 
+@cache
+def _keep_freed_memory() -> None:
+    """Spare each forest the page faults of getting its working arrays back from the system.
+
+    glibc keeps twice as much freed memory as the largest block that it has freed. This one is never touched.
+    """
+    np.empty(_WORKING_BYTES, np.uint8)
+
+
 def _at(level: int) -> tuple[slice, slice]:
     """The nodes of one level, in all trees."""
     return np.s_[:, 1 << level : 2 << level]
@@ -152,10 +167,11 @@ def _choose_splits(
     n_features, n_points = points.shape
     feature, split = np.full(len(divisible), LEAF, np.int8), np.full(len(divisible), np.inf)
     members, nodes = slice(None), np.flatnonzero(divisible)
-    orders = random.random((len(nodes), n_features)).argsort(axis=1, kind="stable")
+    lots = random.random((len(nodes), n_features))
     for attempt in range(n_features):
+        chosen = lots.argmin(axis=1)
         offset, low, high = np.zeros(len(split), int), np.full(len(split), np.inf), np.full(len(split), -np.inf)
-        offset[nodes], places = orders[:, attempt] * n_points, place[members]
+        offset[nodes], places = chosen * n_points, place[members]
         positions = _take(offset, places)
         positions += rows[members]
         tried = _take(points, positions)
@@ -169,11 +185,13 @@ def _choose_splits(
         varies = low[nodes] < high[nodes]
         done, share = nodes[varies], random.random(np.count_nonzero(varies))
         low, high = low[done], high[done]
-        feature[done] = orders[:, attempt][varies]
+        feature[done] = chosen[varies]
         split[done] = np.clip(low * (1 - share) + high * share, low, np.nextafter(high, low))
         if len(done) == len(nodes):
             break
-        nodes, orders = nodes[~varies], orders[~varies]
+        again = np.flatnonzero(~varies)
+        nodes, lots = nodes[again], lots[again]
+        lots[np.arange(len(again)), chosen[again]] = np.inf
         members = np.flatnonzero(_take(divisible & (feature == LEAF), place))
     return feature, split, values
 

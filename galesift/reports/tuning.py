@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import itertools
 from collections.abc import Sequence
-from dataclasses import replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -71,20 +70,23 @@ def contamination_sweep(fleet: Fleet, shares: Sequence[float] = (0.01, 0.02, 0.0
 def seed_stability(fleet: Fleet, runs: int = 5) -> DataFrame:
     """Score every hour under ``runs`` consecutive seeds. A flag with few ``votes`` is an accident of the seed."""
     spec = fleet.settings.weather_forest
-    hours = materialize(checked_hours(fleet).select("park_id", spec.time, *spec.features))
-
-    def scored(seed: int) -> DataFrame:
-        flagged = forest.fit_and_flag(hours, replace(spec, seed=seed), fleet.settings.contamination, fleet.layout)
-        return flagged.where("score IS NOT NULL").withColumn("seed", F.lit(seed))
-
-    # Summed as decimals, the mean does not depend on the order in which the runs arrive.
-    mean = F.avg(F.col("score").cast("decimal(20,19)")).cast("double")
-    return union_all(map(scored, range(spec.seed, spec.seed + runs))).groupBy("park_id", spec.time).agg(
-        F.min("score").alias("min_score"),
-        mean.alias("mean_score"),
-        F.max("score").alias("max_score"),
-        F.count_if("forest_flag").cast("int").alias("votes"),
-        F.min_by("forest_flag", "seed").alias("base_flag"),
+    seeds = range(spec.seed, spec.seed + runs)
+    flagged = forest.flag_under_seeds(checked_hours(fleet), spec, seeds, fleet.settings.contamination, fleet.layout)
+    scores, flags = ([F.col(f"{name}_{at}") for at in range(runs)] for name in ("score", "flag"))
+
+    # Summed as decimals, the mean does not depend on the order of the runs.
+    total = F.lit(0)
+    for score in scores:
+        total = (total + score.cast("decimal(20,19)")).cast("decimal(25,19)")
+    mean = total / F.lit(runs).cast("decimal(6,0)")
+    return flagged.select(
+        "park_id",
+        spec.time,
+        F.array_min(F.array(*scores)).alias("min_score"),
+        mean.cast("double").alias("mean_score"),
+        F.array_max(F.array(*scores)).alias("max_score"),
+        sum(flag.cast("int") for flag in flags).alias("votes"),
+        flags[0].alias("base_flag"),
     )
 
 

@@ -7,11 +7,12 @@ from pyspark.sql import functions as F
 
 from galesift import Fleet, Settings
 from galesift.operators import trees
-from galesift.operators.detectors import power_scores
+from galesift.operators.detectors import power_scores, weather_scores
 from galesift.queries import detection_sql, models, streams
 from galesift.queries.deliveries_sql import MERGED_READINGS
+from galesift.reports.tuning import seed_stability
 from tests import brute_force, made_up
-from tests.support import assert_same_rows, frame, power_lines, run_sql
+from tests.support import assert_same_rows, frame, physical_plan, power_lines, run_sql, wind_series
 
 
 @pytest.fixture(scope="module")
@@ -189,3 +190,17 @@ def test_seed_stability_summarises_five_forests(spark, odd_dir, hour_scores):
         points = hour_scores.loc[park.index, ["mw", "ws", "wd"]].to_numpy()
         assert np.abs(park.mean_score - brute_force.forest_scores(points, trees=500)).max() < 0.03
         assert 0 < park.votes.sum() <= 5 * math.ceil(0.04 * len(park)), park_id
+
+
+def test_all_seeds_share_one_pass_and_equal_separate_runs(spark):
+    random = np.random.default_rng(0)
+    lines, wind = power_lines(spark, {1: random.random(150)}, minutes=60), wind_series(spark, random.random(150), [1])
+    together = seed_stability(Fleet(lines, weather=wind), runs=3)
+    assert physical_plan(together).count("FlatMapGroupsInArrow") == 1
+
+    seeded = (Settings(weather_forest=replace(Settings().weather_forest, seed=seed)) for seed in (42, 43, 44))
+    runs = [frame(weather_scores(Fleet(lines, weather=wind, settings=settings))) for settings in seeded]
+    stability, scores = frame(together), np.array([run.score for run in runs])
+    assert np.array_equal(stability[["min_score", "max_score"]].T, [scores.min(axis=0), scores.max(axis=0)])
+    assert stability.mean_score.to_numpy() == pytest.approx(scores.mean(axis=0), abs=1e-15)
+    assert list(stability.votes) == list(sum(run.forest_flag.astype(int) for run in runs))
