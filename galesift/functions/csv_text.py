@@ -18,6 +18,8 @@ _QUOTED = r'"((?:[^"]++|"")*+)"?'
 _FIELD = rf",((?:{_QUOTED})?[^,]*+)"
 _TIME = r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}[ T][0-9]{2}:[0-9]{2}(:[0-9]{2})?\z"
 _NUMBER = r"\A[+-]?([0-9]++\.?[0-9]*+|\.[0-9]++)([eE][+-]?[0-9]++)?\z"
+# A number of this form cannot overflow, which spares converting it once more to find out.
+_PLAIN_NUMBER = r"\A-?[0-9]{1,300}+\.[0-9]*+\z"
 
 
 def without_bom(text: Column) -> Column:
@@ -90,4 +92,5 @@ def time_outline(pattern: str) -> str:
 def parse_number(field: Column) -> Column:
     """A decimal number with an optional exponent; null for anything else."""
     text = F.trim(field)
-    return F.when(text.rlike(_NUMBER), finite(text.try_cast("double")))
+    number = text.try_cast("double")
+    return F.when(text.rlike(_PLAIN_NUMBER), number).when(text.rlike(_NUMBER), finite(number))

@@ -77,9 +77,8 @@ def cell_values(checked: DataFrame) -> list[Column]:
 
 
 def named_values(names: Column, values: Column) -> Column:
-    """Further weather variables as an array of ``name, value`` in order of their names, without the missing ones."""
-    pairs = F.zip_with(names, values, lambda name, value: F.struct(name.alias("name"), value.alias("value")))
-    return F.sort_array(F.filter(pairs, lambda pair: pair["value"].isNotNull())).cast(NAMED_VALUES)
+    """Further weather variables as an array of ``name, value``, without the missing ones. ``names`` must be sorted."""
+    return F.filter(F.arrays_zip(names, values).cast(NAMED_VALUES), lambda pair: pair["value"].isNotNull())
 
 
 def grid_cells(checked: DataFrame) -> DataFrame:

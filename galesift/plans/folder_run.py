@@ -161,7 +161,7 @@ def _load(
     found = found.selectExpr("park_id", "nvl(fault, status) AS status", "has_weather_file")
     parks = materialize(folders.park_metadata(files, settings).join(found, "park_id"))
     lines = folders.without_parks(production.lines, own_weather.unreadable)
-    readings = keep(folders.production_readings(lines), "readings")
+    readings = keep(folders.production_readings(lines, folders.line_layout(catalog, settings)), "readings")
     weather = keep(_weather(own_weather.lines, parks.where("status = 'OK'"), archive, store_root), "weather")
     described = keep(_described(parks, readings, weather, quarantine), "parks")
     return Loaded(catalog, described, readings, weather, quarantine)

@@ -60,7 +60,8 @@ class Archive:
         series = park_weather(self.forecasts(), parks)
         if not self._further:
             return series
-        extras = named_values(F.lit(list(self._further.values())), F.array(*self._further))
+        by_name = sorted(self._further, key=self._further.get)
+        extras = named_values(F.lit(sorted(self._further.values())), F.array(*by_name))
         return series.withColumn("extras", extras).drop(*self._further)
 
     def unreadable_files(self) -> DataFrame:

@@ -18,6 +18,7 @@ from galesift.functions.csv_text import (
 )
 from galesift.functions.numeric import finite, holds
 from galesift.operators.forecasts import named_values
+from galesift.operators.layout import Layout
 from galesift.operators.parks import resolve_parks
 from galesift.operators.relational import computed_once, look_up, union_all
 from galesift.operators.series import first_per_time
@@ -32,6 +33,9 @@ WEATHER_FILE = "timeseries_weather.csv"
 TIME_HEADER = "TIME"
 POWER_WORDS = ("MW", "Power")
 
+# A line that holds a time is hardly ever shorter than this.
+MIN_LINE_BYTES = 16
+
 # The header name of each weather variable.
 WEATHER_HEADERS = {
     "lat": "lat",
@@ -128,9 +132,15 @@ def production_lines(files: ParkFiles, catalog: DataFrame, settings: Settings =
     return _whole_files(catalog, described, "mw", "extras", "raw_line", "bad_power", "time_form")
 
 
-def production_readings(lines: DataFrame) -> DataFrame:
+def line_layout(listed: DataFrame, settings: Settings = Settings()) -> Layout:
+    """The layout for the lines of files with a ``size``, one file per park. No line is read for it."""
+    largest = listed.agg(F.max("size")).first()[0] or 0
+    return Layout(split=largest > settings.max_task_rows * MIN_LINE_BYTES)
+
+
+def production_readings(lines: DataFrame, layout: Layout = Layout()) -> DataFrame:
     """The earliest line of each park and time."""
-    return first_per_time(lines.select("park_id", "line_no", "ts", "mw", "extras")).drop("line_no")
+    return first_per_time(lines.select("park_id", "line_no", "ts", "mw", "extras"), layout).drop("line_no")
 
 
 def readings_by_time_form(lines: DataFrame) -> DataFrame:
@@ -166,7 +176,7 @@ def stored_weather(files: ParkFiles, settings: Settings = Settings()) -> Parsed:
     def position(header: Column | str) -> Column:
         return F.nullif(F.array_position(later_names, header), F.lit(0)).cast("int")
 
-    further = F.array_except(later_names, F.lit(list(WEATHER_HEADERS.values())))
+    further = F.sort_array(F.array_except(later_names, F.lit(list(WEATHER_HEADERS.values()))))
     found = _with_header(files.listing.where(F.col("file_name") == WEATHER_FILE))
     chosen = found.where("error IS NULL").select(
         "folder",
@@ -183,7 +193,7 @@ def stored_weather(files: ParkFiles, settings: Settings = Settings()) -> Parsed:
         extras=named_values(F.col("further"), F.transform("further_pos", lambda at: parse_number(F.get("fields", at)))),
     )
     lines, unreadable = _whole_files(found, parsed, *WEATHER_HEADERS, "extras")
-    return Parsed(first_per_time(lines.drop("file_name")).drop("line_no"), unreadable)
+    return Parsed(first_per_time(lines.drop("file_name"), line_layout(found, settings)).drop("line_no"), unreadable)
 
 
 def without_parks(lines: DataFrame, unreadable: DataFrame) -> DataFrame:

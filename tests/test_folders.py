@@ -25,7 +25,17 @@ from galesift.sources.cleaned_csv import CleanedFiles
 from galesift.sources.files import FileTable, FolderTree
 from galesift.sources.tables import PARK_FILES, Tables
 from tests import brute_force, made_up
-from tests.support import assert_same_rows, column, counting_reads, file_stamps, frame, run_sql, table, times
+from tests.support import (
+    assert_same_rows,
+    column,
+    counting_reads,
+    file_stamps,
+    frame,
+    physical_plan,
+    run_sql,
+    table,
+    times,
+)
 
 
 def contents(root: Path) -> dict[str, bytes]:
@@ -315,3 +325,13 @@ def test_resync_redoes_only_what_changed_and_ends_as_a_fresh_run(spark, tmp_path
     shutil.rmtree(tmp_path / "in" / "same")
     assert resync_folders(spark, root, None, str(out)).where("action != 'UNCHANGED'").first().park_id == "same"
     assert ("same", "m_CLEANED.csv") in CleanedFiles(spark, str(out)).stale().collect()
+
+
+def test_weather_files_that_fit_a_task_are_sorted_once(spark):
+    text = "time,WS,b,a\n2023-01-02 00:00,1.5,2,3\n2023-01-02 00:00,9,9,9\n2023-01-02 01:00,1e999,4,"
+    files = FileTable(table(spark, [("park", folders.WEATHER_FILE, text)], PARK_FILES))
+    whole, split = (folders.stored_weather(files, Settings(max_task_rows=rows)).lines for rows in (100, 1))
+    assert [physical_plan(lines).count("Sort [") for lines in (whole, split)] == [1, 2]
+    for lines in (whole, split):
+        assert column(lines, "ws") == [1.5, None]
+        assert column(lines, "extras") == [[("a", 3.0), ("b", 2.0)], [("b", 4.0)]]
