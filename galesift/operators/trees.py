@@ -129,13 +129,21 @@ def scores(trees: Trees, points: np.ndarray) -> np.ndarray:
     leaf_paths = np.zeros(trees.feature.shape, np.int64)
     leaf_paths.reshape(-1)[leaves] = np.rint(lengths / _PATH_UNIT)
 
+    # Painting visits every node however few the points are, which takes longer than descending with one batch.
+    if points.shape[1] <= _BATCH_POINTS:
+        return _scaled(_descend(trees, leaf_paths, points), trees)
     totals = np.zeros(points.shape[1], np.int64)
     for first in range(0, len(totals), _GRID_POINTS):
         some = slice(first, first + _GRID_POINTS)
         axes = [np.unique(values, return_inverse=True) for values in points[:, some]]
         small_grid = math.prod(len(distinct) for distinct, _ in axes) <= _CELLS_PER_POINT * len(totals[some])
         totals[some] = _paint(trees, leaf_paths, axes) if small_grid else _descend(trees, leaf_paths, points[:, some])
-    return np.exp2(-totals * _PATH_UNIT / len(leaf_paths) / average_path(trees.n_sample))
+    return _scaled(totals, trees)
+
+
+def _scaled(totals: np.ndarray, trees: Trees) -> np.ndarray:
+    """The scores for path lengths that are summed over all trees."""
+    return np.exp2(-totals * _PATH_UNIT / len(trees.feature) / average_path(trees.n_sample))
 
 
 @cache

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from galesift.fleet import Fleet
 from galesift.functions.numeric import holds
 from galesift.operators.detectors import clean_fleet, clean_statistical
+from galesift.operators.layout import Layout
 from galesift.operators.relational import union_all
 from galesift.plans.weather_store import WeatherStore
 from galesift.reports.flags import chart_data, park_summary
@@ -118,8 +119,8 @@ def _run(
     """Process a tree's folders, and keep the earlier output of the ``unchanged`` parks beside theirs."""
     spark = tree.spark
     archive = Archive(spark, archive_path, more_variables=None) if archive_path else None
-    loaded = _load(tree, archive, root, settings, lambda rows, _: materialize(rows))
-    fleet = Fleet(loaded.readings, loaded.parks, loaded.weather, settings)
+    loaded = _load(tree, archive, root, settings, _kept_for_cleaning)
+    fleet = Fleet(loaded.readings, loaded.parks, _weather_during_readings(loaded), settings)
     flagged = materialize(clean_fleet(fleet).flagged)
 
     names = loaded.catalog.withColumns({"park_id": F.col("folder"), "output_name": output_name(F.col("file_name"))})
@@ -139,6 +140,18 @@ def _run(
     return {name: save(rows, root, name) for name, rows in tables.items()}["summary"]
 
 
+def _kept_for_cleaning(rows: DataFrame, name: str) -> DataFrame:
+    """Of the weather, the detectors read only the wind."""
+    return materialize(rows.select("park_id", "ts", "ws", "wd") if name == "weather" else rows)
+
+
+def _weather_during_readings(loaded: Loaded) -> DataFrame:
+    """A series from the archive spans all of its times, but only hours with readings are judged."""
+    spans = loaded.parks.select("park_id", "first_ts", "last_ts")
+    weather = Layout(n_parks=spans.count()).attach(loaded.weather, spans, "inner")
+    return weather.where("ts > first_ts - INTERVAL 1 HOUR AND ts <= last_ts").drop("first_ts", "last_ts")
+
+
 def _fingerprints(tree: FolderTree, settings: Settings) -> DataFrame:
     state = F.xxhash64(F.lit(json.dumps(asdict(settings))), "file_name", "size", "modified", "error")
     return tree.listing.groupBy(F.col("folder").alias("park_id")).agg(F.bit_xor(state).alias("fingerprint"))

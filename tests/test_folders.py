@@ -13,6 +13,8 @@ from pyarrow import fs
 from pyspark.errors import PythonException
 
 from galesift.__main__ import main
+from galesift.operators.detectors import clean_fleet
+from galesift.plans import folder_run
 from galesift.plans.folder_run import export_statistical, load_folders, resync_folders, run_folders
 from galesift.plans.weather_store import WeatherStore
 from galesift.queries import folders as folder_queries
@@ -335,3 +337,15 @@ def test_weather_files_that_fit_a_task_are_sorted_once(spark):
     for lines in (whole, split):
         assert column(lines, "ws") == [1.5, None]
         assert column(lines, "extras") == [[("a", 3.0), ("b", 2.0)], [("b", 4.0)]]
+
+
+def test_detectors_get_only_the_wind_of_the_time_with_readings(spark, tmp_path, monkeypatch):
+    fleets = []
+    monkeypatch.setattr(folder_run, "clean_fleet", lambda fleet: fleets.append(fleet) or clean_fleet(fleet))
+    hours = times(10, minutes=60)
+    files = {
+        "park/meter.csv": "TIME,MW\n2023-01-02 02:50,1\n2023-01-02 04:00,2",
+        f"park/{folders.WEATHER_FILE}": "\n".join(["time,WS,WD,Temperature", *(f"{ts},5,90,280" for ts in hours)]),
+    }
+    run_folders(spark, lay_out(tmp_path / "input", files), None, str(tmp_path / "output"))
+    assert sorted(fleets[0].weather.collect()) == [("park", ts, 5.0, 90.0) for ts in hours[2:5]]

@@ -204,3 +204,12 @@ def test_all_seeds_share_one_pass_and_equal_separate_runs(spark):
     assert np.array_equal(stability[["min_score", "max_score"]].T, [scores.min(axis=0), scores.max(axis=0)])
     assert stability.mean_score.to_numpy() == pytest.approx(scores.mean(axis=0), abs=1e-15)
     assert list(stability.votes) == list(sum(run.forest_flag.astype(int) for run in runs))
+
+
+def test_few_points_are_scored_without_painting(monkeypatch):
+    points = np.random.default_rng(0).integers(0, 24, (2, 2000)).astype(float)
+    grown = trees.grow(points, 50, 256, seed=1)
+    painted = trees.scores(grown, points)
+    monkeypatch.delattr(trees, "_paint")
+    for count in (0, 1, 300):
+        assert np.array_equal(trees.scores(grown, points[:, :count]), painted[:count])
