@@ -70,9 +70,7 @@ class Fleet:
         The feeds are scanned for this once, and the result is stored and handed on to the fleet's parts.
         """
         if self._sizes is None:
-            power = self.production.select("park_id", row_size(self.production).alias("size"))
-            weather = self.weather.selectExpr("park_id", "1 AS size", "false AS is_listed")
-            self.measure_by(union_all([power.withColumn("is_listed", F.lit(True)), weather]))
+            self._measure_power(self.production.select("park_id", row_size(self.production).alias("size")))
         return self._sizes
 
     @cached_property
@@ -80,6 +78,14 @@ class Fleet:
         """The parks that have power lines or metadata."""
         return self.sizes.where("is_listed").select("park_id")
 
+    @cached_property
+    def parks_with_readings(self) -> DataFrame:
+        """The parks that have a power line with a time. The same scan gives the `sizes`."""
+        totals = [F.sum(row_size(self.production)).alias("size"), F.count("ts").alias("n_timed")]
+        power = materialize(self.production.groupBy("park_id").agg(*totals))
+        self._measure_power(power.drop("n_timed"))
+        return power.where("n_timed > 0").select("park_id")
+
     @cached_property
     def registry(self) -> DataFrame:
         """Capacity and position of each of the `park_ids`."""
@@ -147,6 +153,11 @@ class Fleet:
             self._filtered(long_parks, split, "left_semi", split),
         )
 
+    def _measure_power(self, shares: DataFrame) -> None:
+        """`measure_by`, given the ``park_id, size`` of the power lines alone."""
+        weather = self.weather.selectExpr("park_id", "1 AS size", "false AS is_listed")
+        self.measure_by(union_all([shares.withColumn("is_listed", F.lit(True)), weather]))
+
     def _filtered(self, park_ids: DataFrame, lookup: Layout, how: str, layout: Layout | None) -> Fleet:
         tables = (lookup.attach(table, park_ids, how) for table in (self.production, self.parks, self.weather))
         sizes = None if self._sizes is None else lookup.attach(self._sizes, park_ids, how)

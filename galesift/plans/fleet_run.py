@@ -45,7 +45,7 @@ class ResumableRun:
     def run(self, fleet: Fleet, parks_per_wave: int = 100_000, max_waves: int | None = None) -> int:
         """Clean the unfinished parks, stopping after ``max_waves`` if given. Returns how many parks are left."""
         run_no = (self.finished.read().agg(F.max("finished_in_run")).first()[0] or 0) + 1
-        parks = materialize(fleet.production.where("ts IS NOT NULL").select("park_id").distinct())
+        parks = fleet.parks_with_readings
         left, waves = self._unfinished(parks).count(), 0
         while left and waves != max_waves:
             wave = materialize(self._unfinished(parks).orderBy("park_id").limit(parks_per_wave))

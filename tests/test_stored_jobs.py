@@ -4,6 +4,7 @@ import struct
 
 import pytest
 
+from galesift import Fleet
 from galesift.operators.detectors import clean_statistical
 from galesift.operators.layout import TASKS_PER_CORE
 from galesift.plans import deliveries
@@ -15,7 +16,16 @@ from galesift.sources import paths
 from galesift.sources.stores import LISTING_TASKS, KeyedTable, ParkTable, SeriesLog
 from galesift.sources.tables import POWER_SERIES, Tables
 from tests import made_up
-from tests.support import assert_same_rows, file_stamps, physical_plan, power_lines, run_sql, scanned_rows, table
+from tests.support import (
+    assert_same_rows,
+    counting_reads,
+    file_stamps,
+    physical_plan,
+    power_lines,
+    run_sql,
+    scanned_rows,
+    table,
+)
 
 
 def test_keyed_table_upserts_withdraws_and_compacts(spark, tmp_path):
@@ -159,3 +169,11 @@ def test_cleaning_a_delivery_does_not_copy_the_stored_readings(spark, tmp_path,
     report = CleanedStore(spark, str(tmp_path), parks=None).apply(lines.union(lines))
     assert report.select("action", "n_readings", "n_macro").collect() == [("INSERTED", 3, 1)]
     assert all("final_outlier" in columns for columns in copied if "ts" in columns)
+
+
+def test_a_resumable_run_measures_the_fleet_once(spark, tmp_path):
+    lines, reads = counting_reads(power_lines(spark, {1: range(10), 2: range(10)}))
+    run = ResumableRun(spark, str(tmp_path), schema=POWER_SERIES)
+    assert run.run(Fleet(lines), parks_per_wave=1) == 0
+    # One scan finds and measures the parks, and each of the two waves takes one more.
+    assert reads.value == 3 * 20 and run.flagged.read().count() == 20
