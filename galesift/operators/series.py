@@ -22,10 +22,7 @@ def first_per_time(lines: DataFrame, layout: Layout = Layout()) -> DataFrame:
     if "line_no" not in lines.columns:
         return layout.gather(lines)
     timed = layout.gather(lines.where("ts IS NOT NULL"))
-    values = {
-        name: nan_to_null(name) if kind == "double" else F.col(name)
-        for name, kind in lines.drop("park_id", "ts").dtypes
-    }
+    values = line_values(lines)
     if layout.split:
         firsts = [F.min_by(value, "line_no").alias(name) for name, value in values.items()]
         return timed.groupBy("park_id", "ts").agg(*firsts)
@@ -34,6 +31,14 @@ def first_per_time(lines: DataFrame, layout: Layout = Layout()) -> DataFrame:
     return firsts.select("park_id", "ts", *[value.alias(name) for name, value in values.items()])
 
 
+def line_values(lines: DataFrame) -> dict[str, Column]:
+    """The columns other than park and time, with null for NaN."""
+    return {
+        name: nan_to_null(name) if kind == "double" else F.col(name)
+        for name, kind in lines.drop("park_id", "ts").dtypes
+    }
+
+
 def line_order(lines: DataFrame) -> Column:
     """What tells a time's first line from its later ones. A table without ``line_no`` has no later ones."""
     return F.col("line_no") if "line_no" in lines.columns else F.lit(0)
