@@ -7,11 +7,13 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from galesift.fleet import Fleet
+from galesift.functions.times import hour_start
 from galesift.operators import forest
 from galesift.operators.detectors import with_hour_verdict
 from galesift.operators.hours import HOUR_KEY, checked_hours
 from galesift.operators.layout import Layout
-from galesift.operators.series import with_time_features
+from galesift.operators.relational import can_broadcast
+from galesift.operators.series import line_order, with_time_features
 from galesift.plans.deliveries import with_delivery
 from galesift.session import materialize
 from galesift.settings import ForestSpec
@@ -46,11 +48,27 @@ def store_power_forests(fleet: Fleet, root: str) -> ModelStore:
 def judge_new_hours(fleet: Fleet, delivery: DataFrame, models: ModelStore) -> DataFrame:
     """Judge the hours that a delivery completes, by the weather rules and the parks' stored forests."""
 
-    def judge(merged: Fleet) -> DataFrame:
-        new_hours = checked_hours(merged).join(checked_hours(merged.where("NOT is_new")), list(HOUR_KEY), "left_anti")
-        return with_hour_verdict(models.flag(materialize(new_hours), merged.layout).where("score IS NOT NULL"))
+    def completed(merged: Fleet) -> DataFrame:
+        return checked_hours(merged).join(checked_hours(merged.where("NOT is_new")), list(HOUR_KEY), "left_anti")
 
-    return with_delivery(fleet, delivery).by_part(judge)
+    merged = with_delivery(_in_hours_of(delivery, fleet), delivery)
+    scored = models.flag(materialize(merged.by_part(completed)), merged.layout)
+    return with_hour_verdict(scored.where("score IS NOT NULL"))
+
+
+def _in_hours_of(delivery: DataFrame, fleet: Fleet) -> Fleet:
+    """The fleet's lines in the hours for which a delivery has power of their park. No other hour can change."""
+    hours = materialize(delivery.select("park_id", hour_start("ts").alias("hour_ts")).distinct())
+    lookup = hours.hint("broadcast" if can_broadcast(hours.count()) else "merge")
+
+    def touched(lines: DataFrame, *values: str) -> DataFrame:
+        order, hour = line_order(lines).alias("line_no"), hour_start("ts").alias("hour_ts")
+        timed = lines.select("park_id", order, "ts", *values, hour)
+        return timed.join(lookup, list(HOUR_KEY), "left_semi").drop("hour_ts")
+
+    named = fleet.only(hours)
+    weather = materialize(touched(named.weather, "ws", "wd"))
+    return Fleet(touched(named.production, "mw"), named.parks, weather, fleet.settings)
 
 
 def _store(fleet: Fleet, features: Callable[[Fleet], DataFrame], spec: ForestSpec, root: str) -> ModelStore:

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from galesift import Fleet, Settings
 from galesift.operators import trees
 from galesift.operators.detectors import power_scores, weather_scores
+from galesift.plans import model_store
 from galesift.queries import detection_sql, models, streams
 from galesift.queries.deliveries_sql import MERGED_READINGS
 from galesift.reports.tuning import seed_stability
@@ -213,3 +214,16 @@ def test_few_points_are_scored_without_painting(monkeypatch):
     monkeypatch.delattr(trees, "_paint")
     for count in (0, 1, 300):
         assert np.array_equal(trees.scores(grown, points[:, :count]), painted[:count])
+
+
+def test_only_the_hours_of_a_delivery_are_merged_and_checked(spark, tmp_path, monkeypatch):
+    lines, wind = power_lines(spark, {1: range(300)}, minutes=30), wind_series(spark, range(150), [1])
+    # The reading of 298 MW is stored without its value, and so stays without one when it is sent again.
+    stored = lines.where("mw <= 296 OR mw = 298").withColumn("mw", F.nullif("mw", F.lit(298.0)))
+    fleet = Fleet(stored, weather=wind)
+    forests = model_store.store_weather_forests(fleet, str(tmp_path))
+
+    check, sizes = model_store.checked_hours, []
+    monkeypatch.setattr(model_store, "checked_hours", lambda part: sizes.append(part.production.count()) or check(part))
+    judged = model_store.judge_new_hours(fleet, lines.where("mw >= 297"), forests)
+    assert judged.select("mw", "ws").collect() == [(299, 149)] and max(sizes) == 4
