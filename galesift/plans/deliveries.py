@@ -9,12 +9,13 @@ from galesift.fleet import Fleet
 from galesift.functions import rules
 from galesift.functions.numeric import nan_to_null
 from galesift.operators.detectors import clean_statistical
+from galesift.operators.layout import row_size
 from galesift.operators.relational import union_all
 from galesift.operators.series import line_order
 from galesift.reports.flags import flag_counts, outlier_pct
 from galesift.session import materialize
 from galesift.settings import Settings
-from galesift.sources.stores import BatchLog, KeyedTable, ParkTable, SeriesLog
+from galesift.sources.stores import BatchLog, KeyedTable, ParkTable, SeriesLog, outline
 from galesift.sources.tables import FLAGGED, PRODUCTION, READINGS
 
 SUMMARY = "park_id BIGINT, n_readings BIGINT, n_macro BIGINT, n_micro BIGINT, outlier_pct DOUBLE"
@@ -26,20 +27,29 @@ class ReadingStore:
     def __init__(self, spark: SparkSession, root: str) -> None:
         self.readings = SeriesLog(spark, root, "readings", READINGS)
         self.quarantine = BatchLog(spark, root, "quarantine", PRODUCTION)
+        self.totals = BatchLog(spark, root, "totals", "park_id BIGINT, n_readings BIGINT, size BIGINT")
 
     def merge(self, lines: DataFrame) -> int:
         """Add the times that the store lacks, quarantine lines without a time, and return the batch number."""
         batch = self.readings.next_batch()
-        timeless = lines.where("ts IS NULL")
+        # An empty store has no days to look up.
+        timeless, days = outline(lines) if batch else (lines.where("ts IS NULL"), None)
         known = self.quarantine.read(near=timeless).select(*lines.columns)
         self.quarantine.append(timeless.subtract(known), self.quarantine.next_batch())
-        self.readings.admit(lines, batch)
+        self.readings.admit(lines, batch, days)
         return batch
 
     def gains(self, since_batch: int) -> DataFrame:
-        """``n_new`` for the parks that got readings in a batch or after it."""
-        added = self.readings.read().where(F.col("batch") >= since_batch)
-        return added.groupBy("park_id").agg(F.count("*").alias("n_new"))
+        """``n_new`` for the parks that got readings in a batch or after it, and the ``size`` of their whole series.
+
+        Batches that ``totals`` lacks are counted into it first, so no batch is read for this twice.
+        """
+        for batch in range(self.totals.next_batch(), self.readings.next_batch()):
+            added = self.readings.read(before=batch + 1).where(F.col("batch") == batch).drop("day", "batch")
+            totals = F.count("*").alias("n_readings"), F.sum(row_size(added)).alias("size")
+            self.totals.append(added.groupBy("park_id").agg(*totals), batch)
+        n_new = F.sum(F.when(F.col("batch") >= since_batch, F.col("n_readings"))).alias("n_new")
+        return self.totals.read().groupBy("park_id").agg(n_new, F.sum("size").alias("size")).where("n_new > 0")
 
 
 class CleanedStore:
@@ -68,8 +78,15 @@ class CleanedStore:
         return report.select("park_id", action.alias("action"), "n_new", *summary.columns[1:])
 
     def _clean(self, parks: DataFrame, batch: int) -> None:
+        def clean(part: Fleet) -> DataFrame:
+            if part.layout.split:
+                # Long parks are few, so a lookup of only them skips most of the store.
+                part = part.with_production(self.store.readings.series(parks=part.park_ids))
+            return clean_statistical(part)
+
         fleet = Fleet(self.store.readings.series(parks=parks), self.parks, settings=self.settings)
-        flagged = materialize(clean_statistical(fleet))
+        fleet.measure_by(parks.selectExpr("park_id", "size", "true AS is_listed"))
+        flagged = materialize(fleet.by_part(clean))
         self.flagged.replace_parks(flagged)
         pct = outlier_pct(F.col("n_macro") + F.col("n_micro"), F.col("n_readings"))
         self.summary.upsert(flagged.groupBy("park_id").agg(*flag_counts()).withColumn("outlier_pct", pct), batch)

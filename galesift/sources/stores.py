@@ -10,9 +10,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from galesift.functions.times import day_of
-from galesift.operators.layout import TASKS_PER_CORE
+from galesift.operators.layout import TASKS_PER_CORE, row_size
 from galesift.operators.relational import can_broadcast, look_up, quoted, union_all
 from galesift.operators.series import first_per_time
+from galesift.session import materialize
 from galesift.sources import paths
 
 BUCKETS = 1024
@@ -243,18 +244,33 @@ class SeriesLog(BatchLog):
             rows = look_up(rows, parks.select("park_id"), ["park_id"], "left_semi", n_parks)
         return rows.select("park_id", "ts", *rows.drop("park_id", "ts").columns)
 
-    def admit(self, lines: DataFrame, batch: int) -> DataFrame:
+    def admit(self, lines: DataFrame, batch: int, days: DataFrame | None = None) -> DataFrame:
         """Store the `unseen` lines as a batch, and return them."""
-        return self.append(unseen(lines, self, batch), batch)
+        return self.append(unseen(lines, self, batch, days), batch)
 
 
-def unseen(lines: DataFrame, log: BatchLog, batch: int) -> DataFrame:
-    """The first line of each park and time that a log with a ``day`` column did not hold before ``batch``."""
+def outline(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The distinct lines without a time, and the days of the others. One scan stores both, for any number of lookups.
+
+    The days have ``park_id, day``, the `row_size` of their lines as ``size``, and their greatest time as ``last_ts``.
+    """
+    timeless = F.when(F.isnull("ts"), F.struct(*map(quoted, lines.columns))).alias("timeless")
+    totals = F.sum(row_size(lines)).alias("size"), F.max("ts").alias("last_ts")
+    groups = materialize(lines.groupBy("park_id", day_of("ts").alias("day"), timeless).agg(*totals))
+    return groups.where("day IS NULL").select("timeless.*"), groups.where("day IS NOT NULL").drop("timeless")
+
+
+def unseen(lines: DataFrame, log: BatchLog, batch: int, days: DataFrame | None = None) -> DataFrame:
+    """The first line of each park and time that a log with a ``day`` column did not hold before ``batch``.
+
+    ``days`` are those of the lines' `outline`. Without them, the lines are scanned again for what to look up.
+    """
     readings = first_per_time(lines)
     if not log.has_batches(before=batch):
         return readings
-    stored = log.read(before=batch, near=lines.where("ts IS NOT NULL").withColumn("day", day_of("ts")))
-    return readings.join(stored, ["park_id", "ts"], "left_anti")
+    if days is None:
+        days = lines.where("ts IS NOT NULL").withColumn("day", day_of("ts"))
+    return readings.join(log.read(before=batch, near=days), ["park_id", "ts"], "left_anti")
 
 
 @contextmanager

@@ -3,8 +3,9 @@
 import struct
 
 import pytest
+from pyspark.sql import functions as F
 
-from galesift import Fleet
+from galesift import Fleet, Settings
 from galesift.operators.detectors import clean_statistical
 from galesift.operators.layout import TASKS_PER_CORE
 from galesift.plans import deliveries
@@ -14,7 +15,7 @@ from galesift.queries import deliveries_sql, detection_sql
 from galesift.session import materialize
 from galesift.sources import paths
 from galesift.sources.stores import LISTING_TASKS, KeyedTable, ParkTable, SeriesLog
-from galesift.sources.tables import POWER_SERIES, Tables
+from galesift.sources.tables import POWER_SERIES, PRODUCTION, Tables
 from tests import made_up
 from tests.support import (
     assert_same_rows,
@@ -25,6 +26,7 @@ from tests.support import (
     run_sql,
     scanned_rows,
     table,
+    times,
 )
 
 
@@ -171,6 +173,47 @@ def test_cleaning_a_delivery_does_not_copy_the_stored_readings(spark, tmp_path,
     assert all("final_outlier" in columns for columns in copied if "ts" in columns)
 
 
+def test_a_delivery_is_scanned_twice_and_the_changed_parks_once(spark, tmp_path, monkeypatch):
+    lines = power_lines(spark, {1: range(10), 2: range(6)}).selectExpr("*", "3 AS turbines_on", "'ok' AS remark")
+    lines = lines.withColumn("ts", F.expr("IF(line_no IN (0, 9), NULL, ts)"))
+    cleaned = CleanedStore(spark, str(tmp_path), parks=None)
+    cleaned.apply(lines.where("line_no < 6"))
+    series, stored_reads = cleaned.store.readings.series, []
+
+    def counted_series(parks):
+        rows, reads = counting_reads(series(parks=parks))
+        stored_reads.append(reads)
+        return rows
+
+    monkeypatch.setattr(cleaned.store.readings, "series", counted_series)
+    delivery, reads = counting_reads(lines)
+    report = cleaned.apply(delivery)
+    assert sorted(report.select("park_id", "n_new", "n_readings").collect()) == [(1, 3, 8), (2, 0, 5)]
+    assert reads.value == 2 * 16 and sum(counter.value for counter in stored_reads) == 8
+
+
+def test_odd_deliveries_to_a_store_with_a_split_park(spark, tmp_path):
+    clock = times(4)
+    wordy = [(1, at, ts, -5.0, None, "x" * 2000) for at, ts in enumerate(clock)]
+    timeless = [(2, 5, None, None, None, None), (2, 5, None, 1.0, 2, ""), (None, 6, None, 1.0, None, None)]
+    first = [*wordy[:3], (2, 0, clock[0], 1.0, 2, None), (None, 0, clock[0], 1.0, 2, None), timeless[0]]
+    second = [*wordy, (2, 9, clock[0], -5.0, 2, ""), (3, None, clock[0], -5.0, 2, None), *first[4:], *timeless] * 2
+    cleaned = CleanedStore(spark, str(tmp_path), None, Settings(max_task_rows=20))
+    *_, report = [cleaned.apply(table(spark, lines, PRODUCTION)) for lines in ([], first, second)]
+    expected = [(1, "UPDATED", 1, 4, 4), (2, "UNCHANGED", 0, 1, 0), (3, "INSERTED", 1, 1, 0)]
+    assert sorted(row[:5] for row in report.collect()) == expected
+    assert cleaned.flagged.read().count() == 6
+    assert_same_rows(cleaned.store.quarantine.read().drop("batch"), table(spark, timeless, PRODUCTION))
+
+
+def test_gains_cover_batches_that_were_stored_but_never_counted(spark, tmp_path):
+    store = ReadingStore(spark, str(tmp_path))
+    for batch, ts in enumerate(times(5)):
+        store.readings.append(table(spark, [(batch % 2, 0, ts, 1.0, 2, "x" * 300)], PRODUCTION), batch)
+    assert sorted(store.gains(since_batch=2).collect()) == [(0, 2, 3 * 3), (1, 1, 2 * 3)]
+    assert all("/totals/" in path for path in store.gains(since_batch=0).inputFiles())
+
+
 def test_a_resumable_run_measures_the_fleet_once(spark, tmp_path):
     lines, reads = counting_reads(power_lines(spark, {1: range(10), 2: range(10)}))
     run = ResumableRun(spark, str(tmp_path), schema=POWER_SERIES)
