Compare neighbours within each hour in neighbour_power_check

Symptom: neighbour_power_check shuffled about ten times the size of its input.
Evidence: each hourly load was copied for its ten neighbours and then shuffled twice, for the join (25.5 MB) and for the median (20.0 MB), of 69.7 MB in all on 1M lines.
Fix: loads are shuffled by hour once with their neighbours' ids, and copied only inside tasks whose number follows the row count. Nothing more is broadcast. A fleet whose single hour might not fit a task still shuffles the copies.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 2074 -> 1477 s, shuffle 10.07 -> 3.21 GB, spill 0.00 -> 0.00 GB, read 1.21 -> 1.21 GB, longest task 19 -> 12 s, peak JVM execution memory of a task 504 -> 823 MB; at 6 GB of input CPU 12748 -> 6300 s, shuffle 57.01 -> 18.63 GB, spill 9.57 -> 1.19 GB, read 7.29 -> 7.29 GB, longest task 59 -> 49 s, peak JVM execution memory of a task 2854 -> 2854 MB; with hot keys, at 1 GB of input CPU 2307 -> 1526 s, shuffle 10.07 -> 3.21 GB, spill 0.00 -> 0.00 GB, read 1.21 -> 1.21 GB, longest task 24 -> 12 s, peak JVM execution memory of a task 504 -> 823 MB.

@@ -54,15 +54,46 @@ def load_against_neighbours(fleet: Fleet, count: int = 10, min_witnesses: int =
     load_factor = (settled("mw") / F.col("capacity_mw")).alias("load_factor")
     hours = fleet.by_part(lambda part: part.with_capacity(accepted_hours(part.among(located))))
     loads = materialize(hours.select("park_id", "hour_ts", load_factor))
-    sites = materialize(located.join(loads.select("park_id").distinct(), "park_id").select("park_id", "lat", "lon"))
+    lengths = loads.groupBy("park_id").agg(F.count("*").alias("n_hours"))
+    sites = materialize(located.select("park_id", "lat", "lon").join(lengths, "park_id"))
 
-    asked = loads.join(nearest_parks(sites, count), "park_id", "left")
-    answered = asked.join(loads.toDF("neighbour_id", "hour_ts", "their_load"), ["neighbour_id", "hour_ts"], "left")
+    nearest = nearest_parks(sites, count).groupBy("park_id").agg(F.collect_list("neighbour_id").alias("neighbours"))
+    listed = _spread_by_hour(loads.join(nearest, "park_id", "left"), sites, count + 1, fleet)
     n_neighbours = F.count("their_load")
-    compared = answered.groupBy("park_id", "hour_ts", "load_factor").agg(
+    compared = _with_their_loads(listed).groupBy("park_id", "hour_ts", "load_factor").agg(
         n_neighbours.alias("n_neighbours"),
         F.when(n_neighbours >= min_witnesses, F.median("their_load")).alias("neighbour_load"),
     )
     gap = F.col("load_factor") - F.col("neighbour_load")
     verdict = F.when(gap.isNull(), "UNCHECKED").when(gap < -tolerance, "LOW").when(gap > tolerance, "HIGH")
     return compared.withColumn("verdict", verdict.otherwise("OK"))
+
+
+def _spread_by_hour(loads: DataFrame, sites: DataFrame, copies: int, fleet: Fleet) -> DataFrame:
+    """Bring each hour's loads together, in tasks that are sized for ``copies`` rows per load.
+
+    Parks are compared within an hour, so those copies need no shuffle. If there are so many sites that one hour
+    might not fit a task, the loads are left as they are, and Spark shuffles the copies by park and hour.
+    """
+    n_sites, n_loads = sites.selectExpr("count(*)", "nvl(sum(n_hours), 0)").collect()[0]
+    if n_sites * copies > fleet.settings.max_task_rows:
+        return loads
+    n_tasks = max(math.ceil(n_loads * copies / fleet.layout.task_rows), fleet.layout.n_tasks or 1)
+    return loads.repartition(n_tasks, "hour_ts")
+
+
+def _with_their_loads(loads: DataFrame) -> DataFrame:
+    """Repeat each load with ``their_load`` for each of its ``neighbours`` that has the hour, and once with null.
+
+    This is a window because it can work on partitions by hour, which a join on park and hour would shuffle anew.
+    """
+    asked = F.array_append(F.coalesce("neighbours", F.array()), F.col("park_id"))
+    is_own = F.col("asked_id") == F.col("park_id")
+    answers = F.collect_list(F.when(is_own, F.col("load_factor"))).over(Window.partitionBy("asked_id", "hour_ts"))
+    return (
+        loads.select("park_id", "hour_ts", "load_factor", F.explode(asked).alias("asked_id"))
+        .withColumn("answers", answers)
+        .withColumn("their_load", F.explode_outer(F.when(~is_own, F.col("answers"))))
+        .where(is_own | F.isnotnull("their_load"))
+        .drop("asked_id", "answers")
+    )

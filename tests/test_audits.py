@@ -1,16 +1,17 @@
 """The audits must find faults that are planted for them."""
 
+import re
 from datetime import datetime
 
 import numpy as np
 import pytest
 
-from galesift import Fleet
+from galesift import Fleet, Settings
 from galesift.operators.detectors import clean_statistical
 from galesift.plans.repair import repaired_hours
 from galesift.reports import audits, neighbours
 from galesift.sources.tables import Tables
-from tests.support import broadcast_keys, capacities, column, power_lines, table, wind_series
+from tests.support import broadcast_keys, capacities, column, physical_plan, power_lines, table, wind_series
 
 
 def test_a_meter_on_local_time_is_found(spark):
@@ -83,6 +84,27 @@ def test_a_park_that_stands_still_among_running_ones_is_low(spark):
     assert [row[3:] for row in judged.collect()] == expected
 
 
+def test_loads_are_shuffled_by_hour_once_and_before_they_are_repeated(spark):
+    power = power_lines(spark, {1: [5, 6]}, minutes=60)
+    parks = spark.range(1, 3).selectExpr("id AS park_id", "10D AS capacity_mw", "double(id) AS lat", "0D AS lon")
+    judged = neighbours.load_against_neighbours(Fleet(power, parks))
+    shuffles = re.findall(r"Exchange hashpartitioning\((.*), \d+\)", re.sub(r"#\d+L?", "", physical_plan(judged)))
+    assert [keys for keys in shuffles if "hour_ts" in keys] == shuffles[:1] == ["hour_ts"]
+    assert sorted(row[2:] for row in judged.collect()) == [(0.5, 0, None, "UNCHECKED"), (0.6, 0, None, "UNCHECKED")]
+
+
+@pytest.mark.parametrize("max_task_rows", [20, 1000])
+def test_neighbours_with_missing_values_and_a_park_listed_twice(spark, max_task_rows):
+    power = power_lines(spark, {1: [1, 2], 2: [5, None], 3: [9], 4: [None], 5: [7], None: [7]}, minutes=60)
+    listed = [(park_id, 10.0, 0.0, 0.0) for park_id in (1, 2, 3, 3, 4, None)] + [(5, 10.0, None, 0.0)]
+    parks = table(spark, listed, "park_id BIGINT, capacity_mw DOUBLE, lat DOUBLE, lon DOUBLE")
+    fleet = Fleet(power.union(power), parks, settings=Settings(max_task_rows=max_task_rows))
+    judged = neighbours.load_against_neighbours(fleet)
+    assert ("hashpartitioning(hour_ts" in physical_plan(judged)) == (max_task_rows >= 4 * 11)
+    expected = [(1, 0.1, 5, 0.9, "LOW"), (1, 0.2, 0, None, "UNCHECKED"), (2, 0.5, 5, 0.9, "LOW")]
+    assert sorted(judged.drop("hour_ts").collect()) == [*expected, (3, 0.9, 4, pytest.approx(0.3), "HIGH")]
+
+
 def test_each_hour_is_repaired_from_its_best_source(spark):
     meter = power_lines(spark, {1: [2, 2, 2, 4, 4, -999, 9999, None, None, 9, None, None, None, None, 1]}, minutes=60)
     wind = wind_series(spark, [6] * 9 + [20] + [6.2, 6.2, 6.2, 20, 20], [1])
