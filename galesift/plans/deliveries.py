Read a first delivery back once in reclean_changed_parks

Symptom: reclean_changed_parks read 7.22M rows for 1.06M input lines.
Evidence: the first delivery, which is the whole history, was read back from the store only to count each park (0.97M rows), and was then looked up by park although every park is new.
Fix: the scan that finds lines without a time now also measures the parks, and the exact totals come from the pass that counts flags for the summary. Later deliveries work as before.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 3200 -> 3204 s, shuffle 5.59 -> 5.61 GB, spill 0.00 -> 0.00 GB, read 7.64 -> 5.38 GB, longest task 20 -> 24 s, peak JVM execution memory of a task 671 -> 671 MB; at 6 GB of input CPU 15697 -> 14480 s, shuffle 45.09 -> 44.94 GB, spill 0.00 -> 0.00 GB, read 51.88 -> 35.62 GB, longest task 22 -> 18 s, peak JVM execution memory of a task 738 -> 738 MB; with hot keys, at 1 GB of input CPU 2948 -> 2999 s, shuffle 5.59 -> 5.61 GB, spill 0.00 -> 0.00 GB, read 7.64 -> 5.38 GB, longest task 21 -> 20 s, peak JVM execution memory of a task 671 -> 671 MB.

@@ -29,11 +29,14 @@ class ReadingStore:
         self.quarantine = BatchLog(spark, root, "quarantine", PRODUCTION)
         self.totals = BatchLog(spark, root, "totals", "park_id BIGINT, n_readings BIGINT, size BIGINT")
 
-    def merge(self, lines: DataFrame) -> int:
-        """Add the times that the store lacks, quarantine lines without a time, and return the batch number."""
+    def merge(self, lines: DataFrame, outlined: tuple[DataFrame, DataFrame] | None = None) -> int:
+        """Add the times that the store lacks, quarantine lines without a time, and return the batch number.
+
+        ``outlined`` is the `outline` of the lines, where the caller has it already.
+        """
         batch = self.readings.next_batch()
         # An empty store has no days to look up.
-        timeless, days = outline(lines) if batch else (lines.where("ts IS NULL"), None)
+        timeless, days = outlined or (outline(lines) if batch else (lines.where("ts IS NULL"), None))
         known = self.quarantine.read(near=timeless).select(*lines.columns)
         self.quarantine.append(timeless.subtract(known), self.quarantine.next_batch())
         self.readings.admit(lines, batch, days)
@@ -67,29 +70,49 @@ class CleanedStore:
         The summary is written last, under the number of the last batch it covers. So parks that an
         interrupted call left half done are cleaned by the next one.
         """
-        batch = self.store.merge(delivery)
-        changed = materialize(self.store.gains(since_batch=self.summary.next_batch()))
-        if not changed.isEmpty():
-            self._clean(changed, batch)
+        timeless, days = outline(delivery)
+        batch = self.store.merge(delivery, (timeless, days))
+        if batch:
+            self._clean_changed(batch)
+        else:
+            self._clean_first(days)
 
         summary, n_new = self.summary.current(), F.col("n_new")
         action = F.when(n_new == 0, "UNCHANGED").when(n_new == F.col("n_readings"), "INSERTED").otherwise("UPDATED")
         report = summary.join(self.store.gains(since_batch=batch), "park_id", "left").fillna({"n_new": 0})
         return report.select("park_id", action.alias("action"), "n_new", *summary.columns[1:])
 
-    def _clean(self, parks: DataFrame, batch: int) -> None:
+    def _clean_first(self, days: DataFrame) -> None:
+        """All parks of a first delivery are new, so none is looked up, and the summary's counts are its totals too."""
+        if not days.isEmpty():
+            counts = materialize(self._clean(self.store.readings.series().where("park_id IS NOT NULL"), days))
+            self.store.totals.append(counts, 0)
+            self.summary.upsert(counts, 0)
+
+    def _clean_changed(self, batch: int) -> None:
+        changed = materialize(self.store.gains(since_batch=self.summary.next_batch()))
+        if not changed.isEmpty():
+            self.summary.upsert(self._clean(self.store.readings.series(parks=changed), changed), batch)
+
+    def _clean(self, series: DataFrame, sizes: DataFrame) -> DataFrame:
+        """Replace the flags of the parks in ``series``, and return their summary rows with their exact ``size``.
+
+        ``sizes`` has rows of ``park_id, size`` that add up to at least that.
+        """
+
         def clean(part: Fleet) -> DataFrame:
             if part.layout.split:
                 # Long parks are few, so a lookup of only them skips most of the store.
                 part = part.with_production(self.store.readings.series(parks=part.park_ids))
             return clean_statistical(part)
 
-        fleet = Fleet(self.store.readings.series(parks=parks), self.parks, settings=self.settings)
-        fleet.measure_by(parks.selectExpr("park_id", "size", "true AS is_listed"))
+        fleet = Fleet(series, self.parks, settings=self.settings)
+        fleet.measure_by(sizes.selectExpr("park_id", "size", "true AS is_listed"))
         flagged = materialize(fleet.by_part(clean))
         self.flagged.replace_parks(flagged)
         pct = outlier_pct(F.col("n_macro") + F.col("n_micro"), F.col("n_readings"))
-        self.summary.upsert(flagged.groupBy("park_id").agg(*flag_counts()).withColumn("outlier_pct", pct), batch)
+        size = F.sum(row_size(series)).alias("size")
+        return flagged.groupBy("park_id").agg(*flag_counts(), size).withColumn("outlier_pct", pct)
 
 
 def with_delivery(fleet: Fleet, delivery: DataFrame) -> Fleet:

@@ -19,6 +19,7 @@ from galesift.sources.tables import POWER_SERIES, PRODUCTION, Tables
 from tests import made_up
 from tests.support import (
     assert_same_rows,
+    capacities,
     counting_reads,
     file_stamps,
     physical_plan,
@@ -192,6 +193,36 @@ def test_a_delivery_is_scanned_twice_and_the_changed_parks_once(spark, tmp_path,
     assert reads.value == 2 * 16 and sum(counter.value for counter in stored_reads) == 8
 
 
+def test_a_first_delivery_is_read_back_once(spark, tmp_path, monkeypatch):
+    lines = power_lines(spark, {1: range(10), 2: range(6)}).selectExpr("*", "3 AS turbines_on", "'ok' AS remark")
+    cleaned = CleanedStore(spark, str(tmp_path), capacities(spark, {1: 10}))
+    read, stored_reads = cleaned.store.readings.read, []
+
+    def counted_read(before=None, near=None):
+        rows, reads = counting_reads(read(before, near))
+        stored_reads.append(reads)
+        return rows
+
+    monkeypatch.setattr(cleaned.store.readings, "read", counted_read)
+    delivery, reads = counting_reads(lines)
+    report = cleaned.apply(delivery)
+    assert sorted(row[:4] for row in report.collect()) == [(1, "INSERTED", 10, 10), (2, "INSERTED", 6, 6)]
+    assert reads.value == 2 * 16 and sum(counter.value for counter in stored_reads) == 16
+
+
+def test_totals_of_an_odd_first_delivery_count_readings_not_lines(spark, tmp_path):
+    clock = times(3)
+    wordy = [(1, at, ts, -5.0, None, "x" * 2000) for at, ts in enumerate(clock)]
+    odd = [(2, None, clock[0], None, None, None), (None, 0, clock[0], 1.0, 2, ""), (3, 0, None, 1.0, 2, None)]
+    lines = table(spark, [*wordy, *odd] * 2, PRODUCTION)
+    cleaned = CleanedStore(spark, str(tmp_path), None, Settings(max_task_rows=20))
+    report = cleaned.apply(lines)
+    assert sorted(row[:5] for row in report.collect()) == [(1, "INSERTED", 3, 3, 3), (2, "INSERTED", 1, 1, 0)]
+    assert sorted(cleaned.store.gains(since_batch=0).dropna().collect()) == [(1, 3, 3 * 16), (2, 1, 1)]
+    stored = (cleaned.store.readings, cleaned.store.quarantine, cleaned.flagged)
+    assert [rows.read().count() for rows in stored] == [5, 1, 4]
+
+
 def test_odd_deliveries_to_a_store_with_a_split_park(spark, tmp_path):
     clock = times(4)
     wordy = [(1, at, ts, -5.0, None, "x" * 2000) for at, ts in enumerate(clock)]
