Scan each batch twice in stream_production_ingest

Symptom: stream_production_ingest read 113.4M rows for 9.8M input lines.
Evidence: each batch after the first was scanned six times: three for the quarantine, two for the days to look up and one for the readings. The stored batch was then read back for each park's newest time.
Fix: one scan now gives the lines without a time, the days, and each park's size and newest time, and a second gives the readings. New readings are copied to the shared folder only when a park must be split.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1806 -> 1597 s, shuffle 6.29 -> 6.29 GB, spill 0.00 -> 0.00 GB, read 6.68 -> 4.41 GB, longest task 9 -> 10 s, peak JVM execution memory of a task 369 -> 369 MB; at 6 GB of input CPU 8272 -> 7175 s, shuffle 43.14 -> 42.20 GB, spill 5.68 -> 4.93 GB, read 38.07 -> 26.43 GB, longest task 47 -> 53 s, peak JVM execution memory of a task 973 -> 1242 MB; with hot keys, at 1 GB of input CPU 1805 -> 1626 s, shuffle 6.29 -> 6.29 GB, spill 0.00 -> 0.00 GB, read 6.68 -> 4.41 GB, longest task 10 -> 10 s, peak JVM execution memory of a task 369 -> 369 MB.

@@ -16,7 +16,7 @@ from galesift.operators.series import with_latest_before, with_time_features
 from galesift.plans.model_store import ModelStore
 from galesift.session import materialize
 from galesift.settings import Settings
-from galesift.sources.stores import BatchLog, KeyedTable, SeriesLog, unseen
+from galesift.sources.stores import BatchLog, KeyedTable, SeriesLog, outline, unseen
 from galesift.sources.tables import POWER_LINES, POWER_SERIES, PRODUCTION
 from galesift.streaming.job import StreamJob
 
@@ -36,19 +36,29 @@ class Ingest(StreamJob):
         self.progress = KeyedTable(spark, root, "progress", "park_id BIGINT, latest_ts TIMESTAMP_NTZ", ["park_id"])
 
     def process(self, batch: int, production: DataFrame) -> None:
-        timeless = production.where("ts IS NULL").dropDuplicates(LINE_KEY)
+        timeless, days = outline(production)
         known = self.quarantine.read(before=batch, near=timeless)
-        self.quarantine.append(timeless.join(known, LINE_KEY, "left_anti"), batch)
+        self.quarantine.append(timeless.dropDuplicates(LINE_KEY).join(known, LINE_KEY, "left_anti"), batch)
 
-        new = materialize(unseen(production, self.readings, batch))
-        progress = self.progress.current(before=batch, within=new.select("park_id").distinct())
-        arrived = Fleet(new, progress, settings=self.settings)
-        in_time = self.readings.append(_with_lateness(arrived), batch).where("late_seconds = 0")
-        self.progress.upsert(in_time.groupBy("park_id").agg(F.max("ts").alias("latest_ts")), batch)
+        parks = materialize(self._parks(days, batch))
+        sizes = parks.selectExpr("park_id", "size", "true AS is_listed")
+        arrived = Fleet(unseen(production, self.readings, batch, days), parks, settings=self.settings, sizes=sizes)
+        if arrived.layout.split:
+            # The long parks and the others would each find the new readings again.
+            arrived = arrived.with_production(materialize(arrived.production))
+        self.readings.append(_with_lateness(arrived), batch)
+
+        advanced = parks.where("latest_ts IS NULL OR last_ts > latest_ts")
+        self.progress.upsert(advanced.selectExpr("park_id", "last_ts AS latest_ts"), batch)
 
     def result(self) -> DataFrame:
         return self.readings.series()
 
+    def _parks(self, days: DataFrame, batch: int) -> DataFrame:
+        """The parks of a batch's `outline`, with their ``size`` and ``last_ts`` in it and ``latest_ts`` before it."""
+        parks = days.groupBy("park_id").agg(F.sum("size").alias("size"), F.max("last_ts").alias("last_ts"))
+        return parks.join(self.progress.current(before=batch, within=parks.select("park_id")), "park_id", "left")
+
 
 class RuleAlerts(StreamJob):
     """Alerts on negative and over-capacity readings. Only the first line of a time can raise an alert."""

@@ -3,16 +3,17 @@
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from galesift import Settings
 from galesift.operators.detectors import clean_fleet, power_scores
 from galesift.plans.model_store import store_power_forests
 from galesift.queries import reporting_sql, streams_sql
 from galesift.reports.flags import park_summary
 from galesift.sources.stores import BatchLog
-from galesift.sources.tables import Tables
+from galesift.sources.tables import PRODUCTION, Tables
 from galesift.streaming import cleaning, files, hours, readings
 from galesift.streaming.replay import in_line_order, replay
 from tests import made_up
-from tests.support import assert_same_rows, column, physical_plan, run_sql, table, times
+from tests.support import assert_same_rows, column, counting_reads, physical_plan, run_sql, table, times
 
 
 @pytest.fixture(scope="module")
@@ -50,6 +51,26 @@ def test_ingest(spark, odd_dir, tmp_path, tables, deliveries):
     assert_same_rows(job.quarantine.read().drop("batch"), tables.production.where("ts IS NULL").distinct())
 
 
+@pytest.mark.parametrize("max_task_rows", [6, 1000])
+def test_ingest_scans_a_batch_twice_whatever_its_lines(spark, tmp_path, max_task_rows):
+    clock = times(4)
+    first = [(1, 0, clock[2]), (2, 0, clock[3]), (None, 0, clock[1]), (3, 0, None)]
+    second = [*first, (1, 1, clock[0]), (1, 2, clock[3]), (1, 3, clock[2]), (2, 1, clock[2]), (4, None, clock[0])]
+    job = readings.Ingest(spark, str(tmp_path), Settings(max_task_rows=max_task_rows))
+    scans = []
+    for batch, lines in enumerate([first, [*second, (3, 1, None)] * 2]):
+        production, reads = counting_reads(table(spark, [(*line, None, None, None) for line in lines], PRODUCTION))
+        job.process(batch, production)
+        scans.append(reads.value / len(lines))
+    job.process(2, table(spark, [], PRODUCTION))
+
+    stored = job.result().orderBy("park_id", "ts").select("park_id", "line_no", "late_seconds").collect()
+    assert stored == [(None, 0, 0)] * 2 + [(1, 1, 1200), (1, 0, 0), (1, 2, 0), (2, 1, 600), (2, 0, 0), (4, None, 0)]
+    assert dict(job.progress.current().collect()) == {None: clock[1], 1: clock[3], 2: clock[3], 4: clock[0]}
+    assert sorted(job.quarantine.read().select("park_id", "line_no").collect()) == [(3, 0), (3, 1)]
+    assert scans == [2, 2]
+
+
 def test_rule_alerts(spark, odd_dir, tmp_path, tables, deliveries):
     job = readings.RuleAlerts(spark, str(tmp_path), tables.parks)
     result = replay_with_a_failure(job, job.alerts, production=deliveries)
